@@ -49,7 +49,7 @@ def runs(parsed: DataFrame) -> DataFrame:
         "log.falhas",
         parse_iso_time(F.col("log.inicio_coleta")).alias("inicio_coleta"),
         parse_iso_time(F.col("log.fim_coleta")).alias("fim_coleta"),
-        F.expr("timestampdiff(MICROSECOND, inicio_coleta, fim_coleta) / 1e6 AS duracao_s"),
+        F.expr("double(CAST(fim_coleta - inicio_coleta AS decimal(20, 6))) AS duracao_s"),
         percent("log.sucessos", "log.total_periodos").alias("taxa_sucesso"),
         F.expr("coalesce(log.arquivos_coletados, array()) AS files"),
         F.expr("size(files) AS arquivos"),

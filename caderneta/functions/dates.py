@@ -45,7 +45,8 @@ def parse_iso_time(text: Column) -> Column:
 
 def format_microseconds(moment: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS.ffffff' of a timestamp."""
-    return F.rpad(F.rpad(moment.cast("string"), F.greatest(F.length(moment.cast("string")), F.lit(20)), "."), 26, "0")
+    with_point = F.regexp_replace(moment.cast("string"), r"(:[0-9]{2})\z", "$1.")
+    return F.rpad(with_point, len("YYYY-MM-DD HH:MM:SS.ffffff"), "0")
 
 
 def shift_months(first_day: date, months: int) -> date:

@@ -9,11 +9,13 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """The document as a value of `schema`; null if it is cut, malformed or of another outer type.
+    """The document as an array or struct of `schema`; null if it is cut, malformed or of another outer type.
 
-    On its own, `from_json` ignores text after the document and takes an object for a one-element array.
-    Inside an envelope that has to be read to its end, both count as malformed.
+    A field of the wrong type becomes null. But `from_json` is as forgiving with broken syntax inside a
+    field, ignores text after the document and takes an object for a one-element array. So the text is first
+    skimmed, as an unread member of an envelope whose last member can only be reached through valid JSON.
     """
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"body {schema}, complete boolean", _STRICT)
-    return F.get(F.transform(F.array(parsed), lambda it: F.when(it["complete"], it["body"])), 0)
+    is_well_formed = F.from_json(envelope, "complete boolean", _STRICT)["complete"]
+    opening = r"\[" if schema.startswith("array") else r"\{"
+    return F.when(text.rlike(rf"\A\s*{opening}") & is_well_formed, F.from_json(text, schema, _STRICT))

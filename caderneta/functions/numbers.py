@@ -5,23 +5,25 @@ A bare cast would accept 'nan', 'Infinity' and '5.4d', so every parser first che
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, from the strictest to the most lenient.
-UNSIGNED = r"[0-9]+(\.[0-9]+)?"
-SIGNED = r"[+-]?([0-9]++\.?[0-9]*|\.[0-9]+)"
-SCIENTIFIC = SIGNED + r"([eE][+-]?[0-9]+)?"
+# Accepted shapes, from the strictest to the most lenient. The limits on digits keep every number finite.
+UNSIGNED = r"[0-9]{1,200}+(?:\.[0-9]+)?"
+POSITIVE = rf"(?=[0.]*+[1-9]){UNSIGNED}"
+SIGNED = r"[+-]?(?:[0-9]{1,200}+(?:\.[0-9]*)?|\.[0-9]+)"
+SCIENTIFIC = rf"{SIGNED}(?:[eE](?:-[0-9]+|\+?0*[0-9]{{1,2}}))?"
 
 _CURRENCY_AND_SPACE = r"(?U)[R$\s]"
 
 
 def parse_number(text: Column, shape: str = SIGNED) -> Column:
-    """The finite double that the whole text spells in the given shape, else null."""
-    number = F.regexp_substr(text, F.lit(rf"\A{shape}\z")).try_cast("double")
-    return F.nullif(F.nullif(number, F.lit(math.inf)), F.lit(-math.inf))
+    """The double that the whole text spells in the given shape, else null.
+
+    `text` occurs once in the expression. With a CASE around a cast, the optimiser would repeat its cleaning
+    for every mention.
+    """
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{shape}\z"), 0), 0).cast("double")
 
 
 def parse_decimal_comma(text: Column, shape: str = SIGNED) -> Column:
@@ -37,7 +39,7 @@ def parse_sheet_price(text: Column) -> Column:
 def parse_quoted_price(text: Column) -> Column:
     """Read a positive scraped price. With a comma, points mark thousands: 'R$ 1.234,56' is 1234.56."""
     without_thousands = F.when(text.contains(","), F.replace(text, F.lit("."))).otherwise(text)
-    return F.nullifzero(parse_decimal_comma(F.regexp_replace(without_thousands, _CURRENCY_AND_SPACE, ""), UNSIGNED))
+    return parse_decimal_comma(F.regexp_replace(without_thousands, _CURRENCY_AND_SPACE, ""), POSITIVE)
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:

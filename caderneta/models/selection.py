@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import combinations_with_replacement, compress
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -27,11 +27,15 @@ class Verdict(NamedTuple):
 
 def _covariances(examples: DataFrame, features: Sequence[str]) -> np.ndarray:
     """The sample covariance matrix of the complete rows, from one aggregation; NaN under two rows."""
-    pairs = list(combinations_with_replacement(range(len(features)), 2))
-    sums = [f"covar_samp({features[i]}, {features[j]})" for i, j in pairs]
-    matrix = np.empty((len(features), len(features)))
-    for (i, j), value in zip(pairs, examples.dropna(subset=list(features)).selectExpr(*sums).first()):
-        matrix[i, j] = matrix[j, i] = np.nan if value is None else value
+    complete = examples.dropna(subset=list(features))
+    rows = (
+        complete.select(*features, F.posexplode(F.array(*[F.col(name).cast("double") for name in features])))
+        .groupBy("pos")
+        .agg(F.array(*[F.covar_samp("col", name) for name in features]))
+    )
+    matrix = np.full((len(features), len(features)), np.nan)
+    for position, covariances in rows.collect():
+        matrix[position] = np.array(covariances, float)
     return matrix
 
 

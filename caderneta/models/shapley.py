@@ -37,7 +37,7 @@ class Leaf(NamedTuple):
     shapley: np.ndarray
 
 
-def _leaf(value: float, sides: dict[int, tuple[float, float, float]]) -> Leaf:
+def make_leaf(value: float, sides: dict[int, tuple[float, float, float]]) -> Leaf:
     """`sides` gives each feature's bounds and the share of training rows that passed its splits."""
     size = len(sides)
     above, up_to, shares = np.array(list(sides.values())).reshape(size, 3).T
@@ -54,7 +54,7 @@ def _leaf(value: float, sides: dict[int, tuple[float, float, float]]) -> Leaf:
 
 def _leaves(nodes: dict[int, Row], node: Row, scale: float, sides: dict) -> Iterator[Leaf]:
     if node.leftChild < 0:
-        yield _leaf(scale * node.prediction, sides)
+        yield make_leaf(scale * node.prediction, sides)
         return
     feature, threshold = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
     above, up_to, share = sides.get(feature, (-math.inf, math.inf, 1.0))

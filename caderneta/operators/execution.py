@@ -40,6 +40,14 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by `keys` ahead of a step that multiplies the rows or works hard on each.
+
+    Adaptive execution sizes partitions by the bytes going into a step, and would give this one too few.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8) -> list[Result]:
     """Run one Spark action per item from several threads, so that small jobs share the cluster."""
     session = SparkSession.active()

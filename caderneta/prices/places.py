@@ -26,28 +26,32 @@ def match_places(rows: DataFrame, municipalities: DataFrame, max_edits: int = MA
         state_code(F.col("uf")).alias("_state"), fold_name(F.col("city_name")).alias("_name"), "municipality_id"
     )
     exact = official.groupBy("_state", "_name").agg(
-        F.expr("collect_list(struct(0 AS distance, municipality_id)) AS _exact")
+        F.expr("struct(0 AS distance, if(count(*) = 1, min(municipality_id), NULL) AS id) AS _exact")
     )
     by_state = official.groupBy(F.col("_state").alias("_searched_state")).agg(
-        F.expr("collect_list(struct(_name AS name, municipality_id)) AS _candidates")
+        F.expr("collect_list(struct(_name AS name, municipality_id AS id)) AS _candidates")
     )
-    near = f"""array_sort(filter(
-        transform(_candidates, it -> struct(levenshtein(_name, it.name, {max_edits}) AS distance, it.municipality_id)),
-        it -> it.distance >= 0))"""
+    # Beyond the limit, levenshtein gives up early and returns -1. A tie erases the id.
+    nearest = f"""aggregate(
+        transform(_candidates, it -> struct(levenshtein(_name, it.name, {max_edits}) AS distance, it.id)),
+        struct(int(NULL) AS distance, bigint(NULL) AS id),
+        (best, it) -> CASE WHEN it.distance < 0 OR it.distance > best.distance THEN best
+                           WHEN it.distance = best.distance THEN struct(it.distance, bigint(NULL) AS id)
+                           ELSE it END)"""
     return (
-        rows.withColumns({"_state": state_code(F.col("uf")), "_name": F.nullif(fold_name(F.col("city_text")), F.lit(""))})
+        rows.withColumns({"_state": state_code(F.col("uf")), "_name": fold_name(F.col("city_text"))})
         .join(exact, ["_state", "_name"], "left")
-        .withColumn("_searched_state", F.expr("if(_exact IS NULL AND _name IS NOT NULL, _state, NULL)"))
+        .withColumn("_searched_state", F.expr("if(_exact IS NULL AND _name != '', _state, NULL)"))
         .join(by_state, "_searched_state", "left")
-        .withColumn("_nearest", F.expr(f"coalesce(_exact, {near})"))
+        .withColumn("_match", F.expr(f"coalesce(_exact, {nearest})"))
         .selectExpr(
             *rows.columns,
-            """CASE WHEN get(_nearest, 0) IS NULL THEN 'none'
-                    WHEN get(_nearest, 0).distance = get(_nearest, 1).distance THEN 'ambiguous'
-                    WHEN get(_nearest, 0).distance = 0 THEN 'exact'
+            """CASE WHEN _match.distance IS NULL THEN 'none'
+                    WHEN _match.id IS NULL THEN 'ambiguous'
+                    WHEN _match.distance = 0 THEN 'exact'
                     ELSE 'fuzzy' END AS match_kind""",
-            "get(_nearest, 0).distance AS distance",
-            "if(match_kind = 'ambiguous', NULL, get(_nearest, 0).municipality_id) AS municipality_id",
+            "_match.distance",
+            "_match.id AS municipality_id",
         )
     )
 

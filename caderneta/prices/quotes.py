@@ -35,7 +35,7 @@ def judge_observations(quotes: DataFrame, municipalities: DataFrame) -> DataFram
 
 def price_history(judged: DataFrame) -> DataFrame:
     """The usable observations. Unusual prices stay; finding them is the business of the checks below."""
-    return judged.where("reason IS NULL").select(
+    return judged.dropna(subset=["price", "observed_at", "municipality_id"]).select(
         "quote_id",
         "site",
         "municipality_id",

@@ -9,10 +9,10 @@ from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DateType, IntegralType, StructField
 
 from caderneta.operators.execution import small_table, spread
-from caderneta.quality.profile import NESTED, column, column_kind, measure_columns, row_and_null_counts
+from caderneta.quality.profile import NESTED, as_text, column, column_kind
 
 
 def curated_entries(spark: SparkSession) -> DataFrame:
@@ -28,20 +28,51 @@ def curated_entries(spark: SparkSession) -> DataFrame:
     return small_table(spark, entries, schema)
 
 
-def _measured_facts(name: str, table: DataFrame) -> DataFrame:
-    def measures(field: StructField) -> dict[str, Column]:
-        kind = column_kind(field)
-        return {
-            "column_no": F.lit(table.columns.index(field.name) + 1),
-            "kind": F.lit(kind),
-            **row_and_null_counts(field),
-            "distinct_count": F.lit(None).cast("bigint") if kind == NESTED else F.count_distinct(column(field.name)),
-        }
-
-    return measure_columns(spread(table), measures).withColumn("table_name", F.lit(name))
+def _comparable(field: StructField) -> Column:
+    """A cell as a whole `number` where its type allows, which groups faster, and else as `text`."""
+    value, number, text = column(field.name), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    if column_kind(field) == NESTED:
+        number = F.when(value.isNotNull(), 0)
+    elif isinstance(field.dataType, IntegralType):
+        number = value
+    elif isinstance(field.dataType, DateType):
+        number = F.unix_date(value)
+    else:
+        text = as_text(field)
+    return F.struct(number.cast("bigint").alias("number"), text.alias("text"))
 
 
 def data_dictionary(tables: Mapping[str, DataFrame], curated: DataFrame) -> DataFrame:
-    """One row per column of the given tables; a column that nobody has described yet shows with nulls."""
-    facts = reduce(DataFrame.unionByName, [_measured_facts(name, table) for name, table in tables.items()])
-    return facts.join(curated, ["table_name", "column_name"], "left")
+    """One row per column of the given tables; a column that nobody has described yet shows with nulls.
+
+    The cells of all tables go through one aggregation, so exact distinct counts cost a single shuffle.
+    """
+    columns, cells = [], []
+    for name, table in tables.items():
+        values = spread(table).select(F.posexplode(F.array(*map(_comparable, table.schema))))
+        cells.append(values.selectExpr(f"pos + {len(columns)} AS column_id", "col.*"))
+        columns += [(name, field.name, number, column_kind(field)) for number, field in enumerate(table.schema, 1)]
+    counts = (
+        reduce(DataFrame.union, cells)
+        .groupBy("column_id", "number", "text")
+        .count()
+        .withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
+        .groupBy("column_id")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(if(is_null, count, 0)) AS null_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+        )
+    )
+    listed = small_table(
+        curated.sparkSession,
+        [(column_id, *facts) for column_id, facts in enumerate(columns)],
+        "column_id int, table_name string, column_name string, column_no int, kind string",
+    )
+    return (
+        listed.join(F.broadcast(counts), "column_id", "left")
+        .fillna(0)
+        .withColumn("distinct_count", F.when(F.col("kind") != NESTED, F.col("distinct_count")))
+        .drop("column_id")
+        .join(curated, ["table_name", "column_name"], "left")
+    )

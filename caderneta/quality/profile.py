@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def _as_text(field: T.StructField) -> Column:
+def as_text(field: T.StructField) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, _TIMESTAMPS):
         return format_microseconds(value)
@@ -56,7 +56,7 @@ def _columns_of(table: DataFrame) -> DataFrame:
 def value_frequencies(table: DataFrame) -> DataFrame:
     """coluna, valor (as text, or null) and frequency of every value of every column."""
     names = F.lit(table.columns).cast("array<string>")
-    texts = F.array(*[_as_text(field) for field in table.schema]).cast("array<string>")
+    texts = F.array(*[as_text(field) for field in table.schema]).cast("array<string>")
     counted = table.select(F.posexplode(texts).alias("position", "valor")).groupBy("position", "valor").count()
     return counted.select(F.get(names, "position").alias("coluna"), "valor", F.col("count").alias("frequency"))
 
@@ -119,7 +119,7 @@ def top_values(table: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def measure_columns(table: DataFrame, measures) -> DataFrame:
+def _measure_columns(table: DataFrame, measures: Callable[[T.StructField], Mapping[str, Column]]) -> DataFrame:
     """One row per column, from a single aggregation: column_name and what `measures(field)` names."""
     records = [
         F.struct(F.lit(field.name).alias("column_name"), *[it.alias(name) for name, it in measures(field).items()])
@@ -128,14 +128,14 @@ def measure_columns(table: DataFrame, measures) -> DataFrame:
     return table.agg(F.array(*records).alias("records")).select(F.inline("records"))
 
 
-def row_and_null_counts(field: T.StructField) -> dict[str, Column]:
+def _row_and_null_counts(field: T.StructField) -> dict[str, Column]:
     return {"row_count": F.count("*"), "null_count": F.count("*") - F.count(column(field.name))}
 
 
 def completeness(table: DataFrame) -> DataFrame:
     """Per column its type, rows and missing values; much cheaper than the full profile."""
-    counted = measure_columns(
-        table, lambda field: {"tipo": F.lit(TYPE_LABELS[column_kind(field)]), **row_and_null_counts(field)}
+    counted = _measure_columns(
+        table, lambda field: {"tipo": F.lit(TYPE_LABELS[column_kind(field)]), **_row_and_null_counts(field)}
     )
     return counted.toDF("coluna", "tipo", "registros", "valores_faltantes")
 
@@ -203,10 +203,10 @@ def approximate_profile(table: DataFrame, quantiles_of: Sequence[str], accuracy:
         value = column(field.name)
         quantiles = F.percentile_approx(value, [0.5, 0.99], accuracy) if field.name in quantiles_of else F.array()
         return {
-            **row_and_null_counts(field),
+            **_row_and_null_counts(field),
             "distinct_estimate": estimate_distinct(value),
             "p50": F.get(quantiles, 0),
             "p99": F.get(quantiles, 1),
         }
 
-    return measure_columns(table, measures)
+    return _measure_columns(table, measures)

@@ -10,6 +10,7 @@ from pathlib import Path
 from xml.sax.saxutils import escape
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
@@ -19,6 +20,10 @@ from pyspark.sql.types import StructType
 from caderneta.sources.tables import SCHEMAS
 
 
+class Stopped(Exception):
+    """Stands for a run that is killed."""
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement with the input tables of `data_dir` as views."""
     with duckdb.connect() as connection:
@@ -56,6 +61,18 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
 
 
+def assert_near_quantile(estimate: float, values: Sequence[float], quantile: float, tolerance: float) -> None:
+    """The estimate is one of the values, and its rank is within `tolerance` of the quantile."""
+    assert estimate in values
+    assert sum(value < estimate for value in values) <= (quantile + tolerance) * len(values)
+    assert sum(value <= estimate for value in values) >= (quantile - tolerance) * len(values)
+
+
+def loss_of_shares(fitted: pd.DataFrame, judged: pd.DataFrame) -> float:
+    """The log loss on `judged` of always predicting the label shares of `fitted`."""
+    return -judged.label.map(fitted.label.value_counts(normalize=True)).map(math.log).mean()
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     chosen = table.selectExpr(*columns) if columns else table
