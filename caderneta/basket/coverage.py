@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.basket.sheets import with_survey_and_year, yearly_cells
-from caderneta.operators.execution import stash
+from caderneta.basket.sheets import locate_headers, with_survey_and_year, yearly_cells
+from caderneta.operators.execution import spread, stash
 from caderneta.operators.ordering import top_k
 
 
@@ -80,7 +80,7 @@ def spot_check(rows: DataFrame, files_per_survey: int = 3, seed: int = 42) -> Da
     lot = [F.xxhash64(F.lit(seed), "file_name"), "file_name"]
     drawn = stash(top_k(with_survey_and_year(shapes), ["survey"], lot, files_per_survey))
     usable = (
-        yearly_cells(rows.join(drawn, "file_name", "semi"))
+        yearly_cells(locate_headers(spread(rows).join(drawn, "file_name", "semi")))
         .groupBy("file_name")
         .agg(F.expr("bool_or(reason IS NULL) AS is_usable"))
     )

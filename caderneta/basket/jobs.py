@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.basket import coverage, logs, reports, sheets
-from caderneta.operators.execution import stash
+from caderneta.operators.execution import spread, stash
+from caderneta.operators.sheets import Sheets
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
@@ -17,22 +18,26 @@ def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "basket_sheet_rows")
 
 
+def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
+    return sheets.locate_headers(spread(_sheet_rows(spark, data_dir)))
+
+
 def _basket(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.consolidate(sheets.yearly_cells(_sheet_rows(spark, data_dir)))
+    return sheets.consolidate(sheets.yearly_cells(_sheets(spark, data_dir)))
 
 
 def basket_consolidate(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, least_costs: int = sheets.DENSE_ROW_CELLS
 ) -> DataFrame:
     """Turn the yearly sheets into one long table of year, city and cost."""
-    rows = _sheet_rows(spark, data_dir)
-    cells = stash(sheets.yearly_cells(rows, least_costs))
+    files = _sheets(spark, data_dir)
+    cells = stash(sheets.yearly_cells(files, least_costs))
     basket = sheets.consolidate(cells)
     in_order = basket.orderBy("ano", "cidade", "arquivo_origem", "col_idx")
     Store(spark, out_dir).write_all(
         {
             "basket": in_order.withColumn("data_consolidacao", F.localtimestamp()),
-            "basket_file_quarantine": sheets.rejected_files(rows, cells),
+            "basket_file_quarantine": sheets.rejected_files(files, cells),
             "basket_value_quarantine": cells.where("reason IS NOT NULL"),
         }
     )
@@ -41,7 +46,7 @@ def basket_consolidate(
 
 def basket_first_row_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening cost of each year and city: the row directly below the header, however sparse it is."""
-    return sheets.consolidate(sheets.yearly_cells(_sheet_rows(spark, data_dir), least_costs=0))
+    return sheets.consolidate(sheets.yearly_cells(_sheets(spark, data_dir), least_costs=0))
 
 
 def basket_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +66,13 @@ def basket_city_year_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly basket cost per city, from every month row of the yearly sheets."""
-    return sheets.monthly_series(_sheet_rows(spark, data_dir))
+    return sheets.monthly_series(_sheets(spark, data_dir))
 
 
 def basket_column_first_values(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first filled value of each city column and its kind, also for sheets without a dense row."""
     store = Store(spark, out_dir)
-    first = store.write("basket_first_values", sheets.first_values(_sheet_rows(spark, data_dir)))
+    first = store.write("basket_first_values", sheets.first_values(_sheets(spark, data_dir)))
     store.write("basket_first_values_report", sheets.column_kinds_per_file(first))
     return first
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caderneta.functions.dates import month_of, parse_iso_time
 from caderneta.functions.documents import parse_json
 from caderneta.functions.numbers import percent
+from caderneta.operators.execution import compute_once
 from caderneta.sources.files import read_files
 
 LOG_SCHEMA = """struct<
@@ -27,12 +28,8 @@ def logs_from_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_logs(logs: DataFrame) -> DataFrame:
     """log_id, log_name and the parsed `log`, which is null if the text is no well-formed JSON object."""
-    return logs.select(
-        "log_id",
-        "log_name",
-        F.col("log_json").isNull().alias("is_empty"),
-        parse_json(F.col("log_json"), LOG_SCHEMA).alias("log"),
-    )
+    parsed = compute_once(logs, {"log": parse_json(F.col("log_json"), LOG_SCHEMA)})
+    return parsed.selectExpr("log_id", "log_name", "log_json IS NULL AS is_empty", "log")
 
 
 def malformed_logs(parsed: DataFrame) -> DataFrame:
@@ -76,11 +73,12 @@ def error_messages(parsed: DataFrame) -> DataFrame:
 
 def monthly_success(logs: DataFrame) -> DataFrame:
     """Runs, successes, failures, volume and mean duration per month. A log uploaded twice counts once."""
-    distinct = logs.groupBy("log_json").agg(F.min("log_id").alias("log_id"), F.min("log_name").alias("log_name"))
     successes, failures = F.zeroifnull(F.sum("sucessos")), F.zeroifnull(F.sum("falhas"))
+    # With a digest of its text as a log's id, copies become equal rows and the text itself is never shuffled.
     return (
-        runs(parse_logs(distinct))
+        runs(parse_logs(logs.withColumn("log_id", F.sha2("log_json", 256))))
         .where("inicio_coleta IS NOT NULL")
+        .distinct()
         .groupBy(month_of("inicio_coleta").alias("month_start"))
         .agg(
             F.count("*").alias("runs"),

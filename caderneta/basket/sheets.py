@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.numbers import UNSIGNED, parse_number
 from caderneta.functions.text import strip
-from caderneta.operators.sheets import find_headers, first_row_where, rows_below_header
+from caderneta.operators.execution import compute_once, measure
+from caderneta.operators.sheets import Sheets, find_headers, first_row_where
 
 # A header needs this many names, and the row that stands for a year this many costs.
 DENSE_ROW_CELLS = 10
@@ -36,7 +37,7 @@ def with_survey_and_year(files: DataFrame) -> DataFrame:
 
 
 def _number(cell: Column) -> Column:
-    return parse_number(strip(cell), UNSIGNED)
+    return parse_number(cell, UNSIGNED)
 
 
 def _is_cost(number: Column) -> Column:
@@ -52,44 +53,34 @@ def _city_name(cell: Column) -> Column:
     return F.when((F.length(name) >= 3) & ~name.contains("Unnamed"), name)
 
 
-def city_headers(rows: DataFrame, default_cities: Sequence[str] = ()) -> DataFrame:
-    """Per survey file with a header: survey, ano, header_row and `cities`, null where a name is unusable.
+def locate_headers(rows: DataFrame, default_cities: Sequence[str] = ()) -> Sheets:
+    """Find each survey file's header, and store it with survey, ano and `cities`, null where a name is unusable.
 
     With `default_cities`, a file without header takes these names by position, provided that it has exactly
     as many city columns; with any other number the names would slip.
     """
-    rows = rows.where(is_survey_file())
     named = F.size(F.filter(_city_cells(), lambda cell: cell.rlike(r"\p{L}")))
-    headers = find_headers(rows, named >= DENSE_ROW_CELLS)
+    headers = find_headers(compute_once(rows, {"named": named}), F.col("named") >= DENSE_ROW_CELLS)
     if default_cities:
         widths = rows.groupBy("file_name").agg(F.max(F.size("cells")).alias("width"))
         fitting = widths.where(F.col("width") == len(default_cities) + 1).join(headers, "file_name", "anti")
         headers = headers.union(fitting.select("file_name", F.lit(-1), F.lit(["", *default_cities])))
     cities = F.transform(_city_cells("header"), _city_name)
-    return with_survey_and_year(headers).withColumn("cities", cities).drop("header")
+    return Sheets(rows, measure(with_survey_and_year(headers).withColumn("cities", cities).drop("header")))
 
 
 def _by_city(rows: DataFrame) -> DataFrame:
     """One row per sheet row and city column, with col_idx, cidade, cell and its `number`."""
-    paired = rows.withColumn("values", _city_cells()).select("*", F.posexplode(F.arrays_zip("cities", "values")))
-    return paired.withColumns(
-        {
-            "col_idx": F.col("pos") + 1,
-            "cidade": F.col("col.cities"),
-            "cell": F.col("col.values"),
-            "number": _number(F.col("col.values")),
-        }
-    )
+    cells = rows.selectExpr("*", "explode(sequence(1, greatest(size(cities), size(cells) - 1))) AS col_idx")
+    paired = cells.withColumns({"cidade": F.expr("get(cities, col_idx - 1)"), "cell": F.get("cells", "col_idx")})
+    return compute_once(paired, {"number": _number(F.col("cell"))})
 
 
-def yearly_cells(
-    rows: DataFrame, least_costs: int = DENSE_ROW_CELLS, default_cities: Sequence[str] = ()
-) -> DataFrame:
+def yearly_cells(sheets: Sheets, least_costs: int = DENSE_ROW_CELLS) -> DataFrame:
     """The cells of the row that stands for each file's year, with the `reason` if one cannot be used.
 
     That row is the first below the header with `least_costs` plausible costs; with 0, simply the first.
     """
-    below = rows_below_header(rows.where(is_survey_file()), city_headers(rows, default_cities))
     costs = F.size(F.filter(F.transform(_city_cells(), _number), _is_cost))
     reason = (
         F.when(F.col("cidade").isNull(), "no_city_name")
@@ -97,7 +88,8 @@ def yearly_cells(
         .when(F.col("number").isNull(), "not_a_number")
         .when(~_is_cost(F.col("number")), "out_of_range")
     )
-    return _by_city(first_row_where(below, costs >= least_costs, "ano", "cities")).select(
+    below = compute_once(sheets.below_header(), {"costs": costs})
+    return _by_city(first_row_where(below, F.col("costs") >= least_costs, "ano", "cities")).select(
         "file_name", "ano", "row_idx", "col_idx", "cidade", "cell", "number", reason.alias("reason")
     )
 
@@ -108,29 +100,26 @@ def consolidate(cells: DataFrame, partial_years_from: int = PARTIAL_YEARS_FROM)
         "ano",
         "cidade",
         "round(number, 2) AS valor_cesta_basica",
-        f"format_string('Jan-%s %04d', if(ano < {partial_years_from}, 'Dez', 'Jul'), ano) AS periodo",
+        f"concat(if(ano < {partial_years_from}, 'Jan-Dez ', 'Jan-Jul '), lpad(ano, 4, '0')) AS periodo",
         "file_name AS arquivo_origem",
         "row_idx - 1 AS linha_origem",
         "col_idx",
     )
 
 
-def rejected_files(rows: DataFrame, cells: DataFrame, default_cities: Sequence[str] = ()) -> DataFrame:
+def rejected_files(sheets: Sheets, cells: DataFrame) -> DataFrame:
     """The files that gave no `yearly_cells`, with the reason."""
-    unused = rows.select("file_name").distinct().join(cells.select("file_name").distinct(), "file_name", "anti")
+    unused = sheets.files().join(cells.select("file_name").distinct(), "file_name", "anti")
     reason = F.when(~is_survey_file(), "bad_name").when(F.col("header_row").isNull(), "no_header")
-    return unused.join(city_headers(rows, default_cities), "file_name", "left").select(
-        "file_name", reason.otherwise("no_value_row").alias("reason")
-    )
+    return unused.select("file_name", reason.otherwise("no_value_row").alias("reason"))
 
 
-def monthly_series(rows: DataFrame) -> DataFrame:
+def monthly_series(sheets: Sheets) -> DataFrame:
     """Mean, extremes and number of the costs read for each city and month, across all files."""
-    label = F.regexp_substr(strip(F.get("cells", 0)), F.lit(r"\A(0[1-9]|1[0-2])-[0-9]{4}\z"))
     months = (
-        rows_below_header(rows.where(is_survey_file()), city_headers(rows))
-        .where(F.substring(label, 4, 4).cast("int") == F.col("ano"))
-        .withColumn("mes", F.substring(label, 1, 2).cast("int"))
+        compute_once(sheets.below_header(), {"label": strip(F.get("cells", 0))})
+        .where(r"label RLIKE r'\A(0[1-9]|1[0-2])-[0-9]{4}\z' AND try_cast(right(label, 4) AS int) = ano")
+        .withColumn("mes", F.expr("int(left(label, 2))"))
     )
     return (
         _by_city(months)
@@ -145,22 +134,21 @@ def monthly_series(rows: DataFrame) -> DataFrame:
     )
 
 
-def first_values(rows: DataFrame) -> DataFrame:
+def first_values(sheets: Sheets) -> DataFrame:
     """The first filled cell of every city column, and whether it is a number, text or missing."""
-    headers = city_headers(rows)
     filled = (
-        rows_below_header(rows.where(is_survey_file()), headers)
+        sheets.below_header()
         .select("file_name", "row_idx", F.posexplode("cells").alias("col_idx", "valor_texto"))
         .where("valor_texto IS NOT NULL")
         .groupBy("file_name", "col_idx")
         .agg(F.min("row_idx").alias("row_idx"), F.min_by("valor_texto", "row_idx").alias("valor_texto"))
     )
-    columns = headers.select("file_name", "ano", F.posexplode("cities").alias("position", "cidade"))
+    columns = sheets.headers.rows.select("file_name", "ano", F.posexplode("cities").alias("position", "cidade"))
     return (
         columns.where("cidade IS NOT NULL")
         .withColumn("col_idx", F.col("position") + 1)
         .join(filled, ["file_name", "col_idx"], "left")
-        .withColumn("valor", parse_number(strip(F.col("valor_texto"))))
+        .withColumn("valor", parse_number(F.col("valor_texto")))
         .selectExpr(
             "file_name AS arquivo",
             "col_idx",

@@ -8,12 +8,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.credit.ledger import CLOSING_DAY, delay_by, paid_by, with_borrower_as_of
+from caderneta.credit.ledger import CLOSING_DAY, delay_by, paid_by, with_borrower_at_quarter_end
 from caderneta.credit.migration import with_next_state
 from caderneta.credit.states import RISK_STATES, payment_states
 from caderneta.functions.dates import quarter_containing, quarter_end, quarter_of, shift_months
 from caderneta.functions.numbers import positive
-from caderneta.operators.execution import stash
 
 EXAMPLE_KEY = ("borrower_id", "quarter_start")
 FEATURES = (
@@ -33,7 +32,7 @@ SLIDING_MONTHS = 18
 
 
 def quarter_features(instalments: DataFrame, borrowers: DataFrame, as_of: date = CLOSING_DAY) -> DataFrame:
-    """Every borrower and quarter with its payment_state, the next_state and the features.
+    """Every borrower and quarter with its municipality_id, payment_state, next_state and the features.
 
     Features see only what had happened by the quarter's last day: later payments count as still open, and
     the customer record is the version of that day.
@@ -44,13 +43,15 @@ def quarter_features(instalments: DataFrame, borrowers: DataFrame, as_of: date =
         "open_at_cutoff": (~paid_by(cutoff)).cast("int"),
         "days_late": delay_by(cutoff),
     }
-    quarters = stash(with_next_state(payment_states(instalments, as_of, also_sum=by_cutoff)))
-    record = ("monthly_income", "dependants", "birth_date")
+    record = ("municipality_id", "monthly_income", "dependants", "birth_date")
     return (
-        with_borrower_as_of(quarters, quarter_end("quarter_start"), borrowers, *record)
+        payment_states(instalments, as_of, also_sum=by_cutoff)
+        .transform(with_borrower_at_quarter_end, borrowers, *record)
+        .transform(with_next_state)
         .withColumn("income", positive(F.col("monthly_income")))
         .selectExpr(
             *EXAMPLE_KEY,
+            "municipality_id",
             "payment_state",
             "next_state",
             "instalment_count",

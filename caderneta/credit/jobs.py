@@ -10,8 +10,7 @@ from caderneta.credit import behaviour, context, examples, ledger, migration, re
 from caderneta.credit.ledger import CLOSING_DAY
 from caderneta.functions.dates import quarter_containing
 from caderneta.macro import regimes, series
-from caderneta.operators.execution import stash
-from caderneta.prices.living_cost import cost_of_living
+from caderneta.operators.execution import side_by_side, stash
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table, read_tables
 
@@ -20,14 +19,17 @@ def _states(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     return states.payment_states(read_table(spark, data_dir, "instalments"), as_of)
 
 
-def _moves_and_regimes(spark: SparkSession, data_dir: str, as_of: date) -> tuple[DataFrame, DataFrame]:
-    inflation = series.current_values(read_table(spark, data_dir, "macro_payloads"))
-    return migration.quarterly_moves(_states(spark, data_dir, as_of)), regimes.monthly_regimes(inflation)
+def _moves_and_regimes(spark: SparkSession, data_dir: str, as_of: date) -> list[DataFrame]:
+    payloads = read_table(spark, data_dir, "macro_payloads")
+    return side_by_side(
+        lambda: migration.quarterly_moves(_states(spark, data_dir, as_of)),
+        lambda: stash(regimes.monthly_regimes(series.current_values(payloads))),
+    )
 
 
 def _examples(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
     features = examples.quarter_features(*read_tables(spark, data_dir, "instalments", "borrowers"), as_of)
-    return examples.labelled_examples(features, as_of)
+    return examples.labelled_examples(features, as_of).drop("municipality_id")
 
 
 def payment_states(
@@ -77,10 +79,12 @@ def recovery_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 def expected_loss(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Expected credit loss per borrower for the quarter after `as_of`."""
     instalments, loans = read_tables(spark, data_dir, "instalments", "loans")
-    history = stash(states.payment_states(instalments, as_of).select(*examples.EXAMPLE_KEY, "payment_state"))
-    return migration.expected_loss(
-        history, ledger.exposure(instalments, as_of), recovery.overall_loss_given_default(loans), quarter_containing(as_of)
+    history, exposures = side_by_side(
+        lambda: stash(states.payment_states(instalments, as_of).select(*examples.EXAMPLE_KEY, "payment_state")),
+        lambda: stash(ledger.exposure(instalments, as_of)),
     )
+    lost_share = recovery.overall_loss_given_default(loans)
+    return migration.expected_loss(history, exposures, lost_share, quarter_containing(as_of))
 
 
 def payment_behaviour_features(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
@@ -95,19 +99,25 @@ def payment_trajectory_features(spark: SparkSession, data_dir: str, *, as_of: da
 
 def purchase_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Features of each purchase as known on its day."""
-    return behaviour.purchase_features(*read_tables(spark, data_dir, "loans", "borrowers"))
+    return behaviour.purchase_features(*read_tables(spark, data_dir, "loans", "borrowers")).drop("purchased_on")
 
 
 def financial_stress(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
     """Financial stress per borrower: open debt over the income left after the local cost of living."""
-    living_costs = cost_of_living(*read_tables(spark, data_dir, "price_quotes", "municipalities"))
-    return context.financial_stress(*read_tables(spark, data_dir, "borrowers", "instalments"), living_costs, as_of)
+    tables = read_tables(spark, data_dir, "borrowers", "instalments", "price_quotes", "municipalities")
+    return context.financial_stress(*tables, as_of)
+
+
+def financial_stress_history(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Financial stress per borrower at the end of every quarter since their first purchase."""
+    tables = read_tables(spark, data_dir, "borrowers", "loans", "instalments", "price_quotes", "municipalities")
+    return context.stress_history(*tables, as_of)
 
 
 def loan_macro_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each loan with the inflation and unemployment of the borrower's state known before the purchase."""
-    readings = series.readings(series.series_entries(read_table(spark, data_dir, "macro_payloads")))
-    return context.loans_with_indicators(*read_tables(spark, data_dir, "loans", "borrowers", "municipalities"), readings)
+    *tables, payloads = read_tables(spark, data_dir, "loans", "borrowers", "municipalities", "macro_payloads")
+    return context.loans_with_indicators(*tables, series.readings(series.series_entries(payloads)))
 
 
 def credit_training_set(

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.operators.versions import as_of_day, latest_versions
+from caderneta.operators.versions import as_of_day, as_of_quarter, latest_versions
 
 # The day on which the books are closed unless a job is told otherwise.
 CLOSING_DAY = date(2025, 6, 30)
@@ -46,3 +46,10 @@ def with_borrower_as_of(facts: DataFrame, day: Column, borrowers: DataFrame, *co
     record = {"_record": F.struct("updated_at", *columns)}
     known = as_of_day(facts, day, borrowers, F.to_date("updated_at"), "borrower_id", record)
     return known.select(*facts.columns, *[f"_record.{name}" for name in columns])
+
+
+def with_borrower_at_quarter_end(quarters: DataFrame, borrowers: DataFrame, *columns: str) -> DataFrame:
+    """`with_borrower_as_of` for a table with one row per borrower and quarter_start."""
+    record = F.struct("updated_at", *columns)
+    known = as_of_quarter(quarters, borrowers, "updated_at", "borrower_id", record, "_record")
+    return known.select(*quarters.columns, *[f"_record.{name}" for name in columns])

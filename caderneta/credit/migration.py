@@ -68,13 +68,14 @@ def project_mix(moves: DataFrame, regimes: DataFrame, steps: int = 8) -> DataFra
     scenarios = _with_arrival_regime(moves, regimes).withColumn("scenario", F.explode(F.lit(list(SCENARIOS))))
     is_latest = F.col("quarter_start") == F.max("quarter_start").over(Window.partitionBy("scenario"))
     applies = F.col("scenario").isin(F.lit(OVERALL), F.col("regime")) & F.col("to_state").isNotNull()
+    cell = F.struct(*_MOVE, "starting", "probability")
     cells = (
         scenarios.withColumn("starting", F.when(is_latest, F.col("borrowers")).otherwise(0))
         .groupBy("scenario", *_MOVE)
         .agg(F.sum("starting").alias("starting"), F.sum(F.when(applies, F.col("borrowers"))).alias("transitions"))
         .withColumn("probability", F.col("transitions") / _total("scenario", "from_state"))
         .groupBy("scenario")
-        .agg(F.collect_list(F.struct(*_MOVE, "starting", "probability")).alias("cells"), F.sum("starting").alias("total"))
+        .agg(F.collect_list(cell).alias("cells"), F.sum("starting").alias("total"))
     )
     start = f"""transform(sequence(0, {ALL_STATES[-1]}), state ->
         aggregate(cells, 0D, (held, it) -> held + if(it.from_state = state, it.starting, 0)) / total)"""
@@ -105,6 +106,7 @@ def expected_loss(states: DataFrame, exposures: DataFrame, loss_given_default: D
         states.where(F.col("quarter_start") == quarter)
         .join(F.broadcast(risk_per_state), "payment_state", "left")
         .join(exposures, "borrower_id")
-        .select("borrower_id", "payment_state", "default_probability", loss_given_default.scalar().alias("lgd"), "exposure")
+        .withColumn("lgd", loss_given_default.scalar())
+        .select("borrower_id", "payment_state", "default_probability", "lgd", "exposure")
         .withColumn("expected_loss", F.expr("default_probability * lgd * exposure"))
     )

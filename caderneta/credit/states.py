@@ -81,15 +81,13 @@ def payment_states(
         )
     )
     first_few_only = [2 ** (paid_count + 1) - 2 for paid_count in range(1, rules.abandoned_after_at_most + 1)]
+    stopped_paying = F.sum("unpaid") >= rules.abandoned_unpaid_at_least
     abandoned = (
         loan_quarters.groupBy("loan_id")
-        .agg(
-            (F.bit_or("paid_numbers").isin(first_few_only) & (F.sum("unpaid") >= rules.abandoned_unpaid_at_least)).alias(
-                "is_abandoned"
-            )
-        )
+        .agg((F.bit_or("paid_numbers").isin(first_few_only) & stopped_paying).alias("is_abandoned"))
         .where("is_abandoned")
     )
+    abandons = F.expr("bool_or(is_abandoned AND unpaid > 0) AS abandons")
     state = f"""CASE WHEN abandons THEN 3
                      WHEN 100 * paid_cents < {rules.total_default_percent} * due_cents THEN 5
                      WHEN 100 * paid_cents <= {rules.partial_default_percent} * due_cents THEN 4
@@ -99,7 +97,7 @@ def payment_states(
     return (
         loan_quarters.join(abandoned, "loan_id", "left")
         .groupBy("borrower_id", "quarter_start")
-        .agg(*[F.sum(name).alias(name) for name in measures], F.expr("bool_or(is_abandoned AND unpaid > 0) AS abandons"))
+        .agg(*[F.sum(name).alias(name) for name in measures], abandons)
         .withColumn("payment_state", F.expr(state))
         .drop("unpaid", "punctual", "late", "abandons")
     )

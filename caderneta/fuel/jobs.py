@@ -9,12 +9,13 @@ from caderneta.fuel import downloads, indices, layouts, links, sheets
 from caderneta.fuel.indices import FUEL_FOLDER
 from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, UNKNOWN_KIND
 from caderneta.operators.execution import stash
+from caderneta.operators.sheets import Sheets
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
 
-def _sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "fuel_sheet_rows")
+def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
+    return sheets.locate_headers(read_table(spark, data_dir, "fuel_sheet_rows"))
 
 
 def fuel_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -83,68 +84,68 @@ def workbook_cell_extract(
 def fuel_sheet_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Give every fuel sheet its kind, week and header row, and say whether it can be consolidated."""
     store = Store(spark, out_dir)
-    audit = store.write("fuel_sheet_audit", sheets.audit_sheets(_sheet_rows(spark, data_dir)))
+    audit = store.write("fuel_sheet_audit", sheets.audit_sheets(_sheets(spark, data_dir)))
     store.write("fuel_sheet_audit_report", sheets.audit_summary(audit))
     return audit
 
 
-def _store_consolidated(store: Store, rows: DataFrame, kind: str, table: DataFrame) -> DataFrame:
-    rejected = sheets.rejected_files(rows).where(F.col("tipo_dados").isin(kind, UNKNOWN_KIND))
+def _store_consolidated(store: Store, files: Sheets, kind: str, table: DataFrame) -> DataFrame:
+    rejected = sheets.rejected_files(files).where(F.col("tipo_dados").isin(kind, UNKNOWN_KIND))
     stored = store.write_all({f"fuel_{kind}": table, f"fuel_{kind}_quarantine": rejected})
     return stored[f"fuel_{kind}"].drop(sheets.OTHER_COLUMNS)
 
 
 def fuel_summary_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consolidate all weekly city-level sheets into one table with period and origin."""
-    rows = _sheet_rows(spark, data_dir)
-    return _store_consolidated(Store(spark, out_dir), rows, CITY_LEVEL, sheets.consolidate_cities(rows))
+    files = _sheets(spark, data_dir)
+    return _store_consolidated(Store(spark, out_dir), files, CITY_LEVEL, sheets.consolidate_cities(files))
 
 
 def fuel_reseller_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consolidate all weekly station-level sheets into one table with period, origin and numeric price."""
-    rows = _sheet_rows(spark, data_dir)
-    return _store_consolidated(Store(spark, out_dir), rows, STATION_LEVEL, sheets.consolidate_stations(rows))
+    files = _sheets(spark, data_dir)
+    return _store_consolidated(Store(spark, out_dir), files, STATION_LEVEL, sheets.consolidate_stations(files))
 
 
 def fuel_split_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the city-level rows as one data set per fuel category, and describe what each holds."""
-    categorised = indices.categorise(sheets.consolidate_cities(_sheet_rows(spark, data_dir)))
+    categorised = indices.categorise(sheets.consolidate_cities(_sheets(spark, data_dir)))
     by_fuel = indices.with_fuel_folder(categorised, "combustivel_categoria")
     return indices.category_summary(Store(spark, out_dir).write("fuel_by_category", by_fuel, FUEL_FOLDER))
 
 
 def fuel_index_month_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly price index per fuel and state, stored with one folder per fuel."""
-    index = indices.index_by_month_and_state(sheets.consolidate_cities(_sheet_rows(spark, data_dir)))
+    index = indices.index_by_month_and_state(sheets.consolidate_cities(_sheets(spark, data_dir)))
     by_fuel = indices.with_fuel_folder(index, "combustivel")
     return Store(spark, out_dir).write("fuel_index", by_fuel, FUEL_FOLDER).drop(FUEL_FOLDER)
 
 
 def fuel_regional_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly statistics of every price column for every place column of the city-level sheets."""
-    return Store(spark, out_dir).write("fuel_regional_index", indices.regional_index(_sheet_rows(spark, data_dir)))
+    return Store(spark, out_dir).write("fuel_regional_index", indices.regional_index(_sheets(spark, data_dir)))
 
 
 def fuel_family_regional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price statistics per fuel family, for states and for regions."""
-    return indices.family_regional_index(sheets.consolidate_cities(_sheet_rows(spark, data_dir)))
+    return indices.family_regional_index(sheets.consolidate_cities(_sheets(spark, data_dir)))
 
 
 def station_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate spread of pump prices and number of stations per product, state and year."""
-    return indices.station_price_spread(sheets.consolidate_stations(_sheet_rows(spark, data_dir)))
+    return indices.station_price_spread(sheets.consolidate_stations(_sheets(spark, data_dir)))
 
 
 def fuel_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog of the column names in the fuel sheets, with their roles and fill rates."""
-    return layouts.column_catalog(_sheet_rows(spark, data_dir))
+    return layouts.column_catalog(_sheets(spark, data_dir))
 
 
 def fuel_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts of the fuel sheets and how each departs from the usual one."""
-    return layouts.layout_drift(_sheet_rows(spark, data_dir))
+    return layouts.layout_drift(_sheets(spark, data_dir))
 
 
 def fuel_coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time span and geographic reach of the city-level and the station-level data."""
-    return layouts.coverage(_sheet_rows(spark, data_dir))
+    return layouts.coverage(_sheets(spark, data_dir))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.fuel.indices import PRICE_WORDS
+from caderneta.fuel.sheets import CITY_COLUMNS, accepted, data_rows, position_of
 from caderneta.functions.numbers import percent
 from caderneta.functions.text import contains_any
-from caderneta.fuel.indices import PRICE_WORDS
-from caderneta.fuel.sheets import CITY_COLUMNS, accepted_headers, cell_under, data_rows
 from caderneta.operators.execution import stash
+from caderneta.operators.sheets import Sheets
 
 # Roles of a column, with the words in its name that give it that role.
 ROLE_WORDS = {
@@ -19,13 +20,17 @@ ROLE_WORDS = {
 }
 
 
-def column_catalog(rows: DataFrame) -> DataFrame:
+def column_catalog(sheets: Sheets) -> DataFrame:
     """Every column name of the accepted sheets: how many files have it, how well it is filled, its roles."""
-    headers = accepted_headers(rows)
-    in_headers = headers.selectExpr("tipo_dados", "explode(array_compact(names)) AS coluna", "true AS is_header")
-    # Every data row also fills a column named '', which thereby counts all rows of its kind.
-    filled = "array_append(filter(names, (name, i) -> name IS NOT NULL AND get(cells, i) IS NOT NULL), '')"
-    in_rows = data_rows(rows, headers).selectExpr("tipo_dados", f"explode({filled}) AS coluna", "false AS is_header")
+    sheets = accepted(sheets)
+    in_headers = sheets.headers.rows.selectExpr("tipo_dados", "explode(names) AS coluna", "true AS is_header")
+    # Every data row also fills a leading column named '', which thereby counts all rows of its kind.
+    in_rows = (
+        data_rows(sheets.with_file_columns({"names": F.array_prepend("names", "")}))
+        .selectExpr("tipo_dados", "cells", "posexplode(names) AS (position, coluna)", "false AS is_header")
+        .where("position = 0 OR get(cells, position - 1) IS NOT NULL")
+        .select(in_headers.columns)
+    )
     counts = stash(
         in_headers.unionByName(in_rows)
         .groupBy("tipo_dados", "coluna")
@@ -41,12 +46,12 @@ def column_catalog(rows: DataFrame) -> DataFrame:
     )
 
 
-def layout_drift(rows: DataFrame) -> DataFrame:
+def layout_drift(sheets: Sheets) -> DataFrame:
     """The sheets grouped by their sequence of column names, each layout compared with the commonest one."""
-    headers = accepted_headers(rows)
-    sizes = data_rows(rows, headers).groupBy("file_name").count()
+    sheets = accepted(sheets)
+    sizes = data_rows(sheets).groupBy("file_name").count()
     layouts = stash(
-        headers.join(sizes, "file_name", "left")
+        sheets.headers.rows.join(sizes, "file_name", "left")
         .groupBy("tipo_dados", F.array_join("layout", "|").alias("layout"))
         .agg(
             F.max(F.size("layout")).alias("colunas"),
@@ -66,17 +71,22 @@ def layout_drift(rows: DataFrame) -> DataFrame:
     )
 
 
-def coverage(rows: DataFrame) -> DataFrame:
+def coverage(sheets: Sheets) -> DataFrame:
     """Rows, files, time span, states and municipalities of each kind of accepted sheet."""
-    places = [cell_under(CITY_COLUMNS[name]).alias(name) for name in ("estado", "municipio")]
-    per_file_and_place = data_rows(rows).groupBy("tipo_dados", "file_name", "data_inicio", "data_fim", *places).count()
-    return per_file_and_place.groupBy("tipo_dados").agg(
-        F.sum("count").alias("registros"),
-        F.count_distinct("file_name").alias("arquivos"),
+    located = accepted(sheets).with_file_columns(
+        {"estado_at": position_of(CITY_COLUMNS["estado"]), "municipio_at": position_of(CITY_COLUMNS["municipio"])}
+    )
+    rows = data_rows(located).selectExpr("*", "get(cells, estado_at) AS estado", "get(cells, municipio_at) AS city")
+    # One pass reduces the rows to a list of files and a list of places; only those are counted distinctly.
+    file, place = ["tipo_dados", "file_name", "data_inicio", "data_fim"], ["tipo_dados", "estado", "city"]
+    files_and_places = rows.groupingSets([file, place], *file, *place[1:]).count()
+    return files_and_places.groupBy("tipo_dados").agg(
+        F.expr("sum(if(file_name IS NULL, 0, count)) AS registros"),
+        F.count("file_name").alias("arquivos"),
         F.min("data_inicio").alias("data_inicio"),
         F.max("data_fim").alias("data_fim"),
-        F.count_distinct("data_inicio").alias("semanas"),
+        F.expr("bigint(size(collect_set(data_inicio))) AS semanas"),
         F.expr("concat_ws(',', sort_array(collect_set(year(data_inicio)))) AS anos"),
         F.count_distinct("estado").alias("estados"),
-        F.count_distinct("municipio").alias("municipios"),
+        F.count_distinct("city").alias("municipios"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.text import label_by_keyword
+from caderneta.operators.execution import compute_once
 
 CITY_LEVEL = "resumo"
 STATION_LEVEL = "revendas"
@@ -30,13 +31,11 @@ def period_year(period: Column) -> Column:
 
 def with_kind_and_period(files: DataFrame) -> DataFrame:
     """Add tipo_dados, data_inicio and data_fim from file_name; the dates are both valid or both null."""
-    period = period_text(F.col("file_name"))
-    first, last = (F.substring(period, start, 10).try_cast("date") for start in (1, 12))
+    name = F.col("file_name")
+    first, last = (F.substring("_period", start, 10).try_cast("date") for start in (1, 12))
     valid = (F.year(first) > 0) & (F.year(last) > 0)
-    return files.withColumns(
-        {
-            "tipo_dados": file_kind(F.col("file_name")),
-            "data_inicio": F.when(valid, first),
-            "data_fim": F.when(valid, last),
-        }
+    return (
+        compute_once(files, {"tipo_dados": file_kind(name), "_period": period_text(name)})
+        .withColumns({"data_inicio": F.when(valid, first), "data_fim": F.when(valid, last)})
+        .drop("_period")
     )

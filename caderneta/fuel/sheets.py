@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.functions.numbers import parse_sheet_price, percent
 from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, UNKNOWN_KIND, file_kind, with_kind_and_period
-from caderneta.operators.sheets import find_headers, rows_below_header
+from caderneta.functions.numbers import parse_sheet_price, percent
+from caderneta.operators.execution import measure
+from caderneta.operators.sheets import Sheets, find_headers
 
 # Cells that mark a row as the header, by kind of sheet.
 HEADER_WORDS = {
@@ -50,105 +51,113 @@ def _is_header() -> Column:
         return F.exists("cells", lambda cell: F.octet_length(cell).isin(sizes) & F.lower(cell).isin(*words))
 
     kind = file_kind(F.col("file_name"))
-    return F.when(kind == CITY_LEVEL, has_any(HEADER_WORDS[CITY_LEVEL])).when(
-        kind == STATION_LEVEL, has_any(HEADER_WORDS[STATION_LEVEL])
-    )
-
+    is_city_header = (kind == CITY_LEVEL) & has_any(HEADER_WORDS[CITY_LEVEL])
+    # The station words include the city words, so ordinary data rows fail the first test and skip the rest.
+    return F.when(has_any(HEADER_WORDS[STATION_LEVEL]), (kind == STATION_LEVEL) | is_city_header)
 
-def of_kind(rows: DataFrame, kind: str) -> DataFrame:
-    """The sheet rows of the files of one kind."""
-    return rows.where(file_kind(F.col("file_name")) == kind)
 
-
-def accepted_headers(rows: DataFrame) -> DataFrame:
-    """One row per file that can be consolidated, with its kind, period and header.
+def locate_headers(rows: DataFrame) -> Sheets:
+    """Find each file's header in one pass over the rows, and store it with the file's kind and period.
 
     `layout` holds all cleaned header cells. `names` is the same with null in place of empty names and of
     names that occur further left, so each name in it points to one column.
     """
-    headers = with_kind_and_period(find_headers(rows, _is_header())).where("data_inicio IS NOT NULL")
+    headers = with_kind_and_period(find_headers(rows, _is_header()))
+    cleaned = headers.withColumn("layout", F.transform("header", clean_column_name)).drop("header")
     names = "transform(layout, (name, i) -> if(name != '' AND array_position(layout, name) = i + 1, name, NULL))"
-    return (
-        headers.withColumn("layout", F.transform("header", clean_column_name))
-        .withColumn("names", F.expr(names))
-        .drop("header")
-    )
+    return Sheets(rows, measure(cleaned)).with_file_columns({"names": F.expr(names)})
+
 
+def accepted(sheets: Sheets, kind: str | None = None) -> Sheets:
+    """The sheets that can be consolidated, having both a header and a period; all, or those of one kind."""
+    rows, wanted = sheets.rows, F.col("data_inicio").isNotNull()
+    if kind:
+        rows, wanted = rows.where(file_kind(F.col("file_name")) == kind), wanted & (F.col("tipo_dados") == kind)
+    return Sheets(rows, sheets.headers.apply(lambda headers: headers.where(wanted)))
 
-def data_rows(rows: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """The non-empty rows below the header of each accepted file, with the columns of `accepted_headers`."""
-    headers = accepted_headers(rows) if headers is None else headers
-    return rows_below_header(rows, headers).where("exists(cells, cell -> cell IS NOT NULL)")
 
+def data_rows(sheets: Sheets) -> DataFrame:
+    """The rows below each header that have a filled cell, with the columns of that header."""
+    return sheets.below_header().where("array_max(cells) IS NOT NULL")
 
-def named_cells() -> Column:
-    """A data row's named columns as an array of structs (name, cell)."""
-    return F.expr("filter(zip_with(names, cells, (name, cell) -> struct(name, cell)), it -> it.name IS NOT NULL)")
 
+def position_of(name: str) -> Column:
+    """Where in a file's header the column of that name stands, from 0; -1 if the file lacks it."""
+    return F.array_position("names", name).cast("int") - 1
 
-def judge_files(rows: DataFrame) -> DataFrame:
+
+def positions_where(condition: Callable[[Column], Column]) -> Column:
+    """Where in a file's header the names that meet `condition` stand."""
+    return F.array_compact(F.transform("names", lambda name, position: F.when(condition(name), position)))
+
+
+def cells_by_name(positions: str) -> Column:
+    """A data row's cells at the given positions, as a map from their column names."""
+    names, cells = (f"transform({positions}, i -> get({array}, i))" for array in ("names", "cells"))
+    return F.expr(f"map_from_arrays({names}, {cells})")
+
+
+def judge_files(sheets: Sheets) -> DataFrame:
     """One row per file with its kind, period, header row and the outcome: 'accepted', or why not."""
-    headers = rows.groupBy("file_name").agg(F.min(F.when(_is_header(), F.col("row_idx"))).alias("header_row"))
     outcome = f"""CASE WHEN tipo_dados = '{UNKNOWN_KIND}' THEN 'unknown_type'
                        WHEN data_inicio IS NULL THEN 'no_period'
                        WHEN header_row IS NULL THEN 'no_header'
                        ELSE 'accepted' END AS outcome"""
-    return with_kind_and_period(headers).selectExpr(
+    return with_kind_and_period(sheets.files().select("file_name", "header_row")).selectExpr(
         "file_name", "tipo_dados", "data_inicio", "data_fim", "header_row", outcome
     )
 
 
-def rejected_files(rows: DataFrame) -> DataFrame:
+def rejected_files(sheets: Sheets) -> DataFrame:
     """The files that cannot be consolidated, with the reason."""
-    return judge_files(rows).where("outcome != 'accepted'").selectExpr("file_name", "tipo_dados", "outcome AS reason")
+    return judge_files(sheets).where("outcome != 'accepted'").selectExpr("file_name", "tipo_dados", "outcome AS reason")
 
 
-def audit_sheets(rows: DataFrame) -> DataFrame:
+def audit_sheets(sheets: Sheets) -> DataFrame:
     """`judge_files` with the number of data rows that each file contributes."""
-    counts = data_rows(rows).groupBy("file_name").agg(F.count("*").alias("data_rows"))
-    return judge_files(rows).join(counts, "file_name", "left").fillna({"data_rows": 0})
+    counts = data_rows(accepted(sheets)).groupBy("file_name").agg(F.count("*").alias("data_rows"))
+    return judge_files(sheets).join(counts, "file_name", "left").fillna({"data_rows": 0})
 
 
 def audit_summary(audit: DataFrame) -> DataFrame:
     """Accepted and rejected files, success rate and data rows per kind."""
-    accepted = F.count_if(F.col("outcome") == "accepted")
+    good = F.count_if(F.col("outcome") == "accepted")
     return audit.groupBy("tipo_dados").agg(
-        accepted.alias("aceitos"),
-        (F.count("*") - accepted).alias("rejeitados"),
-        percent(accepted, F.count("*")).alias("taxa_sucesso"),
+        good.alias("aceitos"),
+        (F.count("*") - good).alias("rejeitados"),
+        percent(good, F.count("*")).alias("taxa_sucesso"),
         F.sum("data_rows").alias("registros"),
     )
 
 
-def cell_under(name: str) -> Column:
-    """A data row's cell in the column of that name, null if the file or the row lacks it."""
-    return F.get("cells", F.array_position("names", name).cast("int") - 1)
-
-
-def _consolidate(rows: DataFrame, kind: str, columns: Mapping[str, str], *derived: Column) -> DataFrame:
-    others = F.filter(named_cells(), lambda it: ~it["name"].isin(*columns.values()))
-    return data_rows(of_kind(rows, kind)).select(
+def _consolidate(sheets: Sheets, columns: Mapping[str, str], *derived: Column) -> DataFrame:
+    calendar = {
+        "ano": F.year("data_inicio"),
+        "mes": F.month("data_inicio"),
+        "semana_ano": F.weekofyear("data_inicio"),
+        "periodo_string": F.concat_ws(" a ", "data_inicio", "data_fim"),
+    }
+    positions = {f"{column}_at": position_of(header) for column, header in columns.items()}
+    others = positions_where(lambda name: ~name.isin(*columns.values()))
+    return data_rows(sheets.with_file_columns({**calendar, **positions, "others_at": others})).select(
         F.col("file_name").alias("arquivo_origem"),
         "row_idx",
-        *[cell_under(header).alias(column) for column, header in columns.items()],
+        *[F.expr(f"get(cells, {column}_at) AS {column}") for column in columns],
         *derived,
         "data_inicio",
         "data_fim",
-        F.year("data_inicio").alias("ano"),
-        F.month("data_inicio").alias("mes"),
-        F.weekofyear("data_inicio").alias("semana_ano"),
-        F.concat_ws(" a ", "data_inicio", "data_fim").alias("periodo_string"),
+        *calendar,
         "tipo_dados",
-        F.map_from_entries(others).alias(OTHER_COLUMNS),
+        cells_by_name("others_at").alias(OTHER_COLUMNS),
     )
 
 
-def consolidate_cities(rows: DataFrame) -> DataFrame:
+def consolidate_cities(sheets: Sheets) -> DataFrame:
     """All city-level sheets as one table; sheet columns without a column of their own go into a map."""
-    return _consolidate(rows, CITY_LEVEL, CITY_COLUMNS)
+    return _consolidate(accepted(sheets, CITY_LEVEL), CITY_COLUMNS)
 
 
-def consolidate_stations(rows: DataFrame) -> DataFrame:
+def consolidate_stations(sheets: Sheets) -> DataFrame:
     """All station-level sheets as one table, like `consolidate_cities`, with the price as a number."""
-    price = parse_sheet_price(cell_under(STATION_COLUMNS["preco_texto"])).alias("preco")
-    return _consolidate(rows, STATION_LEVEL, STATION_COLUMNS, price)
+    price = parse_sheet_price(F.col("preco_texto")).alias("preco")
+    return _consolidate(accepted(sheets, STATION_LEVEL), STATION_COLUMNS, price)

@@ -33,6 +33,11 @@ def quarter_end(quarter_start: Column | str) -> Column:
     return F.date_sub(F.add_months(quarter_start, 3), 1)
 
 
+def quarters_between(first_quarter: Column, last_day: Column) -> Column:
+    """The first days of the quarters from `first_quarter` through the one that contains `last_day`."""
+    return F.sequence(first_quarter, last_day, F.expr("INTERVAL 3 MONTHS"))
+
+
 def month_label(moment: Column | str) -> Column:
     """'YYYY-MM' of a date or timestamp."""
     return F.substring(F.to_date(moment).cast("string"), 1, 7)

@@ -37,19 +37,24 @@ def visible_markup(html: Column) -> Column:
     return F.regexp_replace(html, _COMMENT_OR_SCRIPT, f"$1{_PLACEHOLDER}")
 
 
-def decode_entities(text: Column) -> Column:
-    """Turn '&amp;', '&ordm;', '&#x27;' and the like into their characters."""
-    decoded = F.try_reflect(
+def _unescape(text: Column) -> Column:
+    """Decode entities with Commons Text, which ships with Spark; null if one names no character."""
+    return F.try_reflect(
         F.lit("org.apache.commons.text.StringEscapeUtils"),
         F.lit("unescapeHtml4"),
         F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
     )
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
+
+
+def decode_entities(text: Column) -> Column:
+    """Turn '&amp;', '&ordm;', '&#x27;' and the like into their characters."""
+    return F.coalesce(F.when(text.contains("&"), _unescape(text)), text)
 
 
 def plain_text(markup: Column) -> Column:
     """The text of a fragment: tags removed, entities decoded, ends trimmed."""
-    return strip(decode_entities(F.regexp_replace(markup, _ANY_TAG, "")))
+    is_marked_up = markup.contains("<") | markup.contains("&")
+    return strip(F.when(is_marked_up, decode_entities(F.regexp_replace(markup, _ANY_TAG, ""))).otherwise(markup))
 
 
 def joined_text(markup: Column) -> Column:
@@ -95,22 +100,22 @@ def tables(markup: Column) -> Column:
     return F.aggregate(pieces, nothing, take, lambda state: state["found"])
 
 
-def heading_texts(table: Column) -> Column:
-    """The texts of a table's th cells."""
-    return F.transform(_find_all(table, _element("th", "td|th|tr")), plain_text)
+def headings(table: Column) -> Column:
+    """The markup inside each of a table's th cells."""
+    return _find_all(table, _element("th", "td|th|tr"))
 
 
 def table_rows(table: Column) -> Column:
-    """A table's rows, each an array of the texts of its td and th cells."""
+    """A table's rows, each an array of the markup inside its td and th cells."""
     cell = _element("td|th", "td|th")
-    return F.transform(_find_all(table, _element("tr", "tr")), lambda row: F.transform(_find_all(row, cell), plain_text))
+    return F.transform(_find_all(table, _element("tr", "tr")), lambda row: _find_all(row, cell))
 
 
 def bare_cell_runs(markup: Column) -> Column:
-    """Each unbroken run of attribute-free td cells, inside a table or not, as an array of texts."""
+    """Each unbroken run of attribute-free td cells, inside a table or not, as an array of their markup."""
     cell = rf"<td\s*+>((?:[^<]++|<(?!/?(?:td|th|tr){_NAME_END}))*+)</td\s*+>"
     runs = _find_all(markup, rf"(?i)(?:{cell}\s*+)++", 0)
-    return F.transform(runs, lambda run: F.transform(_find_all(run, f"(?i){cell}"), plain_text))
+    return F.transform(runs, lambda run: _find_all(run, f"(?i){cell}"))
 
 
 def resolve_url(base: Column, href: Column) -> Column:

@@ -18,12 +18,12 @@ _CURRENCY_AND_SPACE = r"(?U)[R$\s]"
 
 
 def parse_number(text: Column, shape: str = SIGNED) -> Column:
-    """The double that the whole text spells in the given shape, else null.
+    """The double that the text, trimmed of any white space, spells in the given shape, else null.
 
     `text` occurs once in the expression. With a CASE around a cast, the optimiser would repeat its cleaning
     for every mention.
     """
-    return F.get(F.regexp_extract_all(text, F.lit(rf"\A{shape}\z"), 0), 0).cast("double")
+    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+({shape})\s*+\z"), 1), 0).cast("double")
 
 
 def parse_decimal_comma(text: Column, shape: str = SIGNED) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from caderneta.functions import html
 from caderneta.functions.numbers import parse_decimal_comma
 from caderneta.functions.text import strip, title_case
+from caderneta.operators.execution import compute_once
 from caderneta.operators.ordering import top_k
 from caderneta.sources.pages import served_pages
 
@@ -40,17 +41,19 @@ def _has_ranking_headings(table: Column) -> Column:
     def mention(headings: Column, word: str) -> Column:
         return F.exists(headings, lambda text: text.contains(word))
 
-    headings = F.transform(html.heading_texts(table), lambda text: F.lower(text))
-    titled = F.exists(headings, lambda text: text.contains("ranking") & text.contains("idhm"))
-    return titled | (mention(headings, "município") & mention(headings, "idhm"))
+    def are_telling(headings: Column) -> Column:
+        titled = F.exists(headings, lambda text: text.contains("ranking") & text.contains("idhm"))
+        return titled | (mention(headings, "município") & mention(headings, "idhm"))
 
+    # Passing the texts through an array of one extracts them once for all three tests.
+    return F.exists(F.array(F.transform(html.headings(table), lambda it: F.lower(html.plain_text(it)))), are_telling)
 
-def _has_ranking_row(rows: Column) -> Column:
-    def shows(cells: Column, pattern: str) -> Column:
-        return F.array_join(cells, " ").rlike(pattern)
 
+def _has_ranking_row(rows: Column) -> Column:
+    shows_all = r"(?s)\A" + "".join(f"(?=.*?(?:{shape}))" for shape in (_RANK, "0,[0-9]{3}", _STATE))
     return F.exists(
-        rows, lambda cells: (F.size(cells) >= 3) & shows(cells, _RANK) & shows(cells, "0,[0-9]{3}") & shows(cells, _STATE)
+        rows,
+        lambda cells: (F.size(cells) >= 3) & F.array_join(F.transform(cells, html.plain_text), " ").rlike(shows_all),
     )
 
 
@@ -62,7 +65,7 @@ def _loose_rows(markup: Column) -> Column:
         def starting_at(_: Column, start: Column) -> Column:
             fits = F.lit(True)
             for offset, shape in enumerate(shapes):
-                fits &= F.get(run, start + offset).rlike(rf"\A{shape}\z")
+                fits &= html.plain_text(F.get(run, start + offset)).rlike(rf"\A{shape}\z")
             return F.when(fits, F.slice(run, start + 1, len(shapes)))
 
         return F.array_compact(F.transform(run, starting_at))
@@ -79,32 +82,26 @@ def ranking_rows(pages: DataFrame) -> DataFrame:
     by_headings = html.table_rows(F.get(F.filter("tables", _has_ranking_headings), 0))
     by_shape = F.get(F.filter(F.transform("tables", html.table_rows), _has_ranking_row), 0)
     rows = F.coalesce(by_headings, by_shape, _loose_rows(F.col("markup")))
+    texts = {name: html.plain_text(F.get("col", position)) for position, name in enumerate(CELLS)}
     return (
         served_pages(pages)
         .withColumn("tables", html.tables(F.col("markup")))
         .select("*", F.posexplode(F.filter(rows, lambda cells: F.size(cells) >= len(CELLS))))
-        .selectExpr(
-            "snapshot_id",
-            "pos + 1 AS row_no",
-            *[f"col[{position}] AS {name}" for position, name in enumerate(CELLS)],
-            "page_url",
-            "fetched_at",
-        )
+        .transform(compute_once, texts)
+        .selectExpr("snapshot_id", "pos + 1 AS row_no", *CELLS, "page_url", "fetched_at")
     )
 
 
 def validate_rows(rows: DataFrame) -> DataFrame:
     """Add the typed values of each ranking row, and the `reason` if it must be rejected."""
     place = F.col("place_text")
-    typed = rows.withColumns(
-        {
-            "ranking_nacional": F.regexp_substr("rank_text", F.lit("[0-9]+")).try_cast("int"),
-            "municipio": title_case(strip(F.regexp_replace(place, rf"(?U)\s*{_STATE}", ""))),
-            "uf": F.nullif(F.regexp_extract(place, _STATE, 1), F.lit("")),
-            **{name: parse_decimal_comma(F.col(cell)) for name, cell in INDICES.items()},
-        }
-    )
-    return typed.selectExpr(
+    typed = {
+        "ranking_nacional": F.regexp_substr("rank_text", F.lit("[0-9]+")).try_cast("int"),
+        "municipio": title_case(strip(F.regexp_replace(place, rf"(?U)\s*{_STATE}", ""))),
+        "uf": F.nullif(F.regexp_extract(place, _STATE, 1), F.lit("")),
+        **{name: parse_decimal_comma(F.col(cell)) for name, cell in INDICES.items()},
+    }
+    return compute_once(rows, typed).selectExpr(
         "*",
         f"""CASE WHEN zeroifnull(ranking_nacional) = 0 THEN 'no_rank'
                  WHEN ({" + ".join(INDICES)}) IS NULL THEN 'unreadable_index'

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.documents import parse_json
+from caderneta.operators.execution import compute_once
 
 LINES_SCHEMA = "array<array<string>>"
 RECORDS_SCHEMA = "array<struct<ano: int, uf: string, valor_milhoes: double, fonte: string>>"
@@ -14,12 +15,12 @@ RECORDS_SCHEMA = "array<struct<ano: int, uf: string, valor_milhoes: double, font
 def parse_revenue(payloads: DataFrame) -> DataFrame:
     """The answers of both revenue feeds with their `lines` or `records`; both are null if unreadable."""
     feed, payload = F.col("feed"), F.col("payload")
-    return payloads.where(feed.isin("revenue_table", "revenue_records")).select(
-        "payload_id",
-        "feed",
-        F.when(feed == "revenue_table", parse_json(payload, LINES_SCHEMA)).alias("lines"),
-        F.when(feed == "revenue_records", parse_json(payload, RECORDS_SCHEMA)).alias("records"),
-    )
+    parsed = {
+        "lines": F.when(feed == "revenue_table", parse_json(payload, LINES_SCHEMA)),
+        "records": F.when(feed == "revenue_records", parse_json(payload, RECORDS_SCHEMA)),
+    }
+    answers = payloads.where(feed.isin("revenue_table", "revenue_records"))
+    return compute_once(answers, parsed).select("payload_id", "feed", *parsed)
 
 
 def malformed_revenue(parsed: DataFrame) -> DataFrame:

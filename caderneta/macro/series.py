@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.documents import parse_json
 from caderneta.functions.numbers import parse_decimal_comma
-from caderneta.functions.text import strip
-from caderneta.operators.execution import spread
+from caderneta.operators.execution import compute_once, spread
 
 INFLATION = "IPCA"
 UNEMPLOYMENT = "Desemprego"
@@ -45,7 +44,7 @@ def series_entries(payloads: DataFrame) -> DataFrame:
             "explode_outer(get(series, 0).serie) AS (periodo, valor_texto)",
         )
         .where("is_malformed OR periodo IS NOT NULL")
-        .withColumn("valor", parse_decimal_comma(strip(F.col("valor_texto"))))
+        .transform(compute_once, {"valor": parse_decimal_comma(F.col("valor_texto"))})
     )
     reason = (
         F.when(F.col("is_malformed"), "malformed_payload")
@@ -61,7 +60,7 @@ def readings(entries: DataFrame) -> DataFrame:
         "payload_id",
         "fetched_at",
         "periodo",
-        "try_cast(concat(left(periodo, 4), '-', right(periodo, 2)) AS date) AS data",
+        "try_cast(concat(left(periodo, 4), '-', substr(periodo, 5)) AS date) AS data",
         "year(data) AS ano",
         "month(data) AS mes",
         "localidade",

@@ -47,10 +47,11 @@ class StateModel(FittedModel, ABC):
         """Add p1 to p5, the likeliest predicted_state (ties to the lower) and the expected risk_score."""
         total = " + ".join(f"_weights[{index}]" for index in range(len(RISK_STATES)))
         risk = " + ".join(f"{centre}D * {name}" for centre, name in zip(BAND_CENTRES, PROBABILITIES))
+        normalised = [f"_weights[{index}] / ({total}) AS {name}" for index, name in enumerate(PROBABILITIES)]
         listed = ", ".join(PROBABILITIES)
         return (
             self._with_weights(self.preparation.apply(rows))
-            .selectExpr(*rows.columns, *[f"_weights[{i}] / ({total}) AS {name}" for i, name in enumerate(PROBABILITIES)])
+            .selectExpr(*rows.columns, *normalised)
             .selectExpr(
                 "*",
                 f"int(array_position(array({listed}), greatest({listed}))) AS predicted_state",
@@ -93,11 +94,12 @@ class BoostedModel(StateModel):
                 columns = {learner.predictionCol: output}
                 terms.append(F.col(output))
             scored = learner.transform(scored, columns)
-        states = len(RISK_STATES)
-        return scored.select(*vectors.columns, F.array(*[sum(terms[i::states]) for i in range(states)]).alias("_log_odds"))
+        per_state = [sum(terms[index :: len(RISK_STATES)]) for index in range(len(RISK_STATES))]
+        return scored.select(*vectors.columns, F.array(*per_state).alias("_log_odds"))
 
     def _with_weights(self, vectors: DataFrame) -> DataFrame:
-        return self.with_log_odds(vectors).withColumn("_weights", F.expr("transform(_log_odds, z -> 1 / (1 + exp(-z)))"))
+        chances = ", ".join(f"1 / (1 + exp(-_log_odds[{index}]))" for index in range(len(RISK_STATES)))
+        return self.with_log_odds(vectors).withColumn("_weights", F.expr(f"array({chances})"))
 
 
 def _with_class(data: TrainingData) -> DataFrame:
@@ -112,19 +114,21 @@ def fit_logistic(data: TrainingData) -> MulticlassModel:
     return MulticlassModel(data.preparation, (learner.fit(_with_class(data)),))
 
 
-def fit_forest(data: TrainingData, max_depth: int = 6, tree_count: int = 20) -> MulticlassModel:
+def fit_forest(data: TrainingData, max_depth: int = 6, tree_count: int = 20, leaf_rows: int = 5) -> MulticlassModel:
     """A random forest. All its trees grow in the same few passes, which suits searches with many fits."""
-    learner = RandomForestClassifier(maxDepth=max_depth, numTrees=tree_count, minInstancesPerNode=5, seed=SEED)
+    learner = RandomForestClassifier(maxDepth=max_depth, numTrees=tree_count, minInstancesPerNode=leaf_rows, seed=SEED)
     return MulticlassModel(data.preparation, (learner.fit(_with_class(data)),))
 
 
-def fit_boosted(data: TrainingData, max_depth: int = 3, tree_count: int = 12, step_size: float = 0.5) -> BoostedModel:
+def fit_boosted(
+    data: TrainingData, max_depth: int = 3, tree_count: int = 12, leaf_rows: int = _LEAF_ROWS, step_size: float = 0.5
+) -> BoostedModel:
     """Gradient-boosted trees: the main model. The five states are fitted side by side."""
     vectors = data.vectors()
 
     def fit_state(state: int) -> GBTClassificationModel:
         learner = GBTClassifier(
-            maxDepth=max_depth, maxIter=tree_count, stepSize=step_size, minInstancesPerNode=_LEAF_ROWS, seed=SEED
+            maxDepth=max_depth, maxIter=tree_count, stepSize=step_size, minInstancesPerNode=leaf_rows, seed=SEED
         )
         return learner.fit(vectors.selectExpr(VECTOR, f"double(label = {state}) AS label"))
 

@@ -1,13 +1,15 @@
-"""Jobs that explain the active models on the held-out examples. A model not saved yet is trained first."""
+"""Jobs that explain the active models. A model not saved yet is trained first."""
 
 from __future__ import annotations
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caderneta.credit.ledger import CLOSING_DAY
-from caderneta.models import explanations, shapley
+from caderneta.functions.dates import quarter_containing
+from caderneta.models import explanations, reasons, shapley
 from caderneta.models.classifiers import fit_boosted, fit_logistic
 from caderneta.models.workbench import BASELINE, BOOSTED, Workbench
 
@@ -41,3 +43,13 @@ def boosted_model_attributions(
     explained = bench.store.write(f"{BOOSTED}_attributions", shapley.attributions(model, leaves, bench.test))
     bench.store.write(f"{BOOSTED}_portfolio_factors", shapley.portfolio_factors(explained))
     return explained
+
+
+def borrower_risk_reasons(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY, count: int = 3
+) -> DataFrame:
+    """The main reasons for each active borrower's current risk score, in the words of the business."""
+    bench = Workbench(spark, data_dir, out_dir, as_of)
+    _, model = bench.active_model(BOOSTED, fit_boosted)
+    active = bench.features.where(F.col("quarter_start") == quarter_containing(as_of))
+    return bench.store.write("risk_reasons", reasons.main_reasons(model, active, ["borrower_id"], count))

@@ -39,11 +39,12 @@ def permutation_importance(model: StateModel, examples: DataFrame, seed: int = S
     variants = (
         with_donor(examples, features, seed)
         .withColumn("shuffled", F.explode(F.lit(["", *features])))
-        .selectExpr("shuffled", "label", *[f"if(shuffled = '{name}', donor.{name}, {name}) AS {name}" for name in features])
+        .selectExpr("shuffled", "label", *[f"if(shuffled = '{it}', donor.{it}, {it}) AS {it}" for it in features])
     )
     losses = model.predict(variants).groupBy("shuffled").agg(F.count("*").alias("rows"), log_loss().alias("loss"))
+    by_feature = "map_from_entries(collect_list(struct(shuffled, loss)))"
     return (
-        losses.selectExpr("zeroifnull(max(rows)) AS test_rows", "map_from_entries(collect_list(struct(shuffled, loss))) AS loss")
+        losses.selectExpr("zeroifnull(max(rows)) AS test_rows", f"{by_feature} AS loss")
         .withColumn("feature", F.explode(F.lit(features)))
         .selectExpr(
             "feature",
@@ -85,7 +86,8 @@ def top_factors(model: MulticlassModel, examples: DataFrame, count: int = 5) ->
         )
         for name, per_state in zip(preparation.features, weights)
     ]
-    ranked = "array_sort(transform(factors, it -> struct(-abs(it.coefficient * it.feature_value) AS size, it AS factor)))"
+    size = "abs(it.coefficient * it.feature_value)"
+    ranked = f"sort_array(transform(factors, it -> struct(-{size} AS size, it AS factor)))"
     return (
         model.predict(examples)
         .withColumn("factors", F.array(*factors))

@@ -43,6 +43,10 @@ class Preparation:
     def only(self, features: Iterable[str]) -> Preparation:
         return Preparation({name: self.moments[name] for name in features})
 
+    def fill(self, rows: DataFrame) -> DataFrame:
+        """The rows with the mean in place of each missing feature, unscaled."""
+        return rows.withColumns({name: F.coalesce(name, F.lit(mean)) for name, (mean, _) in self.moments.items()})
+
     def scaled(self, feature: str) -> str:
         """SQL for the feature as the model sees it."""
         mean, std = self.moments[feature]

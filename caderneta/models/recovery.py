@@ -48,7 +48,8 @@ def fit_recovery(defaults: DataFrame) -> RecoveryModel:
         family="binomial", featuresCol="_terms", labelCol="recovery_rate", regParam=0.01, tol=1e-3
     )
     with training_data(_with_terms(defaults), list(_TERMS), key=["loan_id"]) as data:
-        return RecoveryModel(data.preparation, (Pipeline(stages=[*hashers, assembler, regression]).fit(data.vectors()),))
+        fitted = Pipeline(stages=[*hashers, assembler, regression]).fit(data.vectors())
+    return RecoveryModel(data.preparation, (fitted,))
 
 
 def recovery_errors(predictions: DataFrame, training: DataFrame) -> DataFrame:

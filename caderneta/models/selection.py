@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import compress
+from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from caderneta.models.classifiers import SEED, fit_forest
+from caderneta.models.classifiers import SEED, MulticlassModel, fit_forest
 from caderneta.models.evaluation import loss_on
 from caderneta.models.preparation import TrainingData
+from caderneta.models.tuning import ReadyFold
 from caderneta.operators.execution import concurrently
 
 VIF_CAP = 1e6
@@ -73,6 +77,11 @@ def filter_features(
     return verdicts
 
 
+def _fit_quickly(data: TrainingData) -> MulticlassModel:
+    """The small forest by which the searches below judge a subset."""
+    return fit_forest(data, max_depth=5, tree_count=10)
+
+
 def rank_by_importance(data: TrainingData) -> list[tuple[str, float, int]]:
     """Each feature with its share of a random forest's impurity reduction and its rank, ties by name."""
     importances = fit_forest(data, tree_count=30).importances()
@@ -97,7 +106,7 @@ def eliminate_features(data: TrainingData, validation: DataFrame, tolerance: flo
     remaining = sorted(data.preparation.features)
     models, dropped = [], []
     while remaining:
-        models.append(fit_forest(data.only(remaining), max_depth=5, tree_count=10))
+        models.append(_fit_quickly(data.only(remaining)))
         dropped.append(min(remaining, key=models[-1].importances().get))
         remaining.remove(dropped[-1])
     dropped[-1] = None
@@ -124,12 +133,13 @@ def swarm_search(
     particles: int = 6,
     generations: int = 3,
     cost_per_feature: float = 0.001,
+    start: Sequence[str] | None = None,
 ) -> list[Trial]:
     """Binary particle swarm optimisation (Kennedy and Eberhart, 1997) over subsets of the features.
 
     A particle's velocity holds the log-odds of including each feature, and is pulled towards the particle's
-    own best subset and the swarm's. One particle starts with all features, so the result is never worse than
-    using them all. A generation's new subsets are fitted side by side, and none is fitted twice.
+    own best subset and the swarm's. One particle begins at `start`, by default all features, so the result is
+    never worse than that. A generation's new subsets are fitted side by side, and none is fitted twice.
     """
     inertia, pull, top_speed = 0.7, 2.0, 4.0
     random = np.random.default_rng(SEED)
@@ -139,12 +149,14 @@ def swarm_search(
     trials: dict[tuple[str, ...], Trial] = {}
     for generation in range(1, generations + 1):
         position = random.random(shape) < 1 / (1 + np.exp(-velocity))
-        position[0] |= generation == 1
+        if generation == 1:
+            position[0] = np.isin(features, start or features)
         position[~position.any(axis=1), random.integers(len(features))] = True
         subsets = [tuple(sorted(compress(features, chosen))) for chosen in position]
         untried = sorted(set(subsets) - trials.keys())
         for subset, loss in zip(untried, concurrently(validation_loss, untried)):
-            trials[subset] = Trial(generation, ",".join(subset), len(subset), loss, loss + cost_per_feature * len(subset))
+            size = len(subset)
+            trials[subset] = Trial(generation, ",".join(subset), size, loss, loss + cost_per_feature * size)
         cost = np.array([trials[subset].cost for subset in subsets])
         improved = cost < own_best_cost
         own_best[improved], own_best_cost[improved] = position[improved], cost[improved]
@@ -152,3 +164,42 @@ def swarm_search(
         towards_swarm = random.random(shape) * (2 * own_best[own_best_cost.argmin()] - 1)
         velocity = np.clip(inertia * velocity + pull * (towards_own + towards_swarm), -top_speed, top_speed)
     return list(trials.values())
+
+
+def subset_loss(folds: Sequence[ReadyFold], subset: Sequence[str]) -> float:
+    """The mean validation loss over the folds when only these features are used."""
+    return fmean(fold.loss(lambda data: _fit_quickly(data.only(subset))) for fold in folds)
+
+
+def cheapest(trials: Sequence[Trial]) -> Trial | None:
+    return min(trials, key=lambda trial: (trial.cost, trial.features), default=None)
+
+
+class Fate(NamedTuple):
+    feature: str
+    vif: float | None
+    importance: float | None
+    survives_elimination: bool
+    verdict: str
+
+
+def select_in_stages(folds: Sequence[ReadyFold], least_importance: float = 0.005) -> list[Fate]:
+    """Run all four stages, each on what the one before has left, and tell what became of every feature.
+
+    The swarm starts from the subset that elimination chose but searches all important features, so it can
+    bring back one that helps only in combination.
+    """
+    data, validation = folds[-1].data, folds[-1].validation
+    filtered = filter_features(data.preparation.fill(data.rows), data.preparation.features)
+    varied = [it.feature for it in filtered if it.verdict == "kept"]
+    importances = {name: share for name, share, _ in rank_by_importance(data.only(varied))} if varied else {}
+    important = sorted(name for name, share in importances.items() if share >= least_importance)
+    survivors, selected = [], []
+    if important:
+        steps = eliminate_features(data.only(important), validation)
+        survivors = next(step.features for step in steps if step.is_selected).split(",")
+        selected = cheapest(swarm_search(important, partial(subset_loss, folds), start=survivors)).features.split(",")
+    verdicts = {it.feature: it.verdict for it in filtered}
+    for names, verdict in ((varied, "unimportant"), (important, "dispensable"), (selected, "selected")):
+        verdicts.update(dict.fromkeys(names, verdict))
+    return [Fate(name, vif, importances.get(name), name in survivors, verdicts[name]) for name, _, vif, *_ in filtered]

@@ -133,7 +133,8 @@ def attributions(model: BoostedModel, leaves: dict[int, list[Leaf]], examples: D
 
 def portfolio_factors(explained: DataFrame) -> DataFrame:
     """The features by their mean absolute attribution, per predicted state and, under null, overall."""
-    importance = explained.groupingSets([["predicted_state", "feature"], ["feature"]], "predicted_state", "feature").agg(
+    per_state = ["predicted_state", "feature"]
+    importance = explained.groupingSets([per_state, ["feature"]], *per_state).agg(
         F.avg(F.abs("attribution")).alias("mean_abs_attribution"), F.avg("attribution").alias("mean_attribution")
     )
     order = Window.partitionBy("predicted_state").orderBy(F.desc("mean_abs_attribution"), "feature")

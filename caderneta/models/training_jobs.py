@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +13,15 @@ from caderneta.credit.ledger import CLOSING_DAY
 from caderneta.credit.recovery import recovery_dataset
 from caderneta.credit.states import score_band
 from caderneta.functions.dates import quarter_containing, shift_months
-from caderneta.macro.series import INFLATION, readings, series_entries
+from caderneta.macro.series import INFLATION
 from caderneta.models import outlook, sequences
 from caderneta.models.classifiers import PREDICTION, PROBABILITIES, continue_boosting, fit_boosted, fit_logistic
 from caderneta.models.evaluation import log_loss, loss_on, validation_tables
+from caderneta.models.hybrid import hybrid_inputs
 from caderneta.models.preparation import training_data
 from caderneta.models.recovery import fit_recovery, recovery_errors
 from caderneta.models.versions import ModelVersions
-from caderneta.models.workbench import BASELINE, BOOSTED, Workbench
+from caderneta.models.workbench import BASELINE, BOOSTED, HYBRID, SELECTED_FEATURES, Workbench
 from caderneta.monitoring import drift
 from caderneta.operators.execution import concurrently, side_by_side, small_table, stash
 from caderneta.sources.store import Store
@@ -60,18 +62,75 @@ def two_stage_state_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Forecast regional inflation, then predict the next payment state from borrower features and forecast."""
-    bench = Workbench(spark, data_dir, out_dir, as_of)
-    payloads, borrowers, municipalities = read_tables(spark, data_dir, "macro_payloads", "borrowers", "municipalities")
-    inflation = readings(series_entries(payloads)).where(F.col("variavel") == INFLATION)
-    forecasts = stash(outlook.vintage_forecasts(inflation, municipalities, bench.examples))
-    housed = outlook.with_home(bench.examples, borrowers, municipalities)
-    examples = stash(outlook.with_outlook(housed, forecasts, {INFLATION: "inflation_forecast"}))
+    payloads, municipalities = read_tables(spark, data_dir, "macro_payloads", "municipalities")
+    bench, forecasts = side_by_side(
+        lambda: Workbench(spark, data_dir, out_dir, as_of),
+        lambda: stash(outlook.vintage_forecasts(payloads, municipalities, [INFLATION], as_of)),
+    )
+    examples = stash(outlook.with_outlook(bench.examples, municipalities, forecasts, {INFLATION: "inflation_forecast"}))
     with training_data(examples.where("split = 'train'"), [*FEATURES, "inflation_forecast"]) as data:
         model = fit_boosted(data)
     bench.save_and_activate("two_stage", model, tables={"inflation_forecasts": forecasts}, fit_rows=data.count)
     return model.predict(examples.where("split = 'test'")).select(*_PREDICTION_COLUMNS, "inflation_forecast")
 
 
+def hybrid_state_model(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = CLOSING_DAY,
+    selected_only: bool = False,
+) -> DataFrame:
+    """Fit the final model on all inputs: basic and engineered features, sequence embedding, macro forecasts.
+
+    With `selected_only`, it uses just the features that feature_selection_run has stored in `out_dir`.
+    """
+    bench = Workbench(spark, data_dir, out_dir, as_of)
+    chosen = [row.feature for row in bench.store.read(SELECTED_FEATURES).collect()] if selected_only else None
+    inputs = hybrid_inputs(bench)
+    with training_data(inputs.train, chosen or inputs.features) as data:
+        model = fit_boosted(data)
+    first_stage = {"tables": {"forecasts": inputs.forecasts}, "network_weights": inputs.network.weights.tolist()}
+    predictions, _ = side_by_side(
+        lambda: bench.store.write(f"{HYBRID}_predictions", model.predict(inputs.test).select(*_PREDICTION_COLUMNS)),
+        lambda: bench.save_and_activate(HYBRID, model, fit_rows=data.count, **first_stage),
+    )
+    bench.store.write_all(validation_tables(HYBRID, predictions))
+    return predictions
+
+
+def model_stage_gains(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY
+) -> DataFrame:
+    """What each step in complexity gains on the held-out months, from the baseline to the final model.
+
+    A gain is the share by which the log loss falls. A step whose gain is not positive does not earn its upkeep.
+    """
+    bench = Workbench(spark, data_dir, out_dir, as_of)
+    inputs = hybrid_inputs(bench)
+    stages = {"logistic_basic": (fit_logistic, FEATURES)}
+    for group, features in zip(inputs.feature_groups, accumulate(inputs.feature_groups.values())):
+        stages[f"boosted_{group}"] = (fit_boosted, features)
+    with training_data(inputs.train, inputs.features) as data:
+
+        def held_out_loss(stage: str) -> float | None:
+            fit, features = stages[stage]
+            return loss_on(fit(data.only(features)), inputs.test)
+
+        losses = concurrently(held_out_loss, stages, threads=3)
+
+    def gain(loss: float | None, over: float | None) -> float | None:
+        return 1 - loss / over if over else None
+
+    rows = [
+        (number, stage, len(stages[stage][1]), loss, gain(loss, previous), gain(loss, losses[0]))
+        for number, (stage, loss, previous) in enumerate(zip(stages, losses, [None, *losses]), 1)
+    ]
+    schema = "stage_no int, stage string, feature_count int, log_loss double, step_gain double, total_gain double"
+    return bench.store.write("model_stage_gains", small_table(spark, rows, schema))
+
+
 def portfolio_risk_scoring(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY
 ) -> DataFrame:
@@ -130,10 +189,11 @@ def drift_triggered_retrain(
         .selectExpr("max(psi) AS max_psi", "bool_or(drifted) AS drifted")
         .first(),
     )
-    holdout = bench.quarters(bench.last_labelled_quarter)
+    newest = bench.last_labelled_quarter
+    holdout = bench.quarters(newest)
     windows = {"incumbent": (None, incumbent_before)}
     if stability.drifted:
-        windows["retrained"] = (shift_months(bench.last_labelled_quarter, -drift.BASELINE_MONTHS), bench.last_labelled_quarter)
+        windows["retrained"] = (shift_months(newest, -drift.BASELINE_MONTHS), newest)
     versions = bench.versions("state_retrained")
 
     def fit_and_judge(candidate: str):
@@ -152,7 +212,8 @@ def drift_triggered_retrain(
             version = versions.save(model, fitted_from=start, fitted_before=end, fit_rows=fit_rows, log_loss=loss)
             if candidate in ("incumbent", winner):
                 versions.activate(version)
-    schema = "candidate string, fit_rows bigint, holdout_rows bigint, max_psi double, log_loss double, is_active boolean"
+    schema = """candidate string, fit_rows bigint, holdout_rows bigint, max_psi double, log_loss double,
+                is_active boolean"""
     return small_table(spark, rows, schema)
 
 
@@ -191,11 +252,21 @@ def incremental_model_update(
 
 
 def payment_sequence_embedding(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY, dimensions: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    as_of: date = CLOSING_DAY,
+    dimensions: int = 8,
+    retrain: bool = True,
 ) -> DataFrame:
-    """Learn a fixed-length vector from each borrower's sequence of amounts and delays with an LSTM."""
+    """Learn a fixed-length vector from each borrower's sequence of amounts and delays with an LSTM.
+
+    Without `retrain`, the network saved in `out_dir` is applied, so new vectors compare with earlier ones.
+    """
     store = Store(spark, out_dir)
     histories = stash(sequences.monthly_sequences(read_table(spark, data_dir, "instalments"), as_of))
-    network, losses = sequences.train_network(histories, dimensions)
-    sequences.save_network(store, network, epoch_losses=losses, fitted_until=as_of)
-    return store.write("payment_embeddings", sequences.final_embeddings(histories, network))
+    if retrain:
+        network, losses = sequences.train_network(histories, dimensions)
+        sequences.save_network(store, network, epoch_losses=losses, fitted_until=as_of)
+    return store.write("payment_embeddings", sequences.final_embeddings(histories, sequences.load_network(store)))

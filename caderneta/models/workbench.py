@@ -4,31 +4,52 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caderneta import __version__
 from caderneta.credit.examples import first_test_quarter, labelled_examples, quarter_features
 from caderneta.functions.dates import quarter_containing, shift_months
 from caderneta.models.classifiers import StateModel
 from caderneta.models.preparation import TrainingData, training_data
 from caderneta.models.versions import ModelVersions
 from caderneta.operators.execution import stash
+from caderneta.sources.inventory import input_fingerprint
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_tables
 
 BASELINE = "state_baseline"
 BOOSTED = "state_boosted"
+HYBRID = "state_hybrid"
+
+FEATURE_TABLE = "quarter_features"
+SELECTED_FEATURES = "selected_features"
+_FEATURE_INPUTS = ("instalments", "borrowers")
 
 Fit = Callable[[TrainingData], StateModel]
 
 
 class Workbench:
-    """Builds the features once and stores them, so that no fit ever reaches back to the ledger."""
+    """Builds the features once and stores them, so that no fit ever reaches back to the ledger.
+
+    Jobs that share an `out_dir` also share the stored features, until the input files or `as_of` change.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None, as_of: date):
         self.store = Store(spark, out_dir)
-        self.features = stash(quarter_features(*read_tables(spark, data_dir, "instalments", "borrowers"), as_of))
+        self.as_of = as_of
+        self.tables = partial(read_tables, spark, data_dir)
+
+        def build() -> DataFrame:
+            return quarter_features(*self.tables(*_FEATURE_INPUTS), as_of)
+
+        if out_dir:
+            origin = f"{__version__}/{as_of}/{input_fingerprint(spark, data_dir, *_FEATURE_INPUTS)}"
+            self.features = self.store.write_once(FEATURE_TABLE, origin, build)
+        else:
+            self.features = stash(build())
         self.examples = labelled_examples(self.features, as_of)
         self.train = self.examples.where("split = 'train'")
         self.test = self.examples.where("split = 'test'")

@@ -3,21 +3,34 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from caderneta.sources.folders import scratch_folder
+from caderneta.sources.folders import Location, scratch_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# A result of at most this many uncompressed bytes may be broadcast, or sorted by a single task.
+SMALL_BYTES = 32 * 2**20
+
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
+
+def _write_and_read(rows: DataFrame, folder: Location, options: Mapping[str, str]) -> DataFrame:
+    path = (folder / "rows").uri
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as a plain Parquet scan.
@@ -25,10 +38,43 @@ def stash(rows: DataFrame) -> DataFrame:
     Use it where several branches read one costly result. Unlike a cache it survives the loss of executors,
     and the planner sees its true size when it chooses how to join it.
     """
-    spark = rows.sparkSession
-    path = (scratch_folder(spark) / "rows").uri
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession), {})
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Stashed rows, and whether they turned out to take no more than SMALL_BYTES."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def apply(self, step: Callable[[DataFrame], DataFrame]) -> Measured:
+        """The rows after a filter or projection, which leaves them of the same order of size."""
+        return Measured(step(self.rows), self.is_small)
+
+
+def measure(rows: DataFrame) -> Measured:
+    """`stash` a reduced result whose size decides the next step's plan.
+
+    It is stored uncompressed, so that the size of its files tells how much memory it would take.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    stored = _write_and_read(rows, folder, _UNCOMPRESSED)
+    return Measured(stored, folder.size_bytes() <= SMALL_BYTES)
+
+
+def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add new columns that are costly to compute, such as parsed text, and are then filtered on.
+
+    After `withColumns` the optimiser would copy their expressions into every condition that mentions them.
+    Here they come out of a generator of one row, which only conditions on the other columns can pass.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*[value.alias(name) for name, value in columns.items()]))))
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(scan: DataFrame) -> DataFrame:
@@ -45,7 +91,7 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution sizes partitions by the bytes going into a step, and would give this one too few.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8) -> list[Result]:

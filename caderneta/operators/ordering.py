@@ -1,4 +1,4 @@
-"""Order-dependent calculations that never sort a whole group in one task.
+"""Order-dependent calculations that never sort a large group in one task.
 
 A window over a group sends all its rows to one task. The operators here cut each group into slices that
 follow its order, work inside the slices in parallel, and pass only a summary per slice from one to the next.
@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.execution import stash
+from caderneta.operators.execution import Measured, stash
 
-_LOG_OF_SMALLEST_DOUBLE = -745
+# No finite double has a natural logarithm further from 0.
+_LOG_RANGE = 745
 
 
 def value_slice(value: str, per_factor_e: int = 8192) -> Column:
@@ -22,16 +23,33 @@ def value_slice(value: str, per_factor_e: int = 8192) -> Column:
     Slices are equally wide on a log scale, by default about 0.01% of the value. They need no pass over the
     data, and outliers cannot squeeze the ordinary values into one of them.
     """
-    magnitude = f"rint((ln(abs(double({value}))) - ({_LOG_OF_SMALLEST_DOUBLE})) * {per_factor_e})"
-    return F.expr(f"coalesce(if({value} = 0, 0D, signum({value}) * {magnitude}), double('-inf'))")
+    magnitude = f"bigint(rint((least(ln(abs({value})), {_LOG_RANGE}) + {_LOG_RANGE}) * {per_factor_e}))"
+    return F.expr(
+        f"""CASE WHEN {value} > 0 THEN {magnitude}
+                 WHEN {value} = 0 THEN 0
+                 WHEN {value} < 0 THEN -{magnitude}
+                 ELSE {-3 * _LOG_RANGE * per_factor_e} END"""
+    )
 
 
-def running_totals(rows: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
+def running_totals(counted: Measured, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     """Add, for each weight `w`, its sum in `value` order up to the row (`w_through`) and overall (`w_total`).
 
-    `rows` should be aggregated per value beforehand; equal values follow each other in no fixed order.
-    Rows with a null key are left out.
+    The rows should be `counted` per value beforehand; equal values follow each other in no fixed order.
+    Rows with a null key are left out. Slicing is skipped if all groups together would fit one task.
     """
+    rows = counted.rows.dropna(subset=list(keys))
+    if not counted.is_small:
+        return _totals_in_slices(rows, keys, value, weights)
+    group = Window.partitionBy(*keys).orderBy(value)
+    frames = {
+        "through": group.rowsBetween(Window.unboundedPreceding, 0),
+        "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
+    }
+    return rows.withColumns({f"{w}_{name}": F.sum(w).over(frame) for w in weights for name, frame in frames.items()})
+
+
+def _totals_in_slices(rows: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
     sliced = rows.withColumn("_slice", value_slice(value))
     group = Window.partitionBy(*keys).orderBy("_slice")
     earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)

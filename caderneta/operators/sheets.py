@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.operators.execution import Measured
+from caderneta.operators.lookups import join_lookup
+
+# When headers are too many to broadcast, a long file is joined in blocks of this many rows.
 ROWS_PER_BLOCK = 16384
 
 
@@ -19,13 +26,22 @@ def find_headers(rows: DataFrame, is_header: Column) -> DataFrame:
     return first_row_where(rows, is_header).toDF("file_name", "header_row", "header")
 
 
-def rows_below_header(rows: DataFrame, headers: DataFrame) -> DataFrame:
-    """The rows below each file's header_row, with all columns of the file's row in `headers`.
+@dataclass(frozen=True)
+class Sheets:
+    """The rows of many files, and a row with file_name and header_row for each file that has a header."""
+
+    rows: DataFrame
+    headers: Measured
+
+    def with_file_columns(self, columns: Mapping[str, Column]) -> Sheets:
+        """Add columns to the headers, where they are computed once per file rather than once per row."""
+        return Sheets(self.rows, self.headers.apply(lambda headers: headers.withColumns(dict(columns))))
+
+    def files(self) -> DataFrame:
+        """Every file with the columns of its header, which are null if it has none."""
+        return self.rows.select("file_name").distinct().join(self.headers.rows, "file_name", "left")
 
-    A file is joined in blocks of consecutive rows, each with its own copy of the header, so one very long
-    file is shared among tasks. Headers grow with the number of files and are therefore not broadcast.
-    """
-    blocked = rows.withColumn("_block", F.expr(f"row_idx div {ROWS_PER_BLOCK}"))
-    copies = blocked.select("file_name", "_block").distinct().join(headers.hint("shuffle_hash"), "file_name")
-    joined = blocked.join(copies.hint("shuffle_hash"), ["file_name", "_block"])
-    return joined.where("row_idx > header_row").drop("_block")
+    def below_header(self) -> DataFrame:
+        """The rows below each file's header, with the columns of that header."""
+        block = F.expr(f"row_idx div {ROWS_PER_BLOCK}")
+        return join_lookup(self.rows, self.headers, ["file_name"], block).where("row_idx > header_row")

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from caderneta.operators.execution import measure
 from caderneta.operators.ordering import running_totals, value_slice
 
 
@@ -29,9 +30,9 @@ def describe_frequencies(
     The built-in exact median holds all distinct values of a group in one task's memory. Here the middle
     positions are found from running totals, so a group is spread over as many tasks as it needs.
     """
-    weighted = frequencies.withColumns(
-        {"n": F.expr(f"if({value} IS NULL, 0, frequency)"), "amount": F.expr(f"double({value}) * frequency")}
-    )
+    weights = {"n": F.expr(f"if({value} IS NULL, 0, frequency)"), "amount": F.expr(f"double({value}) * frequency")}
+    needed = frequencies.select(*keys, value, "frequency", *([distinct] if distinct else []))
+    weighted = measure(needed).apply(lambda counted: counted.withColumns(weights))
 
     def value_at(position: str) -> str:
         return f"max(if({position} BETWEEN n_through - n + 1 AND n_through, double({value}), NULL))"

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caderneta.functions.dates import quarter_of, quarters_between
+
 
 def latest_versions(rows: DataFrame, key: str, version: str, *aggregates: Column) -> DataFrame:
     """One row per `key` with all columns of its greatest `version`, nulls included, plus any `aggregates`.
@@ -48,6 +51,32 @@ def as_of_day(
     return facts.join(_timeline(facts, news, key, list(values), 0), [key, "_slot"], "left").drop("_slot")
 
 
+def as_of_quarter(quarters: DataFrame, news: DataFrame, known_at: str, key: str, value: Column, name: str) -> DataFrame:
+    """Like `as_of_day` at each quarter's end, for facts with one row per key and quarter_start.
+
+    Such facts are few enough per key to be sorted along with the news, which spares the join.
+    """
+    latest = news.groupBy(key, quarter_of(known_at).alias("quarter_start")).agg(F.max(value).alias(name))
+    return (
+        quarters.withColumn("_is_fact", F.lit(True))
+        .unionByName(latest, allowMissingColumns=True)
+        .withColumn(name, F.max(name).over(Window.partitionBy(key).orderBy("quarter_start")))
+        .where("_is_fact")
+        .drop("_is_fact")
+    )
+
+
+def hold_through_quarters(changes: DataFrame, key: str, last_day: date) -> DataFrame:
+    """Repeat each key's row of a quarter_start in the following quarters, until its next row or `last_day`."""
+    next_change = F.lead("quarter_start").over(Window.partitionBy(key).orderBy("quarter_start"))
+    return (
+        changes.where(F.col("quarter_start") <= last_day)
+        .withColumn("_until", F.coalesce(F.date_sub(next_change, 1), F.lit(last_day)))
+        .withColumn("quarter_start", F.explode(quarters_between(F.col("quarter_start"), F.col("_until"))))
+        .drop("_until")
+    )
+
+
 def as_of_instant(
     facts: DataFrame, instant: str, news: DataFrame, known_at: str, key: str, value: Column, name: str
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.basket import reports, sheets
-from caderneta.operators.execution import concurrently
+from caderneta.operators.execution import concurrently, spread
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
@@ -29,7 +29,8 @@ def basket_report_set(spark: SparkSession, data_dir: str, out_dir: str | None =
     sets = Store(spark, out_dir).snapshots(REPORT_SET)
     folder = sets.begin()
     run = Store(spark, folder.uri)
-    basket = run.write("basket", sheets.consolidate(sheets.yearly_cells(read_table(spark, data_dir, "basket_sheet_rows"))))
+    files = sheets.locate_headers(spread(read_table(spark, data_dir, "basket_sheet_rows")))
+    basket = run.write("basket", sheets.consolidate(sheets.yearly_cells(files)))
     concurrently(lambda name: run.write(name, REPORTS[name](basket)), REPORTS)
     sets.commit(folder, tables=["basket", *REPORTS])
     return run.read("summary")

@@ -26,6 +26,8 @@ def fuel_workbooks_to_index(spark: SparkSession, data_dir: str, out_dir: str | N
     store = Store(spark, out_dir)
     attempts = read_table(spark, data_dir, "fuel_downloads")
     fingerprint = _fingerprint(attempts)
+    if store.is_done("fuel_run_report", fingerprint):
+        return store.read("fuel_index").drop(FUEL_FOLDER)
     done: dict[str, DataFrame] = {}
 
     def stage(builders: Mapping[str, Callable[[], DataFrame]]) -> None:
@@ -37,7 +39,7 @@ def fuel_workbooks_to_index(spark: SparkSession, data_dir: str, out_dir: str | N
     stage({"fuel_workbook_rows": lambda: downloads.open_downloads(attempts)})
     stage({"fuel_download_status": lambda: downloads.download_status(done["fuel_workbook_rows"])})
     status = done["fuel_download_status"]
-    rows = downloads.sheet_rows_of(done["fuel_workbook_rows"], status.where("is_current"))
+    files = sheets.locate_headers(downloads.sheet_rows_of(done["fuel_workbook_rows"], status.where("is_current")))
 
     def land() -> DataFrame:
         downloads.land_workbooks(attempts, status, store.root)
@@ -47,9 +49,9 @@ def fuel_workbooks_to_index(spark: SparkSession, data_dir: str, out_dir: str | N
         {
             "fuel_download_report": land,
             "fuel_download_quarantine": lambda: downloads.failed_downloads(status),
-            "fuel_sheet_quarantine": lambda: sheets.rejected_files(rows),
-            "fuel_resumo": lambda: sheets.consolidate_cities(rows),
-            "fuel_revendas": lambda: sheets.consolidate_stations(rows),
+            "fuel_sheet_quarantine": lambda: sheets.rejected_files(files),
+            "fuel_resumo": lambda: sheets.consolidate_cities(files),
+            "fuel_revendas": lambda: sheets.consolidate_stations(files),
         }
     )
     cities = done["fuel_resumo"]
@@ -57,7 +59,7 @@ def fuel_workbooks_to_index(spark: SparkSession, data_dir: str, out_dir: str | N
         {
             "fuel_by_category": lambda: indices.with_fuel_folder(indices.categorise(cities), "combustivel_categoria"),
             "fuel_index": lambda: indices.with_fuel_folder(indices.index_by_month_and_state(cities), "combustivel"),
-            "fuel_regional_index": lambda: indices.regional_index(rows),
+            "fuel_regional_index": lambda: indices.regional_index(files),
         }
     )
     stage({"fuel_run_report": lambda: table_sizes(store, list(done))})

@@ -26,7 +26,7 @@ def upsert(stored: DataFrame, extract: DataFrame, key: str, version: str) -> Dat
 
     The newer row wins whole, nulls included, so a reversal erases a payment.
     """
-    both = stored.select(*extract.columns, F.lit(False).alias("is_new")).union(extract.withColumn("is_new", F.lit(True)))
+    both = stored.selectExpr(*extract.columns, "false AS is_new").union(extract.selectExpr("*", "true AS is_new"))
     action = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END"
     return latest_versions(both, key, version, F.expr(action).alias("merge_action")).drop("is_new")
 
@@ -45,7 +45,8 @@ def refresh_table(store: Store, name: str, source: DataFrame, as_of: date, windo
 
     eve_of_window = as_of - timedelta(days=window_days)
     if not store.exists(table):
-        store.write(table, latest_versions(source.where(recorded_by(eve_of_window)), key, version), tag=str(eve_of_window))
+        before_window = source.where(recorded_by(eve_of_window))
+        store.write(table, latest_versions(before_window, key, version), tag=str(eve_of_window))
     stored_until = date.fromisoformat(store.snapshots(table).newest()["tag"])
     if stored_until > as_of:
         raise ValueError(f"'{table}' already reaches {stored_until} and cannot be taken back to {as_of}")

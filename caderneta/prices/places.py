@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions.text import fold_name, strip
+from caderneta.operators.execution import compute_once
 
 MAX_EDITS = 2
+SPELLING = ["city_text", "uf"]
 
 
 def state_code(uf: Column) -> Column:
@@ -39,7 +41,7 @@ def match_places(rows: DataFrame, municipalities: DataFrame, max_edits: int = MA
                            WHEN it.distance = best.distance THEN struct(it.distance, bigint(NULL) AS id)
                            ELSE it END)"""
     return (
-        rows.withColumns({"_state": state_code(F.col("uf")), "_name": fold_name(F.col("city_text"))})
+        compute_once(rows, {"_state": state_code(F.col("uf")), "_name": fold_name(F.col("city_text"))})
         .join(exact, ["_state", "_name"], "left")
         .withColumn("_searched_state", F.expr("if(_exact IS NULL AND _name != '', _state, NULL)"))
         .join(by_state, "_searched_state", "left")
@@ -58,5 +60,5 @@ def match_places(rows: DataFrame, municipalities: DataFrame, max_edits: int = MA
 
 def match_spellings(quotes: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Every spelling of a place in the quotes, with its number of rows and its match."""
-    spellings = quotes.groupBy("city_text", "uf").agg(F.count("*").alias("quote_rows"))
+    spellings = quotes.groupBy(*SPELLING).agg(F.count("*").alias("quote_rows"))
     return match_places(spellings, municipalities)

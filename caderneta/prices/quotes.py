@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.dates import month_of
 from caderneta.functions.numbers import parse_quoted_price
-from caderneta.operators.execution import stash
+from caderneta.operators.execution import compute_once, measure, shuffle_partitions, stash
+from caderneta.operators.lookups import join_lookup
 from caderneta.operators.ordering import with_preceding
 from caderneta.operators.statistics import describe, exact_median
-from caderneta.prices.places import match_places
+from caderneta.prices.places import SPELLING, match_spellings
 
 # Deliveries that agree in these columns are one observation, whatever their ids.
 OBSERVATION = ["site", "city_text", "uf", "item_code", "price_text", "observed_at"]
@@ -18,17 +19,22 @@ PLACE_ITEM_MONTH = ["municipality_id", "item_code", "month_start"]
 
 
 def judge_observations(quotes: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Each observation once, with its price and municipality, and the `reason` if it cannot be used."""
+    """Each observation once, with its price and municipality, and the `reason` if it cannot be used.
+
+    Places are matched once per spelling, not once per quote.
+    """
+    places = measure(match_spellings(quotes, municipalities).select(*SPELLING, "match_kind", "municipality_id"))
+    salt = F.pmod(F.xxhash64(*OBSERVATION), F.lit(shuffle_partitions(quotes)))
     observations = quotes.groupBy(*OBSERVATION).agg(
         F.min("quote_id").alias("quote_id"), F.min("received_at").alias("received_at")
     )
     reason = """CASE WHEN price IS NULL THEN 'no_price'
                      WHEN observed_at IS NULL THEN 'no_observation_time'
                      WHEN match_kind = 'ambiguous' THEN 'ambiguous_place'
-                     WHEN match_kind = 'none' THEN 'unknown_place' END"""
+                     WHEN municipality_id IS NULL THEN 'unknown_place' END"""
     return (
-        match_places(observations, municipalities)
-        .withColumn("price", parse_quoted_price(F.col("price_text")))
+        join_lookup(observations, places, SPELLING, salt, "left")
+        .transform(compute_once, {"price": parse_quoted_price(F.col("price_text"))})
         .withColumn("reason", F.expr(reason))
     )
 
@@ -74,14 +80,12 @@ def history_anomalies(history: DataFrame, depth: int = 8, z_limit: float = 3.0)
     """Quotes more than `z_limit` standard deviations from the `depth` quotes before them in their series."""
     columns = ["quote_id", "municipality_id", "item_code", "observed_at", "price"]
     series = ["municipality_id", "item_code"]
+    squares = "aggregate(before, 0D, (total, it) -> total + pow(it - history_mean, 2))"
     return (
         with_preceding(history.select(columns), series, "observed_at", "quote_id", F.col("price"), depth, "before")
         .where(f"size(before) = {depth} AND array_min(before) < array_max(before)")
-        .selectExpr(
-            *columns,
-            f"aggregate(before, 0D, (total, it) -> total + it) / {depth} AS history_mean",
-            f"sqrt(aggregate(before, 0D, (total, it) -> total + pow(it - history_mean, 2)) / {depth - 1}) AS history_std",
-            "try_divide(price - history_mean, history_std) AS z",
-        )
+        .withColumn("history_mean", F.expr(f"aggregate(before, 0D, (total, it) -> total + it) / {depth}"))
+        .transform(compute_once, {"history_std": F.expr(f"sqrt({squares} / {depth - 1})")})
+        .selectExpr(*columns, "history_mean", "history_std", "try_divide(price - history_mean, history_std) AS z")
         .where(F.abs(F.round("z", 6)) > z_limit)
     )

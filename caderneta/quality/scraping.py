@@ -46,10 +46,11 @@ def layout_changes(pages: DataFrame) -> DataFrame:
 def freshness(quotes: DataFrame, as_of: date) -> DataFrame:
     """Per site and item: how old its newest price was on `as_of`, and how many months it covers."""
     known = (F.col("observed_at") < end_of(as_of)) & (F.col("received_at") < end_of(as_of))
+    months = F.count_distinct(month_of("day")).cast("int")
     return (
         quotes.withColumn("day", F.when(known, F.to_date("observed_at")))
         .groupBy("site", "item_code")
-        .agg(F.max("day").alias("last_observed_on"), F.count_distinct(month_of("day")).cast("int").alias("months_covered"))
+        .agg(F.max("day").alias("last_observed_on"), months.alias("months_covered"))
         .withColumn("cadence_days", F.coalesce(lookup(F.col("item_code"), CADENCE_DAYS), F.lit(DEFAULT_CADENCE_DAYS)))
         .selectExpr(
             "site",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -45,7 +46,8 @@ def write_files(files: DataFrame, target: Location) -> None:
     and repeated runs are harmless.
     """
     target.make_folder()
-    uri = target.qualified()
+    # Arrow knows Hadoop's S3 connectors under one name.
+    uri = re.sub(r"\As3[an]:", "s3:", target.qualified())
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = fs.FileSystem.from_uri(uri)

@@ -43,6 +43,11 @@ class Location:
         system, path = self._resolve()
         return system.getFileStatus(path).isDirectory()
 
+    def size_bytes(self) -> int:
+        """The size of the file, or of all files in and below the folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._resolve()
         system.mkdirs(path)

@@ -1,16 +1,17 @@
-"""What a job has stored: files, bytes and rows per table."""
+"""What lies in storage: files, bytes and rows per table."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.operators.execution import small_table
 from caderneta.sources.files import read_files
 from caderneta.sources.store import Store
+from caderneta.sources.tables import table_location
 
 
 def stored_files(store: Store, names: Sequence[str]) -> DataFrame:
@@ -38,3 +39,10 @@ def table_sizes(store: Store, names: Sequence[str]) -> DataFrame:
             F.zeroifnull(F.sum("size_bytes")).alias("total_bytes"),
         )
     )
+
+
+def input_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A short text that changes when a file of these input tables is added, removed or rewritten."""
+    files = read_files(spark, [table_location(spark, data_dir, name).uri for name in names])
+    digest = "concat_ws('-', count(*), hex(bit_xor(xxhash64(path, size_bytes, modified_at))))"
+    return files.selectExpr(digest).first()[0]

@@ -7,13 +7,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from caderneta.operators.execution import small_table
+from caderneta.operators.execution import shuffle_partitions, small_table
 from caderneta.sources.folders import Location
 from caderneta.sources.store import Store
 from caderneta.sources.tables import SCHEMAS, read_table, table_location
 
 DEFAULT_BATCHES = 3
 MOST_FILES_PER_BATCH = 5000
+LEAST_BYTES_PER_DELIVERY = 2**20
 
 # The column that tells when a row of each streamed table arrived.
 ARRIVAL = {"price_quotes": "received_at", "model_scores": "received_at", "fuel_downloads": "fetched_at"}
@@ -37,24 +38,31 @@ class Feed:
         if source.is_folder():
             files_per_batch = min(max(math.ceil(len(rows.inputFiles()) / batches), 1), MOST_FILES_PER_BATCH)
         else:
-            source, files_per_batch = self._deliver(rows, ARRIVAL[table], batches), 1
+            worthwhile = math.ceil(source.size_bytes() / batches / LEAST_BYTES_PER_DELIVERY)
+            files_per_batch = min(worthwhile, shuffle_partitions(rows))
+            source = self._deliver(rows, ARRIVAL[table], batches * files_per_batch)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(source.uri)
 
-    def _deliver(self, export: DataFrame, arrival: str, batches: int) -> Location:
+    def _deliver(self, export: DataFrame, arrival: str, files: int) -> Location:
         """Add the rows that no earlier run has delivered, so a newer export continues the same stream."""
         inbox = self.folder / "deliveries"
         if inbox.exists():
             export = export.exceptAll(self.spark.read.schema(export.schema).parquet(inbox.uri))
             if export.isEmpty():
                 return inbox
-        export.repartitionByRange(batches, arrival).write.mode("append").parquet(inbox.uri)
+        export.repartitionByRange(files, arrival).write.mode("append").parquet(inbox.uri)
         return inbox
 
     def catch_up(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
         """Pass each unseen batch to `handle`, with a tag that is the same when a batch is tried again."""
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (self.folder / "checkpoint").uri)
-        query = writer.foreachBatch(lambda batch, number: handle(batch, f"batch-{number}")).trigger(availableNow=True).start()
+        query = (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", (self.folder / "checkpoint").uri)
+            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            .trigger(availableNow=True)
+            .start()
+        )
         try:
             query.awaitTermination()
         finally:

@@ -25,7 +25,7 @@ def stream_workbook_ingest(
     store = Store(spark, out_dir)
     feed = Feed(store, "workbook_ingest")
     feed.catch_up(feed.read(data_dir, "fuel_downloads", batches), partial(workbooks.ingest_workbooks, store))
-    return store.read(workbooks.FILES)
+    return store.read(workbooks.FILES).drop(workbooks.BATCH)
 
 
 def stream_quote_dedupe(

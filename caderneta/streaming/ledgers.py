@@ -18,7 +18,7 @@ MONTH = "month_start"
 
 
 def distinct_values(rows: DataFrame, partition_column: str) -> list:
-    """The partitions that some rows belong to; for calendar columns, which have few values."""
+    """The partitions that some rows belong to; there are no more of them than the table has folders."""
     return rows.agg(F.collect_set(partition_column)).first()[0]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caderneta.functions.dates import month_of, start_of
 from caderneta.functions.numbers import parse_quoted_price
 from caderneta.functions.sketches import estimate_distinct
-from caderneta.operators.execution import concurrently
+from caderneta.operators.execution import compute_once, concurrently, side_by_side
 from caderneta.prices.places import state_code
 from caderneta.prices.quotes import OBSERVATION
 from caderneta.sources.store import Store
@@ -26,12 +26,15 @@ MONTHLY_PRICES = "monthly_prices"
 def store_observations(store: Store, batch: DataFrame, tag: str) -> None:
     """Append a batch's new observations, and quarantine the rows that do not say when they were observed."""
     dated = batch.where("observed_at IS NOT NULL").select(*OBSERVATION, month_of("observed_at").alias(MONTH))
-    append_unseen(store, OBSERVATIONS, dated, OBSERVATION, tag)
-    store.amend(UNDATED, batch.where("observed_at IS NULL").withColumn("reason", F.lit("no_observation_time")), tag=tag)
+    undated = batch.where("observed_at IS NULL").withColumn("reason", F.lit("no_observation_time"))
+    side_by_side(
+        lambda: append_unseen(store, OBSERVATIONS, dated, OBSERVATION, tag),
+        lambda: store.amend(UNDATED, undated, tag=tag),
+    )
 
 
 def _priced(quotes: DataFrame) -> DataFrame:
-    parsed = quotes.withColumns({"price": parse_quoted_price(F.col("price_text")), MONTH: month_of("observed_at")})
+    parsed = compute_once(quotes, {"price": parse_quoted_price(F.col("price_text")), MONTH: month_of("observed_at")})
     return parsed.dropna(subset=["price", MONTH])
 
 

@@ -20,9 +20,8 @@ def update_metrics(store: Store, batch: DataFrame, tag: str) -> None:
 
     Only the daily counts, never the calls, are multiplied by the thirty windows that cover a day.
     """
-    calls = batch.where(is_graded()).select(
-        "score_id", "model_name", "score", "outcome", F.to_date("scored_at").alias("day"), month_of("scored_at").alias(MONTH)
-    )
+    day, month = F.to_date("scored_at").alias("day"), month_of("scored_at").alias(MONTH)
+    calls = batch.where(is_graded()).select("score_id", "model_name", "score", "outcome", day, month)
     added = append_unseen(store, CALLS, calls, ["score_id"], tag)
     totals = [F.sum(name).alias(name) for name in COUNTS]
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.fuel import downloads, sheets
-from caderneta.functions.dates import month_label
 from caderneta.operators.execution import side_by_side, stash
+from caderneta.operators.sheets import Sheets
 from caderneta.sources.store import Store
 from caderneta.streaming.ledgers import distinct_values
 
@@ -15,40 +15,39 @@ FILES = "workbook_files"
 ROWS = "workbook_data_rows"
 QUARANTINE = "workbook_stream_quarantine"
 
-# All copies of a file have the same name and therefore the same survey month.
-SURVEY_MONTH = "survey_month"
-
-
-def _with_survey_month(rows: DataFrame) -> DataFrame:
-    return rows.withColumn(SURVEY_MONTH, F.coalesce(month_label("data_inicio"), F.lit("unknown")))
+# Data rows are partitioned by the batch that brought them. Replacing a file then rewrites one earlier batch,
+# however large the table has grown.
+BATCH = "batch"
 
 
 def _newer_copies(store: Store, verdicts: DataFrame) -> DataFrame:
-    """The batch's downloads that become current, with `replaces` where an older copy is stored."""
+    """The batch's downloads that become current, with the `replaced_batch` of any stored older copy."""
     best = downloads.current_copies(verdicts.where("outcome = 'ok'"))
     if not store.exists(FILES):
-        return best.withColumn("replaces", F.lit(False))
-    held = store.read(FILES).select("file_name", F.struct("fetched_at", "download_id").alias("held"))
+        return best.selectExpr("*", "string(NULL) AS replaced_batch")
+    held = store.read(FILES).selectExpr(
+        "file_name", "struct(fetched_at, download_id) AS held", f"{BATCH} AS replaced_batch"
+    )
     newer = best.join(held, "file_name", "left").where("held IS NULL OR struct(fetched_at, download_id) > held")
-    return newer.withColumn("replaces", F.col("held").isNotNull()).drop("held")
+    return newer.drop("held")
 
 
-def _store_rows(store: Store, rows: DataFrame, files: DataFrame, tag: str) -> None:
-    """Append the new data rows. Only months that hold a replaced copy are rewritten, without its rows."""
-    added = _with_survey_month(sheets.data_rows(rows)).select(
+def _store_rows(store: Store, new_sheets: Sheets, current: DataFrame, tag: str) -> None:
+    """Append the new data rows, and rewrite the batches that hold a replaced copy without its rows."""
+    named = sheets.accepted(new_sheets).with_file_columns({"named_at": sheets.positions_where(F.isnotnull)})
+    added = sheets.data_rows(named).select(
         "file_name",
         "row_idx",
         "tipo_dados",
         "data_inicio",
         "data_fim",
-        F.map_from_entries(sheets.named_cells()).alias("cells"),
-        SURVEY_MONTH,
+        sheets.cells_by_name("named_at").alias("cells"),
+        F.lit(tag).alias(BATCH),
     )
-    replaced = files.where("replaces")
-    months = distinct_values(replaced, SURVEY_MONTH)
-    if months:
-        added = added.unionByName(store.read(ROWS, months).join(replaced, "file_name", "anti"))
-    store.amend(ROWS, added, SURVEY_MONTH, replacing=months, tag=tag)
+    touched = distinct_values(current, "replaced_batch")
+    if touched:
+        added = added.unionByName(store.read(ROWS, touched).join(current, "file_name", "anti"))
+    store.amend(ROWS, added, BATCH, replacing=touched, tag=tag)
 
 
 def ingest_workbooks(store: Store, batch: DataFrame, tag: str) -> None:
@@ -62,12 +61,19 @@ def ingest_workbooks(store: Store, batch: DataFrame, tag: str) -> None:
     opened = stash(downloads.open_downloads(batch))
     verdicts = downloads.verdicts(opened)
     current = stash(_newer_copies(store, verdicts))
-    rows = downloads.sheet_rows_of(opened, current)
-    files = stash(_with_survey_month(current.join(sheets.audit_sheets(rows), "file_name")))
-    rejected = files.where("outcome != 'accepted'").selectExpr("download_id", "file_name", "outcome AS reason")
-    refused = downloads.failed_downloads(verdicts).unionByName(rejected, allowMissingColumns=True)
-    side_by_side(lambda: _store_rows(store, rows, files, tag), lambda: store.amend(QUARANTINE, refused, tag=tag))
-    listed = files.select("file_name", "download_id", "fetched_at", "tipo_dados", "outcome", "data_rows")
+    new_sheets = sheets.locate_headers(downloads.sheet_rows_of(opened, current))
+
+    def audit() -> DataFrame:
+        audited = stash(current.join(sheets.audit_sheets(new_sheets), "file_name"))
+        rejected = audited.where("outcome != 'accepted'").selectExpr("download_id", "file_name", "outcome AS reason")
+        refused = downloads.failed_downloads(verdicts).unionByName(rejected, allowMissingColumns=True)
+        store.amend(QUARANTINE, refused, tag=tag)
+        return audited
+
+    files, _ = side_by_side(audit, lambda: _store_rows(store, new_sheets, current, tag))
+    listed = files.select(
+        "file_name", "download_id", "fetched_at", "tipo_dados", "outcome", "data_rows", F.lit(tag).alias(BATCH)
+    )
     if store.exists(FILES):
         listed = listed.unionByName(store.read(FILES).join(files, "file_name", "anti"))
     store.write(FILES, listed, tag=tag)

@@ -100,8 +100,11 @@ def _macro_payloads(draw: Random) -> list[tuple]:
     odd = ["...", "-", "", None, "nan", " 0,5 ", "1e3", "0"]
 
     def result(place: str | None) -> dict:
+        def figure() -> str:
+            return "3" if place == "Duna" else f"{draw.randint(-3, 9) / 10}"
+
         serie = {
-            month: draw.choice(odd) if draw.random() < 0.1 else "3" if place == "Duna" else f"{draw.randint(-3, 9) / 10}"
+            month: draw.choice(odd) if draw.random() < 0.1 else figure()
             for month in [*months, "202313", "total"]
             if month != "202407" and draw.random() < 0.5
         }
@@ -174,7 +177,8 @@ def _borrowers(draw: Random) -> list[tuple]:
 
 def _loans(draw: Random) -> list[tuple]:
     def recoveries() -> list[dict] | None:
-        entries = [{"received_on": None, "cents": draw.choice([300, 300, -900, None])} for _ in range(draw.randint(0, 4))]
+        amounts = [draw.choice([300, 300, -900, None]) for _ in range(draw.randint(0, 4))]
+        entries = [{"received_on": None, "cents": cents} for cents in amounts]
         return draw.choice([entries, entries, None])
 
     return [

@@ -11,7 +11,7 @@ from caderneta.session import build_session
 from caderneta.sources.store import Snapshots, Store
 from caderneta.sources.tables import SCHEMAS
 from tests.awkward_data import write_awkward_tables
-from tests.support import Stopped, input_table, run_sql
+from tests.support import Stopped, input_table, plans_for, run_sql
 
 
 @pytest.fixture(scope="session")
@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)
@@ -57,6 +59,13 @@ def boosted_store(spark, sample_dir, tmp_path_factory) -> Store:
     return Store(spark, folder)
 
 
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    """Runs a test twice: with the plans for small intermediate results, and with those for large ones."""
+    with plans_for(request.param):
+        yield request.param
+
+
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")

@@ -6,10 +6,13 @@ import io
 import math
 import zipfile
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
+from unittest import mock
 from xml.sax.saxutils import escape
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -17,6 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caderneta.credit.examples import EXAMPLE_KEY
+from caderneta.models.classifiers import PROBABILITIES
+from caderneta.operators import execution
 from caderneta.sources.tables import SCHEMAS
 
 
@@ -24,6 +30,11 @@ class Stopped(Exception):
     """Stands for a run that is killed."""
 
 
+def plans_for(size: str):
+    """A context in which measured results count as 'small', as they are in tests, or as 'large'."""
+    return mock.patch.object(execution, "SMALL_BYTES", {"small": execution.SMALL_BYTES, "large": -1}[size])
+
+
 def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
     """Run a DuckDB statement with the input tables of `data_dir` as views."""
     with duckdb.connect() as connection:
@@ -73,12 +84,32 @@ def loss_of_shares(fitted: pd.DataFrame, judged: pd.DataFrame) -> float:
     return -judged.label.map(fitted.label.value_counts(normalize=True)).map(math.log).mean()
 
 
+def checked_loss(predictions: pd.DataFrame, examples: pd.DataFrame) -> float:
+    """Check the predictions' form; return their log loss as a share of that of the training shares."""
+    train, test = examples[examples.split == "train"], examples[examples.split == "test"]
+    assert len(predictions) == len(test) == len(predictions.merge(test, on=[*EXAMPLE_KEY, "label"]))
+    chances = predictions[list(PROBABILITIES)].to_numpy()
+    assert (chances >= 0).all() and np.allclose(chances.sum(axis=1), 1)
+    assert (predictions.predicted_state == chances.argmax(axis=1) + 1).all()
+    assert np.allclose(predictions.risk_score, chances @ [0.1, 0.3, 0.5, 0.7, 0.9])
+    of_label = chances[np.arange(len(chances)), predictions.label - 1]
+    return -np.log(of_label.clip(1e-6)).mean() / loss_of_shares(train, test)
+
+
 def rows_of(table: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, or all, as sorted tuples."""
     chosen = table.selectExpr(*columns) if columns else table
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(it is not None, it) for it in row])
 
 
+def final_plan(table: DataFrame) -> str:
+    """The physical plan by which the table was computed in the end."""
+    table.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def input_table(name: str, rows: Iterable[Sequence | dict]) -> pa.Table:
     """Rows of an input table, as tuples or dicts; columns left out are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))

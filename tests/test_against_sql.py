@@ -1,21 +1,37 @@
-"""Every job that has a plain SQL statement returns exactly what DuckDB returns for it."""
+"""Every job that has a plain SQL statement returns exactly what DuckDB returns for it.
+
+The sample tables take the plans for small intermediate results, and the awkward ones the plans for large.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from caderneta.catalog import all_jobs
 from caderneta.plain_sql import plain_sql, stated_in_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, plans_for, run_sql
 
 JOBS = {name: job for name, job in all_jobs().items() if name in stated_in_sql()}
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, request, name, tables):
+@pytest.fixture(scope="module", params=[("sample_dir", "small"), ("awkward_dir", "large")], ids="-".join)
+def runs(spark, request):
+    """The tables, and the future result of each selected job on them. Jobs run side by side to save time."""
+    tables, size = request.param
     data_dir = request.getfixturevalue(tables)
+    cases = [item.callspec.params for item in request.session.items if "runs" in item.fixturenames]
+    with plans_for(size), ThreadPoolExecutor(4) as pool:
+        selected = [case["name"] for case in cases if case["runs"] == request.param]
+        yield data_dir, {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_job_matches_its_sql(runs, name):
+    data_dir, results = runs
     expected = run_sql(plain_sql(name), data_dir)
     assert expected.num_rows > 0
-    assert_same_rows(JOBS[name](spark, data_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_comparison_notices_a_single_changed_value(sample_dir):

@@ -36,7 +36,7 @@ def test_rejected_files_and_values_are_kept_with_their_reason(spark, tmp_path, o
 
 def test_default_city_names_apply_only_where_the_width_fits(table):
     rows = sheet(NAME, ["01-2023", *["5"] * 12]) + sheet("cesta_basica_a_2022_", ["01-2022", *["5"] * 11])
-    cells = sheets.yearly_cells(table("basket_sheet_rows", rows), default_cities=CITIES)
+    cells = sheets.yearly_cells(sheets.locate_headers(table("basket_sheet_rows", rows), default_cities=CITIES))
     assert rows_of(sheets.consolidate(cells), "ano", "cidade") == [(2023, city) for city in CITIES]
 
 

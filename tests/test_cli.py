@@ -20,7 +20,8 @@ def test_every_job_says_what_it_does():
 def test_options_take_the_types_of_their_defaults():
     arguments = "basket_collection_backlog --data-dir d --monthly --as-of 2024-02-03 --first-year 2020".split()
     options = cli.build_parser().parse_args(arguments)
-    assert (options.monthly, options.as_of, options.first_year, options.last_year) == (True, date(2024, 2, 3), 2020, 2025)
+    assert (options.monthly, options.as_of) == (True, date(2024, 2, 3))
+    assert (options.first_year, options.last_year) == (2020, 2025)
 
 
 def test_a_job_prints_and_stores_its_result(tiny_dir, out_dir, store, capsys):

@@ -54,6 +54,15 @@ def test_features_see_nothing_after_the_quarter(table):
     assert rows_of(features, "paid_share", "late_mean", "income", "burden") == [(0.5, 21.0, 10.0, 0.2)]
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_stress_history_equals_each_quarter_worked_out_from_timely_quotes(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    timely = "FROM main.price_quotes WHERE date_trunc('quarter', received_at) <= date_trunc('quarter', observed_at)"
+    expected = run_sql(f"WITH price_quotes AS ({timely}) FROM ({plain_sql('quarterly_stress')})", data_dir)
+    assert expected["stress"].null_count < expected.num_rows
+    assert_same_rows(jobs.financial_stress_history(spark, data_dir), expected)
+
+
 def test_folds_move_with_the_closing_day():
     folds = examples.folds(examples.SLIDING, as_of=date(2024, 12, 31), count=2)
     assert [(fold.fit_from, fold.validate_on) for fold in folds] == [
@@ -78,7 +87,8 @@ def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, awkward_dir, out_d
                    ORDER BY updated_at DESC"""
     assert_same_rows(store.read("borrowers_current").drop("merge_action"), run_sql(borrowers, awkward_dir))
     new_loans = len(run_sql("FROM loans WHERE purchased_on BETWEEN '2025-06-17' AND '2025-07-31'", awkward_dir))
-    assert rows_of(store.read("refresh_report").where("table_name = 'loans'"), "inserted", "updated") == [(new_loans, 0)]
+    report = store.read("refresh_report")
+    assert rows_of(report.where("table_name = 'loans'"), "inserted", "updated") == [(new_loans, 0)]
 
 
 def test_a_refresh_after_missed_runs_loses_nothing(spark, awkward_dir, out_dir):

@@ -1,15 +1,21 @@
 import math
 from itertools import permutations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
 from caderneta.credit.examples import EXAMPLE_KEY, FEATURES
 from caderneta.models import explanation_jobs as jobs
-from caderneta.models import explanations, shapley
+from caderneta.models import explanations, reasons, shapley
+from caderneta.models.preparation import Preparation
+from caderneta.models.training_jobs import portfolio_risk_scoring
 from caderneta.models.versions import ModelVersions
 from caderneta.models.workbench import BASELINE, BOOSTED
+from caderneta.operators.execution import small_table
+from tests.support import rows_of
 
 
 def scaled_test_rows(model, examples):
@@ -39,7 +45,8 @@ def test_linear_factors_add_up_to_the_change_in_score(spark, sample_dir, sample_
     versions = ModelVersions(store, BASELINE)
     model = versions.load(versions.active())
     train = sample_examples[sample_examples.split == "train"]
-    assert [model.preparation.moments[name][0] for name in FEATURES] == pytest.approx(list(train[list(FEATURES)].mean()))
+    means = [model.preparation.moments[name][0] for name in FEATURES]
+    assert means == pytest.approx(list(train[list(FEATURES)].mean()))
     scaled, weights = scaled_test_rows(model, sample_examples), model.learners[0].coefficientMatrix.toArray()
     assert len(factors) == 5 * len(scaled) and store.read(f"{BASELINE}_coefficients").count() == weights.size
     for example, five in factors.groupby(list(EXAMPLE_KEY)):
@@ -68,7 +75,8 @@ def test_leaf_tables_equal_averaging_over_all_orders_of_features():
     points = np.random.default_rng(2).normal(size=(40, 4))
 
     def output_knowing(point, known) -> float:
-        return 7.0 * math.prod(low < point[i] <= high if i in known else share for i, (low, high, share) in sides.items())
+        passed = [low < point[i] <= high if i in known else share for i, (low, high, share) in sides.items()]
+        return 7.0 * math.prod(passed)
 
     expected = np.zeros(points.shape)
     for row, point in enumerate(points):
@@ -77,3 +85,39 @@ def test_leaf_tables_equal_averaging_over_all_orders_of_features():
                 gain = output_knowing(point, order[: place + 1]) - output_knowing(point, order[:place])
                 expected[row, feature] += gain / math.factorial(4)
     assert np.allclose(shapley.shapley_values([shapley.make_leaf(7.0, sides)], points), expected)
+
+
+def formula_model(formula: str) -> SimpleNamespace:
+    """A model whose risk score is a formula in paid_share and age, which average 0.8 and 40."""
+    preparation = Preparation({"paid_share": (0.8, 1.0), "age": (40.0, 1.0)})
+    score = F.expr(formula.format(**{name: preparation.scaled(name) for name in preparation.features}))
+    return SimpleNamespace(preparation=preparation, predict=lambda rows: rows.withColumn("risk_score", score))
+
+
+def test_reasons_for_a_linear_score_are_exact_and_skip_unknown_values(spark):
+    rows = small_table(spark, [(1, 0.3, 50), (2, None, 20)], "borrower_id int, paid_share double, age int")
+    found = reasons.main_reasons(formula_model("0.3 - 0.4 * {paid_share} - 0.001 * {age}"), rows, ["borrower_id"])
+    assert [reason for *_, reason in rows_of(found, "borrower_id", "reason_rank", "reason")] == [
+        "Share of the amount due that was paid is 30% against an average of 80%, which raises the risk score by 0.200.",
+        "Age is 50 years against an average of 40 years, which lowers the risk score by 0.010.",
+        "Age is 20 years against an average of 40 years, which raises the risk score by 0.020.",
+    ]
+
+
+def test_the_surrogate_is_the_weighted_regression_on_the_neighbours(spark):
+    row = small_table(spark, [(1, 0.3, 42)], "borrower_id int, paid_share double, age int")
+    local = reasons.local_effects(formula_model("{paid_share} * {age} + {age}"), row, ["borrower_id"]).first()
+    masks, weights = reasons.neighbourhood(2, 48)
+    share, age = (masks * [-0.5, 2.0]).T
+    scores, design, root = share * age + age, np.column_stack([masks, np.ones(len(masks))]), np.sqrt(weights)
+    solution, (residue,), *_ = np.linalg.lstsq(design * root[:, None], scores * root, rcond=None)
+    assert (local.risk_score, *local.effects) == pytest.approx((scores[0], *solution[:2]))
+    assert local.fidelity == pytest.approx(1 - residue / (weights @ (scores - weights @ scores) ** 2))
+
+
+def test_reasons_explain_the_scores_that_the_portfolio_gets(spark, sample_dir, boosted_store):
+    found = jobs.borrower_risk_reasons(spark, sample_dir, boosted_store.root.uri).toPandas()
+    scores = portfolio_risk_scoring(spark, sample_dir, boosted_store.root.uri).toPandas().set_index("borrower_id")
+    assert len(found) == 3 * len(scores) and np.allclose(found.risk_score, scores.risk_score[found.borrower_id])
+    main = found[found.reason_rank == 1]
+    assert main.fidelity.median() > 0.8 and main.effect.corr(main.risk_score) > 0.8

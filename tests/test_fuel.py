@@ -13,7 +13,16 @@ import pytest
 from caderneta.fuel import downloads, indices, jobs
 from caderneta.plain_sql import plain_sql
 from caderneta.plans.jobs import fuel_workbooks_to_index
-from tests.support import Stopped, assert_near_quantile, assert_same_rows, rows_of, run_sql, sheet, workbook, write_inputs
+from tests.support import (
+    Stopped,
+    assert_near_quantile,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    sheet,
+    workbook,
+    write_inputs,
+)
 
 WEEK = "2023-01-01_2023-01-07"
 HEADER = ["ESTADO", "PRODUTO", "PREÇO MÉDIO REVENDA", "UNIDADE"]
@@ -73,7 +82,8 @@ class AnchorCollector(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag == "a" and "href" in dict(attrs):
             self.pieces = []
-            self.anchors.append((dict(attrs)["href"] or "", self.pieces))
+            # Of a repeated attribute, HTML keeps the first.
+            self.anchors.append((dict(reversed(attrs))["href"] or "", self.pieces))
 
     def handle_endtag(self, tag):
         if tag == "a":
@@ -93,7 +103,8 @@ def links_by_parser(data_dir: str) -> list[tuple]:
             if period and href.endswith(".xlsx") and "arquivos-lpc" in href and re.search("(?i)resumo|revendas", href):
                 kind = "resumo" if "resumo" in href.lower() or "médios semanais" in label.lower() else "revendas"
                 url = href if href.startswith("http") else urljoin(page["page_url"], href)
-                links.append((page["snapshot_id"], number, url, kind, period[0], int(period[0][:4]), label, href.split("/")[-1]))
+                year, name = int(period[0][:4]), href.split("/")[-1]
+                links.append((page["snapshot_id"], number, url, kind, period[0], year, label, name))
     return sorted(links)
 
 
@@ -179,14 +190,16 @@ def test_consolidation_keeps_other_columns_quarantines_and_replaces(spark, tmp_p
     data_dir = write_inputs(tmp_path, fuel_sheet_rows=rows)
     for _ in range(2):
         jobs.fuel_summary_consolidate(spark, data_dir, out_dir)
-    assert rows_of(store.read("fuel_resumo"), "ano", "semana_ano", "outras_colunas") == [(2023, 52, {"UNIDADE": "R$/m3"})]
-    assert rows_of(store.read("fuel_resumo_quarantine"), "reason") == [("no_header",), ("no_period",), ("unknown_type",)]
+    stored, quarantine = store.read("fuel_resumo"), store.read("fuel_resumo_quarantine")
+    assert rows_of(stored, "ano", "semana_ano", "outras_colunas") == [(2023, 52, {"UNIDADE": "R$/m3"})]
+    assert rows_of(quarantine, "reason") == [("no_header",), ("no_period",), ("unknown_type",)]
 
 
 def test_any_category_can_be_read_alone(spark, tmp_path, out_dir, store):
     products = ["GLP/P13", "GLP P13", "ÁLCOOL", "", "007", "X" * 400]
     body = [["BEIRA", product, "1"] for product in products]
-    jobs.fuel_split_by_category(spark, write_inputs(tmp_path, fuel_sheet_rows=sheet(f"resumo_{WEEK}", HEADER, *body)), out_dir)
+    data_dir = write_inputs(tmp_path, fuel_sheet_rows=sheet(f"resumo_{WEEK}", HEADER, *body))
+    jobs.fuel_split_by_category(spark, data_dir, out_dir)
     assert len(store.folders("fuel_by_category")) == len(products)
     for product in products:
         category = product.lower().replace(" ", "_")
@@ -219,7 +232,7 @@ def test_the_whole_job_equals_the_index_of_the_decoded_sheets(spark, sample_dir,
     assert_same_rows(fuel_workbooks_to_index(spark, sample_dir), expected)
 
 
-def test_the_whole_job_resumes_without_redoing_stages(spark, downloads_dir, out_dir, store, stop_at_commit, monkeypatch):
+def test_the_job_resumes_without_redoing_stages(spark, downloads_dir, out_dir, store, stop_at_commit, monkeypatch):
     stop_at_commit("fuel_index")
     with pytest.raises(Stopped):
         fuel_workbooks_to_index(spark, downloads_dir, out_dir)

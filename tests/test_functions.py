@@ -84,12 +84,15 @@ def test_tags_in_comments_scripts_and_attributes_do_not_count(check):
 
 def test_a_nested_table_keeps_its_rows_to_itself(check):
     page = "<table><tr><td>a<table><tr><td>inner</table></td><td>b<tr><th>c</table><td>loose"
-    check(lambda it: F.transform(html.tables(it), html.table_rows), {page: [[["a", "b"], ["c"]], [["inner"]]]})
+
+    def texts(table):
+        return F.transform(html.table_rows(table), lambda cells: F.transform(cells, html.plain_text))
+
+    check(lambda it: F.transform(html.tables(it), texts), {page: [[["a", "b"], ["c"]], [["inner"]]]})
 
 
 def test_very_long_pages_do_not_exhaust_the_stack(spark):
     page = F.concat(F.lit("<table><tr>"), F.repeat(F.lit("<td><i x='1'>1</i></td>"), 50_000), F.lit("<a href=z>"))
-    sizes = spark.range(1).select(
-        F.size(html.table_rows(html.tables(page)[0])[0]), F.size(html.bare_cell_runs(page)[0]), F.size(html.anchors(page))
-    )
+    found = html.table_rows(html.tables(page)[0])[0], html.bare_cell_runs(page)[0], html.anchors(page)
+    sizes = spark.range(1).select(*map(F.size, found))
     assert tuple(sizes.first()) == (50_000, 50_000, 1)

@@ -24,7 +24,8 @@ def ranking_row(rank: int, place: str, overall: str = "0,700") -> str:
 
 
 def test_series_snapshot_is_dated_csv_with_a_quarantine(spark, tmp_path, out_dir, store):
-    payloads = [answer(1, EARLY, {"202302": "0,5", "202301": "0", "202313": "1", "202303": "..."}), (2, "series", LATE, "[")]
+    serie = {"202302": "0,5", "202301": "0", "202313": "1", "202303": "..."}
+    payloads = [answer(1, EARLY, serie), (2, "series", LATE, "[")]
     jobs.macro_series_ingest(spark, write_inputs(tmp_path, macro_payloads=payloads), out_dir)
     files = sorted(Path(store.folders("series")[0]).glob("*.csv"))
     lines = [line for path in files for line in csv.DictReader(path.read_text(encoding="utf-8").splitlines())]
@@ -73,7 +74,8 @@ def test_the_ranking_is_found_by_headings_then_shape_then_loose_cells(table):
         f"<table><tr><th>Ranking IDHM</th></tr></table>{first}",
     ]
     rows = development.ranking_rows(table("source_pages", [(n, "u", EARLY, 200, page) for n, page in enumerate(pages)]))
-    assert rows_of(rows, "snapshot_id", "row_no", "place_text") == [(0, 1, "Dois (BB)"), (1, 1, "Um (AA)"), (2, 1, "Dois (BB)")]
+    found = rows_of(rows, "snapshot_id", "row_no", "place_text")
+    assert found == [(0, 1, "Dois (BB)"), (1, 1, "Um (AA)"), (2, 1, "Dois (BB)")]
 
 
 def test_rejected_ranking_rows_say_why(spark, tmp_path, out_dir, store):
@@ -93,6 +95,7 @@ def test_autoregression_agrees_with_numpy_and_skips_undetermined_series(spark):
         for name, values in series.items()
         for month, value in enumerate(values)
     ]
-    result = forecasts.ar2_forecast(small_table(spark, rows, "name string, data date, valor double"), ["name"], horizon=1)
+    monthly = small_table(spark, rows, "name string, data date, valor double")
+    result = forecasts.ar2_forecast(monthly, ["name"], horizon=1)
     weights = np.linalg.lstsq(np.column_stack([np.ones(28), noisy[1:-1], noisy[:-2]]), noisy[2:], rcond=None)[0]
     assert rows_of(result, "name", "forecast") == [("noisy", pytest.approx(weights @ [1, noisy[-1], noisy[-2]]))]

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from caderneta.credit.examples import FEATURES
-from caderneta.models import selection
+from caderneta.models import selection, tuning
 from caderneta.models import selection_jobs as jobs
 from caderneta.models.versions import ModelVersions
 from caderneta.operators.execution import small_table
@@ -39,13 +39,15 @@ def test_inflation_factors_agree_with_explicit_regressions(spark, sample_dir, sa
 
 def test_exact_copies_are_capped_and_dropped_alphabetically(spark):
     rows = small_table(spark, [(n, 2.0 * n, 7.0 - n, 1.0) for n in range(9)], "c int, b double, a double, flat double")
-    assert [(it.feature, it.vif, it.verdict, it.drop_round) for it in selection.filter_features(rows, rows.columns)] == [
+    verdicts = selection.filter_features(rows, rows.columns)
+    assert [(it.feature, it.vif, it.verdict, it.drop_round) for it in verdicts] == [
         ("flat", None, "low_variance", None),
         ("a", 1e6, "collinear", 1),
         ("b", 1e6, "collinear", 2),
         ("c", 1.0, "kept", None),
     ]
-    assert {(it.variance, it.verdict) for it in selection.filter_features(rows.limit(1), ["a"])} == {(None, "low_variance")}
+    (of_one_row,) = selection.filter_features(rows.limit(1), ["a"])
+    assert (of_one_row.variance, of_one_row.verdict) == (None, "low_variance")
 
 
 def test_payment_behaviour_matters_most_to_the_forest(spark, sample_dir):
@@ -101,6 +103,26 @@ def test_tuning_refits_the_candidate_with_the_lowest_loss(spark, sample_dir, sam
     assert (forest.getMaxDepth(), forest.getNumTrees) == (best.max_depth, best.tree_count)
 
 
+def test_the_parzen_search_homes_in_on_a_planted_optimum(spark):
+    def loss(settings: dict) -> float:
+        return (settings["x"] - 4) ** 2 + (settings["y"] - 15) ** 2 + (settings["z"] - 9) ** 2
+
+    attempts = tuning.parzen_search(dict.fromkeys("xyz", range(20)), loss, waves=20, per_wave=5)
+    assert len({tuple(it.settings.values()) for it in attempts}) == len(attempts) == 100
+    first, last = (np.median([it.loss for it in attempts if it.wave == wave]) for wave in (1, 20))
+    assert min(it.loss for it in attempts) <= 1 and last < first / 5
+
+
+def test_bayesian_tuning_saves_its_best_attempt(spark, sample_dir, sample_examples, out_dir, store):
+    attempts = jobs.bayesian_model_tuning(spark, sample_dir, out_dir, waves=2, per_wave=2, fold_count=1).toPandas()
+    (best,) = attempts[attempts.is_best].itertuples()
+    assert list(attempts.wave) == [1, 1, 2, 2] and best.mean_log_loss == attempts.mean_log_loss.min()
+    assert best.mean_log_loss < 0.9 * fold_loss_of_shares(sample_examples, VALIDATION_QUARTERS[-1])
+    versions = ModelVersions(store, "state_tuned_forest")
+    (forest,) = versions.load(versions.active()).learners
+    assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (best.max_depth, best.leaf_rows)
+
+
 def test_searches_without_folds_report_nothing(spark, tmp_path):
     empty = write_inputs(tmp_path, instalments=[], borrowers=[])
     assert jobs.recursive_feature_elimination(spark, empty).isEmpty()

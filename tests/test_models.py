@@ -1,34 +1,33 @@
 """Training jobs, judged on held-out rows against always predicting the training shares."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from caderneta.credit.examples import EXAMPLE_KEY, FEATURES
+from caderneta.credit.examples import FEATURES
 from caderneta.models import training_jobs as jobs
 from caderneta.models.classifiers import PROBABILITIES, fit_boosted, fit_forest, fit_logistic
 from caderneta.models.preparation import training_data
 from caderneta.models.versions import ModelVersions
-from caderneta.models.workbench import BASELINE, BOOSTED
+from caderneta.models.workbench import BASELINE, BOOSTED, Workbench
 from caderneta.operators.execution import small_table
 from caderneta.plain_sql import plain_sql
 from caderneta.sources.store import Store
-from tests.support import assert_same_rows, loss_of_shares, rows_of, run_sql, write_inputs
+from tests.support import assert_same_rows, checked_loss, loss_of_shares, rows_of, run_sql, write_inputs
 
 
-def checked_loss(predictions: pd.DataFrame, examples: pd.DataFrame) -> float:
-    """Check the predictions' form; return their log loss as a share of that of the training shares."""
-    train, test = examples[examples.split == "train"], examples[examples.split == "test"]
-    assert len(predictions) == len(test) == len(predictions.merge(test, on=[*EXAMPLE_KEY, "label"]))
-    chances = predictions[list(PROBABILITIES)].to_numpy()
-    assert (chances >= 0).all() and np.allclose(chances.sum(axis=1), 1)
-    assert (predictions.predicted_state == chances.argmax(axis=1) + 1).all()
-    assert np.allclose(predictions.risk_score, chances @ [0.1, 0.3, 0.5, 0.7, 0.9])
-    of_label = chances[np.arange(len(chances)), predictions.label - 1]
-    return -np.log(of_label.clip(1e-6)).mean() / loss_of_shares(train, test)
+def test_stored_features_are_reused_until_the_inputs_or_the_day_change(spark, tmp_path, out_dir):
+    def features(as_of: date) -> list[str]:
+        return Workbench(spark, data_dir, out_dir, as_of).features.inputFiles()
+
+    instalment = (1, 1, 1, 1, date(2024, 1, 5), 1000, None, None, datetime(2024, 1, 1))
+    data_dir = write_inputs(tmp_path, instalments=[instalment], borrowers=[])
+    first = features(date(2024, 6, 30))
+    assert features(date(2024, 6, 30)) == first
+    write_inputs(tmp_path, instalments=[instalment, instalment])
+    assert first != features(date(2024, 6, 30)) != features(date(2024, 9, 30))
 
 
 def test_the_baseline_beats_the_shares(spark, sample_dir, sample_examples, out_dir, store):
@@ -46,7 +45,7 @@ def test_the_boosted_model_beats_the_shares(boosted_store, sample_examples):
     assert report.gain == pytest.approx(1 - report.log_loss / report.baseline_log_loss)
 
 
-def test_the_two_stage_model_uses_only_forecasts_known_at_the_cutoff(spark, sample_dir, sample_examples, out_dir, store):
+def test_two_stages_use_only_forecasts_known_at_the_cutoff(spark, sample_dir, sample_examples, out_dir, store):
     predictions = jobs.two_stage_state_model(spark, sample_dir, out_dir)
     assert checked_loss(predictions.toPandas(), sample_examples) < 0.88
     expected = f"""
@@ -77,7 +76,8 @@ def test_scoring_uses_the_saved_model_and_replaces_only_its_quarter(spark, sampl
     active = run_sql(f"FROM ({plain_sql('payment_states')}) WHERE quarter_start = '2025-04-01'", sample_dir)
     assert sorted(scores.borrower_id) == sorted(active["borrower_id"].to_pylist())
     assert (scores.band == np.digitize(scores.risk_score, [0.2, 0.4, 0.6, 0.8]) + 1).all()
-    assert scores.risk_score[scores.payment_state >= 4].mean() > scores.risk_score[scores.payment_state == 1].mean() + 0.1
+    defaulters, punctual = scores[scores.payment_state >= 4], scores[scores.payment_state == 1]
+    assert defaulters.risk_score.mean() > punctual.risk_score.mean() + 0.1
     version = ModelVersions(boosted_store, BOOSTED).active()
     stored = boosted_store.read("portfolio_scores").groupBy("quarter_start", "model_version").count()
     assert rows_of(stored) == [(date(2025, 1, 1), version, earlier), (date(2025, 4, 1), version, len(scores))]
@@ -126,7 +126,8 @@ def test_recovery_beats_the_mean_and_copes_with_the_unknown(spark, sample_dir, o
     assert errors.rmse == pytest.approx(np.sqrt(((predictions.predicted_rate - predictions.recovery_rate) ** 2).mean()))
     assert errors.rmse < 0.8 * errors.rmse_of_mean
     versions = ModelVersions(store, "recovery_rate")
-    schema = "contacts int, agreement string, product_kind string, default_cents long, days_to_default int, income double"
+    schema = """contacts int, agreement string, product_kind string, default_cents long, days_to_default int,
+                income double"""
     strangers = small_table(spark, [(None,) * 6, (-4, "new", "", 10**15, -9, 1e-9)], schema)
     assert all(0 <= row.predicted_rate <= 1 for row in versions.load(versions.active()).predict(strangers).collect())
 

@@ -15,7 +15,12 @@ def test_identical_samples_do_not_drift_and_disjoint_ones_do(table):
     calls += [call(100 + n, CURRENT, inputs={"income": n % 7, "age": 100 + n}) for n in range(50)]
     samples = drift.input_samples(table("model_scores", calls))
     distances = rows_of(drift.kolmogorov_smirnov(samples), "feature", "ks", "drifted")
-    assert distances == [("age", 1.0, True), ("days_late", None, False), ("debt_ratio", None, False), ("income", 0.0, False)]
+    assert distances == [
+        ("age", 1.0, True),
+        ("days_late", None, False),
+        ("debt_ratio", None, False),
+        ("income", 0.0, False),
+    ]
     stability = drift.population_stability(samples).where("psi IS NOT NULL")
     assert rows_of(stability, "feature", "psi = 0", "drifted") == [("age", False, True), ("income", True, False)]
 

@@ -1,6 +1,6 @@
 """The skew-safe operators agree with the obvious single-task way of computing the same thing."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
 
@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from caderneta.operators import sheets
-from caderneta.operators.execution import concurrently, small_table, spread, stash
+from caderneta.operators import execution, sheets
+from caderneta.operators.execution import compute_once, concurrently, measure, small_table, spread, stash
+from caderneta.operators.lookups import join_lookup
 from caderneta.operators.ordering import number_rows, value_slice, with_preceding
 from caderneta.operators.statistics import area_under_roc, describe
-from caderneta.operators.versions import as_of_instant, latest_versions
-from tests.support import assert_same_rows, rows_of
+from caderneta.operators.versions import as_of_instant, hold_through_quarters, latest_versions
+from tests.support import assert_same_rows, final_plan, rows_of
 
 EXTREMES = [-1e300, -2.0, -1.0, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.0000001, 1.0002, 1e300]
 
@@ -41,7 +42,7 @@ def test_value_slices_follow_the_order_of_values(spark):
     assert len(set(slices)) == len(slices) - 1
 
 
-def test_describe_matches_the_built_in_aggregates(events):
+def test_describe_matches_the_built_in_aggregates(events, either_size):
     expected = events.groupBy("key").agg(
         F.count("*").alias("row_count"),
         F.count("value").alias("value_count"),
@@ -55,7 +56,7 @@ def test_describe_matches_the_built_in_aggregates(events):
     assert_same_rows(describe(events, ["key"], "value", distinct="at"), expected)
 
 
-def test_equal_values_have_no_spread_at_all(spark):
+def test_equal_values_have_no_spread_at_all(spark, either_size):
     assert describe(spark.range(7).selectExpr("0.1D AS value"), [], "value").first()["std"] == 0.0
 
 
@@ -84,7 +85,8 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_as_of_join_matches_looking_at_all_versions(events):
-    facts, news = events.where("id % 4 > 0"), events.where("id % 4 = 0").selectExpr("key", "at AS since", "id AS edition")
+    facts = events.where("id % 4 > 0")
+    news = events.where("id % 4 = 0").selectExpr("key", "at AS since", "id AS edition")
     value = F.struct("since", "edition")
     expected = (
         facts.join(news, "key", "left")
@@ -99,13 +101,40 @@ def test_the_latest_version_wins_even_with_nulls(spark):
     assert rows_of(latest_versions(versions, "id", "version")) == [(1, 2, None)]
 
 
-def test_a_long_sheet_gets_its_header_in_every_block(table):
+def test_a_long_sheet_gets_its_header_in_every_block(table, either_size):
     positions = [0, 1, 2, sheets.ROWS_PER_BLOCK, 5 * sheets.ROWS_PER_BLOCK + 1, 2**31 - 1]
     rows = table("fuel_sheet_rows", [("long", at, ["head" if at in (1, 2) else "x"]) for at in positions])
-    below = sheets.rows_below_header(rows, sheets.find_headers(rows, F.array_contains("cells", "head")))
+    below = sheets.Sheets(rows, measure(sheets.find_headers(rows, F.array_contains("cells", "head")))).below_header()
     assert rows_of(below, "row_idx", "header_row") == [(at, 1) for at in positions[2:]]
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_join_equals_a_plain_join(spark, events, either_size, how):
+    labels = small_table(spark, [("hot", 1), ("a", None), ("absent", 3), (None, 4)], "key string, label int")
+    joined = join_lookup(events, measure(labels), ["key"], F.col("id") % 5, how)
+    assert_same_rows(joined, events.join(labels, "key", how))
+    assert ("_salt" in final_plan(joined)) == (either_size == "large")
+
+
+def test_rows_that_compress_well_are_measured_at_their_full_size(spark):
+    megabyte = F.repeat(F.lit("x"), 2**20).alias("text")
+    assert measure(spark.range(2).select(megabyte)).is_small
+    assert not measure(spark.range(execution.SMALL_BYTES // 2**20).select(megabyte)).is_small
+
+
+def test_a_costly_column_is_computed_once_and_other_filters_still_reach_the_scan(events):
+    parsed = compute_once(stash(events), {"digest": F.md5("key")})
+    plan = final_plan(parsed.where("digest > '1' AND digest < 'e' AND id > 7"))
+    assert plan.count("md5(") == 1 and "GreaterThan(id,7)" in plan
+
+
+def test_a_quarters_row_holds_until_the_next_or_the_last_day(spark):
+    changes = [(1, date(2024, 1, 1), "a"), (1, date(2024, 7, 1), None), (2, date(2025, 1, 1), "too late")]
+    table = small_table(spark, changes, "id int, quarter_start date, note string")
+    held = hold_through_quarters(table, "id", date(2024, 11, 15))
+    assert rows_of(held, "month(quarter_start)", "note") == [(1, "a"), (4, "a"), (7, None), (10, None)]
+
+
 def test_stashed_rows_lie_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in stash(spark.range(3)).inputFiles())

@@ -78,7 +78,8 @@ def test_any_file_name_stays_inside_its_folder_and_reads_back(spark, tmp_path):
     names = ["plain.xlsx", "../escape.xlsx", "_hidden.xlsx", "preço 100% a+b:c.xlsx", "a%2Fb", "packed.gz"]
     files = [("kind", name, name.encode()) for name in names]
     target = tmp_path / "a folder"
-    write_files(small_table(spark, files, "folder string, file_name string, file_bytes binary"), Location(spark, str(target)))
+    schema = "folder string, file_name string, file_bytes binary"
+    write_files(small_table(spark, files, schema), Location(spark, str(target)))
     assert {path.parent for path in tmp_path.rglob("*") if path.is_file()} == {target / "kind"}
     assert rows_of(read_files(spark, str(target)), "file_name", "file_bytes") == sorted(it[1:] for it in files)
 
@@ -88,7 +89,8 @@ def test_the_first_sheet_is_read_cell_by_cell():
     cells = """
         <row r="2"><c r="B2" t="s"><v>0</v></c><c r="C2" t="s"><v>1</v></c><c r="AA2"><v>5.50</v></c></row>
         <row r="3"><c r="A3" t="e"><v>#N/A</v></c><c r="B3" s="1"/></row>
-        <row><c t="inlineStr"><is><t> a&amp;b_x000D_\n_x005F_x0041_</t></is></c><c t="str"><f>A1</f><v>sum</v></c></row>"""
+        <row><c t="inlineStr"><is><t> a&amp;b_x000D_\n_x005F_x0041_</t></is></c>
+             <c t="str"><f>A1</f><v>sum</v></c></row>"""
     title, rows = read_first_sheet(workbook_from_xml(cells, shared))
     assert title == "Dados"
     assert rows == [(1, [None, "rich text", *[None] * 24, "5.50"]), (3, [" a&b\r\n_x0041_", "sum"])]
@@ -97,7 +99,8 @@ def test_the_first_sheet_is_read_cell_by_cell():
 def test_a_broken_workbook_gives_a_problem_and_no_rows(spark):
     # The damage is made up for the test.
     whole = workbook(["a"], ["b"])
-    broken_late = workbook_from_xml('<row r="1"><c r="A1"><v>1</v></c></row><row r="2"><c r="A2" t="s"><v>9</v></c></row>')
+    sound_row = '<row r="1"><c r="A1"><v>1</v></c></row>'
+    broken_late = workbook_from_xml(sound_row + '<row r="2"><c r="A2" t="s"><v>9</v></c></row>')
     contents = [whole, whole[:-30], b"<html>", None, broken_late, whole.replace(b"<t>b", b"<t>c")]
     opened = open_workbooks(small_table(spark, enumerate(contents), "id int, file_bytes binary"))
     assert rows_of(opened.where("row_idx IS NOT NULL"), "id", "row_idx", "cells") == [(0, 0, ["a"]), (0, 1, ["b"])]

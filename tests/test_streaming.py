@@ -107,6 +107,7 @@ def test_revised_workbooks_replace_their_rows_whatever_the_order(spark, tmp_path
     with pytest.raises(StreamingQueryException, match="Stopped"):
         jobs.stream_workbook_ingest(spark, str(tmp_path), out_dir)
     files = jobs.stream_workbook_ingest(spark, str(tmp_path), out_dir)
-    assert rows_of(files, "download_id", "outcome", "data_rows") == [(2, "accepted", 1), (4, "accepted", 1), (6, "no_header", 0)]
+    listed = rows_of(files, "download_id", "outcome", "data_rows")
+    assert listed == [(2, "accepted", 1), (4, "accepted", 1), (6, "no_header", 0)]
     assert rows_of(store.read(workbooks.ROWS), "file_name", "cells['PRODUTO']") == [(kept, "newest"), (revised, "new")]
     assert rows_of(store.read(workbooks.QUARANTINE), "download_id", "reason") == [(6, "no_header"), (7, "bad_status")]
