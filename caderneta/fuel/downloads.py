@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from caderneta.functions.numbers import percent
 from caderneta.fuel.names import file_kind, period_text, period_year
-from caderneta.operators.execution import concurrently, spread
+from caderneta.operators.execution import spread
 from caderneta.sources.files import read_files, write_files
 from caderneta.sources.folders import Location
 from caderneta.sources.pages import HTTP_OK
+from caderneta.sources.tables import read_table
 from caderneta.sources.workbooks import open_workbooks
 
 # Answers up to this many bytes are error pages or stubs, never workbooks.
@@ -31,6 +32,13 @@ def downloads_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def read_downloads(spark: SparkSession, data_dir: str, workbook_folder: str | None = None) -> DataFrame:
+    """The table of download attempts or, if a `workbook_folder` is given, the files in it instead."""
+    if workbook_folder:
+        return downloads_from_folder(spark, workbook_folder)
+    return read_table(spark, data_dir, "fuel_downloads")
+
+
 def open_downloads(downloads: DataFrame, with_rows: bool = True) -> DataFrame:
     """Judge every download and, if `with_rows`, decode the good ones in the same pass.
 
@@ -102,14 +110,13 @@ def download_summary(status: DataFrame) -> DataFrame:
 
 def land_workbooks(downloads: DataFrame, status: DataFrame, root: Location) -> None:
     """Write the current workbooks into one folder per kind, and set the unreadable ones apart."""
-    content = downloads.select("download_id", "file_bytes")
-    chosen = {
-        LANDING_FOLDER: status.where("is_current"),
-        UNREADABLE_FOLDER: status.where("outcome = 'unreadable'").withColumn(
-            "file_name", F.concat_ws("_", "download_id", "file_name")
-        ),
-    }
-    concurrently(lambda name: write_files(content.join(chosen[name], "download_id"), root / name), chosen)
+    destinations = status.where("is_current OR outcome = 'unreadable'").selectExpr(
+        "download_id",
+        f"concat(if(is_current, '{LANDING_FOLDER}', '{UNREADABLE_FOLDER}'), '/', folder) AS folder",
+        "if(is_current, file_name, concat(download_id, '_', file_name)) AS file_name",
+    )
+    (root / LANDING_FOLDER).make_folder()
+    write_files(spread(downloads.select("download_id", "file_bytes")).join(destinations, "download_id"), root)
 
 
 def landing_inventory(root: Location) -> DataFrame:

@@ -67,11 +67,7 @@ def workbook_cell_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, workbook_folder: str | None = None
 ) -> DataFrame:
     """Turn the first sheets of the downloads, or of the files in `workbook_folder`, into a table of cells."""
-    if workbook_folder:
-        attempts = downloads.downloads_from_folder(spark, workbook_folder)
-    else:
-        attempts = read_table(spark, data_dir, "fuel_downloads")
-    opened = stash(downloads.open_downloads(attempts))
+    opened = stash(downloads.open_downloads(downloads.read_downloads(spark, data_dir, workbook_folder)))
     stored = Store(spark, out_dir).write_all(
         {
             "workbook_cells": downloads.workbook_cells(opened),

@@ -36,10 +36,11 @@ def column_catalog(sheets: Sheets) -> DataFrame:
         .groupBy("tipo_dados", "coluna")
         .agg(F.expr("count_if(is_header) AS arquivos"), F.expr("count_if(NOT is_header) AS valores"))
     )
+    # One row per kind of sheet.
     totals = counts.where("coluna = ''").selectExpr("tipo_dados", "valores AS all_rows")
     return (
         counts.where("coluna != ''")
-        .join(totals, "tipo_dados", "left")
+        .join(F.broadcast(totals), "tipo_dados", "left")
         .withColumn("pct_preenchido", percent("valores", "all_rows"))
         .withColumns({role: contains_any(F.col("coluna"), words) for role, words in ROLE_WORDS.items()})
         .drop("all_rows")
@@ -62,8 +63,9 @@ def layout_drift(sheets: Sheets) -> DataFrame:
             F.min(F.array_compact("names")).alias("names"),
         )
     )
+    # One row per kind of sheet.
     commonest = layouts.groupBy("tipo_dados").agg(F.expr("min(struct(-arquivos, layout, names)) AS commonest"))
-    return layouts.join(commonest, "tipo_dados").selectExpr(
+    return layouts.join(F.broadcast(commonest), "tipo_dados").selectExpr(
         "* EXCEPT (names, commonest)",
         "layout = commonest.layout AS usual",
         "size(array_except(commonest.names, names)) AS faltantes",

@@ -36,7 +36,11 @@ class Preparation:
     @classmethod
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> tuple[Preparation, int]:
         """The preparation for these rows, and their number."""
-        measures = [f"array(avg({name}), stddev_pop({name}))" for name in features]
+        # A constant must become exactly 0; a solver would take the rounding error of its mean for a signal.
+        measures = [
+            f"if(min({name}) = max({name}), array(double(min({name})), 0D), array(avg({name}), stddev_pop({name})))"
+            for name in features
+        ]
         count, *moments = rows.selectExpr("count(*)", *measures).first()
         return cls({name: (mean or 0.0, std or 1.0) for name, (mean, std) in zip(features, moments)}), count
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VarianceThresholdSelector, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,14 @@ def fit_recovery(defaults: DataFrame) -> RecoveryModel:
     hashers = [
         FeatureHasher(inputCols=[name], outputCol=f"_{name}", numFeatures=_SLOTS_PER_CATEGORY) for name in CATEGORIES
     ]
-    assembler = VectorAssembler(inputCols=[VECTOR, *[it.getOutputCol() for it in hashers]], outputCol="_terms")
+    assembler = VectorAssembler(inputCols=[VECTOR, *[it.getOutputCol() for it in hashers]], outputCol="_slots")
+    # Unused slots and constant terms would make the equations singular.
+    varying = VarianceThresholdSelector(featuresCol="_slots", outputCol="_terms")
     regression = GeneralizedLinearRegression(
         family="binomial", featuresCol="_terms", labelCol="recovery_rate", regParam=0.01, tol=1e-3
     )
     with training_data(_with_terms(defaults), list(_TERMS), key=["loan_id"]) as data:
-        fitted = Pipeline(stages=[*hashers, assembler, regression]).fit(data.vectors())
+        fitted = Pipeline(stages=[*hashers, assembler, varying, regression]).fit(data.vectors())
     return RecoveryModel(data.preparation, (fitted,))
 
 

@@ -90,10 +90,16 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` ahead of a step that multiplies the rows or works hard on each.
 
     Adaptive execution sizes partitions by the bytes going into a step, and would give this one too few.
+    It has no effect straight after a shuffle on exactly the same keys.
     """
     return rows.repartition(shuffle_partitions(rows), *keys)
 
 
+def gather_by(rows: DataFrame, column: str) -> DataFrame:
+    """Ahead of writing many partitions, give each few files, yet split one that is too large for a task."""
+    return rows.hint("rebalance", column)
+
+
 def concurrently(action: Callable[[Item], Result], items: Iterable[Item], threads: int = 8) -> list[Result]:
     """Run one Spark action per item from several threads, so that small jobs share the cluster."""
     session = SparkSession.active()

@@ -11,37 +11,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.execution import Measured, stash
+from caderneta.operators.execution import Measured, shuffle_partitions, stash
 
-# No finite double has a natural logarithm further from 0.
-_LOG_RANGE = 745
+SLICE = "_slice"
 
 
-def value_slice(value: str, per_factor_e: int = 8192) -> Column:
-    """A slice number that never falls as the column `value` grows; nulls come first.
+def in_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add the number SLICE, which never falls along `order` and is the same for rows that are equal in it.
 
-    Slices are equally wide on a log scale, by default about 0.01% of the value. They need no pass over the
-    data, and outliers cannot squeeze the ordinary values into one of them.
+    Spark's range partitioning draws the bounds from a sample, so slices are about equally large however the
+    values cluster. Two runs may draw differently; `stash` the result before reading it twice.
     """
-    magnitude = f"bigint(rint((least(ln(abs({value})), {_LOG_RANGE}) + {_LOG_RANGE}) * {per_factor_e}))"
-    return F.expr(
-        f"""CASE WHEN {value} > 0 THEN {magnitude}
-                 WHEN {value} = 0 THEN 0
-                 WHEN {value} < 0 THEN -{magnitude}
-                 ELSE {-3 * _LOG_RANGE * per_factor_e} END"""
-    )
+    return rows.repartitionByRange(shuffle_partitions(rows), *order).withColumn(SLICE, F.spark_partition_id())
 
 
-def running_totals(counted: Measured, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
-    """Add, for each weight `w`, its sum in `value` order up to the row (`w_through`) and overall (`w_total`).
+def running_totals(
+    counted: Measured, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    """Add, for each weight `w`, its sum in the group up to the row (`w_through`) and overall (`w_total`).
 
-    The rows should be `counted` per value beforehand; equal values follow each other in no fixed order.
-    Rows with a null key are left out. Slicing is skipped if all groups together would fit one task.
+    The rows should be `counted` per value beforehand; those equal in `order` follow each other in no fixed
+    way. Rows with a null key are left out. Slicing is skipped if all groups together would fit one task.
     """
     rows = counted.rows.dropna(subset=list(keys))
-    if not counted.is_small:
-        return _totals_in_slices(rows, keys, value, weights)
-    group = Window.partitionBy(*keys).orderBy(value)
+    if counted.is_small:
+        return _with_totals(rows, keys, order, weights)
+    sliced = stash(in_slices(rows, [*keys, *order]))
+    subtotals = sliced.groupBy(*keys, SLICE).agg(*[F.sum(w).alias(w) for w in weights])
+    offsets = _with_totals(subtotals, keys, [SLICE], weights).selectExpr(
+        *keys, SLICE, *[f"{w}_through - {w} AS _{w}_offset" for w in weights], *[f"{w}_total" for w in weights]
+    )
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.join(offsets.hint("shuffle_hash"), [*keys, SLICE])
+        .withColumns({f"{w}_through": F.col(f"_{w}_offset") + F.sum(w).over(in_slice) for w in weights})
+        .drop(SLICE, *[f"_{w}_offset" for w in weights])
+    )
+
+
+def _with_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], weights: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*keys).orderBy(*order)
     frames = {
         "through": group.rowsBetween(Window.unboundedPreceding, 0),
         "total": group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
@@ -49,44 +60,17 @@ def running_totals(counted: Measured, keys: Sequence[str], value: str, weights:
     return rows.withColumns({f"{w}_{name}": F.sum(w).over(frame) for w in weights for name, frame in frames.items()})
 
 
-def _totals_in_slices(rows: DataFrame, keys: Sequence[str], value: str, weights: Sequence[str]) -> DataFrame:
-    sliced = rows.withColumn("_slice", value_slice(value))
-    group = Window.partitionBy(*keys).orderBy("_slice")
-    earlier_slices = group.rowsBetween(Window.unboundedPreceding, -1)
-    all_slices = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(*[F.sum(w).alias(w) for w in weights])
-        .select(
-            *keys,
-            "_slice",
-            *[F.zeroifnull(F.sum(w).over(earlier_slices)).alias(f"_{w}_offset") for w in weights],
-            *[F.sum(w).over(all_slices).alias(f"{w}_total") for w in weights],
-        )
-    )
-    in_slice = Window.partitionBy(*keys, "_slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(offsets.hint("shuffle_hash"), [*keys, "_slice"])
-        .withColumns({f"{w}_through": F.col(f"_{w}_offset") + F.sum(w).over(in_slice) for w in weights})
-        .drop("_slice", *[f"_{w}_offset" for w in weights])
-    )
-
-
 def number_rows(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add row_no, from 1 in the given total order, and row_total, for a table of any size.
-
-    Spark's range partitioning makes the slices. It samples, so they are stored before being read twice.
-    """
-    sliced = stash(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    """Add row_no, from 1 in the given total order, and row_total, for a table of any size."""
+    sliced = stash(in_slices(rows, order))
     # One row per shuffle partition.
-    offsets = (
-        sliced.groupBy("_slice")
-        .count()
-        .selectExpr("_slice", "sum(count) OVER (ORDER BY _slice) - count AS _before", "sum(count) OVER () AS row_total")
+    sizes = sliced.groupBy(SLICE).count()
+    offsets = _with_totals(sizes, [], [SLICE], ["count"]).selectExpr(
+        SLICE, "count_through - count AS _before", "count_total AS row_total"
     )
-    in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(*order))
-    numbered = sliced.join(F.broadcast(offsets), "_slice").withColumn("row_no", F.col("_before") + in_slice)
-    return numbered.drop("_slice", "_before")
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*order))
+    numbered = sliced.join(F.broadcast(offsets), SLICE).withColumn("row_no", F.col("_before") + in_slice)
+    return numbered.drop(SLICE, "_before")
 
 
 def top_k(

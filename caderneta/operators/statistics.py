@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.operators.execution import measure
-from caderneta.operators.ordering import running_totals, value_slice
+from caderneta.operators.execution import measure, shuffle_partitions
+from caderneta.operators.ordering import SLICE, in_slices, running_totals
 
 
 def describe(rows: DataFrame, keys: Sequence[str], value: str, distinct: str | None = None) -> DataFrame:
@@ -50,7 +50,7 @@ def describe_frequencies(
     if distinct:
         measures["distinct_count"] = f"count(DISTINCT {distinct})"
     return (
-        running_totals(weighted, keys, value, ["n", "amount"])
+        running_totals(weighted, keys, [value], ["n", "amount"])
         .groupBy(*keys)
         .agg(*[F.expr(sql).alias(name) for name, sql in measures.items()])
     )
@@ -61,19 +61,13 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
     return describe(rows, keys, value).select(*keys, F.col("median").alias(name))
 
 
-def area_under_roc(
-    counts: DataFrame, keys: Sequence[str], also_sum: Sequence[str] = (), score_slice: str | None = None
-) -> DataFrame:
+def area_under_roc(counts: DataFrame, keys: Sequence[str], also_sum: Sequence[str] = ()) -> DataFrame:
     """Per group: the sums of bads, goods and `also_sum`, and the exact `auc` of the column `score`.
 
-    `counts` has a score with its numbers of `bads` and `goods` in each row. The area is the share of
-    bad-good pairs in which the bad scores higher, ties counting half; it is null without both kinds.
-    Pairs are counted, never formed: first inside each slice of the score range, then between slices.
-    `score_slice` names a column to slice by, for input that is already partitioned by one.
+    `counts` has a score with its numbers of `bads` and `goods` in each row, and has been `sliced_by_score`.
+    The area is the share of bad-good pairs in which the bad scores higher, ties counting half; it is null
+    without both kinds. Pairs are counted, never formed: first inside each slice, then between slices.
     """
-    if score_slice is None:
-        score_slice = "_slice"
-        counts = counts.withColumn(score_slice, value_slice("score"))
     sums = [F.sum(name).alias(name) for name in ("bads", "goods", *also_sum)]
 
     def goods_below(partition: Sequence[str], order: str):
@@ -81,15 +75,24 @@ def area_under_roc(
         return F.zeroifnull(F.sum("goods").over(lower)).cast("double")
 
     return (
-        counts.groupBy(*keys, score_slice, "score")
+        counts.groupBy(*keys, SLICE, "score")
         .agg(*sums)
-        .withColumn("_below", goods_below([*keys, score_slice], "score"))
-        .groupBy(*keys, score_slice)
+        .withColumn("_below", goods_below([*keys, SLICE], "score"))
+        .groupBy(*keys, SLICE)
         .agg(*sums, F.expr("sum(bads * (_below + goods / 2))").alias("_won_inside"))
-        .withColumn("_below", goods_below(keys, score_slice))
+        .withColumn("_below", goods_below(keys, SLICE))
         .groupBy(*keys)
         .agg(
             *sums,
             F.expr("try_divide(sum(_won_inside + bads * _below), double(sum(bads)) * sum(goods))").alias("auc"),
         )
     )
+
+
+def sliced_by_score(counts: DataFrame) -> DataFrame:
+    """Give each task one slice of the score range.
+
+    A row may afterwards be copied into several groups, such as overlapping periods. `area_under_roc` reduces
+    the copies where they are, and shuffles only one subtotal per group and slice.
+    """
+    return in_slices(counts, ["score"]).repartitionById(shuffle_partitions(counts), SLICE)

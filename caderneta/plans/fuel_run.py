@@ -11,20 +11,21 @@ from caderneta.fuel.indices import FUEL_FOLDER
 from caderneta.operators.execution import concurrently
 from caderneta.sources.inventory import table_sizes
 from caderneta.sources.store import Store
-from caderneta.sources.tables import read_table
 
 _BY_FUEL = ("fuel_by_category", "fuel_index")
 
 
-def fuel_workbooks_to_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fuel_workbooks_to_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, workbook_folder: str | None = None
+) -> DataFrame:
     """Validate, land, decode and consolidate the workbooks, store all indices and return the monthly one.
 
     Every table is stored with a fingerprint of the downloads. A run that finds a table with the same
     fingerprint does not build it again, so a restart goes on where the last run stopped, while new downloads
-    rebuild everything.
+    rebuild everything. With `workbook_folder`, the .xlsx files in it stand in for the downloads.
     """
     store = Store(spark, out_dir)
-    attempts = read_table(spark, data_dir, "fuel_downloads")
+    attempts = downloads.read_downloads(spark, data_dir, workbook_folder)
     fingerprint = _fingerprint(attempts)
     if store.is_done("fuel_run_report", fingerprint):
         return store.read("fuel_index").drop(FUEL_FOLDER)

@@ -9,7 +9,7 @@ from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegralType, StructField
+from pyspark.sql.types import DateType, IntegralType, StructField, TimestampNTZType
 
 from caderneta.operators.execution import small_table, spread
 from caderneta.quality.profile import NESTED, as_text, column, column_kind
@@ -29,17 +29,21 @@ def curated_entries(spark: SparkSession) -> DataFrame:
 
 
 def _comparable(field: StructField) -> Column:
-    """A cell as a whole `number` where its type allows, which groups faster, and else as `text`."""
-    value, number, text = column(field.name), F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    """A cell in the one of `number`, `moment` and `text` that holds it without costly formatting."""
+    value = column(field.name)
     if column_kind(field) == NESTED:
-        number = F.when(value.isNotNull(), 0)
+        filled = {"number": F.when(value.isNotNull(), 0)}
     elif isinstance(field.dataType, IntegralType):
-        number = value
+        filled = {"number": value}
     elif isinstance(field.dataType, DateType):
-        number = F.unix_date(value)
+        filled = {"number": F.unix_date(value)}
+    elif isinstance(field.dataType, TimestampNTZType):
+        filled = {"moment": value}
     else:
-        text = as_text(field)
-    return F.struct(number.cast("bigint").alias("number"), text.alias("text"))
+        filled = {"text": as_text(field)}
+    nothing = F.lit(None)
+    slots = F.struct(*[filled.get(slot, nothing) for slot in ("number", "moment", "text")])
+    return slots.cast("struct<number: bigint, moment: timestamp_ntz, text: string>")
 
 
 def data_dictionary(tables: Mapping[str, DataFrame], curated: DataFrame) -> DataFrame:
@@ -54,9 +58,9 @@ def data_dictionary(tables: Mapping[str, DataFrame], curated: DataFrame) -> Data
         columns += [(name, field.name, number, column_kind(field)) for number, field in enumerate(table.schema, 1)]
     counts = (
         reduce(DataFrame.union, cells)
-        .groupBy("column_id", "number", "text")
+        .groupBy("column_id", "number", "moment", "text")
         .count()
-        .withColumn("is_null", F.expr("number IS NULL AND text IS NULL"))
+        .withColumn("is_null", F.expr("number IS NULL AND moment IS NULL AND text IS NULL"))
         .groupBy("column_id")
         .agg(
             F.sum("count").alias("row_count"),

@@ -53,7 +53,8 @@ def write_files(files: DataFrame, target: Location) -> None:
         system, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for folder, name, content in zip(*batch.columns):
-                _put(system, f"{root}/{safe_name(folder.as_py())}/{safe_name(name.as_py())}", content.as_py())
+                steps = map(safe_name, [*folder.as_py().split("/"), name.as_py()])
+                _put(system, posixpath.join(root, *steps), content.as_py())
             yield pa.record_batch({"written": [batch.num_rows]})
 
     written = files.select("folder", "file_name", "file_bytes").mapInArrow(write_all, "written bigint")

@@ -161,10 +161,7 @@ class Store:
     def _commit(self, name, rows, partition_by, file_format, tag, inherited) -> DataFrame:
         snapshots = self.snapshots(name)
         target = snapshots.begin()
-        writer = rows.write
-        if partition_by:
-            # Rebalancing gives each partition few files, yet splits one that is too large for a task.
-            writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+        writer = rows.write.partitionBy(partition_by) if partition_by else rows.write
         writer.format(file_format).options(**_WRITE_OPTIONS[file_format]).save(target.uri)
         written = [target.name]
         if partition_by:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caderneta.operators.execution import gather_by
 from caderneta.sources.store import Store
 
 MONTH = "month_start"
@@ -28,4 +29,4 @@ def append_unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str],
     if store.exists(table):
         seen = store.read(table, distinct_values(rows, MONTH)).select([F.col(name).alias(f"_{name}") for name in key])
         unseen = unseen.join(seen, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "anti")
-    return store.amend(table, unseen, MONTH, tag=tag)
+    return store.amend(table, gather_by(unseen, MONTH), MONTH, tag=tag)

@@ -207,12 +207,14 @@ def test_any_category_can_be_read_alone(spark, tmp_path, out_dir, store):
         assert rows_of(alone, "produto", "combustivel_categoria") == [(product, category)]
 
 
-def test_station_estimates_stay_within_their_bounds(spark, sample_dir):
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_station_estimates_stay_within_their_bounds(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     exact = f"""SELECT produto, estado, ano, list(preco) AS prices, count(DISTINCT codigo) AS stations
         FROM ({plain_sql("fuel_reseller_consolidate")})
         WHERE preco > 0 AND produto IS NOT NULL AND estado IS NOT NULL GROUP BY ALL"""
-    groups = {(it["produto"], it["estado"], it["ano"]): it for it in run_sql(exact, sample_dir).to_pylist()}
-    for row in jobs.station_price_quantiles_approx(spark, sample_dir).collect():
+    groups = {(it["produto"], it["estado"], it["ano"]): it for it in run_sql(exact, data_dir).to_pylist()}
+    for row in jobs.station_price_quantiles_approx(spark, data_dir).collect():
         group = groups.pop(row[:3])
         assert row.precos == len(group["prices"])
         assert row.postos == pytest.approx(group["stations"], rel=0.05, abs=2)
@@ -243,3 +245,13 @@ def test_the_job_resumes_without_redoing_stages(spark, downloads_dir, out_dir, s
     sizes = dict(rows_of(store.read("fuel_run_report"), "table_name", "row_count"))
     assert (sizes["fuel_resumo"], sizes["fuel_sheet_quarantine"], sizes["fuel_download_quarantine"]) == (1, 1, 4)
     assert all(len(list(store.snapshots(name).history())) == 1 for name in sizes)
+
+
+def test_the_whole_job_can_start_from_a_folder_and_notices_a_new_file(spark, tmp_path, out_dir):
+    folder = tmp_path / "books"
+    folder.mkdir()
+    for price, mean in (("2", 2.0), ("4", 3.0)):
+        (folder / f"resumo_{WEEK}_{price}.xlsx").write_bytes(summary_workbook(price))
+        index = fuel_workbooks_to_index(spark, "", out_dir, workbook_folder=str(folder))
+        assert rows_of(index, "preco_medio") == [(mean,)]
+    assert fuel_workbooks_to_index(spark, "", out_dir, workbook_folder=str(folder)).inputFiles() == index.inputFiles()

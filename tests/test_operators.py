@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from caderneta.operators import execution, sheets
 from caderneta.operators.execution import compute_once, concurrently, measure, small_table, spread, stash
 from caderneta.operators.lookups import join_lookup
-from caderneta.operators.ordering import number_rows, value_slice, with_preceding
-from caderneta.operators.statistics import area_under_roc, describe
+from caderneta.operators.ordering import SLICE, in_slices, number_rows, with_preceding
+from caderneta.operators.statistics import area_under_roc, describe, sliced_by_score
 from caderneta.operators.versions import as_of_instant, hold_through_quarters, latest_versions
 from tests.support import assert_same_rows, final_plan, rows_of
 
@@ -35,11 +35,15 @@ def events(spark):
     return small_table(spark, rows, "id bigint, key string, at timestamp_ntz, value double")
 
 
-def test_value_slices_follow_the_order_of_values(spark):
-    values = small_table(spark, zip([None, *EXTREMES]), "value double")
-    slices = [row[0] for row in values.select(value_slice("value")).collect()]
-    assert slices == sorted(slices)
-    assert len(set(slices)) == len(slices) - 1
+def test_slices_follow_the_order_of_values(spark):
+    values = small_table(spark, zip([None, *EXTREMES] * 3), "value double")
+    slices = [number for _, number in rows_of(in_slices(values, ["value"]).distinct())]
+    assert len(slices) == len(EXTREMES) + 1 and slices == sorted(slices) and len(set(slices)) > 1
+
+
+def test_slices_stay_even_when_values_cluster(spark):
+    crowded = spark.range(8000).selectExpr("if(id = 0, 0, 1 - id * 1e-12) AS value")
+    assert in_slices(crowded, ["value"]).groupBy(SLICE).count().agg(F.max("count")).first()[0] < 2000
 
 
 def test_describe_matches_the_built_in_aggregates(events, either_size):
@@ -66,6 +70,7 @@ def test_area_under_roc_matches_counting_pairs(events):
     )
     bad, good = ([row.score for row in calls.where(f"bads = {flag}").collect()] for flag in (1, 0))
     won = sum((b > g) + (b == g) / 2 for b, g in product(bad, good))
+    calls = sliced_by_score(calls)
     assert area_under_roc(calls, []).first().auc == pytest.approx(won / (len(bad) * len(good)))
     assert area_under_roc(calls.where("bads = 1"), []).first().auc is None
 
