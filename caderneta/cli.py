@@ -33,7 +33,7 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in all_jobs().items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        command.add_argument("--data-dir", required=True, help="folder with the input tables")
+        command.add_argument("--data-dir", default=".", help="folder with the input tables (default: this one)")
         command.add_argument("--out-dir", help="folder for the results (default: a new one in spark.checkpoint.dir)")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         for option in inspect.signature(job).parameters.values():

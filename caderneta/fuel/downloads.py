@@ -12,7 +12,7 @@ from caderneta.sources.files import read_files, write_files
 from caderneta.sources.folders import Location
 from caderneta.sources.pages import HTTP_OK
 from caderneta.sources.tables import read_table
-from caderneta.sources.workbooks import open_workbooks
+from caderneta.sources.workbooks import WORKBOOK_PATTERN, open_workbooks
 
 # Answers up to this many bytes are error pages or stubs, never workbooks.
 STUB_BYTES = 1000
@@ -23,7 +23,7 @@ UNREADABLE_FOLDER = "unreadable_workbooks"
 
 def downloads_from_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The .xlsx files in a folder and its subfolders as successful downloads, identified by their paths."""
-    return read_files(spark, folder, "*.[xX][lL][sS][xX]").select(
+    return read_files(spark, folder, WORKBOOK_PATTERN).select(
         F.xxhash64("path").alias("download_id"),
         "file_name",
         F.col("modified_at").alias("fetched_at"),

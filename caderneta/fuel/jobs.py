@@ -103,6 +103,11 @@ def fuel_reseller_consolidate(spark: SparkSession, data_dir: str, out_dir: str |
     return _store_consolidated(Store(spark, out_dir), files, STATION_LEVEL, sheets.consolidate_stations(files))
 
 
+def fuel_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The product names found in the city-level sheets, to spot spellings that miss their standard category."""
+    return indices.product_catalog(sheets.consolidate_cities(_sheets(spark, data_dir)))
+
+
 def fuel_split_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the city-level rows as one data set per fuel category, and describe what each holds."""
     categorised = indices.categorise(sheets.consolidate_cities(_sheets(spark, data_dir)))

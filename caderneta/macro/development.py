@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions import html
 from caderneta.functions.numbers import parse_decimal_comma
 from caderneta.functions.text import strip, title_case
 from caderneta.operators.execution import compute_once
-from caderneta.operators.ordering import top_k
 from caderneta.sources.pages import served_pages
 
 CENSUS_YEAR = 2010
@@ -156,6 +155,6 @@ def state_statistics(table: DataFrame) -> DataFrame:
 def best_ranked(table: DataFrame, count: int = 20) -> DataFrame:
     """The `count` best-ranked municipalities, numbered without ties."""
     order = ["ranking_nacional", "municipio", F.asc_nulls_last("uf")]
-    return top_k(table, [], order, count, "posicao").select(
-        "posicao", "ranking_nacional", "municipio", "uf", *INDICES, "categoria_idh"
-    )
+    position = F.row_number().over(Window.orderBy(*order)).alias("posicao")
+    best = table.orderBy(*order).limit(count)
+    return best.select(position, "ranking_nacional", "municipio", "uf", *INDICES, "categoria_idh")

@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from caderneta.credit.ledger import CLOSING_DAY
-from caderneta.functions.dates import quarter_containing
 from caderneta.models import explanations, reasons, shapley
 from caderneta.models.classifiers import fit_boosted, fit_logistic
 from caderneta.models.workbench import BASELINE, BOOSTED, Workbench
@@ -51,5 +49,5 @@ def borrower_risk_reasons(
     """The main reasons for each active borrower's current risk score, in the words of the business."""
     bench = Workbench(spark, data_dir, out_dir, as_of)
     _, model = bench.active_model(BOOSTED, fit_boosted)
-    active = bench.features.where(F.col("quarter_start") == quarter_containing(as_of))
+    active = bench.features.where(bench.is_current)
     return bench.store.write("risk_reasons", reasons.main_reasons(model, active, ["borrower_id"], count))

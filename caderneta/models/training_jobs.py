@@ -84,6 +84,7 @@ def hybrid_state_model(
 ) -> DataFrame:
     """Fit the final model on all inputs: basic and engineered features, sequence embedding, macro forecasts.
 
+    Returns its predictions for the held-out months, and stores its scores for the borrowers active now.
     With `selected_only`, it uses just the features that feature_selection_run has stored in `out_dir`.
     """
     bench = Workbench(spark, data_dir, out_dir, as_of)
@@ -92,11 +93,14 @@ def hybrid_state_model(
     with training_data(inputs.train, chosen or inputs.features) as data:
         model = fit_boosted(data)
     first_stage = {"tables": {"forecasts": inputs.forecasts}, "network_weights": inputs.network.weights.tolist()}
-    predictions, _ = side_by_side(
+    predictions, version = side_by_side(
         lambda: bench.store.write(f"{HYBRID}_predictions", model.predict(inputs.test).select(*_PREDICTION_COLUMNS)),
         lambda: bench.save_and_activate(HYBRID, model, fit_rows=data.count, **first_stage),
     )
-    bench.store.write_all(validation_tables(HYBRID, predictions))
+    side_by_side(
+        lambda: bench.store.write_all(validation_tables(HYBRID, predictions)),
+        lambda: _store_scores(bench, f"{HYBRID}_portfolio_scores", model.predict(inputs.current), version),
+    )
     return predictions
 
 
@@ -140,8 +144,12 @@ def portfolio_risk_scoring(
     """
     bench = Workbench(spark, data_dir, out_dir, as_of)
     version, model = bench.active_model(BOOSTED, fit_boosted)
-    quarter = quarter_containing(as_of)
-    scores = model.predict(bench.features.where(F.col("quarter_start") == quarter)).select(
+    return _store_scores(bench, "portfolio_scores", model.predict(bench.features.where(bench.is_current)), version)
+
+
+def _store_scores(bench: Workbench, table: str, predictions: DataFrame, version: str) -> DataFrame:
+    """Band the current quarter's predictions and put them in place of that quarter's earlier scores."""
+    scores = predictions.select(
         "borrower_id",
         "payment_state",
         *PROBABILITIES,
@@ -150,7 +158,7 @@ def portfolio_risk_scoring(
         F.lit(version).alias("model_version"),
         "quarter_start",
     )
-    stored = bench.store.amend("portfolio_scores", scores, "quarter_start", replacing=[quarter])
+    stored = bench.store.amend(table, scores, "quarter_start", replacing=[quarter_containing(bench.as_of)])
     return stored.drop("model_version", "quarter_start")
 
 

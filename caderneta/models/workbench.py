@@ -53,6 +53,7 @@ class Workbench:
         self.examples = labelled_examples(self.features, as_of)
         self.train = self.examples.where("split = 'train'")
         self.test = self.examples.where("split = 'test'")
+        self.is_current = F.col("quarter_start") == quarter_containing(as_of)
         self.first_test_quarter = first_test_quarter(as_of)
         self.last_labelled_quarter = shift_months(quarter_containing(as_of), -3)
 

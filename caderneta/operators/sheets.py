@@ -12,7 +12,7 @@ from caderneta.operators.execution import Measured
 from caderneta.operators.lookups import join_lookup
 
 # When headers are too many to broadcast, a long file is joined in blocks of this many rows.
-ROWS_PER_BLOCK = 16384
+ROWS_PER_BLOCK = 2048
 
 
 def first_row_where(rows: DataFrame, condition: Column, *carried: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from caderneta.basket import reports, sheets
 from caderneta.operators.execution import concurrently, spread
+from caderneta.sources.spreadsheets import read_sheet_rows
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
@@ -20,16 +21,23 @@ REPORTS = {
 }
 
 
-def basket_report_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def basket_report_set(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, workbook_folder: str | None = None
+) -> DataFrame:
     """Publish the consolidated basket with all its reports, and return the overall summary.
 
     The reports are computed from the stored consolidated rows and become visible together, so readers never
     see tables of different runs, and a stopped run leaves the previous set in place.
+    With `workbook_folder`, the sheets are read from the .xlsx files in it.
     """
+    if workbook_folder:
+        rows = read_sheet_rows(spark, workbook_folder)
+    else:
+        rows = read_table(spark, data_dir, "basket_sheet_rows")
     sets = Store(spark, out_dir).snapshots(REPORT_SET)
     folder = sets.begin()
     run = Store(spark, folder.uri)
-    files = sheets.locate_headers(spread(read_table(spark, data_dir, "basket_sheet_rows")))
+    files = sheets.locate_headers(spread(rows))
     basket = run.write("basket", sheets.consolidate(sheets.yearly_cells(files)))
     concurrently(lambda name: run.write(name, REPORTS[name](basket)), REPORTS)
     sets.commit(folder, tables=["basket", *REPORTS])

@@ -1,4 +1,4 @@
-"""Matching city names, as web sites type them, to the official list of municipalities."""
+"""The official list of municipalities: joining by it, and matching the names that web sites type to it."""
 
 from __future__ import annotations
 
@@ -17,6 +17,15 @@ def state_code(uf: Column) -> Column:
     return F.upper(strip(uf))
 
 
+def join_by_municipality(rows: DataFrame, per_municipality: DataFrame, *calendar_keys: str) -> DataFrame:
+    """Left-join a table with at most one row per official municipality, or per municipality and period.
+
+    The size of the official list is checked when it is read. Broadcasting keeps the rows of a metropolis, and
+    those without a place, from meeting in one task.
+    """
+    return rows.join(F.broadcast(per_municipality), ["municipality_id", *calendar_keys], "left")
+
+
 def match_places(rows: DataFrame, municipalities: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """Add match_kind, distance and municipality_id for each row's city_text and uf.
 
@@ -42,9 +51,9 @@ def match_places(rows: DataFrame, municipalities: DataFrame, max_edits: int = MA
                            ELSE it END)"""
     return (
         compute_once(rows, {"_state": state_code(F.col("uf")), "_name": fold_name(F.col("city_text"))})
-        .join(exact, ["_state", "_name"], "left")
+        .join(F.broadcast(exact), ["_state", "_name"], "left")
         .withColumn("_searched_state", F.expr("if(_exact IS NULL AND _name != '', _state, NULL)"))
-        .join(by_state, "_searched_state", "left")
+        .join(F.broadcast(by_state), "_searched_state", "left")
         .withColumn("_match", F.expr(f"coalesce(_exact, {nearest})"))
         .selectExpr(
             *rows.columns,

@@ -7,8 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caderneta.operators.execution import spread, stash
+from caderneta.operators.execution import side_by_side, spread
 from caderneta.quality import dictionary, profile, scraping
+from caderneta.sources.spreadsheets import read_spreadsheet_table
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table, read_table_as_stored
 
@@ -23,21 +24,33 @@ def borrower_profile_report(
     *,
     table: str = "borrowers",
     order: Sequence[str] = BORROWER_ORDER,
+    workbook_folder: str | None = None,
 ) -> DataFrame:
-    """Exploratory profile of the customer table, or any other: types, gaps, distinct values, statistics."""
-    rows = read_table_as_stored(spark, data_dir, table)
+    """Exploratory profile of the customer table, or any other: types, gaps, distinct values, statistics.
+
+    Reports on column types, missing cells, repeated rows and both ends of the table are stored beside it.
+    With `workbook_folder`, the table is read from the .xlsx files in it.
+    """
+    if workbook_folder:
+        rows = read_spreadsheet_table(spark, workbook_folder)
+    else:
+        rows = read_table_as_stored(spark, data_dir, table)
     order = [name for name in order if name in rows.columns] or rows.columns[:1]
-    completeness = profile.completeness(rows)
-    stored = Store(spark, out_dir).write_all(
-        {
-            f"{table}_profile": profile.column_profile(rows, stash(profile.value_frequencies(rows))),
-            f"{table}_types": profile.type_summary(completeness),
-            f"{table}_missing": profile.missing_values(completeness),
-            f"{table}_repeats": profile.duplicate_summary({"whole_row": profile.copies(rows, rows.columns)}),
-            f"{table}_first_and_last": profile.first_and_last_rows(rows, order),
-        }
-    )
-    return stored[f"{table}_profile"]
+    store = Store(spark, out_dir)
+
+    def report_on_columns() -> DataFrame:
+        columns = store.write(f"{table}_profile", profile.column_profile(rows))
+        store.write_all(
+            {f"{table}_types": profile.type_summary(columns), f"{table}_missing": profile.missing_values(columns)}
+        )
+        return columns
+
+    def report_on_rows() -> None:
+        repeats = profile.duplicate_summary(rows, {"whole_row": profile.repeated(rows, rows.columns)})
+        ends = profile.first_and_last_rows(rows, order)
+        store.write_all({f"{table}_repeats": repeats, f"{table}_first_and_last": ends})
+
+    return side_by_side(report_on_columns, report_on_rows)[0]
 
 
 def borrower_missing_values(spark: SparkSession, data_dir: str, *, table: str = "borrowers") -> DataFrame:
@@ -53,9 +66,9 @@ def borrower_column_types(spark: SparkSession, data_dir: str, *, table: str = "b
 def borrower_duplicate_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count repeated rows and repeated keys of the customer table; store the repeated rows for review."""
     rows = read_table_as_stored(spark, data_dir, "borrowers")
-    whole_rows = profile.copies(rows, rows.columns)
-    Store(spark, out_dir).write("borrowers_repeated_rows", whole_rows.where("copias > 1"))
-    return profile.duplicate_summary({"whole_row": whole_rows, "borrower_id": profile.copies(rows, ["borrower_id"])})
+    whole_rows = Store(spark, out_dir).write("borrowers_repeated_rows", profile.repeated(rows, rows.columns))
+    scopes = {"whole_row": whole_rows, "borrower_id": profile.repeated(rows, ["borrower_id"])}
+    return profile.duplicate_summary(rows, scopes)
 
 
 def borrower_top_values(spark: SparkSession, data_dir: str, *, table: str = "borrowers", count: int = 3) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 from caderneta.functions.dates import format_microseconds
 from caderneta.functions.numbers import percent
 from caderneta.functions.sketches import estimate_distinct
-from caderneta.operators.execution import small_table
+from caderneta.operators.execution import small_table, stash
 from caderneta.operators.ordering import top_k
 from caderneta.operators.statistics import describe_frequencies
 
@@ -65,11 +66,9 @@ def _most_frequent(frequencies: DataFrame, count: int) -> DataFrame:
     return top_k(frequencies.where("valor IS NOT NULL"), ["coluna"], [F.desc("frequency"), "valor"], count, "posicao")
 
 
-def column_profile(table: DataFrame, frequencies: DataFrame, examples: int = 5) -> DataFrame:
-    """Per column of `table`: type, distinct and missing values, and exact statistics or example values.
-
-    `frequencies` are the table's `value_frequencies`; they are read three times, so pass them stored.
-    """
+def column_profile(table: DataFrame, examples: int = 5) -> DataFrame:
+    """Per column of `table`: type, distinct and missing values, and exact statistics or example values."""
+    frequencies = stash(value_frequencies(table))
     is_numeric = F.col("coluna").isin([field.name for field in table.schema if column_kind(field) == NUMERIC])
     counts = frequencies.groupBy("coluna").agg(
         F.sum("frequency").alias("registros"),
@@ -172,25 +171,35 @@ def first_and_last_rows(table: DataFrame, order: Sequence[str], count: int = 3)
     return first.selectExpr("'first' AS extremo", "*").union(last.selectExpr("'last' AS extremo", "*"))
 
 
-def copies(table: DataFrame, alike_in: Sequence[str]) -> DataFrame:
-    """The distinct combinations of the given columns, each with its number of `copias`."""
-    return table.groupBy([column(name) for name in alike_in]).agg(F.count("*").alias("copias"))
+def repeated(table: DataFrame, alike_in: Sequence[str]) -> DataFrame:
+    """The combinations of the given columns that occur more than once, each with its number of `copias`."""
+    return table.groupBy([column(name) for name in alike_in]).agg(F.count("*").alias("copias")).where("copias > 1")
 
 
-def duplicate_summary(groups: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named result of `copies`: how many rows repeat, and how large the groups get."""
-    summary = None
-    for scope, counted in groups.items():
-        row = counted.selectExpr(
+def duplicate_summary(table: DataFrame, scopes: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per named result of `repeated`: how many of the table's rows repeat, and the largest group."""
+    per_scope = [
+        groups.selectExpr(
             f"'{scope}' AS scope",
-            "zeroifnull(sum(copias)) AS registros",
-            "count(*) AS distintos",
             "zeroifnull(sum(copias - 1)) AS duplicados",
-            "zeroifnull(sum(copias) FILTER (WHERE copias > 1)) AS linhas_envolvidas",
-            "zeroifnull(max(copias)) AS maior_grupo",
+            "zeroifnull(sum(copias)) AS linhas_envolvidas",
+            "max(copias) AS most_copies",
+        )
+        for scope, groups in scopes.items()
+    ]
+    return (
+        reduce(DataFrame.union, per_scope)
+        .withColumn("registros", table.agg(F.count("*")).scalar())
+        .selectExpr(
+            "scope",
+            "registros",
+            "registros - duplicados AS distintos",
+            "duplicados",
+            "linhas_envolvidas",
+            "coalesce(most_copies, least(registros, 1)) AS maior_grupo",
         )
-        summary = row if summary is None else summary.union(row)
-    return summary.withColumn("pct_duplicados", percent("duplicados", "registros"))
+        .withColumn("pct_duplicados", percent("duplicados", "registros"))
+    )
 
 
 def approximate_profile(table: DataFrame, quantiles_of: Sequence[str], accuracy: int = 2000) -> DataFrame:

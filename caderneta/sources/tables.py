@@ -38,12 +38,17 @@ SCHEMAS = {
         inputs struct<income: double, debt_ratio: double, days_late: double, age: double>""",
 }
 
+# The official list of places does not grow with the data, and jobs broadcast what has a row per place.
+MOST_BYTES = {"municipalities": 32 * 2**20}
+
 
 def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
-    """Where an input table lies; fails with a plain message if it is not there."""
+    """Where an input table lies; fails with a plain message if it is missing or beyond its bound."""
     location = Location(spark, str(data_dir)) / f"{name}.parquet"
     if not location.exists():
         raise FileNotFoundError(f"input table '{name}' is missing: expected it at {location.uri}")
+    if name in MOST_BYTES and location.size_bytes() > MOST_BYTES[name]:
+        raise ValueError(f"input table '{name}' is broadcast and must not exceed {MOST_BYTES[name]} bytes")
     return location
 
 

@@ -21,6 +21,8 @@ from caderneta.operators.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+WORKBOOK_PATTERN = "*.[xX][lL][sS][xX]"
+
 SheetRow = tuple[int, list[str | None]]
 
 _ADDED_COLUMNS = "problem string, sheet_name string, row_idx int, cells array<string>"

@@ -7,7 +7,7 @@ import pytest
 from caderneta.basket import coverage, jobs, sheets
 from caderneta.plain_sql import plain_sql
 from caderneta.plans.basket_run import basket_report_set, published_reports
-from tests.support import Stopped, rows_of, run_sql, sheet, write_inputs
+from tests.support import Stopped, rows_of, run_sql, sheet, workbook, write_inputs
 
 CITIES = [f"Cidade {letter}" for letter in "ABCDEFGHIJKL"]
 NAME = "cesta_basica_a_2023_012023_122023.xls"
@@ -106,3 +106,14 @@ def test_a_stopped_run_leaves_the_previous_report_set(spark, tmp_path, out_dir,
     }
     assert {cost for name, column in costs.items() for cost in rows_of(reports.read(name), column)} == {(500.0,)}
     assert [row.cidade for row in reports.read("cities").collect()] == CITIES[:10]
+
+
+def test_reports_can_come_from_a_folder_of_workbooks_with_distinct_names(spark, tmp_path):
+    content = workbook(["Custo"], ["Mês", *CITIES], ["01-2023", *["600.5"] * len(CITIES)])
+    (tmp_path / "cesta_basica_a_2023_.xlsx").write_bytes(content)
+    summary = basket_report_set(spark, "", workbook_folder=str(tmp_path))
+    assert rows_of(summary, "total_cidades", "mediana") == [(len(CITIES), 600.5)]
+    (tmp_path / "old").mkdir()
+    (tmp_path / "old" / "cesta_basica_a_2023_.xlsx").write_bytes(content)
+    with pytest.raises(ValueError, match="several subfolders"):
+        basket_report_set(spark, "", workbook_folder=str(tmp_path))

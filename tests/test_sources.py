@@ -8,7 +8,7 @@ from caderneta.operators.execution import small_table
 from caderneta.sources.files import read_files, write_files
 from caderneta.sources.folders import Location, shared_folder
 from caderneta.sources.inventory import table_sizes
-from caderneta.sources.tables import read_table
+from caderneta.sources.tables import MOST_BYTES, read_table
 from caderneta.sources.workbooks import open_workbooks, read_first_sheet
 from tests.support import Stopped, assert_same_rows, rows_of, workbook, workbook_from_xml
 
@@ -20,6 +20,12 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "borrowers")
 
 
+def test_an_oversized_list_of_places_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setitem(MOST_BYTES, "municipalities", 100)
+    with pytest.raises(ValueError, match="must not exceed 100 bytes"):
+        read_table(spark, awkward_dir, "municipalities")
+
+
 def test_a_cluster_without_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
