@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.credit.examples import EXAMPLE_KEY, FEATURES
@@ -191,12 +191,12 @@ def drift_triggered_retrain(
 
     Both models are judged on the newest labelled quarter. The displaced one stays saved for a rollback.
     """
-    bench, stability = side_by_side(
-        lambda: Workbench(spark, data_dir, out_dir, as_of),
-        lambda: drift.population_stability(drift.input_samples(read_table(spark, data_dir, "model_scores"), as_of))
-        .selectExpr("max(psi) AS max_psi", "bool_or(drifted) AS drifted")
-        .first(),
-    )
+
+    def worst_drift() -> Row:
+        per_input = drift.population_stability(drift.input_samples(read_table(spark, data_dir, "model_scores"), as_of))
+        return per_input.selectExpr("max(psi) AS max_psi", "bool_or(drifted) AS drifted").first()
+
+    bench, stability = side_by_side(lambda: Workbench(spark, data_dir, out_dir, as_of), worst_drift)
     newest = bench.last_labelled_quarter
     holdout = bench.quarters(newest)
     windows = {"incumbent": (None, incumbent_before)}

@@ -8,6 +8,7 @@ partitioned by month, and a batch is checked only against the months it touches.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,10 +24,17 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list:
     return rows.agg(F.collect_set(partition_column)).first()[0]
 
 
-def append_unseen(store: Store, table: str, rows: DataFrame, key: Sequence[str], tag: str) -> DataFrame:
-    """Store the rows whose key is new and return them. Rows that share a key must be equal throughout."""
+def append_unseen(
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], tag: str, known_in: Sequence[str] = ()
+) -> DataFrame:
+    """Store the rows whose key is new and return them. Rows that share a key must be equal throughout.
+
+    A key is looked up in the tables `known_in`, by default only in the one that is written.
+    """
     unseen = rows.distinct()
-    if store.exists(table):
-        seen = store.read(table, distinct_values(rows, MONTH)).select([F.col(name).alias(f"_{name}") for name in key])
+    if ledgers := [name for name in known_in or [table] if store.exists(name)]:
+        months = distinct_values(rows, MONTH)
+        stored = reduce(DataFrame.unionByName, [store.read(name, months) for name in ledgers])
+        seen = stored.select([F.col(name).alias(f"_{name}") for name in key])
         unseen = unseen.join(seen, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "anti")
     return store.amend(table, gather_by(unseen, MONTH), MONTH, tag=tag)

@@ -62,11 +62,14 @@ def running_index(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
 
 
 def sort_by_lateness(store: Store, batch: DataFrame, tag: str, closed_on: date) -> None:
-    """File each new quote as on time, or as late if its month had been closed before it arrived."""
+    """File each new quote as on time, or as late if its month had been closed before it arrived.
+
+    A quote stays where it was first filed, also if it comes again after the closing day has moved on.
+    """
     is_late = (F.col("observed_at") < start_of(closed_on)) & (F.col("received_at") >= start_of(closed_on))
     quotes = _priced(batch).select("quote_id", "item_code", "price", "observed_at", "received_at", MONTH)
     shares = {ON_TIME: quotes.where(~is_late), LATE: quotes.where(is_late)}
-    concurrently(lambda table: append_unseen(store, table, shares[table], ["quote_id"], tag), shares)
+    concurrently(lambda table: append_unseen(store, table, shares[table], ["quote_id"], tag, [ON_TIME, LATE]), shares)
 
 
 def _months_behind(store: Store, ledger: str) -> list[date]:

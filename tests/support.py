@@ -48,13 +48,11 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows ordered by their exact columns first, so that rounding noise cannot change the order."""
-    is_float = [pa.types.is_floating(kind) for kind in table.schema.types]
-    order = sorted(range(table.num_columns), key=is_float.__getitem__)
-
-    def key(row: tuple) -> list:
-        return [(row[i] is None, round(row[i] or 0, 6) if is_float[i] else str(row[i])) for i in order]
-
-    return sorted(zip(*[column.to_pylist() for column in table.columns]), key=key)
+    floats = [f'round("{field.name}", 6)' for field in table.schema if pa.types.is_floating(field.type)]
+    exact = [f'"{field.name}"' for field in table.schema if not pa.types.is_floating(field.type)]
+    with duckdb.connect() as connection:
+        connection.register("unsorted", table)
+        return connection.sql(f"FROM unsorted ORDER BY {', '.join(exact + floats)}").fetchall()
 
 
 def _same(left, right) -> bool:

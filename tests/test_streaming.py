@@ -87,6 +87,14 @@ def test_a_newer_export_repairs_only_the_months_with_late_quotes(spark, tmp_path
     assert sorted(repair([*on_time, late, late]).inputFiles()) == sorted(repaired.inputFiles())
 
 
+def test_a_late_quote_delivered_again_counts_once_after_the_closing_day_has_moved(spark, tmp_path, out_dir):
+    quote = (1, "site.example", "Vila", "AA", "agua", "10", datetime(2025, 6, 5), datetime(2025, 7, 5))
+    for closed_on in (date(2025, 7, 1), date(2025, 8, 1)):
+        deliver(tmp_path, "price_quotes", input_table("price_quotes", [quote]))
+        repaired = jobs.late_quote_repair(spark, str(tmp_path), out_dir, closed_on=closed_on)
+    assert rows_of(repaired, "on_time_quotes", "late_quotes") == [(0, 1)]
+
+
 def test_revised_workbooks_replace_their_rows_whatever_the_order(spark, tmp_path, out_dir, store, stop_at_commit):
     revised, kept, emptied = (f"resumo_2023-01-01_2023-01-07_{tag}.xlsx" for tag in ("revised", "kept", "emptied"))
     first = [
