@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from caderneta.functions.dates import hour_number
 from caderneta.operators.execution import Measured, shuffle_partitions, stash
 
 SLICE = "_slice"
@@ -90,21 +91,17 @@ def with_preceding(
 ) -> DataFrame:
     """Add the array `name`: `value` in the up to `count` rows before each row of its group, oldest first.
 
-    Rows are sliced by day. Only the first `count` rows of a day reach back into earlier days, and only its
-    last `count` rows can be reached, so the window across days sees at most 2 * `count` rows per day.
+    Rows are sliced by hour. Only the first `count` rows of an hour reach back into earlier hours, and only its
+    last `count` rows can be reached, so the window across hours sees at most 2 * `count` rows of each.
     """
-    in_day = Window.partitionBy(*keys, "_day").orderBy(time, tie_break)
-    placed = rows.withColumn("_day", F.to_date(time)).withColumns(
+    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time, tie_break)
+    placed = rows.withColumn("_hour", hour_number(time)).withColumns(
         {
-            "_opens_day": F.row_number().over(in_day) <= count,
-            "_closes_day": F.lead(tie_break, count).over(in_day).isNull(),
-            name: F.collect_list(value).over(in_day.rowsBetween(-count, -1)),
+            "_opens": F.row_number().over(in_hour) <= count,
+            "_closes": F.lead(tie_break, count).over(in_hour).isNull(),
+            name: F.collect_list(value).over(in_hour.rowsBetween(-count, -1)),
         }
     )
-    across_days = Window.partitionBy(*keys).orderBy(time, tie_break).rowsBetween(-count, -1)
-    openers = (
-        placed.where("_opens_day OR _closes_day")
-        .withColumn(name, F.collect_list(value).over(across_days))
-        .where("_opens_day")
-    )
-    return placed.where("NOT _opens_day").unionByName(openers).drop("_day", "_opens_day", "_closes_day")
+    across_hours = Window.partitionBy(*keys).orderBy(time, tie_break).rowsBetween(-count, -1)
+    edges = placed.where("_opens OR _closes").withColumn(name, F.collect_list(value).over(across_hours))
+    return placed.where("NOT _opens").unionByName(edges.where("_opens")).drop("_hour", "_opens", "_closes")

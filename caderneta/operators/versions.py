@@ -8,7 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import quarter_of, quarters_between
+from caderneta.functions.dates import hour_number, quarter_of, quarters_between
 
 
 def latest_versions(rows: DataFrame, key: str, version: str, *aggregates: Column) -> DataFrame:
@@ -82,23 +82,23 @@ def as_of_instant(
 ) -> DataFrame:
     """Like `as_of_day` for one value and timestamps: news count if `known_at` <= `instant`.
 
-    Earlier days come from the daily timeline; only a key's rows of the same day are sorted together.
+    Earlier hours come from an hourly timeline; only a key's rows of the same hour are sorted together.
     """
     columns = facts.columns
-    facts = facts.withColumns({"_slot": F.to_date(instant), "_at": F.col(instant), "_is_fact": F.lit(True)})
+    facts = facts.withColumns({"_slot": hour_number(instant), "_at": F.col(instant), "_is_fact": F.lit(True)})
     news = news.select(
         key,
-        F.to_date(known_at).alias("_slot"),
+        hour_number(known_at).alias("_slot"),
         F.col(known_at).alias("_at"),
         F.lit(False).alias("_is_fact"),
         value.alias(name),
     )
-    earlier_days = _timeline(facts, news, key, [name], -1).withColumnRenamed(name, "_earlier")
-    same_day = Window.partitionBy(key, "_slot").orderBy("_at", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    earlier_hours = _timeline(facts, news, key, [name], -1).withColumnRenamed(name, "_earlier")
+    same_hour = Window.partitionBy(key, "_slot").orderBy("_at", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
     return (
         facts.unionByName(news, allowMissingColumns=True)
-        .withColumn(name, F.max(name).over(same_day))
+        .withColumn(name, F.max(name).over(same_hour))
         .where("_is_fact")
-        .join(earlier_days, [key, "_slot"], "left")
+        .join(earlier_hours, [key, "_slot"], "left")
         .select(*columns, F.greatest(name, "_earlier").alias(name))
     )

@@ -76,7 +76,7 @@ def test_area_under_roc_matches_counting_pairs(events):
 
 
 @pytest.mark.parametrize("count", [1, 8])
-def test_preceding_values_reach_across_days(events, count):
+def test_preceding_values_reach_across_hours_and_days(events, count):
     whole_group = Window.partitionBy("key").orderBy("at", "id").rowsBetween(-count, -1)
     expected = events.withColumn("before", F.collect_list("id").over(whole_group))
     assert_same_rows(with_preceding(events, ["key"], "at", "id", F.col("id"), count, "before"), expected)
