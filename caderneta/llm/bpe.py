@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 from collections.abc import Iterator, Sequence
 from itertools import chain
 from pathlib import Path
@@ -17,17 +18,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
+from tokenizers.pre_tokenizers import ByteLevel
 
 from caderneta.llm.batches import Batches, Columns, PerWorker, map_batches, map_texts, named
 from caderneta.llm.pieces import Encoded, PieceEncoder
 from caderneta.llm.ragged import as_lists, offsets_of, owners, pack, unpack
 
-# How byte-level vocabularies split a text into words.
-WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 _NEVER = 2**31 - 1
 
 
@@ -170,15 +168,19 @@ class ByteBpe:
         tokens |= {token: content.encode() for content, token in self._added.items()}
         self._spelled = pa.array([tokens.get(token, b"") for token in range(max(tokens) + 2)], pa.large_binary())
         longest_first = sorted(self._added, key=len, reverse=True)
-        self._split_added = regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})").split
-        self._find_words = regex.compile(WORD_PATTERN).findall
+        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
+        self._splitter = ByteLevel(add_prefix_space=False)
         self._pieces = PieceEncoder(self._encode_pieces)
 
     def _words(self, piece: str) -> list[str]:
-        parts = self._split_added(piece)
-        if len(parts) == 1:
-            return self._find_words(piece)
-        return [word for i, part in enumerate(parts) for word in ([part] if i % 2 else self._find_words(part))]
+        """Added tokens and plain words stand as they are. The rest is split by the tokenizer's own Unicode tables."""
+        words = []
+        for part in self._split_added(piece):
+            if part.removeprefix(" ").isalpha() or part in self._added:
+                words.append(part)
+            else:
+                words += [part[start:stop] for _, (start, stop) in self._splitter.pre_tokenize_str(part)]
+        return words
 
     def _encode_pieces(self, pieces: list[str]) -> Encoded:
         split = list(map(self._words, pieces))
