@@ -14,7 +14,8 @@ from caderneta.sources.folders import Location
 
 
 def full_path(folder: Location) -> str:
-    return unquote(folder.qualified()).rstrip("/")
+    """The folder with its scheme, spelled as Spark lists it."""
+    return unquote(folder.qualified()).replace(":///", ":/", 1).rstrip("/")
 
 
 def prepared_folder(folder: Location) -> str:
