@@ -56,7 +56,12 @@ def chunks(batches: Batches, column: str, size: int = CHUNK_BYTES) -> Batches:
 
 
 def map_texts(
-    rows: DataFrame, column: str, compute: Callable[[pa.Array], Columns], schema: str, carry: Sequence[str]
+    rows: DataFrame,
+    column: str,
+    compute: Callable[[pa.Array], Columns],
+    schema: str,
+    carry: Sequence[str],
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """For each row, the columns named in `carry` followed by those that `compute` derives from its text.
 
@@ -69,7 +74,7 @@ def map_texts(
     inputs = rows.select(*copies, text_of(column).alias("text"))
 
     def work(batches: Batches) -> Iterator[Columns]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", chunk_bytes):
             yield [*chunk.columns[:-1], *compute(chunk["text"])]
 
     result = map_batches(inputs, work, StructType(inputs.schema.fields[:-1] + computed.fields))

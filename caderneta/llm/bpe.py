@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tokenizers.pre_tokenizers import ByteLevel
 
 from caderneta.llm.batches import Batches, Columns, PerWorker, map_batches, map_texts, named
-from caderneta.llm.pieces import Encoded, PieceEncoder
+from caderneta.llm.pieces import ENCODING_CHUNK_BYTES, Encoded, PieceEncoder
 from caderneta.llm.ragged import as_lists, offsets_of, owners, pack, unpack
 
 _NEVER = 2**31 - 1
@@ -221,7 +221,8 @@ def encode_texts(
         encoded = codec.get().encode(texts)
         return [as_lists(*encoded), codec.get().decode(*encoded)] if round_trip else [as_lists(*encoded)]
 
-    return map_texts(docs, text_column, encode, "ids array<int>" + ", decoded string" * round_trip, carry)
+    schema = "ids array<int>, decoded string" if round_trip else "ids array<int>"
+    return map_texts(docs, text_column, encode, schema, carry, ENCODING_CHUNK_BYTES)
 
 
 def decode_ids(rows: DataFrame, path: str, ids_column: str = "ids", carry: Sequence[str] = ("doc_id",)) -> DataFrame:

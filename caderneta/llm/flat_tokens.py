@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caderneta.llm.batches import Batches, Columns, PerWorker, chunks, map_batches, named, text_of
-from caderneta.llm.pieces import PieceEncoder, with_end_id
+from caderneta.llm.pieces import ENCODING_CHUNK_BYTES, PieceEncoder, with_end_id
 from caderneta.llm.ragged import matrix_rows
 from caderneta.llm.task_files import attempt_path, open_to_read, open_to_write, prepared_folder
 from caderneta.operators.execution import fan_out, stash
@@ -24,7 +24,7 @@ from caderneta.sources.files import read_files
 from caderneta.sources.folders import Location
 
 BLOCK_TOKENS = 2**22
-_CHUNKS_PER_FILE = 64
+_CHUNKS_PER_FILE = 256
 
 
 def write_flat_tokens(
@@ -44,7 +44,8 @@ def write_flat_tokens(
     target = prepared_folder(Location(docs.sparkSession, folder))
 
     def write(batches: Batches) -> Iterator[Columns]:
-        for number, lot in groupby(enumerate(chunks(batches, "text")), lambda it: it[0] // _CHUNKS_PER_FILE):
+        numbered = enumerate(chunks(batches, "text", ENCODING_CHUNK_BYTES))
+        for number, lot in groupby(numbered, lambda it: it[0] // _CHUNKS_PER_FILE):
             path, written = attempt_path(target, number, ".bin"), 0
             with open_to_write(path) as file:
                 for _, chunk in lot:

@@ -23,7 +23,9 @@ from caderneta.llm.words import is_letter, is_space
 # Flat ids, and the offsets at which each text or piece begins in them.
 Encoded = tuple[np.ndarray, np.ndarray]
 
-CACHE_BYTES = 128 * 2**20
+# Encoding needs many times the size of its texts in working memory, so it takes them in small chunks.
+ENCODING_CHUNK_BYTES = 2**20
+CACHE_BYTES = 80 * 2**20
 _ENTRY_OVERHEAD = 120
 
 _PROBE = "It's  a Test,of 12.5 pieces.\n\n\tÉ ΟΔΟΣ. a\u00a0 b \u0301c,'d end. "

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from caderneta.llm.addressable_codes import CodeFile, write_codes
 from caderneta.llm.batches import Batches, Columns, PerWorker, chunks, map_batches, named, text_of
-from caderneta.llm.pieces import PieceEncoder, with_end_id
+from caderneta.llm.pieces import ENCODING_CHUNK_BYTES, PieceEncoder, with_end_id
 from caderneta.llm.ragged import offsets_of, pack
 from caderneta.llm.rows import salt_by
 from caderneta.llm.task_files import attempt_path, full_path, open_to_read, open_to_write, prepared_folder
@@ -26,7 +26,7 @@ from caderneta.operators.lookups import join_lookup
 from caderneta.operators.ordering import running_totals
 from caderneta.sources.folders import Location
 
-FILE_TOKENS = 2**23
+FILE_TOKENS = 2**22
 _READ_TOKENS = 2**20
 _MANIFEST = "file string, start bigint, n_tokens bigint, n_documents bigint"
 
@@ -35,7 +35,7 @@ def _file_contents(
     batches: Batches, encoder: PerWorker[PieceEncoder], end_id: int, file_tokens: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Document ids, token ids and offsets of one file after the other."""
-    remaining = chunks(batches, "text", file_tokens // 2 + 1)
+    remaining = chunks(batches, "text", min(file_tokens, ENCODING_CHUNK_BYTES))
     while True:
         doc_ids, ids, lengths = [], [], []
         while sum(map(len, ids)) < file_tokens and (chunk := next(remaining, None)) is not None:
