@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.functions import html
+from caderneta.functions.entities import decode_entities
 from caderneta.functions.text import contains_any
 from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, period_text, period_year
 from caderneta.sources.pages import served_pages
@@ -20,7 +21,7 @@ def harvest_links(pages: DataFrame, suffix: str = ".xlsx", path_part: str = "arq
     links = (
         served_pages(pages)
         .select("snapshot_id", "page_url", F.posexplode(html.anchors(F.col("markup"))).alias("position", "anchor"))
-        .withColumn("href", html.decode_entities(F.col("anchor.href")))
+        .withColumn("href", decode_entities(F.col("anchor.href")))
         .where(href.endswith(suffix) & href.contains(path_part) & contains_any(href, [CITY_LEVEL, STATION_LEVEL]))
         .withColumns({"periodo": period_text(href), "texto_link": html.joined_text(F.col("anchor.content"))})
         .where("periodo IS NOT NULL")

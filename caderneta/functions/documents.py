@@ -4,18 +4,56 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from caderneta.functions.binding import let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
+_RAW_ELEMENTS = ArrayType(StringType())
+
+
+def _opens_as(text: Column, kind: DataType) -> Column:
+    return text.rlike(r"\A\s*\[" if isinstance(kind, ArrayType) else r"\A\s*\{")
+
+
+def _holds_containers(kind: DataType) -> bool:
+    return isinstance(kind, ArrayType) and isinstance(kind.elementType, (ArrayType, StructType))
+
+
+def _typed_elements(raw: Column, kind: ArrayType) -> Column:
+    return F.transform(raw, lambda element: _parse_piecewise(element, kind.elementType))
+
+
+def _parse_piecewise(text: Column, kind: DataType) -> Column:
+    """Read arrays as the raw texts of their elements, and type each of these alone."""
+    if _holds_containers(kind):
+        parsed = _typed_elements(F.from_json(text, _RAW_ELEMENTS, _STRICT), kind)
+    elif isinstance(kind, StructType):
+        lists = {field.name: field.dataType for field in kind if _holds_containers(field.dataType)}
+        shallow = StructType([StructField(it.name, _RAW_ELEMENTS) if it.name in lists else it for it in kind])
+
+        def deepened(row: Column) -> Column:
+            fields = {name: _typed_elements(row[name], lists[name]) for name in lists}
+            return F.struct(*[fields.get(name, row[name]).alias(name) for name in kind.names])
+
+        parsed = let(F.from_json(text, shallow, _STRICT), deepened)
+    else:
+        parsed = F.from_json(text, kind, _STRICT)
+    return F.when(_opens_as(text, kind), parsed)
 
 
 def parse_json(text: Column, schema: str) -> Column:
     """The document as an array or struct of `schema`; null if it is cut, malformed or of another outer type.
 
-    A field of the wrong type becomes null. But `from_json` is as forgiving with broken syntax inside a
-    field, ignores text after the document and takes an object for a one-element array. So the text is first
-    skimmed, as an unread member of an envelope whose last member can only be reached through valid JSON.
+    A field or element of the wrong type becomes null, and takes nothing else with it. `from_json` would void the
+    array around such an element, so a document that does not fit throughout is read again piece by piece.
+
+    `from_json` also forgives broken syntax inside a field and ignores text after the document. Only valid JSON
+    can stand both as the single element of an array and as a member of an object, so both are tried.
     """
+    kind = DataType.fromDDL(schema)
     envelope = F.concat(F.lit('{"body":'), text, F.lit(',"complete":true}'))
-    is_well_formed = F.from_json(envelope, "complete boolean", _STRICT)["complete"]
-    opening = r"\[" if schema.startswith("array") else r"\{"
-    return F.when(text.rlike(rf"\A\s*{opening}") & is_well_formed, F.from_json(text, schema, _STRICT))
+    at_once = F.from_json(envelope, f"body {schema}, complete boolean, misfit string", _STRICT)
+    piecewise = F.when(F.from_json(envelope, "complete boolean", _STRICT)["complete"], _parse_piecewise(text, kind))
+    parsed = let(at_once, lambda it: F.when(it["misfit"].isNull() & it["complete"], it["body"]).otherwise(piecewise))
+    return F.when(_opens_as(text, kind) & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1), parsed)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caderneta.functions.binding import let
+from caderneta.functions.entities import decode_entities
 from caderneta.functions.text import strip
 
 _NAME_END = r"(?=[\s/>])"
@@ -37,20 +39,6 @@ def visible_markup(html: Column) -> Column:
     return F.regexp_replace(html, _COMMENT_OR_SCRIPT, f"$1{_PLACEHOLDER}")
 
 
-def _unescape(text: Column) -> Column:
-    """Decode entities with Commons Text, which ships with Spark; null if one names no character."""
-    return F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("&#39;")),
-    )
-
-
-def decode_entities(text: Column) -> Column:
-    """Turn '&amp;', '&ordm;', '&#x27;' and the like into their characters."""
-    return F.coalesce(F.when(text.contains("&"), _unescape(text)), text)
-
-
 def plain_text(markup: Column) -> Column:
     """The text of a fragment: tags removed, entities decoded, ends trimmed."""
     is_marked_up = markup.contains("<") | markup.contains("&")
@@ -83,21 +71,40 @@ def anchors(markup: Column) -> Column:
 
 
 def tables(markup: Column) -> Column:
-    """The markup of each table in the order they open. A nested table is cut out of its parent."""
-    pieces = F.split(markup, rf"(?i)(?=</?table{_NAME_END})")
-
-    def take(state: Column, piece: Column) -> Column:
-        opens = piece.rlike(rf"(?i)\A<table{_NAME_END}")
-        found = F.when(opens, F.array_append(state["found"], "")).otherwise(state["found"])
-        still_open = F.when(opens, F.array_prepend(state["open"], F.size(state["found"]))).otherwise(
-            F.slice(state["open"], 2, F.size(state["open"]))
-        )
-        innermost = F.get(still_open, 0)
-        extended = F.transform(found, lambda table, i: F.when(i == innermost, F.concat(table, piece)).otherwise(table))
-        return F.struct(extended.alias("found"), still_open.alias("open"))
+    """The markup of each table in the order they open. A nested table is cut out of its parent.
+
+    The page is cut at every table tag. Sorted by depth and position, the pieces of each table follow each other,
+    beginning with the one that opens it.
+    """
+
+    def by_depth(pieces: Column) -> Column:
+        def placed(opens: bool) -> Column:
+            # The n-th piece of its kind has n of that kind before it, and the rest of the other kind.
+            def with_depth(piece: Column, n: Column) -> Column:
+                return F.struct(((2 * n + 1 - piece["at"]) * (1 if opens else -1)).alias("depth"), piece.alias("piece"))
+
+            return F.transform(F.filter(pieces, lambda piece: piece["opens"] == opens), with_depth)
+
+        return F.sort_array(F.concat(placed(True), placed(False)))
+
+    def gathered(ordered: Column) -> Column:
+        def begins_run(it: Column, i: Column) -> Column:
+            return F.when(it["piece"]["opens"] | (it["depth"] != F.get(ordered, i - 1)["depth"]), i)
+
+        def runs(starts: Column) -> Column:
+            def run(start: Column, n: Column) -> Column:
+                first, stop = ordered[start]["piece"], F.coalesce(F.get(starts, n + 1), F.size(ordered))
+                texts = F.transform(F.sequence(start, stop - 1), lambda i: ordered[i]["piece"]["text"])
+                return F.when(first["opens"], F.struct(first["at"].alias("at"), F.array_join(texts, "").alias("text")))
+
+            return F.sort_array(F.array_compact(F.transform(starts, run)))["text"]
+
+        return let(F.array_compact(F.transform(ordered, begins_run)), runs)
+
+    def numbered(text: Column, at: Column) -> Column:
+        return F.struct(at.alias("at"), text.rlike(rf"(?i)\A<table{_NAME_END}").alias("opens"), text.alias("text"))
 
-    nothing = F.expr("CAST(struct(array(), array()) AS struct<found: array<string>, open: array<int>>)")
-    return F.aggregate(pieces, nothing, take, lambda state: state["found"])
+    return let(let(F.transform(F.split(markup, rf"(?i)(?=</?table{_NAME_END})"), numbered), by_depth), gathered)
 
 
 def headings(table: Column) -> Column:

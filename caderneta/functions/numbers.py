@@ -5,25 +5,28 @@ A bare cast would accept 'nan', 'Infinity' and '5.4d', so every parser first che
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Accepted shapes, from the strictest to the most lenient. The limits on digits keep every number finite.
-UNSIGNED = r"[0-9]{1,200}+(?:\.[0-9]+)?"
+# Accepted shapes, from the strictest to the most lenient.
+UNSIGNED = r"[0-9]++(?:\.[0-9]+)?"
 POSITIVE = rf"(?=[0.]*+[1-9]){UNSIGNED}"
-SIGNED = r"[+-]?(?:[0-9]{1,200}+(?:\.[0-9]*)?|\.[0-9]+)"
-SCIENTIFIC = rf"{SIGNED}(?:[eE](?:-[0-9]+|\+?0*[0-9]{{1,2}}))?"
+SIGNED = r"[+-]?(?:[0-9]++(?:\.[0-9]*)?|\.[0-9]+)"
+SCIENTIFIC = rf"{SIGNED}(?:[eE][+-]?[0-9]+)?"
 
 _CURRENCY_AND_SPACE = r"(?U)[R$\s]"
 
 
 def parse_number(text: Column, shape: str = SIGNED) -> Column:
-    """The double that the text, trimmed of any white space, spells in the given shape, else null.
+    """The finite double that the text, trimmed of any white space, spells in the given shape, else null.
 
     `text` occurs once in the expression. With a CASE around a cast, the optimiser would repeat its cleaning
     for every mention.
     """
-    return F.get(F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+({shape})\s*+\z"), 1), 0).cast("double")
+    spelled = F.regexp_extract_all(text, F.lit(rf"(?U)\A\s*+({shape})\s*+\z"), 1).cast("array<double>")
+    return F.get(F.array_remove(F.array_remove(spelled, math.inf), -math.inf), 0)
 
 
 def parse_decimal_comma(text: Column, shape: str = SIGNED) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions import html
+from caderneta.functions.binding import let
 from caderneta.functions.numbers import parse_decimal_comma
 from caderneta.functions.text import strip, title_case
 from caderneta.operators.execution import compute_once
@@ -44,8 +45,7 @@ def _has_ranking_headings(table: Column) -> Column:
         titled = F.exists(headings, lambda text: text.contains("ranking") & text.contains("idhm"))
         return titled | (mention(headings, "município") & mention(headings, "idhm"))
 
-    # Passing the texts through an array of one extracts them once for all three tests.
-    return F.exists(F.array(F.transform(html.headings(table), lambda it: F.lower(html.plain_text(it)))), are_telling)
+    return let(F.transform(html.headings(table), lambda it: F.lower(html.plain_text(it))), are_telling)
 
 
 def _has_ranking_row(rows: Column) -> Column:
@@ -61,13 +61,16 @@ def _loose_rows(markup: Column) -> Column:
     shapes = [_RANK, rf"(?s).+{_STATE}", *[_INDEX] * len(INDICES)]
 
     def stretches(run: Column) -> Column:
-        def starting_at(_: Column, start: Column) -> Column:
-            fits = F.lit(True)
-            for offset, shape in enumerate(shapes):
-                fits &= html.plain_text(F.get(run, start + offset)).rlike(rf"\A{shape}\z")
-            return F.when(fits, F.slice(run, start + 1, len(shapes)))
+        def fitting(texts: Column) -> Column:
+            def starting_at(_: Column, start: Column) -> Column:
+                fits = F.lit(True)
+                for offset, shape in enumerate(shapes):
+                    fits &= F.get(texts, start + offset).rlike(rf"\A{shape}\z")
+                return F.when(fits, F.array(*[F.get(run, start + offset) for offset in range(len(shapes))]))
 
-        return F.array_compact(F.transform(run, starting_at))
+            return F.array_compact(F.transform(texts, starting_at))
+
+        return let(F.transform(run, html.plain_text), fitting)
 
     return F.flatten(F.transform(html.bare_cell_runs(markup), stretches))
 
@@ -81,13 +84,13 @@ def ranking_rows(pages: DataFrame) -> DataFrame:
     by_headings = html.table_rows(F.get(F.filter("tables", _has_ranking_headings), 0))
     by_shape = F.get(F.filter(F.transform("tables", html.table_rows), _has_ranking_row), 0)
     rows = F.coalesce(by_headings, by_shape, _loose_rows(F.col("markup")))
-    texts = {name: html.plain_text(F.get("col", position)) for position, name in enumerate(CELLS)}
+    cells = [f"texts[{position}] AS {name}" for position, name in enumerate(CELLS)]
     return (
         served_pages(pages)
         .withColumn("tables", html.tables(F.col("markup")))
-        .select("*", F.posexplode(F.filter(rows, lambda cells: F.size(cells) >= len(CELLS))))
-        .transform(compute_once, texts)
-        .selectExpr("snapshot_id", "pos + 1 AS row_no", *CELLS, "page_url", "fetched_at")
+        .select("*", F.posexplode(F.filter(rows, lambda row: F.size(row) >= len(CELLS))))
+        .transform(compute_once, {"texts": F.transform(F.slice("col", 1, len(CELLS)), html.plain_text)})
+        .selectExpr("snapshot_id", "pos + 1 AS row_no", *cells, "page_url", "fetched_at")
     )
 
 

@@ -11,6 +11,8 @@ from caderneta.operators.execution import compute_once
 LINES_SCHEMA = "array<array<string>>"
 RECORDS_SCHEMA = "array<struct<ano: int, uf: string, valor_milhoes: double, fonte: string>>"
 
+_HAS_VALUE = "array_size(line) >= 6 AND get(line, 4) NOT IN ('', '...')"
+
 
 def parse_revenue(payloads: DataFrame) -> DataFrame:
     """The answers of both revenue feeds with their `lines` or `records`; both are null if unreadable."""
@@ -24,16 +26,22 @@ def parse_revenue(payloads: DataFrame) -> DataFrame:
 
 
 def malformed_revenue(parsed: DataFrame) -> DataFrame:
-    """The revenue answers that could not be read."""
-    unread = parsed.where("lines IS NULL AND records IS NULL")
-    return unread.selectExpr("payload_id", "feed", "'malformed_payload' AS reason")
+    """The revenue answers that could not be read, and the position of each line or record that gives no row."""
+    reasons = f"""coalesce(
+        transform(records, record -> if(record IS NULL, 'unreadable_element', NULL)),
+        transform(lines, (line, line_no) -> CASE WHEN line_no = 0 OR {_HAS_VALUE} THEN NULL
+                                                 WHEN line IS NULL THEN 'unreadable_element'
+                                                 ELSE 'no_value' END),
+        array('malformed_payload'))"""
+    judged = parsed.selectExpr("payload_id", "feed", f"posexplode({reasons}) AS (position, reason)")
+    return judged.dropna().withColumn("position", F.expr("if(reason = 'malformed_payload', NULL, position)"))
 
 
 def state_revenue(parsed: DataFrame) -> DataFrame:
     """Both feeds in one table without repeats; the columns that a feed lacks are null."""
     from_lines = (
         parsed.selectExpr("posexplode(lines) AS (line_no, line)")
-        .where("line_no > 0 AND array_size(line) >= 6 AND get(line, 4) NOT IN ('', '...')")
+        .where(f"line_no > 0 AND {_HAS_VALUE}")
         .selectExpr(
             "line[2] AS territorio",
             "line[4] AS valor_texto",

@@ -26,32 +26,37 @@ ANSWER_SCHEMA = """array<struct<
 def series_entries(payloads: DataFrame) -> DataFrame:
     """Every period and value in the answers of the feed 'series', with the `reason` if it is unusable.
 
-    An answer that cannot be read at all gives a single row without period.
+    An answer that cannot be read at all gives a single row without period, and so does each item, result or
+    first series that is not an object.
     """
     answers = spread(payloads.where("feed = 'series'")).select(
         "payload_id", "fetched_at", parse_json(F.col("payload"), ANSWER_SCHEMA).alias("answer")
     )
     entries = (
-        answers.selectExpr("payload_id", "fetched_at", "answer IS NULL AS is_malformed", "inline_outer(answer)")
-        .selectExpr("* EXCEPT (resultados)", "inline_outer(resultados)")
+        answers.selectExpr("payload_id", "fetched_at", "answer IS NULL AS is_malformed", "answer")
+        .selectExpr("* EXCEPT (answer)", "posexplode_outer(answer) AS (item_no, item)")
+        .selectExpr("*", "posexplode_outer(item.resultados) AS (result_no, result)")
         .selectExpr(
             "payload_id",
             "fetched_at",
             "is_malformed",
-            f"coalesce(get(classificacoes, 0).categoria.nome, '{NATIONWIDE}') AS localidade",
-            f"coalesce(variavel, '{INFLATION}') AS variavel",
-            "coalesce(unidade, '%') AS unidade",
-            "explode_outer(get(series, 0).serie) AS (periodo, valor_texto)",
+            """item_no IS NOT NULL AND item IS NULL OR result_no IS NOT NULL AND result IS NULL
+               OR array_size(result.series) > 0 AND get(result.series, 0) IS NULL AS is_stray""",
+            f"coalesce(get(result.classificacoes, 0).categoria.nome, '{NATIONWIDE}') AS localidade",
+            f"coalesce(item.variavel, '{INFLATION}') AS variavel",
+            "coalesce(item.unidade, '%') AS unidade",
+            "explode_outer(get(result.series, 0).serie) AS (periodo, valor_texto)",
         )
-        .where("is_malformed OR periodo IS NOT NULL")
+        .where("is_malformed OR is_stray OR periodo IS NOT NULL")
         .transform(compute_once, {"valor": parse_decimal_comma(F.col("valor_texto"))})
     )
     reason = (
         F.when(F.col("is_malformed"), "malformed_payload")
+        .when(F.col("is_stray"), "unreadable_element")
         .when(~F.col("periodo").rlike(r"\A[0-9]{4}(0[1-9]|1[0-2])\z"), "bad_period")
         .when(F.col("valor").isNull(), "no_value")
     )
-    return entries.withColumn("reason", reason).drop("is_malformed")
+    return entries.withColumn("reason", reason).drop("is_malformed", "is_stray")
 
 
 def readings(entries: DataFrame) -> DataFrame:

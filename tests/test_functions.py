@@ -1,4 +1,6 @@
 from datetime import date, datetime
+from html import unescape
+from html.entities import html5
 from urllib.parse import urljoin
 
 import pytest
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from caderneta.functions import dates, html, numbers, text
 from caderneta.functions.documents import parse_json
+from caderneta.functions.entities import decode_entities
 from caderneta.operators.execution import small_table
 
 
@@ -23,6 +26,7 @@ def check(spark):
 
 def test_sheet_prices_allow_signs_and_exponents_but_no_thousands(check):
     readable = {"R$\xa05,49 ": 5.49, "5.49": 5.49, "0": 0.0, "-1,5": -1.5, "1e2": 100.0, ".5": 0.5}
+    readable |= {"1e100": 1e100, "1" + "0" * 300: 1e300}
     unreadable = ["1.234,56", "nan", "Infinity", "5.4d", "-", "", "1e999", "9" * 400, "٣", None]
     check(numbers.parse_sheet_price, readable | dict.fromkeys(unreadable))
 
@@ -61,6 +65,8 @@ def test_month_arithmetic_crosses_years():
 def test_json_must_be_well_formed_and_of_the_declared_outer_type(check):
     good = {' [{"n": 1}] ': [{"n": 1}], "[]": [], '[{"n": "x"}, {"n": 2}]': [{"n": None}, {"n": 2}]}
     bad = ['{"n": 1}', '[{"n": 1}', '[{"n": 1.', '[{"n": 1}] x', "[{'n': 1}]", '[{"n": NaN}]', "", None]
+    good['[5, {"n": 1}, [{"n": 2}], "x"]'] = [None, {"n": 1}, None, None]
+    bad += ['[],"x":[]', "[],[]", "[]]", '[],"complete":true}']
     check(lambda document: parse_json(document, "array<struct<n: int>>"), good | dict.fromkeys(bad))
 
 
@@ -77,6 +83,19 @@ def test_entities_are_decoded_once(check):
     check(html.plain_text, cases)
 
 
+def test_every_reference_decodes_as_in_python(check):
+    codes = [*range(300), 0xD800, 0xFDD0, 0xFEFF, 0xFFFE, 0x1F600, 0x10FFFF, 0x110000, 10**30]
+    texts = [f"a&{name}x" for name in html5] + [f"&#{code};&#X{code:x} &#00{code}" for code in codes]
+    texts += ["12 &ordm", "&#x110000;&amp;", "&notit; &nosuch; &; &# &#x; &&amp;lt;&", ""]
+    check(decode_entities, {text: unescape(text) for text in texts})
+
+
+def test_tens_of_thousands_of_tables_are_told_apart_despite_stray_end_tags(spark):
+    page = F.concat(F.lit("</table>x"), F.repeat(F.lit("<table>a<table>b</table>c</table>d"), 20_000))
+    found = spark.range(1).select(html.tables(page)).first()[0]
+    assert found == ["<table>a</table>c", "<table>b"] * 20_000
+
+
 def test_tags_in_comments_scripts_and_attributes_do_not_count(check):
     page = """<!DOCTYPE html><P title="<i>"><!-- <del> --><script>a <b && "<u>"</script></p><p><br/><!-- <s>"""
     check(lambda it: html.opening_tag_names(html.visible_markup(it)), {page: ["p", "script", "br"]})
