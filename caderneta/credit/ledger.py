@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.operators.versions import as_of_day, as_of_quarter, latest_versions
@@ -18,6 +18,23 @@ def current_instalments(instalments: DataFrame) -> DataFrame:
     return latest_versions(instalments, "instalment_id", "recorded_at")
 
 
+def instalment_versions(instalments: DataFrame) -> DataFrame:
+    """Every version with the days on which it was recorded and replaced, to tell what was known at a past date.
+
+    is_first marks an instalment's earliest version, whose schedule counts as known from the purchase on.
+    was_paid says that the version before already showed a payment.
+    """
+    history = Window.partitionBy("instalment_id").orderBy("recorded_at")
+    return instalments.withColumns(
+        {
+            "recorded_on": F.to_date("recorded_at"),
+            "replaced_on": F.to_date(F.lead("recorded_at").over(history)),
+            "is_first": F.lag("recorded_at").over(history).isNull(),
+            "was_paid": F.lag(paid_by(F.col("paid_on")), default=False).over(history),
+        }
+    )
+
+
 def fallen_due(instalments: DataFrame, as_of: date) -> DataFrame:
     """The current instalments with a positive amount that were due by `as_of`."""
     return current_instalments(instalments).where(f"due_cents > 0 AND due_on <= DATE '{as_of}'")
@@ -34,11 +51,11 @@ def delay_by(day: Column) -> Column:
     return F.greatest(F.datediff(settled_on, "due_on"), F.lit(0))
 
 
-def exposure(instalments: DataFrame, as_of: date) -> DataFrame:
-    """What each borrower still owed on `as_of`, future instalments included, in reais."""
+def exposure(instalments: DataFrame, as_of: date, per: str = "borrower_id") -> DataFrame:
+    """What each borrower, or each loan, still owed on `as_of`, future instalments included, in reais."""
     received = F.when(paid_by(as_of), F.col("paid_cents")).otherwise(0)
     open_cents = F.greatest(F.col("due_cents") - received, F.lit(0))
-    return current_instalments(instalments).groupBy("borrower_id").agg((F.sum(open_cents) / 100).alias("exposure"))
+    return current_instalments(instalments).groupBy(per).agg((F.sum(open_cents) / 100).alias("exposure"))
 
 
 def with_borrower_as_of(facts: DataFrame, day: Column, borrowers: DataFrame, *columns: str) -> DataFrame:

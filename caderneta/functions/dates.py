@@ -18,11 +18,6 @@ def end_of(day: date) -> Column:
     return start_of(day + timedelta(days=1))
 
 
-def hour_number(moment: Column | str) -> Column:
-    """The whole hours from the start of 1970 to a timestamp."""
-    return F.unix_date(F.to_date(moment)).cast("bigint") * 24 + F.hour(moment)
-
-
 def month_of(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import hour_number
 from caderneta.operators.execution import Measured, shuffle_partitions, stash
 
 SLICE = "_slice"
@@ -91,17 +90,18 @@ def with_preceding(
 ) -> DataFrame:
     """Add the array `name`: `value` in the up to `count` rows before each row of its group, oldest first.
 
-    Rows are sliced by hour. Only the first `count` rows of an hour reach back into earlier hours, and only its
-    last `count` rows can be reached, so the window across hours sees at most 2 * `count` rows of each.
+    Only a group's first `count` rows in a slice reach back into earlier slices, and only its last `count` rows
+    there can be reached, so the window across slices sees at most 2 * `count` rows of each.
     """
-    in_hour = Window.partitionBy(*keys, "_hour").orderBy(time, tie_break)
-    placed = rows.withColumn("_hour", hour_number(time)).withColumns(
+    in_slice = Window.partitionBy(*keys, SLICE).orderBy(time, tie_break)
+    placed = in_slices(stash(rows), [*keys, time, tie_break]).withColumns(
         {
-            "_opens": F.row_number().over(in_hour) <= count,
-            "_closes": F.lead(tie_break, count).over(in_hour).isNull(),
-            name: F.collect_list(value).over(in_hour.rowsBetween(-count, -1)),
+            "_opens": F.row_number().over(in_slice) <= count,
+            "_closes": F.lead(tie_break, count).over(in_slice).isNull(),
+            name: F.collect_list(value).over(in_slice.rowsBetween(-count, -1)),
         }
     )
-    across_hours = Window.partitionBy(*keys).orderBy(time, tie_break).rowsBetween(-count, -1)
-    edges = placed.where("_opens OR _closes").withColumn(name, F.collect_list(value).over(across_hours))
-    return placed.where("NOT _opens").unionByName(edges.where("_opens")).drop("_hour", "_opens", "_closes")
+    placed = stash(placed)
+    across_slices = Window.partitionBy(*keys).orderBy(time, tie_break).rowsBetween(-count, -1)
+    edges = placed.where("_opens OR _closes").withColumn(name, F.collect_list(value).over(across_slices))
+    return placed.where("NOT _opens").unionByName(edges.where("_opens")).drop(SLICE, "_opens", "_closes")

@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caderneta.functions.dates import hour_number, quarter_of, quarters_between
+from caderneta.functions.dates import quarter_of, quarters_between
+from caderneta.operators.execution import stash
+from caderneta.operators.ordering import SLICE, in_slices
 
 
 def latest_versions(rows: DataFrame, key: str, version: str, *aggregates: Column) -> DataFrame:
@@ -80,25 +82,22 @@ def hold_through_quarters(changes: DataFrame, key: str, last_day: date) -> DataF
 def as_of_instant(
     facts: DataFrame, instant: str, news: DataFrame, known_at: str, key: str, value: Column, name: str
 ) -> DataFrame:
-    """Like `as_of_day` for one value and timestamps: news count if `known_at` <= `instant`.
+    """Like `as_of_day` for one value and any kind of time: news count if `known_at` <= `instant`.
 
-    Earlier hours come from an hourly timeline; only a key's rows of the same hour are sorted together.
+    Facts and news are sliced together by key, time and a hash of the fact, so even the facts of one key and
+    instant spread over many tasks. Only the greatest value of each slice is handed on to the later ones.
     """
-    columns = facts.columns
-    facts = facts.withColumns({"_slot": hour_number(instant), "_at": F.col(instant), "_is_fact": F.lit(True)})
-    news = news.select(
-        key,
-        hour_number(known_at).alias("_slot"),
-        F.col(known_at).alias("_at"),
-        F.lit(False).alias("_is_fact"),
-        value.alias(name),
-    )
-    earlier_hours = _timeline(facts, news, key, [name], -1).withColumnRenamed(name, "_earlier")
-    same_hour = Window.partitionBy(key, "_slot").orderBy("_at", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
+    placed = facts.withColumns({"_at": F.col(instant), "_is_fact": F.lit(True), "_tie": F.xxhash64(*facts.columns)})
+    known = news.dropna(subset=[key, known_at]).select(key, F.col(known_at).alias("_at"), value.alias(name))
+    latest = known.groupBy(key, "_at").agg(F.max(name).alias(name), F.lit(False).alias("_is_fact"))
+    sliced = stash(in_slices(placed.unionByName(latest, allowMissingColumns=True), [key, "_at", "_is_fact", "_tie"]))
+    earlier_slices = Window.partitionBy(key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = sliced.groupBy(key, SLICE).agg(F.max(F.max(name)).over(earlier_slices).alias("_earlier"))
+    so_far = Window.partitionBy(key, SLICE).orderBy("_at", "_is_fact").rowsBetween(Window.unboundedPreceding, 0)
     return (
-        facts.unionByName(news, allowMissingColumns=True)
-        .withColumn(name, F.max(name).over(same_hour))
+        sliced.withColumn(name, F.max(name).over(so_far))
         .where("_is_fact")
-        .join(earlier_hours, [key, "_slot"], "left")
-        .select(*columns, F.greatest(name, "_earlier").alias(name))
+        # Just one key can run on into each slice.
+        .join(F.broadcast(carried.where("_earlier IS NOT NULL")), [key, SLICE], "left")
+        .select(*facts.columns, F.greatest(name, "_earlier").alias(name))
     )
