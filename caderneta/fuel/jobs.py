@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from caderneta.fuel import downloads, indices, layouts, links, sheets
 from caderneta.fuel.indices import FUEL_FOLDER
-from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, UNKNOWN_KIND
+from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, UNKNOWN_KIND, file_kind
 from caderneta.operators.execution import stash
 from caderneta.operators.sheets import Sheets
+from caderneta.sources.inventory import input_fingerprint
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
+_LANDINGS = "fuel_landings"
+
 
 def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
     return sheets.locate_headers(read_table(spark, data_dir, "fuel_sheet_rows"))
 
 
+def _sheets_of_kind(spark: SparkSession, data_dir: str, kind: str) -> Sheets:
+    rows = read_table(spark, data_dir, "fuel_sheet_rows")
+    return sheets.locate_headers(rows.where(file_kind(F.col("file_name")) == kind))
+
+
+def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sheets.consolidate_cities(_sheets_of_kind(spark, data_dir, CITY_LEVEL))
+
+
 def fuel_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the weekly fuel workbooks that the stored listing pages link to."""
     found = stash(links.harvest_links(read_table(spark, data_dir, "source_pages")))
@@ -30,17 +42,21 @@ def fuel_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return found
 
 
-def _validate_and_land(store: Store, attempts: DataFrame) -> DataFrame:
+def _validate_and_land(store: Store, data_dir: str) -> DataFrame:
+    origin = input_fingerprint(store.spark, data_dir, "fuel_downloads")
+    attempts = read_table(store.spark, data_dir, "fuel_downloads")
     opened = stash(downloads.open_downloads(attempts, with_rows=False))
     status = store.write("fuel_download_status", downloads.download_status(opened))
     downloads.land_workbooks(attempts, status, store.root)
+    landings = store.snapshots(_LANDINGS)
+    landings.commit(landings.begin(), origin=origin)
     return status
 
 
 def fuel_download_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate downloaded workbooks and land the current copy of each in one folder per kind."""
     store = Store(spark, out_dir)
-    status = _validate_and_land(store, read_table(spark, data_dir, "fuel_downloads"))
+    status = _validate_and_land(store, data_dir)
     store.write_all(
         {
             "fuel_download_quarantine": downloads.failed_downloads(status),
@@ -57,9 +73,11 @@ def fuel_download_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_file_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring the landing folder up to date, then count its files and bytes per kind and year."""
+    """Count the landed files and bytes per kind and year. Workbooks are opened only if the landing is out of date."""
     store = Store(spark, out_dir)
-    _validate_and_land(store, read_table(spark, data_dir, "fuel_downloads"))
+    landed = store.snapshots(_LANDINGS).newest()
+    if not landed or landed["origin"] != input_fingerprint(spark, data_dir, "fuel_downloads"):
+        _validate_and_land(store, data_dir)
     return downloads.landing_inventory(store.root)
 
 
@@ -105,36 +123,37 @@ def fuel_reseller_consolidate(spark: SparkSession, data_dir: str, out_dir: str |
 
 def fuel_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product names found in the city-level sheets, to spot spellings that miss their standard category."""
-    return indices.product_catalog(sheets.consolidate_cities(_sheets(spark, data_dir)))
+    return indices.product_catalog(_cities(spark, data_dir))
 
 
 def fuel_split_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the city-level rows as one data set per fuel category, and describe what each holds."""
-    categorised = indices.categorise(sheets.consolidate_cities(_sheets(spark, data_dir)))
+    categorised = indices.categorise(_cities(spark, data_dir))
     by_fuel = indices.with_fuel_folder(categorised, "combustivel_categoria")
     return indices.category_summary(Store(spark, out_dir).write("fuel_by_category", by_fuel, FUEL_FOLDER))
 
 
 def fuel_index_month_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly price index per fuel and state, stored with one folder per fuel."""
-    index = indices.index_by_month_and_state(sheets.consolidate_cities(_sheets(spark, data_dir)))
+    index = indices.index_by_month_and_state(_cities(spark, data_dir))
     by_fuel = indices.with_fuel_folder(index, "combustivel")
     return Store(spark, out_dir).write("fuel_index", by_fuel, FUEL_FOLDER).drop(FUEL_FOLDER)
 
 
 def fuel_regional_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Monthly statistics of every price column for every place column of the city-level sheets."""
-    return Store(spark, out_dir).write("fuel_regional_index", indices.regional_index(_sheets(spark, data_dir)))
+    index = indices.regional_index(_sheets_of_kind(spark, data_dir, CITY_LEVEL))
+    return Store(spark, out_dir).write("fuel_regional_index", index)
 
 
 def fuel_family_regional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly price statistics per fuel family, for states and for regions."""
-    return indices.family_regional_index(sheets.consolidate_cities(_sheets(spark, data_dir)))
+    return indices.family_regional_index(_cities(spark, data_dir))
 
 
 def station_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate spread of pump prices and number of stations per product, state and year."""
-    return indices.station_price_spread(sheets.consolidate_stations(_sheets(spark, data_dir)))
+    return indices.station_price_spread(sheets.consolidate_stations(_sheets_of_kind(spark, data_dir, STATION_LEVEL)))
 
 
 def fuel_column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

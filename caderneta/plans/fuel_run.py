@@ -6,11 +6,14 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from caderneta import __version__
 from caderneta.fuel import downloads, indices, sheets
 from caderneta.fuel.indices import FUEL_FOLDER
 from caderneta.operators.execution import concurrently
+from caderneta.sources.folders import Location
 from caderneta.sources.inventory import table_sizes
 from caderneta.sources.store import Store
+from caderneta.sources.tables import table_location
 
 _BY_FUEL = ("fuel_by_category", "fuel_index")
 
@@ -20,13 +23,14 @@ def fuel_workbooks_to_index(
 ) -> DataFrame:
     """Validate, land, decode and consolidate the workbooks, store all indices and return the monthly one.
 
-    Every table is stored with a fingerprint of the downloads. A run that finds a table with the same
+    Every table is stored with a fingerprint of the downloads and the code. A run that finds a table with the same
     fingerprint does not build it again, so a restart goes on where the last run stopped, while new downloads
     rebuild everything. With `workbook_folder`, the .xlsx files in it stand in for the downloads.
     """
     store = Store(spark, out_dir)
     attempts = downloads.read_downloads(spark, data_dir, workbook_folder)
-    fingerprint = _fingerprint(attempts)
+    source = Location(spark, workbook_folder) if workbook_folder else table_location(spark, data_dir, "fuel_downloads")
+    fingerprint = f"{__version__}/{source.size_bytes()}/{_fingerprint(attempts)}"
     if store.is_done("fuel_run_report", fingerprint):
         return store.read("fuel_index").drop(FUEL_FOLDER)
     done: dict[str, DataFrame] = {}

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 from functools import reduce
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.operators.execution import concurrently
+from caderneta.operators.execution import concurrently, gather_by
 from caderneta.operators.versions import latest_versions
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
@@ -20,38 +21,71 @@ TABLES = {
     "loans": ("loan_id", "purchased_on"),
 }
 
+ROWS_PER_PARTITION = 20_000_000
+KEY_RANGE = "key_range"
 
-def upsert(stored: DataFrame, extract: DataFrame, key: str, version: str) -> DataFrame:
-    """The latest version of each record on either side, with merge_action 'inserted', 'updated' or 'kept'.
+
+def upsert(stored: DataFrame | None, extract: DataFrame, key: str, version: str) -> DataFrame:
+    """The latest version of each record on either side, with the time of its first_version.
 
     The newer row wins whole, nulls included, so a reversal erases a payment.
     """
-    both = stored.selectExpr(*extract.columns, "false AS is_new").union(extract.selectExpr("*", "true AS is_new"))
-    action = "CASE WHEN bool_and(is_new) THEN 'inserted' WHEN bool_or(is_new) THEN 'updated' ELSE 'kept' END"
-    return latest_versions(both, key, version, F.expr(action).alias("merge_action")).drop("is_new")
-
-
-def refresh_table(store: Store, name: str, source: DataFrame, as_of: date, window_days: int) -> DataFrame:
-    """Bring the stored current table up to the end of `as_of`; its snapshots are tagged with their last day.
+    both = extract.withColumn("_first", F.col(version))
+    if stored is not None:
+        both = both.union(stored.select(*extract.columns, "first_version"))
+    return latest_versions(both, key, version, F.min("_first").alias("first_version")).drop("_first")
+
+
+def _key_range(store: Store, table: str, source: DataFrame, key: str, rows_per_partition: int) -> Column:
+    """The partition of a record. The width of the ranges is fixed at the first load, from the density of the keys."""
+    layouts = store.snapshots(f"{table}_layout")
+    if not (layout := layouts.newest()):
+        count, lowest, highest = source.agg(F.count("*"), F.min(key), F.max(key)).first()
+        spacing = (highest - lowest) // count + 1 if count else 1
+        layout = layouts.commit(layouts.begin(), width=min(spacing * rows_per_partition, 2**62))
+    return F.expr(f"{key} div {layout['width']}")
+
+
+def refresh_table(
+    store: Store,
+    name: str,
+    source: DataFrame,
+    as_of: date,
+    window_days: int,
+    rows_per_partition: int = ROWS_PER_PARTITION,
+) -> DataFrame:
+    """Bring the stored current table up to the end of `as_of`, and return it with each record's merge_action.
 
-    The first run loads everything before the window. If runs were missed, the extract reaches back to where
-    the table ends, so that no record falls between two windows.
+    The table is partitioned by ranges of its key, and only the ranges that the extract touches are read and
+    written again. The first run loads everything before the window. If runs were missed, the extract reaches
+    back to where the table ends, so that no record falls between two windows. Snapshots are tagged with their
+    last day.
     """
     key, version = TABLES[name]
     table = f"{name}_current"
+    key_range = _key_range(store, table, source, key, rows_per_partition)
+
+    def recorded_by(day: date, column: str = version) -> Column:
+        return F.col(column) < F.lit(day + timedelta(days=1)).cast(source.schema[version].dataType)
 
-    def recorded_by(day: date):
-        return F.col(version) < F.lit(day + timedelta(days=1)).cast(source.schema[version].dataType)
+    def partitioned(rows: DataFrame) -> DataFrame:
+        return gather_by(rows.withColumn(KEY_RANGE, key_range), KEY_RANGE)
 
     eve_of_window = as_of - timedelta(days=window_days)
     if not store.exists(table):
-        before_window = source.where(recorded_by(eve_of_window))
-        store.write(table, latest_versions(before_window, key, version), tag=str(eve_of_window))
-    stored_until = date.fromisoformat(store.snapshots(table).newest()["tag"])
-    if stored_until > as_of:
-        raise ValueError(f"'{table}' already reaches {stored_until} and cannot be taken back to {as_of}")
-    extract = source.where(recorded_by(as_of) & ~recorded_by(min(stored_until, eve_of_window)))
-    return store.write_once(table, str(as_of), lambda: upsert(store.read(table), extract, key, version))
+        before_window = upsert(None, source.where(recorded_by(eve_of_window)), key, version)
+        store.write(table, partitioned(before_window), KEY_RANGE, tag=str(eve_of_window))
+    reached = [date.fromisoformat(record["tag"]) for record in islice(store.snapshots(table).history(), 2)]
+    if reached[0] > as_of:
+        raise ValueError(f"'{table}' already reaches {reached[0]} and cannot be taken back to {as_of}")
+    eve = min(reached[-1] if reached[0] == as_of else reached[0], eve_of_window)
+    if reached[0] < as_of:
+        extract = source.where(recorded_by(as_of) & ~recorded_by(eve))
+        touched = extract.agg(F.collect_set(key_range)).first()[0]
+        merged = upsert(store.read(table, touched), extract, key, version)
+        store.amend(table, partitioned(merged), KEY_RANGE, replacing=touched, tag=str(as_of))
+    action = F.when(recorded_by(eve), "kept").when(recorded_by(eve, "first_version"), "updated").otherwise("inserted")
+    return store.read(table).select(*source.columns, action.alias("merge_action"))
 
 
 def internal_refresh_45_days(

@@ -98,6 +98,11 @@ class Store:
             record["folders"] = _folders_of(record, partitions)
         return self._load(name, record)
 
+    def read_tagged(self, name: str, tag: str) -> DataFrame | None:
+        """The table as it was committed with `tag`, also if it has changed since; None if it never was."""
+        record = next((it for it in self.snapshots(name).history() if it["tag"] == tag), None)
+        return self._load(name, record) if record else None
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up the table now, for tools that read the files themselves."""
         return self._paths(name, self._newest(name))

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from caderneta.operators.execution import shuffle_partitions, small_table
+from caderneta.sources.files import read_files
 from caderneta.sources.folders import Location
 from caderneta.sources.store import Store
 from caderneta.sources.tables import SCHEMAS, read_table, table_location
@@ -36,7 +37,8 @@ class Feed:
         source = table_location(self.spark, data_dir, table)
         rows = read_table(self.spark, data_dir, table)
         if source.is_folder():
-            files_per_batch = min(max(math.ceil(len(rows.inputFiles()) / batches), 1), MOST_FILES_PER_BATCH)
+            files = read_files(self.spark, source.uri).count()
+            files_per_batch = min(max(math.ceil(files / batches), 1), MOST_FILES_PER_BATCH)
         else:
             worthwhile = math.ceil(source.size_bytes() / batches / LEAST_BYTES_PER_DELIVERY)
             files_per_batch = min(worthwhile, shuffle_partitions(rows))

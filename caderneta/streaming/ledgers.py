@@ -2,7 +2,8 @@
 
 A watermark would let a copy through, or drop a late original, once it is old enough; and without one the
 state store would have to hold every key for ever. So the stored table itself is the memory: it is
-partitioned by month, and a batch is checked only against the months it touches.
+partitioned by month and sorted by time, and a batch is checked only against the stretch of each month that it
+touches. The scan skips the rest, so one late row is compared with the rows of its own instant or day.
 """
 
 from __future__ import annotations
@@ -25,16 +26,19 @@ def distinct_values(rows: DataFrame, partition_column: str) -> list:
 
 
 def append_unseen(
-    store: Store, table: str, rows: DataFrame, key: Sequence[str], tag: str, known_in: Sequence[str] = ()
+    store: Store, table: str, rows: DataFrame, key: Sequence[str], time: str, tag: str, known_in: Sequence[str] = ()
 ) -> DataFrame:
     """Store the rows whose key is new and return them. Rows that share a key must be equal throughout.
 
-    A key is looked up in the tables `known_in`, by default only in the one that is written.
+    `time` is the column that MONTH is taken from. A key is looked up in the tables `known_in`, by default only in
+    the one that is written.
     """
     unseen = rows.distinct()
     if ledgers := [name for name in known_in or [table] if store.exists(name)]:
-        months = distinct_values(rows, MONTH)
-        stored = reduce(DataFrame.unionByName, [store.read(name, months) for name in ledgers])
-        seen = stored.select([F.col(name).alias(f"_{name}") for name in key])
+        spans = rows.groupBy(MONTH).agg(F.min(time).cast("string"), F.max(time).cast("string")).collect()
+        kind = rows.schema[time].dataType.simpleString()
+        within = [f"({time} >= {kind} '{first}' AND {time} <= {kind} '{last}')" for _, first, last in spans]
+        stored = reduce(DataFrame.unionByName, [store.read(name, [it[MONTH] for it in spans]) for name in ledgers])
+        seen = stored.where(" OR ".join(["false", *within])).select([F.col(name).alias(f"_{name}") for name in key])
         unseen = unseen.join(seen, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "anti")
-    return store.amend(table, gather_by(unseen, MONTH), MONTH, tag=tag)
+    return store.amend(table, gather_by(unseen, MONTH).sortWithinPartitions(MONTH, time), MONTH, tag=tag)

@@ -28,7 +28,7 @@ def store_observations(store: Store, batch: DataFrame, tag: str) -> None:
     dated = batch.where("observed_at IS NOT NULL").select(*OBSERVATION, month_of("observed_at").alias(MONTH))
     undated = batch.where("observed_at IS NULL").withColumn("reason", F.lit("no_observation_time"))
     side_by_side(
-        lambda: append_unseen(store, OBSERVATIONS, dated, OBSERVATION, tag),
+        lambda: append_unseen(store, OBSERVATIONS, dated, OBSERVATION, "observed_at", tag),
         lambda: store.amend(UNDATED, undated, tag=tag),
     )
 
@@ -69,7 +69,9 @@ def sort_by_lateness(store: Store, batch: DataFrame, tag: str, closed_on: date)
     is_late = (F.col("observed_at") < start_of(closed_on)) & (F.col("received_at") >= start_of(closed_on))
     quotes = _priced(batch).select("quote_id", "item_code", "price", "observed_at", "received_at", MONTH)
     shares = {ON_TIME: quotes.where(~is_late), LATE: quotes.where(is_late)}
-    concurrently(lambda table: append_unseen(store, table, shares[table], ["quote_id"], tag, [ON_TIME, LATE]), shares)
+    concurrently(
+        lambda table: append_unseen(store, table, shares[table], ["quote_id"], "observed_at", tag, list(shares)), shares
+    )
 
 
 def _months_behind(store: Store, ledger: str) -> list[date]:

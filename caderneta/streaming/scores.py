@@ -22,7 +22,7 @@ def update_metrics(store: Store, batch: DataFrame, tag: str) -> None:
     """
     day, month = F.to_date("scored_at").alias("day"), month_of("scored_at").alias(MONTH)
     calls = batch.where(is_graded()).select("score_id", "model_name", "score", "outcome", day, month)
-    added = append_unseen(store, CALLS, calls, ["score_id"], tag)
+    added = append_unseen(store, CALLS, calls, ["score_id"], "day", tag)
     totals = [F.sum(name).alias(name) for name in COUNTS]
 
     def daily_counts() -> DataFrame:

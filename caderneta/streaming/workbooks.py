@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caderneta.fuel import downloads, sheets
-from caderneta.operators.execution import side_by_side, stash
+from caderneta.fuel.names import period_text
+from caderneta.operators.execution import gather_by, side_by_side, stash
 from caderneta.operators.sheets import Sheets
 from caderneta.sources.store import Store
 from caderneta.streaming.ledgers import distinct_values
@@ -15,39 +16,40 @@ FILES = "workbook_files"
 ROWS = "workbook_data_rows"
 QUARANTINE = "workbook_stream_quarantine"
 
-# Data rows are partitioned by the batch that brought them. Replacing a file then rewrites one earlier batch,
-# however large the table has grown.
-BATCH = "batch"
+# Rows and file list are partitioned by the month in the file's name, which all copies of a file share. Replacing
+# a file then rewrites that month alone, however large the table has grown.
+SURVEY_MONTH = "survey_month"
+
+
+def _with_survey_month(rows: DataFrame) -> DataFrame:
+    month = F.regexp_substr(period_text(F.col("file_name")), F.lit(r"\A[0-9]{4}-(0[1-9]|1[0-2])"))
+    return rows.withColumn(SURVEY_MONTH, F.coalesce(month, F.lit("none")))
 
 
 def _newer_copies(store: Store, verdicts: DataFrame) -> DataFrame:
-    """The batch's downloads that become current, with the `replaced_batch` of any stored older copy."""
+    """The batch's downloads that become current, with the `replaced_month` of any stored older copy."""
     best = downloads.current_copies(verdicts.where("outcome = 'ok'"))
     if not store.exists(FILES):
-        return best.selectExpr("*", "string(NULL) AS replaced_batch")
-    held = store.read(FILES).selectExpr(
-        "file_name", "struct(fetched_at, download_id) AS held", f"{BATCH} AS replaced_batch"
+        return best.selectExpr("*", "string(NULL) AS replaced_month")
+    held = store.read(FILES, distinct_values(_with_survey_month(verdicts), SURVEY_MONTH)).selectExpr(
+        "file_name", "struct(fetched_at, download_id) AS held", f"{SURVEY_MONTH} AS replaced_month"
     )
     newer = best.join(held, "file_name", "left").where("held IS NULL OR struct(fetched_at, download_id) > held")
     return newer.drop("held")
 
 
-def _store_rows(store: Store, new_sheets: Sheets, current: DataFrame, tag: str) -> None:
-    """Append the new data rows, and rewrite the batches that hold a replaced copy without its rows."""
+def _replace_files(store: Store, table: str, rows: DataFrame, current: DataFrame, tag: str) -> None:
+    """Append the rows of the `current` files, and rewrite the months that hold a replaced copy without it."""
+    added = _with_survey_month(rows)
+    if touched := distinct_values(current, "replaced_month"):
+        added = added.unionByName(store.read(table, touched).join(current, "file_name", "anti"))
+    store.amend(table, gather_by(added, SURVEY_MONTH), SURVEY_MONTH, replacing=touched, tag=tag)
+
+
+def _data_rows(new_sheets: Sheets) -> DataFrame:
     named = sheets.accepted(new_sheets).with_file_columns({"named_at": sheets.positions_where(F.isnotnull)})
-    added = sheets.data_rows(named).select(
-        "file_name",
-        "row_idx",
-        "tipo_dados",
-        "data_inicio",
-        "data_fim",
-        sheets.cells_by_name("named_at").alias("cells"),
-        F.lit(tag).alias(BATCH),
-    )
-    touched = distinct_values(current, "replaced_batch")
-    if touched:
-        added = added.unionByName(store.read(ROWS, touched).join(current, "file_name", "anti"))
-    store.amend(ROWS, added, BATCH, replacing=touched, tag=tag)
+    cells = sheets.cells_by_name("named_at").alias("cells")
+    return sheets.data_rows(named).select("file_name", "row_idx", "tipo_dados", "data_inicio", "data_fim", cells)
 
 
 def ingest_workbooks(store: Store, batch: DataFrame, tag: str) -> None:
@@ -70,10 +72,6 @@ def ingest_workbooks(store: Store, batch: DataFrame, tag: str) -> None:
         store.amend(QUARANTINE, refused, tag=tag)
         return audited
 
-    files, _ = side_by_side(audit, lambda: _store_rows(store, new_sheets, current, tag))
-    listed = files.select(
-        "file_name", "download_id", "fetched_at", "tipo_dados", "outcome", "data_rows", F.lit(tag).alias(BATCH)
-    )
-    if store.exists(FILES):
-        listed = listed.unionByName(store.read(FILES).join(files, "file_name", "anti"))
-    store.write(FILES, listed, tag=tag)
+    files, _ = side_by_side(audit, lambda: _replace_files(store, ROWS, _data_rows(new_sheets), current, tag))
+    listed = files.select("file_name", "download_id", "fetched_at", "tipo_dados", "outcome", "data_rows")
+    _replace_files(store, FILES, listed, current, tag)

@@ -55,12 +55,15 @@ def test_features_see_nothing_after_the_quarter(table):
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_stress_history_equals_each_quarter_worked_out_from_timely_quotes(spark, request, tables):
+def test_stress_history_equals_quarters_worked_out_from_what_had_arrived(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    timely = "FROM main.price_quotes WHERE date_trunc('quarter', received_at) <= date_trunc('quarter', observed_at)"
-    expected = run_sql(f"WITH price_quotes AS ({timely}) FROM ({plain_sql('quarterly_stress')})", data_dir)
+    history = jobs.financial_stress_history(spark, data_dir)
+    for quarter in ("2023-04-01", "2024-04-01", "2025-04-01"):
+        arrived = f"FROM main.price_quotes WHERE date_trunc('quarter', received_at) <= '{quarter}'"
+        wanted = f"quarter_start = '{quarter}'"
+        statement = f"WITH price_quotes AS ({arrived}) FROM ({plain_sql('quarterly_stress')}) WHERE {wanted}"
+        assert_same_rows(history.where(wanted), expected := run_sql(statement, data_dir))
     assert expected["stress"].null_count < expected.num_rows
-    assert_same_rows(jobs.financial_stress_history(spark, data_dir), expected)
 
 
 def test_folds_move_with_the_closing_day():
@@ -85,7 +88,7 @@ def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, awkward_dir, out_d
     assert_same_rows(internal_refresh_45_days(spark, awkward_dir, out_dir), expected)
     borrowers = """SELECT DISTINCT ON (borrower_id) * FROM borrowers WHERE updated_at < '2025-08-01'
                    ORDER BY updated_at DESC"""
-    assert_same_rows(store.read("borrowers_current").drop("merge_action"), run_sql(borrowers, awkward_dir))
+    assert_same_rows(store.read("borrowers_current").drop("first_version", "key_range"), run_sql(borrowers, awkward_dir))
     new_loans = len(run_sql("FROM loans WHERE purchased_on BETWEEN '2025-06-17' AND '2025-07-31'", awkward_dir))
     report = store.read("refresh_report")
     assert rows_of(report.where("table_name = 'loans'"), "inserted", "updated") == [(new_loans, 0)]
