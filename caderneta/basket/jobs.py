@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.basket import coverage, logs, reports, sheets
+from caderneta.basket import coverage, headerless, logs, reports, sheets
 from caderneta.operators.execution import spread, stash
 from caderneta.operators.sheets import Sheets
 from caderneta.sources.store import Store
@@ -44,6 +44,19 @@ def basket_consolidate(
     return basket
 
 
+def basket_headerless_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rescue the sheets without a header, by naming their columns after another export of the same survey."""
+    files = stash(headerless.borrow_names(_sheets(spark, data_dir)))
+    rescued = headerless.rescued_costs(files)
+    Store(spark, out_dir).write_all(
+        {
+            "basket_rescued": rescued.withColumn("data_consolidacao", F.localtimestamp()),
+            "basket_rescue_quarantine": files.where("reason IS NOT NULL").select("file_name", "reason"),
+        }
+    )
+    return rescued
+
+
 def basket_first_row_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The opening cost of each year and city: the row directly below the header, however sparse it is."""
     return sheets.consolidate(sheets.yearly_cells(_sheets(spark, data_dir), least_costs=0))

@@ -81,15 +81,24 @@ def yearly_cells(sheets: Sheets, least_costs: int = DENSE_ROW_CELLS) -> DataFram
 
     That row is the first below the header with `least_costs` plausible costs; with 0, simply the first.
     """
+    return judge_cells(value_rows(sheets.below_header(), least_costs, "ano", "cities"))
+
+
+def value_rows(rows: DataFrame, least_costs: int, *carried: str) -> DataFrame:
+    """Each file's first row with `least_costs` plausible costs."""
     costs = F.size(F.filter(F.transform(_city_cells(), _number), _is_cost))
+    return first_row_where(compute_once(rows, {"costs": costs}), F.col("costs") >= least_costs, *carried)
+
+
+def judge_cells(rows: DataFrame) -> DataFrame:
+    """The cells of rows that come with their ano and `cities`, with the `reason` if one cannot be used."""
     reason = (
         F.when(F.col("cidade").isNull(), "no_city_name")
         .when(F.col("cell").isNull(), "empty")
         .when(F.col("number").isNull(), "not_a_number")
         .when(~_is_cost(F.col("number")), "out_of_range")
     )
-    below = compute_once(sheets.below_header(), {"costs": costs})
-    return _by_city(first_row_where(below, F.col("costs") >= least_costs, "ano", "cities")).select(
+    return _by_city(rows).select(
         "file_name", "ano", "row_idx", "col_idx", "cidade", "cell", "number", reason.alias("reason")
     )
 

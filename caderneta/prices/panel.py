@@ -6,6 +6,7 @@ by state name and human development by state code.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -13,7 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.macro.series import INFLATION, UNEMPLOYMENT
+from caderneta.basket import sheets as basket_sheets
+from caderneta.fuel import sheets as fuel_sheets
+from caderneta.fuel.indices import index_by_month_and_state
+from caderneta.macro.development import development_from_pages
+from caderneta.macro.series import INFLATION, UNEMPLOYMENT, current_values
+from caderneta.operators.execution import concurrently, spread, stash
 
 FUELS = ("gasolina", "etanol", "diesel_s10")
 INDICATORS = {INFLATION: "inflacao", UNEMPLOYMENT: "desemprego"}
@@ -31,6 +37,21 @@ class RegionalSources:
     indicators: DataFrame
     development: DataFrame
 
+    @classmethod
+    def from_raw(cls, read: Callable[[str], DataFrame]) -> RegionalSources:
+        """Finish the sources side by side, from the input tables that `read` gives by name."""
+
+        def fuel_index(rows: DataFrame) -> DataFrame:
+            return index_by_month_and_state(fuel_sheets.consolidate_cities(fuel_sheets.locate_headers(rows)))
+
+        builders = {
+            "fuel_sheet_rows": fuel_index,
+            "basket_sheet_rows": lambda rows: basket_sheets.monthly_series(basket_sheets.locate_headers(spread(rows))),
+            "macro_payloads": current_values,
+            "source_pages": development_from_pages,
+        }
+        return cls(read("municipalities"), *concurrently(lambda name: stash(builders[name](read(name))), builders))
+
     def states(self) -> DataFrame:
         return self.municipalities.select("uf", "state_name", F.upper("state_name").alias("estado")).distinct()
 
