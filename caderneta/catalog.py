@@ -11,7 +11,14 @@ from caderneta.basket import jobs as basket
 from caderneta.credit import jobs as credit
 from caderneta.fuel import jobs as fuel
 from caderneta.macro import jobs as macro
-from caderneta.models import explanation_jobs, selection_jobs, training_jobs
+from caderneta.models import (
+    context_jobs,
+    explanation_jobs,
+    selection_jobs,
+    serving_jobs,
+    training_jobs,
+    validation_jobs,
+)
 from caderneta.monitoring import jobs as monitoring
 from caderneta.plans import jobs as plans
 from caderneta.prices import jobs as prices
@@ -29,6 +36,9 @@ JOB_MODULES = (
     monitoring,
     training_jobs,
     selection_jobs,
+    context_jobs,
+    validation_jobs,
+    serving_jobs,
     explanation_jobs,
     streaming,
 )

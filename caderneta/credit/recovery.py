@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caderneta.credit.ledger import with_borrower_as_of
+from caderneta.credit.ledger import exposure, with_borrower_as_of
 from caderneta.functions.numbers import positive
+from caderneta.operators.execution import stash
+from caderneta.operators.ordering import number_rows
 
 
 def _defaulted(loans: DataFrame) -> DataFrame:
@@ -45,6 +49,26 @@ def recovery_dataset(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     )
 
 
+def as_if_defaulted(loans: DataFrame, instalments: DataFrame, as_of: date) -> DataFrame:
+    """The loans running on `as_of`, as they would enter collection that day with all that is still open."""
+    running = loans.where(f"purchased_on <= DATE '{as_of}' AND (default_on <= DATE '{as_of}') IS NOT TRUE")
+    unknown = {it: F.lit(None).cast(loans.schema[it].dataType) for it in ("contacts", "agreement", "recoveries")}
+    owed = {"default_on": F.lit(as_of), "default_cents": F.expr("bigint(round(exposure * 100))")}
+    indebted = running.join(exposure(instalments, as_of, "loan_id").where("exposure > 0"), "loan_id")
+    return indebted.withColumns(owed | unknown).drop("exposure")
+
+
+def rank_for_collection(open_defaults: DataFrame) -> DataFrame:
+    """By each default's predicted_rate: the cents still to come, those that will be lost, and its priority from 1."""
+    valued = open_defaults.selectExpr(
+        *("loan_id", "borrower_id", "default_cents", "recovered_cents", "recovery_rate", "predicted_rate"),
+        "greatest(bigint(round(predicted_rate * default_cents)) - recovered_cents, 0) AS expected_cents",
+        "default_cents - recovered_cents - expected_cents AS loss_cents",
+    )
+    ranked = number_rows(stash(valued), [F.desc("expected_cents"), F.col("loan_id")])
+    return ranked.select(*valued.columns, F.col("row_no").alias("priority"))
+
+
 def recovery_by_segment(loans: DataFrame) -> DataFrame:
     """Recovery by agreement type, by product kind and overall, weighted by amount and unweighted."""
     segments = "stack(3, 'agreement', agreement, 'product_kind', product_kind, 'all', 'all') AS (dimension, segment)"

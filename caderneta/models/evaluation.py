@@ -22,6 +22,11 @@ def loss_on(model: StateModel, examples: DataFrame) -> float | None:
     return model.predict(examples).agg(log_loss()).first()[0]
 
 
+def is_better(loss: float | None, other: float | None) -> bool:
+    """Whether both losses are known and the first is lower by more than rounding, which a mere refit never is."""
+    return loss is not None and other is not None and loss < other - 1e-12
+
+
 def validation_tables(name: str, predictions: DataFrame) -> dict[str, DataFrame]:
     """The confusion matrix and the precision, recall and F1 per state, as tables to store for a model."""
     confusion = confusion_matrix(predictions, [], "label", "predicted_state")

@@ -8,16 +8,17 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caderneta.credit.examples import EXAMPLE_KEY, FEATURES
 
 VECTOR = "features"
 
-# Every iteration of a fit is a pass over all partitions, so they should be neither tiny nor huge.
-_LEAST_ROWS_PER_TASK = 25_000
-_MOST_ROWS_PER_TASK = 1_000_000
+# Seeded sampling depends on how the examples are partitioned, so that number is a setting and is saved with every
+# model. It never follows the size of the data or of the cluster. Aim at a million examples per partition.
+FIT_PARTITIONS_SETTING = "spark.caderneta.fitPartitions"
+DEFAULT_FIT_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -80,23 +81,26 @@ class TrainingData:
         return self.preparation.apply(self.rows)
 
 
-def task_count(rows: DataFrame, count: int) -> int:
-    """How many partitions suit iterative work on `count` rows."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(cores, count // _LEAST_ROWS_PER_TASK), math.ceil(count / _MOST_ROWS_PER_TASK))
+def fit_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(FIT_PARTITIONS_SETTING, str(DEFAULT_FIT_PARTITIONS)))
+
+
+def placed_for_fitting(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows placed and ordered by a hash of their key.
+
+    That evens out the partitions, and makes a seeded fit repeat exactly, also when a lost partition is computed
+    again.
+    """
+    return rows.repartition(fit_partitions(rows.sparkSession), *key).sortWithinPartitions(F.xxhash64(*key))
 
 
 @contextmanager
 def training_data(
     examples: DataFrame, features: Sequence[str] = FEATURES, key: Sequence[str] = EXAMPLE_KEY
 ) -> Iterator[TrainingData]:
-    """Cache the examples while models are fitted on them.
-
-    They are placed and ordered by a hash of their key. That evens out the partitions, and makes seeded
-    sampling repeat exactly, also when a lost partition is computed again.
-    """
+    """Cache the examples, `placed_for_fitting`, while models are fitted on them."""
     preparation, count = Preparation.learn(examples, features)
-    rows = examples.repartition(task_count(examples, count), *key).sortWithinPartitions(F.xxhash64(*key)).persist()
+    rows = placed_for_fitting(examples, key).persist()
     try:
         yield TrainingData(rows, preparation, count)
     finally:

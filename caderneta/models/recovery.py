@@ -12,7 +12,7 @@ from caderneta.models.classifiers import FittedModel
 from caderneta.models.preparation import VECTOR, training_data
 
 CATEGORIES = ("agreement", "product_kind")
-_SLOTS_PER_CATEGORY = 64
+_SLOTS_PER_CATEGORY = 1024
 
 # Numeric terms of the regression; amounts enter by their logarithm.
 _TERMS = {
@@ -38,7 +38,8 @@ class RecoveryModel(FittedModel):
 def fit_recovery(defaults: DataFrame) -> RecoveryModel:
     """A fractional logit: a binomial regression whose response is a share, so predictions stay in bounds.
 
-    Categories are hashed. No list of them is collected, and one that is new or null simply has no effect.
+    Categories are hashed, so no list of them is collected. A null one has no effect, and neither has a new one
+    unless it happens to share the slot of a known one.
     """
     hashers = [
         FeatureHasher(inputCols=[name], outputCol=f"_{name}", numFeatures=_SLOTS_PER_CATEGORY) for name in CATEGORIES

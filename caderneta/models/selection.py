@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
-from itertools import compress
+from itertools import compress, count
 from statistics import fmean
 from typing import NamedTuple
 
@@ -131,7 +131,7 @@ def swarm_search(
     features: Sequence[str],
     validation_loss: Callable[[Sequence[str]], float],
     particles: int = 6,
-    generations: int = 3,
+    patience: int = 2,
     cost_per_feature: float = 0.001,
     start: Sequence[str] | None = None,
 ) -> list[Trial]:
@@ -140,6 +140,7 @@ def swarm_search(
     A particle's velocity holds the log-odds of including each feature, and is pulled towards the particle's
     own best subset and the swarm's. One particle begins at `start`, by default all features, so the result is
     never worse than that. A generation's new subsets are fitted side by side, and none is fitted twice.
+    The search ends when `patience` generations in a row have found nothing cheaper.
     """
     inertia, pull, top_speed = 0.7, 2.0, 4.0
     random = np.random.default_rng(SEED)
@@ -147,7 +148,7 @@ def swarm_search(
     velocity = np.zeros(shape)
     own_best, own_best_cost = np.zeros(shape), np.full(particles, np.inf)
     trials: dict[tuple[str, ...], Trial] = {}
-    for generation in range(1, generations + 1):
+    for generation in count(1):
         position = random.random(shape) < 1 / (1 + np.exp(-velocity))
         if generation == 1:
             position[0] = np.isin(features, start or features)
@@ -157,13 +158,14 @@ def swarm_search(
         for subset, loss in zip(untried, concurrently(validation_loss, untried)):
             size = len(subset)
             trials[subset] = Trial(generation, ",".join(subset), size, loss, loss + cost_per_feature * size)
+        if generation - cheapest(trials.values()).generation >= patience:
+            return list(trials.values())
         cost = np.array([trials[subset].cost for subset in subsets])
         improved = cost < own_best_cost
         own_best[improved], own_best_cost[improved] = position[improved], cost[improved]
         towards_own = random.random(shape) * (2 * own_best - 1)
         towards_swarm = random.random(shape) * (2 * own_best[own_best_cost.argmin()] - 1)
         velocity = np.clip(inertia * velocity + pull * (towards_own + towards_swarm), -top_speed, top_speed)
-    return list(trials.values())
 
 
 def subset_loss(folds: Sequence[ReadyFold], subset: Sequence[str]) -> float:
@@ -171,7 +173,7 @@ def subset_loss(folds: Sequence[ReadyFold], subset: Sequence[str]) -> float:
     return fmean(fold.loss(lambda data: _fit_quickly(data.only(subset))) for fold in folds)
 
 
-def cheapest(trials: Sequence[Trial]) -> Trial | None:
+def cheapest(trials: Iterable[Trial]) -> Trial | None:
     return min(trials, key=lambda trial: (trial.cost, trial.features), default=None)
 
 

@@ -16,12 +16,12 @@ from caderneta.functions.dates import quarter_containing, shift_months
 from caderneta.macro.series import INFLATION
 from caderneta.models import outlook, sequences
 from caderneta.models.classifiers import PREDICTION, PROBABILITIES, continue_boosting, fit_boosted, fit_logistic
-from caderneta.models.evaluation import log_loss, loss_on, validation_tables
+from caderneta.models.evaluation import is_better, log_loss, loss_on, validation_tables
 from caderneta.models.hybrid import hybrid_inputs
 from caderneta.models.preparation import training_data
 from caderneta.models.recovery import fit_recovery, recovery_errors
 from caderneta.models.versions import ModelVersions
-from caderneta.models.workbench import BASELINE, BOOSTED, HYBRID, SELECTED_FEATURES, Workbench
+from caderneta.models.workbench import BASELINE, BOOSTED, HYBRID, RECOVERY, RETRAINED, SELECTED_FEATURES, Workbench
 from caderneta.monitoring import drift
 from caderneta.operators.execution import concurrently, side_by_side, small_table, stash
 from caderneta.sources.store import Store
@@ -92,7 +92,11 @@ def hybrid_state_model(
     inputs = hybrid_inputs(bench)
     with training_data(inputs.train, chosen or inputs.features) as data:
         model = fit_boosted(data)
-    first_stage = {"tables": {"forecasts": inputs.forecasts}, "network_weights": inputs.network.weights.tolist()}
+    first_stage = {
+        "tables": {"forecasts": inputs.forecasts},
+        "network_hidden": inputs.network.hidden,
+        "network_weights": inputs.network.weights.tolist(),
+    }
     predictions, version = side_by_side(
         lambda: bench.store.write(f"{HYBRID}_predictions", model.predict(inputs.test).select(*_PREDICTION_COLUMNS)),
         lambda: bench.save_and_activate(HYBRID, model, fit_rows=data.count, **first_stage),
@@ -171,7 +175,7 @@ def recovery_rate_model(
     training = defaults.where(F.col("default_on") < test_from)
     model = fit_recovery(training)
     predictions = model.predict(defaults.where(F.col("default_on") >= test_from))
-    versions = ModelVersions(store, "recovery_rate")
+    versions = ModelVersions(store, RECOVERY)
     side_by_side(
         lambda: versions.activate(versions.save(model, fitted_before=test_from)),
         lambda: store.write("recovery_rate_errors", recovery_errors(predictions, training)),
@@ -189,7 +193,8 @@ def drift_triggered_retrain(
 ) -> DataFrame:
     """If inputs have drifted, refit on the last 18 months; promote the new model only if it does better.
 
-    Both models are judged on the newest labelled quarter. The displaced one stays saved for a rollback.
+    Both models are judged on the newest labelled quarter. The version in use, which an earlier run may have
+    promoted, gives way only to one that does better there, and stays saved for a rollback.
     """
 
     def worst_drift() -> Row:
@@ -202,7 +207,7 @@ def drift_triggered_retrain(
     windows = {"incumbent": (None, incumbent_before)}
     if stability.drifted:
         windows["retrained"] = (shift_months(newest, -drift.BASELINE_MONTHS), newest)
-    versions = bench.versions("state_retrained")
+    versions = bench.versions(RETRAINED)
 
     def fit_and_judge(candidate: str):
         with training_data(bench.quarters(*windows[candidate])) as data:
@@ -212,14 +217,17 @@ def drift_triggered_retrain(
     fits = dict(zip(windows, concurrently(fit_and_judge, windows)))
     losses = [loss for _, _, loss in fits.values() if loss is not None]
     winner = "retrained" if len(losses) == 2 and losses[1] < losses[0] else "incumbent"
+    in_use = versions.active()
+    loss_in_use = loss_on(versions.load(in_use), holdout) if in_use else None
     holdout_rows, rows = holdout.count(), []
     for candidate, (model, fit_rows, loss) in fits.items():
         rows.append((candidate, fit_rows, holdout_rows, stability.max_psi, loss, candidate == winner))
         if model:
             start, end = windows[candidate]
             version = versions.save(model, fitted_from=start, fitted_before=end, fit_rows=fit_rows, log_loss=loss)
-            if candidate in ("incumbent", winner):
+            if is_better(loss, loss_in_use) or candidate == "incumbent" and not in_use:
                 versions.activate(version)
+                loss_in_use = loss
     schema = """candidate string, fit_rows bigint, holdout_rows bigint, max_psi double, log_loss double,
                 is_active boolean"""
     return small_table(spark, rows, schema)

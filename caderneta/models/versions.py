@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, LogisticRegressionModel, RandomForestClassificationModel
 from pyspark.ml.regression import GBTRegressionModel
 
 from caderneta.models.classifiers import BoostedModel, FittedModel, MulticlassModel
-from caderneta.models.preparation import Preparation
+from caderneta.models.preparation import Preparation, fit_partitions
 from caderneta.models.recovery import RecoveryModel
+from caderneta.models.transitions import TransitionModel
 from caderneta.operators.execution import concurrently
 from caderneta.sources.folders import Location
 from caderneta.sources.store import Snapshots, Store
@@ -19,6 +22,7 @@ _KINDS = {
         BoostedModel,
         MulticlassModel,
         RecoveryModel,
+        TransitionModel,
         GBTClassificationModel,
         GBTRegressionModel,
         LogisticRegressionModel,
@@ -55,13 +59,18 @@ class ModelVersions:
             kind=type(model).__name__,
             learners=[type(learner).__name__ for learner in model.learners],
             preparation=model.preparation.moments,
+            fit_partitions=fit_partitions(folder.spark),
             **facts,
         )
         return folder.name
 
+    def history(self) -> Iterator[dict]:
+        """The facts of every version, newest first. Its name is under 'snapshot'."""
+        return self._versions.history()
+
     def facts(self, version: str) -> dict:
         """Everything that was recorded with a version."""
-        for record in self._versions.history():
+        for record in self.history():
             if record["snapshot"] == version:
                 return record
         raise FileNotFoundError(f"model '{self.name}' has no version '{version}'")

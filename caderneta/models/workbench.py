@@ -23,6 +23,9 @@ from caderneta.sources.tables import read_tables
 BASELINE = "state_baseline"
 BOOSTED = "state_boosted"
 HYBRID = "state_hybrid"
+TUNED = "state_forest"
+RETRAINED = "state_retrained"
+RECOVERY = "recovery_rate"
 
 FEATURE_TABLE = "quarter_features"
 SELECTED_FEATURES = "selected_features"
@@ -41,13 +44,13 @@ class Workbench:
         self.store = Store(spark, out_dir)
         self.as_of = as_of
         self.tables = partial(read_tables, spark, data_dir)
+        self._fingerprint = partial(input_fingerprint, spark, data_dir)
 
         def build() -> DataFrame:
             return quarter_features(*self.tables(*_FEATURE_INPUTS), as_of)
 
         if out_dir:
-            origin = f"{__version__}/{as_of}/{input_fingerprint(spark, data_dir, *_FEATURE_INPUTS)}"
-            self.features = self.store.write_once(FEATURE_TABLE, origin, build)
+            self.features = self.store.write_once(FEATURE_TABLE, self.origin(*_FEATURE_INPUTS), build)
         else:
             self.features = stash(build())
         self.examples = labelled_examples(self.features, as_of)
@@ -57,6 +60,10 @@ class Workbench:
         self.first_test_quarter = first_test_quarter(as_of)
         self.last_labelled_quarter = shift_months(quarter_containing(as_of), -3)
 
+    def origin(self, *tables: str) -> str:
+        """A tag for what is built from these tables, which changes with their files, the code and `as_of`."""
+        return f"{__version__}/{self.as_of}/{self._fingerprint(*tables)}"
+
     def quarters(self, start: date | None, end: date | None = None) -> DataFrame:
         """The examples from the quarter `start` up to, but not including, `end`; None leaves a side open."""
         chosen = self.examples

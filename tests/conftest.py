@@ -24,6 +24,7 @@ def spark(tmp_path_factory):
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.buffer.pageSize": "2m",
+        "spark.caderneta.fitPartitions": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("local[*]", settings)

@@ -77,7 +77,7 @@ def test_the_swarm_finds_a_planted_combination(spark):
         tried.append(subset)
         return 0.5 if {"b", "g"} <= set(subset) else 1.0
 
-    trials = selection.swarm_search(list("abcdefghij"), loss, particles=10, generations=20)
+    trials = selection.swarm_search(list("abcdefghij"), loss, particles=10, patience=8)
     assert min(trials, key=lambda trial: trial.cost).features == "b,g"
     assert len(tried) == len(set(tried)) < 2**10 / 5
 
