@@ -35,15 +35,17 @@ def _prose(page: Page) -> list[int]:
 def tag_paths(page: Page) -> list[int]:
     """Per block, the bits of all tags and roles on its path.
 
-    A header inside the content belongs to it. So does a wrapper around the headline, further blocks and most of
-    the prose, whatever it is called: some sites put each page into a form, or into a class 'with-sidebar'.
+    A header inside the content belongs to it. And whatever it is called, an element with the headline is no
+    furniture if it is the article or holds most of the prose: some sites put each page into a form, or into a
+    class 'with-sidebar'.
     """
     prose, blocks = _sum_upwards(page, _prose(page)), _sum_upwards(page, [1] * len(page.texts))
     headlines = _sum_upwards(page, [page.marks[holder] & _H1 for holder in page.holders])
     paths = [0]
     for element in range(1, len(page.parents)):
         marks, above = page.marks[element], paths[page.parents[element]]
-        if headlines[element] and blocks[element] > 2 and prose[element] > 0.8 * prose[0]:
+        holds_most = blocks[element] > 2 and prose[element] > 0.8 * prose[0]
+        if headlines[element] and (holds_most or marks & (_ARTICLE | _MAIN)):
             marks &= ~FURNITURE
         if (marks | above) & _CONTENT:
             marks &= ~_HEADER
