@@ -88,7 +88,8 @@ def test_a_restarted_refresh_ends_like_an_unbroken_one(spark, awkward_dir, out_d
     assert_same_rows(internal_refresh_45_days(spark, awkward_dir, out_dir), expected)
     borrowers = """SELECT DISTINCT ON (borrower_id) * FROM borrowers WHERE updated_at < '2025-08-01'
                    ORDER BY updated_at DESC"""
-    assert_same_rows(store.read("borrowers_current").drop("first_version", "key_range"), run_sql(borrowers, awkward_dir))
+    stored = store.read("borrowers_current").drop("first_version", "key_range")
+    assert_same_rows(stored, run_sql(borrowers, awkward_dir))
     new_loans = len(run_sql("FROM loans WHERE purchased_on BETWEEN '2025-06-17' AND '2025-07-31'", awkward_dir))
     report = store.read("refresh_report")
     assert rows_of(report.where("table_name = 'loans'"), "inserted", "updated") == [(new_loans, 0)]

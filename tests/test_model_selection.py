@@ -4,9 +4,12 @@ import numpy as np
 import pytest
 
 from caderneta.credit.examples import FEATURES
+from caderneta.credit.ledger import CLOSING_DAY
 from caderneta.models import selection, tuning
 from caderneta.models import selection_jobs as jobs
+from caderneta.models.preparation import fit_partitions, training_data
 from caderneta.models.versions import ModelVersions
+from caderneta.models.workbench import Workbench
 from caderneta.operators.execution import small_table
 from tests.support import loss_of_shares, rows_of, write_inputs
 
@@ -127,3 +130,12 @@ def test_searches_without_folds_report_nothing(spark, tmp_path):
     empty = write_inputs(tmp_path, instalments=[], borrowers=[])
     assert jobs.recursive_feature_elimination(spark, empty).isEmpty()
     assert rows_of(jobs.temporal_model_tuning(spark, empty).where("is_best")) == [(3, 10, 0, 0, None, True)]
+
+
+def test_a_forest_depends_on_the_set_partitions_and_not_on_those_of_its_input(spark, tiny_dir):
+    examples, rankings = Workbench(spark, tiny_dir, None, CLOSING_DAY).train, []
+    for partitions in (1, 7):
+        with training_data(examples.repartition(partitions)) as data:
+            assert data.rows.rdd.getNumPartitions() == fit_partitions(spark) > 1
+            rankings.append([name for name, _, _ in selection.rank_by_importance(data)])
+    assert rankings[0] == rankings[1]

@@ -1,6 +1,7 @@
 """Jobs that apply and audit saved models. They share one folder, so that each model is trained once."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -31,9 +32,10 @@ def test_only_a_strictly_better_candidate_takes_over_and_can_be_rolled_back(stor
 
 def test_a_promotion_outlasts_a_later_run_without_drift(spark, sample_dir, out_dir, store):
     versions, old = ModelVersions(store, RETRAINED), date(2022, 7, 1)
-    training_jobs.drift_triggered_retrain(spark, sample_dir, out_dir, incumbent_before=old)
+    retrain = partial(training_jobs.drift_triggered_retrain, spark, sample_dir, out_dir, incumbent_before=old)
+    retrain()
     promoted = versions.active()
-    calm = training_jobs.drift_triggered_retrain(spark, sample_dir, out_dir, incumbent_before=old, as_of=date(2021, 12, 31))
+    calm = retrain(as_of=date(2021, 12, 31))
     assert rows_of(calm, "candidate") == [("incumbent",)]
     assert versions.active() == promoted and versions.facts(promoted)["fitted_from"]
 
@@ -61,8 +63,8 @@ def test_the_audit_counts_every_held_out_example_in_both_dimensions(spark, sampl
 def test_every_running_loan_is_provided_for(spark, sample_dir, sample_examples, models_dir):
     provisions = serving_jobs.loan_loss_provision(spark, sample_dir, models_dir)
     expected = f"""
-        SELECT loan_id, sum(greatest(due_cents - if(paid_cents > 0 AND paid_on <= '2025-06-30', paid_cents, 0), 0)) / 100
-            AS exposure
+        SELECT loan_id, sum(greatest(due_cents - if(paid_cents > 0 AND paid_on <= '2025-06-30', paid_cents, 0), 0))
+            / 100 AS exposure
         FROM ({plain_sql("current_instalments")}) JOIN loans USING (loan_id)
         WHERE purchased_on <= '2025-06-30' AND coalesce(default_on > '2025-06-30', true)
         GROUP BY loan_id HAVING exposure > 0"""

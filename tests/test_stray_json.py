@@ -11,7 +11,8 @@ NOON = datetime(2024, 2, 1, 12)
 
 def test_revenue_keeps_the_good_lines_and_records_and_quarantines_the_others(table):
     lines, records = '[{"h":1},["a","b","T","d","7","2020"],3,["short"]]', '[{"ano":2021,"uf":"AA"},5]'
-    payloads = [(1, "revenue_table", NOON, lines), (2, "revenue_records", NOON, records), (3, "revenue_table", NOON, "[")]
+    payloads = [(1, "revenue_table", NOON, lines), (2, "revenue_records", NOON, records)]
+    payloads.append((3, "revenue_table", NOON, "["))
     parsed = revenue.parse_revenue(table("macro_payloads", payloads))
     assert rows_of(revenue.state_revenue(parsed), "ano", "uf", "valor_texto") == [(2020, None, "7"), (2021, "AA", None)]
     assert rows_of(revenue.malformed_revenue(parsed), "payload_id", "position", "reason") == [

@@ -28,7 +28,8 @@ def household_quotes(first_id: int, price: str, observed_at: datetime, received_
 def states(spark):
     """Borrower 3 skips a quarter and so makes no move."""
     rows = [(1, Q1, 1), (1, Q2, 1), (1, Q3, 5), (2, Q1, 1), (2, Q2, 2), (2, Q3, 1), (3, Q1, 1), (3, Q3, 1)]
-    return small_table(spark, [*rows, (4, Q2, 1), (4, Q3, 1)], "borrower_id bigint, quarter_start date, payment_state int")
+    rows += [(4, Q2, 1), (4, Q3, 1)]
+    return small_table(spark, rows, "borrower_id bigint, quarter_start date, payment_state int")
 
 
 @pytest.fixture
@@ -67,7 +68,8 @@ def test_expected_loss_is_unknown_for_a_state_that_was_never_left(spark, states)
 
 
 def test_the_median_month_is_low_and_a_missing_month_ends_a_regime(spark):
-    months = [("IPCA", "Brasil", date(2024, month, 1), value) for month, value in {1: 1, 2: 2, 3: 4, 5: 3, 6: 0}.items()]
+    inflation = {1: 1, 2: 2, 3: 4, 5: 3, 6: 0}
+    months = [("IPCA", "Brasil", date(2024, month, 1), value) for month, value in inflation.items()]
     current = small_table(spark, months, "variavel string, localidade string, data date, valor double")
     assert rows_of(regimes.regime_periods(regimes.monthly_regimes(current))) == [
         (Q1, date(2024, 2, 29), "low", 2, 1.5),
@@ -89,8 +91,8 @@ def test_payment_behaviour_ignores_open_instalments_and_needs_two_payments_for_a
 
 def test_stress_needs_a_margin(table):
     seen = datetime(2024, 1, 5)
-    incomes = {1: 328.0, 2: 228.0, 3: 0.0}
-    borrowers = [dict(borrower_id=i, updated_at=seen, municipality_id=1, monthly_income=it) for i, it in incomes.items()]
+    incomes = [(1, 328.0), (2, 228.0), (3, 0.0)]
+    borrowers = [dict(borrower_id=i, updated_at=seen, municipality_id=1, monthly_income=it) for i, it in incomes]
     stress = context.financial_stress(
         table("borrowers", borrowers),
         table("instalments", [(1, 1, 1, 1, Q1, 7000, Q1, 2000, seen)]),
@@ -113,7 +115,8 @@ def test_late_quotes_and_reversals_count_from_the_quarter_they_arrive_in(table):
         table("municipalities", VILA),
         as_of=date(2024, 9, 30),
     )
-    assert rows_of(history, "quarter_start", "debt", "cost") == [(Q1, 50.0, 228.0), (Q2, 50.0, 456.0), (Q3, 70.0, 456.0)]
+    found = rows_of(history, "quarter_start", "debt", "cost")
+    assert found == [(Q1, 50.0, 228.0), (Q2, 50.0, 456.0), (Q3, 70.0, 456.0)]
 
 
 def test_a_loan_sees_only_the_figures_fetched_before_its_day(spark, table):
