@@ -27,8 +27,8 @@ CASES = {
     f"{ACCESS}\n[other]\n{RANDOM}": [("access", ACCESS)],
     f"{ACCESS}{' ' * 201}{RANDOM}": [("access", ACCESS)],
     f"client_id={RANDOM.replace('/', '').replace('+', '')}": [],
-    "Server=db.test;Uid=maria;Pwd=s3cr!tword;": [("endpoint", "db.test"), ("identifier", "maria"), ("secret", "s3cr!tword")],
-    "at pg://maria:hunter@db.test:5432/shop": [("identifier", "maria"), ("secret", "hunter"), ("endpoint", "db.test:5432")],
+    "Server=db.test;Uid=ana;Pwd=s3cr!tw;": [("endpoint", "db.test"), ("identifier", "ana"), ("secret", "s3cr!tw")],
+    "pg://ana:hunter@db.test:5432/shop": [("identifier", "ana"), ("secret", "hunter"), ("endpoint", "db.test:5432")],
     "login: maria\npassword: abcdef": [("identifier", "maria"), ("assign", "password: abcdef")],
 }
 
@@ -36,7 +36,9 @@ CASES = {
 def plain_strong_spans(text):
     assigned = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assigned, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
-    spans = [(kind, *it.span()) for kind, rule, i, least in rules for it in re.finditer(rule, text) if len(it[i]) >= least]
+    spans = [
+        (kind, *it.span()) for kind, rule, i, least in rules for it in re.finditer(rule, text) if len(it[i]) >= least
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -49,7 +51,8 @@ def test_the_scan_reads_whole_texts_and_loses_nothing_to_its_prefilter(spark):
     rows = odd_rows(*CASES, "filler " * 50_000 + f"passwd='{HEX}'", f"host=db.test {RANDOM}")
     found = rows_of(scan_secrets(documents(spark, rows)))
     assert found == in_order(
-        (doc_id, [(it.kind, it.start, it.end, linked) for it, linked in find_parts(text or "")]) for doc_id, text in rows
+        (doc_id, [(it.kind, it.start, it.end, linked) for it, linked in find_parts(text or "")])
+        for doc_id, text in rows
     )
     strong = [(doc_id, [span[:3] for span in spans if span.kind in STRONG_KINDS]) for doc_id, spans in found]
     assert strong == in_order((doc_id, plain_strong_spans(text or "")) for doc_id, text in rows)

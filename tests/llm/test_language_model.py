@@ -33,7 +33,8 @@ def add_one_scores(docs):
 def test_probabilities_sum_to_one_in_any_context():
     network, weights = random_network()
     for context in ([0, 0], [3, 11]):
-        assert np.exp(network.log_probabilities(weights, np.tile(context, (12, 1)), np.arange(12))).sum() == pytest.approx(1)
+        of_each_symbol = network.log_probabilities(weights, np.tile(context, (12, 1)), np.arange(12))
+        assert np.exp(of_each_symbol).sum() == pytest.approx(1)
 
 
 def test_a_context_never_reaches_into_the_text_before():

@@ -33,6 +33,7 @@ LAYOUTS = {
         <div class="x4">{REMARKS}</div><div class="x5">All rights reserved. <a href="/t">Terms</a></div>""",
     "table": f"<table><tr><td>{MENU}<td>{STORY}</table><div>Contact us</div>",
     "wrapped": f"<form><div class='with-sidebar'><nav>{MENU}</nav><article>{STORY}</article></div></form>",
+    "tagged": f"<article class='has-comments'>{STORY}</article><div id='comments'>{REMARKS * 3}</div>",
     "bare": STORY,
 }
 
@@ -97,7 +98,8 @@ def test_sample_pages_give_exactly_their_article(spark, labeller, sample_dir):
 def test_odd_pages(spark, labeller):
     long_story = [prose(i, 20) for i in range(3000)]
     cases = [(None, ""), ("", ""), ("just words", "just words"), (f"<nav>{MENU}</nav><footer>Bye</footer>", "")]
-    cases += [("<div>" * 20_000 + STORY, TEXT), (f"<nav>{MENU}</nav><p>" + "<p>".join(long_story), " ".join(long_story))]
+    cases += [("<div>" * 20_000 + STORY, TEXT)]
+    cases += [(f"<nav>{MENU}</nav><p>" + "<p>".join(long_story), " ".join(long_story))]
     rows = [(i or None, None, markup) for i, (markup, _) in enumerate(cases)] * 2
     pages = with_clashing_columns(small_table(spark, rows, SCHEMAS["pages"])).selectExpr("*", "1 AS text")
     found = extract_main_text(pages, labeller, carry=["page_id", "text", "a.b"])

@@ -88,7 +88,8 @@ def test_the_store_returns_odd_documents_in_order_and_any_token_by_position(spar
     stored = sorted(store.documents().collect(), key=lambda row: row.start)
     ids = [np.frombuffer(row.ids, "<u4").tolist() for row in stored]
     expected = zip(rows, whole_text_ids(WORD_VOCABULARY, [text for _, text in rows]))
-    assert in_order((row.doc_id, it) for row, it in zip(stored, ids)) == in_order((row[0], it + [2]) for row, it in expected)
+    found = in_order((row.doc_id, it) for row, it in zip(stored, ids))
+    assert found == in_order((row[0], it + [2]) for row, it in expected)
     assert [(row.doc_id,) for row in stored] == in_order(row[:1] for row in rows)
     assert [row.start for row in stored] == list(accumulate(map(len, ids[:-1]), initial=0))
     assert store.files().count() > 8

@@ -19,7 +19,8 @@ from tests.support import rows_of
 def test_voters_fire_by_strength_and_pattern():
     voters = Voters({"rude": ["fool", "zorg*"]}, {"threat": PATTERNS["threat"]})
     texts = ["foolish", "A FOOL!", "zorgy, zorgish " + prose(1, 500), "fool fool", "I will hurt you"]
-    fired = [[name for name in np.array(voters.names)[row] if "pooled" not in name] for row in voters.vote(pa.array(texts))]
+    names = np.array(voters.names)
+    fired = [[name for name in names[row] if "pooled" not in name] for row in voters.vote(pa.array(texts))]
     strengths = ["rude_once", "rude_repeatedly", "rude_densely"]
     assert fired == [[], strengths[:1], strengths[:2], strengths, ["threat"]]
 
@@ -40,7 +41,8 @@ def test_the_label_model_recovers_accuracies_and_an_echo_without_labels():
 def test_words_are_learned_from_labels_and_beyond_the_voters(spark):
     def abuse(i):
         # 'blargh' never occurs in a labelled document, only beside known insults in unlabelled ones.
-        return f"zorg{'aeiou'[i % 5]}n zorg{'klmnprs'[i % 7]}a" if i % 8 else "idiot, moron" + " blargh" * 2 * (i >= 200)
+        english = "idiot, moron" + " blargh" * 2 * (i >= 200)
+        return f"zorg{'aeiou'[i % 5]}n zorg{'klmnprs'[i % 7]}a" if i % 8 else english
 
     texts = [f"{prose(i)} {abuse(i)}" if i % 4 == 0 else prose(i) for i in range(1, 401)]
     marks = [(i - 1, int(i % 4 == 0)) for i in range(1, 200)] + [(0, 1), (1, 0), (2, None), (4, 7), (None, 1), (777, 1)]
