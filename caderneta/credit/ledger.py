@@ -22,7 +22,6 @@ def instalment_versions(instalments: DataFrame) -> DataFrame:
     """Every version with the days on which it was recorded and replaced, to tell what was known at a past date.
 
     is_first marks an instalment's earliest version, whose schedule counts as known from the purchase on.
-    was_paid says that the version before already showed a payment.
     """
     history = Window.partitionBy("instalment_id").orderBy("recorded_at")
     return instalments.withColumns(
@@ -30,7 +29,6 @@ def instalment_versions(instalments: DataFrame) -> DataFrame:
             "recorded_on": F.to_date("recorded_at"),
             "replaced_on": F.to_date(F.lead("recorded_at").over(history)),
             "is_first": F.lag("recorded_at").over(history).isNull(),
-            "was_paid": F.lag(paid_by(F.col("paid_on")), default=False).over(history),
         }
     )
 

@@ -40,9 +40,11 @@ def _with_clusters(rows: DataFrame, groups: int, starts: int) -> DataFrame:
     """Equal rows are one weighted point, and the tightest result of several starts wins."""
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol=VECTOR)
     points = assembler.transform(placed_for_fitting(stash(rows.groupBy(*SHARES).count()), SHARES))
-    if points.isEmpty():
+    if (distinct := points.count()) < 2:
         return rows.withColumn("cluster", F.lit(0))
-    options = {"k": groups, "weightCol": "count", "predictionCol": "cluster", "maxIter": 100, "tol": 0.0}
+    # The solver by blocks fails when a start finds fewer than k centres.
+    options = {"k": min(groups, distinct), "solver": "row", "maxIter": 100, "tol": 0.0}
+    options |= {"weightCol": "count", "predictionCol": "cluster"}
     models = concurrently(lambda start: KMeans(seed=SEED + start, **options).fit(points), range(starts))
     tightest = min(models, key=lambda model: round(model.summary.trainingCost, 6))
     return tightest.transform(assembler.transform(rows)).drop(VECTOR)
