@@ -125,7 +125,8 @@ class LogBilinear:
     def train(self, weights: Weights, symbols: np.ndarray, offsets: np.ndarray, seed: int) -> Weights:
         """The weights after one pass of Adagrad over every position of the texts, in an order drawn from `seed`."""
         settings, random = self.settings, np.random.default_rng([self.settings.seed, seed])
-        weights = {name: values.copy() for name, values in weights.items()}
+        # An array that was sent to a task has its own copy of its type, and np.add.at is fast only with numpy's.
+        weights = {name: values.copy().view(np.float32) for name, values in weights.items()}
         squares = {name: np.ones_like(values) for name, values in weights.items()}
         contexts = self.contexts(symbols, offsets)
         # A few positions come twice, to fill the last noise group.
