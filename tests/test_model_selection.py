@@ -117,10 +117,10 @@ def test_the_parzen_search_homes_in_on_a_planted_optimum(spark):
 
 
 def test_bayesian_tuning_saves_its_best_attempt(spark, sample_dir, sample_examples, out_dir, store):
-    attempts = jobs.bayesian_model_tuning(spark, sample_dir, out_dir, waves=2, per_wave=2, fold_count=1).toPandas()
+    attempts = jobs.bayesian_model_tuning(spark, sample_dir, out_dir, waves=2, per_wave=2).toPandas()
     (best,) = attempts[attempts.is_best].itertuples()
     assert list(attempts.wave) == [1, 1, 2, 2] and best.mean_log_loss == attempts.mean_log_loss.min()
-    assert best.mean_log_loss < 0.9 * fold_loss_of_shares(sample_examples, VALIDATION_QUARTERS[-1])
+    assert best.mean_log_loss < 0.9 * np.mean([fold_loss_of_shares(sample_examples, it) for it in VALIDATION_QUARTERS])
     versions = ModelVersions(store, "state_tuned_forest")
     (forest,) = versions.load(versions.active()).learners
     assert (forest.getMaxDepth(), forest.getMinInstancesPerNode()) == (best.max_depth, best.leaf_rows)
