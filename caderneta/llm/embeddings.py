@@ -1,7 +1,8 @@
 """Near-duplicate vectors: p-stable hashing proposes pairs, and their exact cosine decides.
 
-Only bucket numbers are shuffled at first; a vector follows them only into buckets where it has company. Three
-things keep a large group of copies affordable without losing a link:
+Vectors do not follow their buckets, which would shuffle them once per table. A short sketch does, and splits each
+bucket into circles of vectors that may be close. Only members of a circle are fetched for the exact check, once
+for a circle that forms in many tables. Three things keep a large group of copies affordable without losing a link:
 
 - Equal vectors are hashed and compared once, and count with their number of copies.
 - Vectors within half the linking angle of one centre all link with each other, by the triangle inequality. Pairs
@@ -18,6 +19,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,7 @@ from caderneta.llm.batches import Batches, Columns, map_batches, named, whole_gr
 from caderneta.llm.components import Links, roots, with_components
 from caderneta.llm.ragged import matrix_rows
 from caderneta.llm.rows import bounded_sample, salt_by
-from caderneta.llm.stable_hashing import StableHash, unit_vectors
+from caderneta.llm.stable_hashing import SignSketch, StableHash, unit_vectors
 from caderneta.operators.execution import fan_out, measure, stash
 from caderneta.operators.lookups import join_lookup
 
@@ -36,11 +38,41 @@ _LEAST_CROWD = 8
 _NO_CLIQUE = -1
 
 _PAIRS_AT_ONCE = 2**18
+_SKETCH = SignSketch()
+
+_TILE = ("bucket", "low", "high")
+# A circle is known by its smallest node and a hash of all its nodes.
+_CIRCLE = ("first", "members")
 
 _USABLE = "forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
 _DIGEST = "struct(xxhash64(vector) AS high, xxhash64(size(vector), vector) AS low)"
 
 
+def _close_pairs(
+    points: np.ndarray, least: float, offsets: np.ndarray, part: np.ndarray, clique: np.ndarray
+) -> Iterator[Links]:
+    """The pairs with a dot product of at least `least`, less those inside a clique.
+
+    In each group of rows that `offsets` marks, these are sought between its two parts, or inside its only one.
+    """
+    held, waiting = [], 0
+    for start, stop in pairwise(offsets.tolist()):
+        middle = start + int(np.searchsorted(part[start:stop], 1))
+        is_diagonal = part[start] < 0
+        other = start if is_diagonal else middle
+        a, b = np.nonzero(points[start:middle] @ points[other:stop].T >= least)
+        if is_diagonal:
+            a, b = a[a < b], b[a < b]
+        if len(a):
+            held.append((a + start, b + other))
+            waiting += len(a)
+        if waiting >= _PAIRS_AT_ONCE or held and stop == offsets[-1]:
+            a, b = np.concatenate(held, axis=1)
+            across = (clique[a] != clique[b]) | (clique[a] == _NO_CLIQUE)
+            yield a[across], b[across]
+            held, waiting = [], 0
+
+
 @dataclass(frozen=True)
 class _Search:
     threshold: float
@@ -58,40 +90,37 @@ class _Search:
     def hash_vectors(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for rows, units in unit_vectors(batch["vector"]):
-                buckets = matrix_rows(self.hashing.buckets(units))
-                yield batch["node"].take(rows), batch["copies"].take(rows), self.cliques(units), buckets
-
-    def compare_tiles(self, batches: Batches) -> Iterator[Columns]:
+                node, copies = (batch[name].take(rows) for name in ("node", "copies"))
+                yield node, copies, self.cliques(units), _SKETCH.of(units), matrix_rows(self.hashing.buckets(units))
+
+    def screen_tiles(self, batches: Batches) -> Iterator[Columns]:
+        """The rows whose sketch is close to another in their tile, each with the circle that such pairs connect."""
+        least = _SKETCH.least_product(self.threshold)
+        for batch, offsets in whole_groups(batches, _TILE):
+            node, clique, table, part = (batch[name].to_numpy() for name in ("node", "clique", "table", "part"))
+            circle = np.arange(len(node))
+            for a, b in _close_pairs(_SKETCH.signs(batch["sketch"]), least, offsets, part, clique):
+                circle = roots(len(node), circle[a], circle[b])[circle]
+            first, members = node.copy(), np.zeros(len(node), np.int64)
+            np.minimum.at(first, circle, node)
+            np.add.at(members, circle, pd.util.hash_array(node).view(np.int64))
+            rows = np.flatnonzero(np.bincount(circle)[circle] > 1)
+            yield first[circle[rows]], members[circle[rows]], node[rows], clique[rows], table[rows], part[rows]
+
+    def compare_circles(self, batches: Batches) -> Iterator[Columns]:
         """Per linked vector: its node, a node it is connected to, and the copies it newly links with."""
-        for batch, offsets in whole_groups(batches, ["bucket", "low", "high"]):
+        for batch, offsets in whole_groups(batches, _CIRCLE):
             for rows, units in unit_vectors(batch["vector"]):
                 node, copies, clique, table, part = (
                     batch[name].to_numpy()[rows] for name in ("node", "copies", "clique", "table", "part")
                 )
-                for a, b in self._close_pairs(units, part, np.unique(np.searchsorted(rows, offsets))):
-                    across = (clique[a] != clique[b]) | (clique[a] == _NO_CLIQUE)
-                    a, b = self._first_meetings(units, a[across], b[across], table)
+                bounds = np.unique(np.searchsorted(rows, offsets))
+                for close in _close_pairs(units, self.threshold, bounds, part, clique):
+                    a, b = self._first_meetings(units, *close, table)
                     linked = np.bincount(np.concatenate([a, b]), copies[np.concatenate([b, a])], len(rows))
                     found = np.flatnonzero(linked)
                     yield node[found], node[roots(len(rows), a, b)[found]], linked[found].astype(np.int64)
 
-    def _close_pairs(self, units: np.ndarray, part: np.ndarray, offsets: np.ndarray) -> Iterator[Links]:
-        """The pairs at or above the threshold: between the two parts of each tile, or inside its only one."""
-        held, waiting = [], 0
-        for start, stop in pairwise(offsets.tolist()):
-            middle = start + int(np.searchsorted(part[start:stop], 1))
-            is_diagonal = part[start] < 0
-            other = start if is_diagonal else middle
-            a, b = np.nonzero(units[start:middle] @ units[other:stop].T >= self.threshold)
-            if is_diagonal:
-                a, b = a[a < b], b[a < b]
-            if len(a):
-                held.append((a + start, b + other))
-                waiting += len(a)
-            if waiting >= _PAIRS_AT_ONCE or held and stop == offsets[-1]:
-                yield np.concatenate(held, axis=1)
-                held, waiting = [], 0
-
     def _first_meetings(self, units: np.ndarray, a: np.ndarray, b: np.ndarray, table: np.ndarray) -> Links:
         """Leave each pair to the first table in which it shares a bucket, so that it is counted once."""
         involved, ends = np.unique([a, b], return_inverse=True)
@@ -113,13 +142,13 @@ def _crowd_centres(distinct: DataFrame, threshold: float) -> list[np.ndarray]:
     return centres
 
 
-def _tiles(hashed: DataFrame, distinct: DataFrame, part_size: int) -> DataFrame:
-    """Each vector once per tile that it is compared in; part is 0 or 1 for its side, and -1 on the diagonal.
+def _tiles(hashed: DataFrame, part_size: int) -> DataFrame:
+    """Each sketch once per tile that it is compared in; part is 0 or 1 for its side, and -1 on the diagonal.
 
     In a large bucket, vectors outside cliques fill the first parts. Those of a clique that has the bucket to
     itself meet only these.
     """
-    entries = hashed.select("node", "clique", F.posexplode("buckets").alias("table", "bucket"))
+    entries = hashed.select("node", "clique", "sketch", F.posexplode("buckets").alias("table", "bucket"))
     in_clique = F.nullif("clique", F.lit(_NO_CLIQUE))
     sizes = entries.groupBy("bucket").agg(
         F.count("*").alias("size"),
@@ -134,23 +163,27 @@ def _tiles(hashed: DataFrame, distinct: DataFrame, part_size: int) -> DataFrame:
     )
     is_tight = f"clique != {_NO_CLIQUE} AND tight_parts > 0"
     placed = join_lookup(entries, measure(shared), ["bucket"], salt_by(entries, "node")).selectExpr(
-        "node",
-        "clique",
-        "table",
-        "bucket",
+        *("node", "clique", "sketch", "table", "bucket"),
         f"if({is_tight}, loose_parts + pmod(hash(node), tight_parts), pmod(hash(node), loose_parts)) AS own",
         f"if({is_tight} AND one_clique, loose_parts, loose_parts + tight_parts) AS reach",
     )
-    loaded = placed.join(distinct.select("node", "copies", "vector"), "node")
-    return loaded.withColumn("other", F.expr("explode(sequence(0, reach - 1))")).selectExpr(
+    return placed.withColumn("other", F.expr("explode(sequence(0, reach - 1))")).selectExpr(
         "bucket",
         "least(own, other) AS low",
         "greatest(own, other) AS high",
         "if(own = other, -1, int(own > other)) AS part",
-        *("table", "node", "copies", "clique", "vector"),
+        *("table", "node", "clique", "sketch"),
     )
 
 
+def _circles(tiles: DataFrame, search: _Search) -> DataFrame:
+    """The members of each circle, in the first table that forms it. All its pairs have met by then."""
+    ordered = fan_out(tiles, *_TILE).sortWithinPartitions(*_TILE, "part")
+    schema = "first bigint, members bigint, node bigint, clique int, table int, part int"
+    by_member = map_batches(ordered, search.screen_tiles, schema).groupBy(*_CIRCLE, "node", "clique")
+    return by_member.agg(F.min("table").alias("table"), F.min_by("part", "table").alias("part"))
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     id_column: str = "vec_id",
@@ -174,11 +207,11 @@ def near_duplicate_vectors(
     distinct = stash(counted.selectExpr("*", f"{_DIGEST} AS digest", "monotonically_increasing_id() AS node"))
     search = _Search(threshold, hashing, _crowd_centres(distinct, threshold))
 
-    hashed_schema = "node bigint, copies bigint, clique int, buckets array<bigint>"
+    hashed_schema = "node bigint, copies bigint, clique int, sketch binary, buckets array<bigint>"
     hashed = stash(map_batches(distinct.drop("digest"), search.hash_vectors, hashed_schema))
-    tile = ("bucket", "low", "high")
-    tiles = fan_out(_tiles(hashed, distinct, part_size), *tile).sortWithinPartitions(*tile, "part")
-    found = stash(map_batches(tiles, search.compare_tiles, "node bigint, root bigint, linked bigint"))
+    loaded = stash(_circles(_tiles(hashed, part_size), search)).join(distinct.drop("digest"), "node")
+    circles = fan_out(loaded, *_CIRCLE).sortWithinPartitions(*_CIRCLE, "part")
+    found = stash(map_batches(circles, search.compare_circles, "node bigint, root bigint, linked bigint"))
 
     tight = hashed.where(F.col("clique") != _NO_CLIQUE)
     totals = tight.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
+from caderneta.llm.ragged import pack, unpack
+
 _BLOCK_ROWS = 256
 
 
@@ -58,3 +60,32 @@ class StableHash:
             cells = np.floor(block @ directions + shifts).astype(np.int64).reshape(-1, *shape)
             buckets[start : start + _BLOCK_ROWS] = np.einsum("ntp,tp->nt", cells, mixers) + origins
         return buckets
+
+
+@dataclass(frozen=True)
+class SignSketch:
+    """The signs of `bits` further projections, which tell strangers in a bucket apart without their vectors.
+
+    Two vectors differ in a sign with probability angle / pi (Charikar, 2002), whatever their dimension.
+    """
+
+    bits: int = 256
+    seed: int = 2
+
+    def of(self, units: np.ndarray) -> pa.Array:
+        """The signs of each row, packed into bytes."""
+        directions = np.random.default_rng([self.seed, units.shape[1]]).normal(size=(units.shape[1], self.bits))
+        packed = np.packbits(units @ directions > 0, axis=1)
+        return pack(packed.ravel(), np.arange(len(units) + 1) * packed.shape[1])
+
+    def signs(self, sketches: pa.Array) -> np.ndarray:
+        """A row of -1 and 1 per sketch."""
+        packed = unpack(sketches)[0].reshape(len(sketches), -1)
+        return 2 * np.unpackbits(packed, axis=1, count=self.bits).astype(np.float32) - 1
+
+    def least_product(self, cosine: float, miss: float = 1e-9) -> int:
+        """The dot product that the `signs` of two vectors with this cosine reach, but for a chance of `miss`."""
+        one = math.acos(cosine) / math.pi
+        chances = [math.comb(self.bits, n) * (1 - one) ** n * one ** (self.bits - n) for n in range(self.bits + 1)]
+        agreeing = int(np.searchsorted(np.cumsum(chances), miss, "right"))
+        return 2 * agreeing - self.bits

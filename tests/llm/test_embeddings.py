@@ -2,7 +2,7 @@ import numpy as np
 import pytest
 
 from caderneta.llm.embeddings import near_duplicate_vectors
-from caderneta.llm.stable_hashing import StableHash
+from caderneta.llm.stable_hashing import SignSketch, StableHash
 from caderneta.operators.execution import small_table
 from tests.llm.corpus import in_order, smallest_connected, with_clashing_columns
 from tests.support import rows_of
@@ -26,7 +26,22 @@ def test_pairs_at_the_threshold_meet_as_often_as_promised_and_strangers_hardly_e
     assert hashing.recall(0.95) > 0.995 and meeting(other) < 0.005
 
 
-def test_links_and_components_match_brute_force(spark):
+@pytest.mark.parametrize("dimensions", [16, 700])
+def test_sketches_let_every_close_pair_through_and_hardly_a_stranger(dimensions):
+    first, other = units(np.random.default_rng(3).normal(size=(2, 5000, dimensions)))
+    other = units(other - first * (first * other).sum(axis=1, keepdims=True))
+    sketch = SignSketch()
+
+    def passing(second, threshold):
+        products = (sketch.signs(sketch.of(first)) * sketch.signs(sketch.of(second))).sum(axis=1)
+        return (products >= sketch.least_product(threshold)).mean()
+
+    assert [passing(it * first + (1 - it**2) ** 0.5 * other, it) for it in (0.5, 0.95, 1)] == [1, 1, 1]
+    assert passing(other, 0.95) < 0.001
+
+
+@pytest.mark.parametrize("part_size", [16, 512])
+def test_links_and_components_match_brute_force(spark, part_size):
     random = np.random.default_rng(2)
     centres = units(random.normal(size=(3, 16)))
     # A tight crowd with a fringe, a loose one, a chain whose ends are far apart, equal copies and strangers.
@@ -46,7 +61,7 @@ def test_links_and_components_match_brute_force(spark):
     expected += [*[(600, 3, 600, True)] * 2, (601, 3, 600, False), (None, 3, 600, False), (602, 0, 602, True)]
 
     vectors = with_clashing_columns(small_table(spark, rows, SCHEMA))
-    found = near_duplicate_vectors(vectors, hashing=StableHash(tables=24, projections=6), part_size=16)
+    found = near_duplicate_vectors(vectors, hashing=StableHash(tables=24, projections=6), part_size=part_size)
     assert rows_of(found.drop("component_size")) == in_order(expected)
 
 
