@@ -56,11 +56,11 @@ def exposure(instalments: DataFrame, as_of: date, per: str = "borrower_id") -> D
     return current_instalments(instalments).groupBy(per).agg((F.sum(open_cents) / 100).alias("exposure"))
 
 
-def with_borrower_as_of(facts: DataFrame, day: Column, borrowers: DataFrame, *columns: str) -> DataFrame:
+def with_borrower_as_of(loans: DataFrame, day: Column, borrowers: DataFrame, *columns: str) -> DataFrame:
     """Add `columns` of the borrower's record as it stood at the end of `day`; null if there was none yet."""
     record = {"_record": F.struct("updated_at", *columns)}
-    known = as_of_day(facts, day, borrowers, F.to_date("updated_at"), "borrower_id", record)
-    return known.select(*facts.columns, *[f"_record.{name}" for name in columns])
+    known = as_of_day(loans, "loan_id", day, borrowers, F.to_date("updated_at"), "borrower_id", record)
+    return known.select(*loans.columns, *[f"_record.{name}" for name in columns])
 
 
 def with_borrower_at_quarter_end(quarters: DataFrame, borrowers: DataFrame, *columns: str) -> DataFrame:

@@ -10,12 +10,12 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from caderneta.sources.folders import Location, scratch_folder
+from caderneta.sources.folders import scratch_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,14 +23,6 @@ Result = TypeVar("Result")
 # A result of at most this many uncompressed bytes may be broadcast, or sorted by a single task.
 SMALL_BYTES = 32 * 2**20
 
-_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
-
-
-def _write_and_read(rows: DataFrame, folder: Location, options: Mapping[str, str]) -> DataFrame:
-    path = (folder / "rows").uri
-    rows.write.options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
 
 def stash(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder and return them as a plain Parquet scan.
@@ -38,7 +30,9 @@ def stash(rows: DataFrame) -> DataFrame:
     Use it where several branches read one costly result. Unlike a cache it survives the loss of executors,
     and the planner sees its true size when it chooses how to join it.
     """
-    return _write_and_read(rows, scratch_folder(rows.sparkSession), {})
+    path = (scratch_folder(rows.sparkSession) / "rows").uri
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -53,14 +47,30 @@ class Measured:
         return Measured(step(self.rows), self.is_small)
 
 
+def _bytes_in_memory(value: Column, kind: DataType) -> Column | int:
+    """About what a value takes in one of Spark's rows: eight bytes, plus any content of varying length."""
+    if isinstance(kind, StructType):
+        return sum(_bytes_in_memory(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_in_memory(F.map_entries(value), ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.expr("0L"), lambda total, it: total + _bytes_in_memory(it, kind.elementType))
+        return 8 + F.coalesce(elements, F.lit(0))
+    if isinstance(kind, (StringType, BinaryType)):
+        return 8 + F.coalesce(F.octet_length(value), F.lit(0))
+    return 8
+
+
 def measure(rows: DataFrame) -> Measured:
     """`stash` a reduced result whose size decides the next step's plan.
 
-    It is stored uncompressed, so that the size of its files tells how much memory it would take.
+    Its bytes are added up while it is written, since compressed files say little about the memory it would take.
     """
-    folder = scratch_folder(rows.sparkSession)
-    stored = _write_and_read(rows, folder, _UNCOMPRESSED)
-    return Measured(stored, folder.size_bytes() <= SMALL_BYTES)
+    row_bytes = sum(_bytes_in_memory(F.col(f"`{it.name.replace('`', '``')}`"), it.dataType) for it in rows.schema)
+    size = Observation()
+    stored = stash(rows.observe(size, F.sum(F.lit(row_bytes)).alias("bytes")))
+    return Measured(stored, (size.get["bytes"] or 0) <= SMALL_BYTES)
 
 
 def compute_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

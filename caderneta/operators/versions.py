@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caderneta.functions.dates import quarter_of, quarters_between
-from caderneta.operators.execution import stash
+from caderneta.operators.execution import shuffle_partitions, stash
 from caderneta.operators.ordering import SLICE, in_slices
 
 
@@ -27,30 +27,35 @@ def latest_versions(rows: DataFrame, key: str, version: str, *aggregates: Column
     return rows.groupBy(key).agg(*columns, *aggregates)
 
 
-def _timeline(facts: DataFrame, news: DataFrame, key: str, names: list[str], last_slot: int) -> DataFrame:
-    """Per key and `_slot` of either side, the greatest value up to `last_slot` slots away."""
-    so_far = Window.partitionBy(key).orderBy("_slot").rowsBetween(Window.unboundedPreceding, last_slot)
-    return (
-        facts.select(key, "_slot")
-        .unionByName(news.select(key, "_slot", *names), allowMissingColumns=True)
-        .groupBy(key, "_slot")
-        .agg(*[F.max(name).alias(name) for name in names])
-        .withColumns({name: F.max(name).over(so_far) for name in names})
-    )
-
-
 def as_of_day(
-    facts: DataFrame, day: Column, news: DataFrame, known_from: Column, key: str, values: Mapping[str, Column]
+    facts: DataFrame,
+    fact_id: str,
+    day: Column,
+    news: DataFrame,
+    known_from: Column,
+    key: str,
+    values: Mapping[str, Column],
 ) -> DataFrame:
     """Add to each fact the greatest of each value among its key's `news` with `known_from` <= `day`.
 
     Values are structs that lead with the fields deciding which is the latest. Both sides are reduced to one
     row per key and day before anything is sorted, so the calendar bounds the work per key, and facts are
-    never multiplied by versions.
+    never multiplied by versions. A day's answer is copied once per salt, taken from `fact_id`, that asks for it,
+    so the facts of one key and day spread over all tasks.
     """
-    facts = facts.withColumn("_slot", day)
-    news = news.withColumns({"_slot": known_from, **values})
-    return facts.join(_timeline(facts, news, key, list(values), 0), [key, "_slot"], "left").drop("_slot")
+    salt = F.pmod(F.xxhash64(fact_id), F.lit(shuffle_partitions(facts)))
+    facts = facts.withColumns({"_day": day, "_salt": salt})
+    news = news.select(key, known_from.alias("_day"), *[value.alias(name) for name, value in values.items()])
+    so_far = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
+    answers = (
+        facts.select(key, "_day", "_salt")
+        .unionByName(news, allowMissingColumns=True)
+        .groupBy(key, "_day")
+        .agg(F.collect_set("_salt").alias("_salt"), *[F.max(name).alias(name) for name in values])
+        .withColumns({name: F.max(name).over(so_far) for name in values})
+        .withColumn("_salt", F.explode("_salt"))
+    )
+    return facts.join(answers, [key, "_day", "_salt"], "left").drop("_day", "_salt")
 
 
 def as_of_quarter(quarters: DataFrame, news: DataFrame, known_at: str, key: str, value: Column, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from caderneta.operators.execution import compute_once, concurrently, measure, s
 from caderneta.operators.lookups import join_lookup
 from caderneta.operators.ordering import SLICE, in_slices, number_rows, with_preceding
 from caderneta.operators.statistics import area_under_roc, describe, sliced_by_score
-from caderneta.operators.versions import as_of_instant, hold_through_quarters, latest_versions
+from caderneta.operators.versions import as_of_day, as_of_instant, hold_through_quarters, latest_versions
 from tests.support import assert_same_rows, final_plan, rows_of
 
 EXTREMES = [-1e300, -2.0, -1.0, -5e-324, 0.0, 5e-324, 1e-9, 1.0, 1.0000001, 1.0002, 1e300]
@@ -101,6 +101,17 @@ def test_as_of_join_matches_looking_at_all_versions(events):
     assert_same_rows(as_of_instant(facts, "at", news, "since", "key", value, "known"), expected)
 
 
+def test_as_of_day_matches_looking_at_all_versions_and_joins_by_salt(events):
+    facts = events.where("id % 4 > 0")
+    news = events.where("id % 4 = 0").selectExpr("key", "date(at) AS since", "id AS edition")
+    value, day = F.struct("since", "edition"), F.to_date("at")
+    every_version = facts.join(news, "key", "left").groupBy(*facts.columns)
+    expected = every_version.agg(F.max(F.when(F.col("since") <= day, value)).alias("known"))
+    found = as_of_day(facts, "id", day, news, F.col("since"), "key", {"known": value}).select(expected.columns)
+    assert_same_rows(found, expected)
+    assert any("Join" in line and "_salt" in line for line in final_plan(found).splitlines())
+
+
 def test_the_latest_version_wins_even_with_nulls(spark):
     versions = small_table(spark, [(1, 1, "paid"), (1, 2, None), (1, 2, None)], "id int, version int, note string")
     assert rows_of(latest_versions(versions, "id", "version")) == [(1, 2, None)]
@@ -121,8 +132,10 @@ def test_a_lookup_join_equals_a_plain_join(spark, events, either_size, how):
     assert ("_salt" in final_plan(joined)) == (either_size == "large")
 
 
-def test_rows_that_compress_well_are_measured_at_their_full_size(spark):
-    megabyte = F.repeat(F.lit("x"), 2**20).alias("text")
+@pytest.mark.parametrize("shape", ["{}", "array(named_struct('inner', array({}, NULL)), NULL)", "map(1, binary({}))"])
+def test_rows_that_compress_well_are_measured_at_their_full_size(spark, shape):
+    megabyte = F.expr(shape.format(f"repeat('x', {2**20})")).alias("a.b")
+    assert measure(spark.range(0).select(megabyte)).is_small
     assert measure(spark.range(2).select(megabyte)).is_small
     assert not measure(spark.range(execution.SMALL_BYTES // 2**20).select(megabyte)).is_small
 
