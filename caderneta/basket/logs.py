@@ -33,8 +33,11 @@ def parse_logs(logs: DataFrame) -> DataFrame:
 
 
 def malformed_logs(parsed: DataFrame) -> DataFrame:
-    """The logs that could not be read, with the reason."""
-    return parsed.where("log IS NULL").selectExpr("log_id", "log_name", "if(is_empty, 'empty', 'malformed') AS reason")
+    """What could not be read, with the reason: whole logs, and single entries of a file list by their position."""
+    whole = parsed.where("log IS NULL").selectExpr("log_id", "log_name", "if(is_empty, 'empty', 'malformed') AS reason")
+    entries = parsed.select("log_id", "log_name", F.posexplode("log.arquivos_coletados").alias("position", "entry"))
+    stray = entries.where("entry IS NULL").drop("entry").withColumn("reason", F.lit("unreadable_element"))
+    return stray.unionByName(whole, allowMissingColumns=True)
 
 
 def runs(parsed: DataFrame) -> DataFrame:
@@ -62,7 +65,7 @@ def runs(parsed: DataFrame) -> DataFrame:
 
 def collected_files(parsed: DataFrame) -> DataFrame:
     """One row per file that a run reports to have collected."""
-    files = parsed.select("log_id", F.inline("log.arquivos_coletados"))
+    files = parsed.select("log_id", F.inline(F.array_compact("log.arquivos_coletados")))
     return files.withColumn("timestamp", parse_iso_time(F.col("timestamp")))
 
 

@@ -32,5 +32,8 @@ def test_series_keep_their_first_map_whatever_stands_beside_it(table):
 
 def test_a_log_counts_every_list_element_and_must_be_one_object(table):
     mixed, escaping = '{"arquivos_coletados":[{"tamanho_kb":2.5},"x"],"erros":[1,{}]}', '{"sucessos":1},"x":{"y":2}'
-    runs = logs.runs(logs.parse_logs(table("collection_logs", [(1, "a", mixed), (2, "b", escaping)])))
-    assert rows_of(runs, "log_id", "arquivos", "erros", "tamanho_kb") == [(1, 2, 2, 2.5)]
+    parsed = logs.parse_logs(table("collection_logs", [(1, "a", mixed), (2, "b", escaping)]))
+    assert rows_of(logs.runs(parsed), "log_id", "arquivos", "erros", "tamanho_kb") == [(1, 2, 2, 2.5)]
+    assert rows_of(logs.collected_files(parsed), "log_id", "tamanho_kb") == [(1, 2.5)]
+    rejected = rows_of(logs.malformed_logs(parsed), "log_id", "position", "reason")
+    assert rejected == [(1, 1, "unreadable_element"), (2, None, "malformed")]
