@@ -16,7 +16,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from caderneta.operators.execution import concurrently, small_table
+from caderneta.operators.execution import concurrently, gather_by, small_table
 from caderneta.sources.folders import Location, fresh_folder
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,10 @@ log = logging.getLogger(__name__)
 _PREFIX = "snapshot="
 _COMMIT = "_commit.json"
 
+# A partition is compacted once it has more than so many folders of less than this size.
+MOST_SMALL_FOLDERS = 16
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 # CSV options under which quotes, line breaks, padding, empty text and microseconds read back unchanged.
 _CSV = {
     "header": "true",
@@ -159,10 +163,27 @@ class Store:
             added = [folder for folder in previous["folders"] if folder.startswith(previous["snapshot"])]
             return self._load(name, {**previous, "folders": added})
         if previous:
+            if previous["partition_by"] != partition_by:
+                raise ValueError(f"'{name}' is stored with other partitions; start over in a new folder")
             retired = set(_folders_of(previous, replacing))
             inherited = [folder for folder in previous["folders"] if folder not in retired]
         return self._commit(name, rows, partition_by, "parquet", tag, inherited)
 
+    def compact(self, name: str, partitions: Iterable, order: str) -> None:
+        """Where amendments have left many small folders in one of `partitions`, merge them, sorted by `order`.
+
+        The rows stay the same. Large folders are never rewritten, so the cost does not grow with the table.
+        """
+        record, merged = self._newest(name), []
+        for folders in (_folders_of(record, [value]) for value in partitions):
+            if len(folders) > MOST_SMALL_FOLDERS:
+                small = [it for it in folders if (self.root / name / it).size_bytes() < SMALL_FOLDER_BYTES]
+                merged += small if len(small) > MOST_SMALL_FOLDERS else []
+        if merged:
+            column, kept = record["partition_by"], [it for it in record["folders"] if it not in merged]
+            rows = gather_by(self._load(name, {**record, "folders": merged}), column)
+            self._commit(name, rows.sortWithinPartitions(column, order), column, "parquet", None, kept)
+
     def _commit(self, name, rows, partition_by, file_format, tag, inherited) -> DataFrame:
         snapshots = self.snapshots(name)
         target = snapshots.begin()

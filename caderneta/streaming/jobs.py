@@ -15,8 +15,6 @@ from caderneta.sources.store import Store
 from caderneta.streaming import quotes, scores, workbooks
 from caderneta.streaming.feeds import DEFAULT_BATCHES, Feed
 
-PRICE_INDEX = "running_price_index"
-
 
 def stream_workbook_ingest(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, batches: int = DEFAULT_BATCHES
@@ -45,8 +43,8 @@ def stream_price_index(
     store = Store(spark, out_dir)
     feed = Feed(store, "price_index")
     index = quotes.running_index(feed.read(data_dir, "price_quotes", batches))
-    feed.catch_up(index, lambda current, tag: store.write(PRICE_INDEX, current, tag=tag), mode="complete")
-    return store.read(PRICE_INDEX)
+    feed.catch_up(index, partial(quotes.update_index, store), mode="update")
+    return store.read(quotes.PRICE_INDEX)
 
 
 def stream_sliding_metrics(

@@ -3,7 +3,8 @@
 A watermark would let a copy through, or drop a late original, once it is old enough; and without one the
 state store would have to hold every key for ever. So the stored table itself is the memory: it is
 partitioned by month and sorted by time, and a batch is checked only against the stretch of each month that it
-touches. The scan skips the rest, so one late row is compared with the rows of its own instant or day.
+touches. The scan skips the rest, so one late row is compared with the rows of its own instant or day. The
+small folders that batches leave in a month are merged from time to time.
 """
 
 from __future__ import annotations
@@ -36,9 +37,13 @@ def append_unseen(
     unseen = rows.distinct()
     if ledgers := [name for name in known_in or [table] if store.exists(name)]:
         spans = rows.groupBy(MONTH).agg(F.min(time).cast("string"), F.max(time).cast("string")).collect()
+        months = [it[MONTH] for it in spans]
+        # A batch that is tried again finds what it added by its tag, which a compaction must not bury.
+        if table in ledgers and not store.is_done(table, tag):
+            store.compact(table, months, time)
         kind = rows.schema[time].dataType.simpleString()
         within = [f"({time} >= {kind} '{first}' AND {time} <= {kind} '{last}')" for _, first, last in spans]
-        stored = reduce(DataFrame.unionByName, [store.read(name, [it[MONTH] for it in spans]) for name in ledgers])
+        stored = reduce(DataFrame.unionByName, [store.read(name, months) for name in ledgers])
         seen = stored.where(" OR ".join(["false", *within])).select([F.col(name).alias(f"_{name}") for name in key])
         unseen = unseen.join(seen, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in key], "anti")
     return store.amend(table, gather_by(unseen, MONTH).sortWithinPartitions(MONTH, time), MONTH, tag=tag)

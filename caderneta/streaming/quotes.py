@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caderneta.functions.dates import month_of, start_of
 from caderneta.functions.numbers import parse_quoted_price
 from caderneta.functions.sketches import estimate_distinct
-from caderneta.operators.execution import compute_once, concurrently, side_by_side
+from caderneta.operators.execution import compute_once, concurrently, fan_out, side_by_side, stash
 from caderneta.prices.places import state_code
 from caderneta.prices.quotes import OBSERVATION
 from caderneta.sources.store import Store
@@ -21,6 +21,9 @@ UNDATED = "quote_observations_quarantine"
 ON_TIME = "on_time_quotes"
 LATE = "late_quotes"
 MONTHLY_PRICES = "monthly_prices"
+PRICE_INDEX = "running_price_index"
+
+_INDEX_KEY = ("item_code", "uf", MONTH)
 
 
 def store_observations(store: Store, batch: DataFrame, tag: str) -> None:
@@ -48,7 +51,7 @@ def running_index(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
         _priced(quotes)
         .withColumn("uf", state_code(F.col("uf")))
         .where(F.col("uf").rlike(r"\A[A-Z]{2}\z"))
-        .groupBy("item_code", "uf", MONTH)
+        .groupBy(*_INDEX_KEY)
         .agg(
             F.count("*").alias("num_registros"),
             F.avg("price").alias("preco_medio"),
@@ -61,6 +64,17 @@ def running_index(quotes: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
 
 
+def update_index(store: Store, changed: DataFrame, tag: str) -> None:
+    """Store the groups of `running_index` that a batch has changed. Months without any keep their files."""
+    current = changed = stash(changed)
+    months = distinct_values(changed, MONTH)
+    if store.exists(PRICE_INDEX):
+        stored = store.read(PRICE_INDEX, months)
+        same_group = [stored[name].eqNullSafe(changed[name]) for name in _INDEX_KEY]
+        current = changed.unionByName(stored.join(changed, same_group, "anti"))
+    store.amend(PRICE_INDEX, fan_out(current, MONTH), MONTH, replacing=months, tag=tag)
+
+
 def sort_by_lateness(store: Store, batch: DataFrame, tag: str, closed_on: date) -> None:
     """File each new quote as on time, or as late if its month had been closed before it arrived.
 

@@ -5,8 +5,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from caderneta.operators.execution import small_table
 from caderneta.plain_sql import plain_sql
 from caderneta.streaming import jobs, quotes, scores, workbooks
+from caderneta.streaming.ledgers import append_unseen
 from tests.support import assert_near_quantile, assert_same_rows, input_table, rows_of, run_sql, workbook, write_inputs
 
 HEADER = ["ESTADO", "PRODUTO"]
@@ -52,7 +54,7 @@ def test_sliding_metrics_survive_a_stop(run_with_a_stop, awkward_dir, stopped_at
 
 
 def test_the_running_index_survives_a_stop_within_its_bounds(run_with_a_stop, awkward_dir):
-    index = run_with_a_stop(jobs.stream_price_index, "price_quotes", jobs.PRICE_INDEX)
+    index = run_with_a_stop(jobs.stream_price_index, "price_quotes", quotes.PRICE_INDEX)
     exact = run_sql(plain_sql("exact_price_index"), awkward_dir)
     assert_same_rows(index.drop("preco_mediano", "num_cidades"), exact.drop_columns(["prices", "cities"]))
     estimates = {row[:3]: row for row in index.collect()}
@@ -62,6 +64,35 @@ def test_the_running_index_survives_a_stop_within_its_bounds(run_with_a_stop, aw
         assert estimate.num_cidades == pytest.approx(group["cities"], rel=0.05, abs=2)
 
 
+def test_a_new_quote_rewrites_only_its_own_month_of_the_index(spark, tmp_path, out_dir, store):
+    def index_after(*priced: tuple[str | None, int, str]):
+        rows = [(1, "a.example", "Vila", "AA", item, price, datetime(2025, month, 5)) for item, month, price in priced]
+        deliver(tmp_path, "price_quotes", input_table("price_quotes", rows))
+        return jobs.stream_price_index(spark, str(tmp_path), out_dir)
+
+    index_after(("agua", 4, "10"), ("agua", 5, "10"), ("glp", 5, "99"), (None, 5, "1"))
+    april_files = store.read(quotes.PRICE_INDEX, [date(2025, 4, 1)]).inputFiles()
+    index = index_after(("agua", 5, "20"), (None, 5, "3"))
+    means = rows_of(index, "item_code", "month(month_start)", "num_registros", "preco_medio")
+    assert means == [(None, 5, 2, 2.0), ("agua", 4, 1, 10.0), ("agua", 5, 2, 15.0), ("glp", 5, 1, 99.0)]
+    assert april_files and set(april_files) < set(index.inputFiles())
+
+
+def test_a_ledger_merges_its_small_folders_and_still_knows_a_repeated_batch(spark, store, monkeypatch):
+    def append(number: int, *days: date) -> list[tuple]:
+        rows = small_table(spark, [(day, day.replace(day=1)) for day in days], "day date, month_start date")
+        return rows_of(append_unseen(store, "days", rows, ["day"], "day", f"batch-{number}"), "day")
+
+    monkeypatch.setattr("caderneta.sources.store.MOST_SMALL_FOLDERS", 2)
+    april, may = date(2025, 4, 1), [date(2025, 5, day) for day in range(1, 5)]
+    append(0, april, may[0])
+    april_folder = store.folders("days")[0]
+    for number, day in enumerate(may[1:], 1):
+        assert append(number, may[0], day) == append(number, may[0], day) == [(day,)]
+    assert rows_of(store.read("days"), "day") == list(zip([april, *may]))
+    assert len(store.folders("days")) == 3 and april_folder in store.folders("days")
+
+
 def test_the_repair_survives_a_stop(run_with_a_stop, awkward_dir):
     result = run_with_a_stop(jobs.late_quote_repair, "price_quotes", quotes.LATE)
     assert_same_rows(result, run_sql(plain_sql("late_quote_repair"), awkward_dir))
