@@ -31,9 +31,13 @@ def join_verdicts(docs: DataFrame, key: Column, verdicts: Measured, how: str) ->
 
 
 def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """At most `size` rows with distinct keys, drawn by a hash of the key and so alike in every run."""
+    """At most `size` rows with distinct keys, drawn by a hash of the key and so alike in every run.
+
+    Copies of a key take one place, so a large group of them cannot crowd the others out.
+    """
     draw = F.pmod(F.xxhash64(key), F.lit(_DRAWS))
     if (total := rows.count()) > size:
         likely = rows.select(draw.alias("draw")).where(F.col("draw") < min(_DRAWS, _DRAWS * (2 * size + 30) // total))
-        rows = rows.where(draw <= F.lit(likely.orderBy("draw").limit(size).agg(F.max("draw")).first()[0]))
+        lowest = likely.distinct().orderBy("draw").limit(size)
+        rows = rows.where(draw <= F.lit(lowest.agg(F.max("draw")).first()[0]))
     return rows.groupBy(key).agg(F.min(F.struct("*")).alias("row")).select("row.*")

@@ -58,3 +58,11 @@ def test_contraction_joins_a_chain_and_a_star_and_keeps_them_apart(spark):
 def test_a_sample_keeps_its_bound_whatever_the_partitions(spark):
     first, second = (rows_of(bounded_sample(spark.range(0, 900, 1, parts), "id", 25)) for parts in (1, 4))
     assert first == second and len(first) == 25
+
+
+def test_copies_of_a_drawn_key_do_not_shrink_the_sample(spark):
+    keys = spark.range(1000)
+    drawn = sorted(row.id for row in bounded_sample(keys, "id", 50).collect())
+    copies = spark.range(500).selectExpr(f"{drawn[0]}L AS id")
+    assert len(drawn) == 50
+    assert sorted(row.id for row in bounded_sample(keys.union(copies), "id", 50).collect()) == drawn
