@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from functools import partial
 from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -28,7 +30,16 @@ ENCODING_CHUNK_BYTES = 2**20
 CACHE_BYTES = 80 * 2**20
 _ENTRY_OVERHEAD = 120
 
+# Punctuation that ends a word. Apostrophes, and the marks that special tokens are made of, are not among it.
+_WORD_ENDS = '.,;:!?"()#$%&*+-/=@'
+_IS_WORD_END = np.isin(np.arange(256), list(_WORD_ENDS.encode()))
+
+# Pieces that begin with white space and end without can be put in a row, since the same cuts would part them again.
+_JOINABLE = r"(?s)\A[\t-\r ].*[^\pZ\pC]\z"
+_PIECES_PER_CALL = 512
+
 _PROBE = "It's  a Test,of 12.5 pieces.\n\n\tÉ ΟΔΟΣ. a\u00a0 b \u0301c,'d end. "
+_PROBE += "".join(f"the{mark}s é{mark} " for mark in _WORD_ENDS)
 
 
 def tokenizer_path(file_name: str, folder: str | None = None) -> str:
@@ -39,14 +50,16 @@ def tokenizer_path(file_name: str, folder: str | None = None) -> str:
 
 
 def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Cuts that no word spans: before white space that follows anything else, and between a letter and . or ,"""
+    """Cuts that no word spans: before white space that follows anything else, and from a letter to punctuation."""
     cut = np.zeros(len(data) + 1, bool)
-    ends_clause = ((data[1:] == ord(".")) | (data[1:] == ord(","))) & is_letter(data[:-1])
     cut[1:-1] = is_space(data[1:]) & (data[:-1] > ord(" "))
     # White space beyond ASCII starts with one of these bytes, and may form one run with what follows.
     cut[2:] &= data[:-1] != 0xC2
     cut[3:] &= data[:-2] - np.uint8(0xE1) > 2
-    cut[1:-1] |= ends_clause
+    marks = np.flatnonzero(_IS_WORD_END.take(data[1:])) + 1
+    # The characters that start with 0xC3 are accented letters, but for the signs of multiplication and division.
+    after_accent = (data[marks - 2] == 0xC3) & (data[marks - 1] | 0x20 != 0xB7)
+    cut[marks] = is_letter(data[marks - 1]) | after_accent
     cut[bounds] = True
     return np.flatnonzero(cut)
 
@@ -70,7 +83,7 @@ class PieceEncoder:
     def _look_up(self, pieces: list[bytes]) -> list[bytes]:
         packed = list(map(self._cache.get, pieces))
         if self._used > self._cache_bytes:
-            self._cache, self._used = {}, 0
+            self._forget_newer_half()
         missing = [i for i, ids in enumerate(packed) if ids is None]
         ids, offsets = self._encode_pieces([pieces[i].decode() for i in missing])
         raw = ids.astype(np.int32).tobytes()
@@ -79,6 +92,36 @@ class PieceEncoder:
         self._used += len(raw) + sum(_ENTRY_OVERHEAD + len(pieces[i]) for i in missing)
         return packed
 
+    def _forget_newer_half(self) -> None:
+        """The pieces that came up first are mostly the frequent ones."""
+        while self._used > self._cache_bytes // 2:
+            piece, ids = self._cache.popitem()
+            self._used -= _ENTRY_OVERHEAD + len(piece) + len(ids)
+
+
+def _encode_apart(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
+    encoded = [it.ids for it in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    return pack(np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded))))
+
+
+def _encode_in_a_row(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
+    """One text costs the library half as much as many short ones. Where a token starts tells whose it is."""
+    encoding = tokenizer.encode("".join(pieces), add_special_tokens=False)
+    starts = [start for start, _ in encoding.offsets]
+    return pack(np.array(encoding.ids, np.int32), np.searchsorted(starts, offsets_of(list(map(len, pieces)))))
+
+
+def _encode_with_library(tokenizer: Tokenizer, pieces: list[str]) -> Encoded:
+    joinable = np.asarray(pc.match_substring_regex(pa.array(pieces, pa.large_string()), _JOINABLE))
+    rows_by_way = {_encode_in_a_row: np.flatnonzero(joinable), _encode_apart: np.flatnonzero(~joinable)}
+    lots = [
+        encode(tokenizer, [pieces[row] for row in rows[start : start + _PIECES_PER_CALL].tolist()])
+        for encode, rows in rows_by_way.items()
+        for start in range(0, len(rows), _PIECES_PER_CALL)
+    ]
+    packed = pa.chunked_array(lots, pa.large_binary()).combine_chunks()
+    return unpack(packed.take(np.argsort(np.concatenate(list(rows_by_way.values())))), np.int32)
+
 
 def _library_encoder(definition: str, match_special: bool) -> PieceEncoder:
     # A task has one core.
@@ -87,15 +130,9 @@ def _library_encoder(definition: str, match_special: bool) -> PieceEncoder:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     tokenizer.encode_special_tokens = not match_special
-
-    def encode_pieces(pieces: list[str]) -> Encoded:
-        lots = (pieces[start : start + 4096] for start in range(0, len(pieces), 4096))
-        encoded = [it.ids for lot in lots for it in tokenizer.encode_batch_fast(lot, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
-
-    encoder = PieceEncoder(encode_pieces)
+    encoder = PieceEncoder(partial(_encode_with_library, tokenizer))
     probe = _PROBE.join(["", *(token.content for token in tokenizer.get_added_tokens_decoder().values()), ""])
-    if not np.array_equal(encoder.encode(pa.array([probe]))[0], encode_pieces([probe])[0]):
+    if not np.array_equal(encoder.encode(pa.array([probe]))[0], tokenizer.encode(probe, add_special_tokens=False).ids):
         raise ValueError("the tokenizer must split texts at white space and punctuation before it merges")
     return encoder
 

@@ -66,7 +66,7 @@ def test_only_words_with_a_wrong_proposal_are_merged_exactly():
     exact.assert_called_once_with(b"abc")
 
 
-def test_a_full_cache_starts_afresh_without_changing_results():
+def test_a_full_cache_makes_room_without_changing_results():
     encoder = PieceEncoder(lambda pieces: (np.array(list(map(len, pieces))), np.arange(len(pieces) + 1)), 1)
     assert [encoder.encode(pa.array([it]))[0].tolist() for it in ("a bb", "a ccc", "a bb")] == [[1, 3], [1, 4], [1, 3]]
 
