@@ -119,6 +119,16 @@ def test_the_yearly_change_never_bridges_a_gap(run):
     ]
 
 
+def test_opening_costs_come_from_the_first_row_however_sparse(run):
+    opening = run(basket.basket_first_row_costs).where("ano = 2020 OR cidade = 'Vila A'")
+    assert rows_of(opening, "ano", "cidade", "valor_cesta_basica", "periodo", "linha_origem", "col_idx") == [
+        (2020, "Vila A", 90.0, "Jan-Dez 2020", 0, 1),
+        (2021, "Vila A", 110.0, "Jan-Dez 2021", 0, 1),
+        (2024, "Vila A", 10.0, "Jan-Dez 2024", 0, 11),
+        (2024, "Vila A", 120.0, "Jan-Dez 2024", 0, 1),
+    ]
+
+
 def test_equally_dear_cities_are_ranked_by_name(run):
     ranking = run(basket.basket_city_ranking)
     assert rows_of(ranking, "posicao", "cidade", "media_historica", "entre_mais_caras", "entre_mais_baratas") == [
