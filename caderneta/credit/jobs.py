@@ -1,4 +1,7 @@
-"""Credit jobs. Each reads its tables from `data_dir`; those that store results do so under `out_dir`."""
+"""Credit jobs. Each reads its tables from `data_dir`; those that store results do so under `out_dir`.
+
+Those with a `reuse_dir` start from the states that `payment_states` stored there, as long as these are current.
+"""
 
 from __future__ import annotations
 
@@ -11,18 +14,25 @@ from caderneta.credit.ledger import CLOSING_DAY
 from caderneta.functions.dates import quarter_containing
 from caderneta.macro import regimes, series
 from caderneta.operators.execution import side_by_side, stash
+from caderneta.sources.reuse import ReusableTable
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table, read_tables
 
 
-def _states(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:
-    return states.payment_states(read_table(spark, data_dir, "instalments"), as_of)
+def _states_table(as_of: date) -> ReusableTable:
+    return ReusableTable("payment_states", ("instalments",), str(as_of))
+
 
+def _states(spark: SparkSession, data_dir: str, as_of: date, reuse_dir: str | None = None) -> DataFrame:
+    return _states_table(as_of).stored_or(
+        spark, data_dir, reuse_dir, lambda: states.payment_states(read_table(spark, data_dir, "instalments"), as_of)
+    )
 
-def _moves_and_regimes(spark: SparkSession, data_dir: str, as_of: date) -> list[DataFrame]:
+
+def _moves_and_regimes(spark: SparkSession, data_dir: str, as_of: date, reuse_dir: str | None) -> list[DataFrame]:
     payloads = read_table(spark, data_dir, "macro_payloads")
     return side_by_side(
-        lambda: migration.quarterly_moves(_states(spark, data_dir, as_of)),
+        lambda: migration.quarterly_moves(_states(spark, data_dir, as_of, reuse_dir)),
         lambda: stash(regimes.monthly_regimes(series.current_values(payloads))),
     )
 
@@ -36,27 +46,37 @@ def payment_states(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = CLOSING_DAY
 ) -> DataFrame:
     """Label each borrower and quarter with a payment state, from punctual to total default."""
-    return Store(spark, out_dir).write("payment_states", _states(spark, data_dir, as_of))
+    table = _states_table(as_of)
+    tag = table.tag(spark, data_dir, out_dir)
+    return Store(spark, out_dir).write(table.name, _states(spark, data_dir, as_of), tag=tag)
 
 
-def state_prevalence(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+def state_prevalence(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, reuse_dir: str | None = None
+) -> DataFrame:
     """Share of borrowers and of money due in each payment state, per quarter."""
-    return states.prevalence(_states(spark, data_dir, as_of))
+    return states.prevalence(_states(spark, data_dir, as_of, reuse_dir))
 
 
-def state_transition_matrix(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+def state_transition_matrix(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, reuse_dir: str | None = None
+) -> DataFrame:
     """Empirical matrix of moves between payment states, per quarter and overall."""
-    return migration.transition_matrices(migration.quarterly_moves(_states(spark, data_dir, as_of)))
+    return migration.transition_matrices(migration.quarterly_moves(_states(spark, data_dir, as_of, reuse_dir)))
 
 
-def state_transitions_by_regime(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+def state_transitions_by_regime(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, reuse_dir: str | None = None
+) -> DataFrame:
     """Transition matrices under high and low inflation, compared with the overall matrix."""
-    return migration.matrices_by_regime(*_moves_and_regimes(spark, data_dir, as_of))
+    return migration.matrices_by_regime(*_moves_and_regimes(spark, data_dir, as_of, reuse_dir))
 
 
-def state_projection(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, steps: int = 8) -> DataFrame:
+def state_projection(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, steps: int = 8, reuse_dir: str | None = None
+) -> DataFrame:
     """Project the portfolio's mix of payment states, overall and under lasting high or low inflation."""
-    return migration.project_mix(*_moves_and_regimes(spark, data_dir, as_of), steps)
+    return migration.project_mix(*_moves_and_regimes(spark, data_dir, as_of, reuse_dir), steps)
 
 
 def recovery_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -76,11 +96,13 @@ def recovery_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return recovery.recovery_by_segment(read_table(spark, data_dir, "loans"))
 
 
-def expected_loss(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+def expected_loss(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, reuse_dir: str | None = None
+) -> DataFrame:
     """Expected credit loss per borrower for the quarter after `as_of`."""
     instalments, loans = read_tables(spark, data_dir, "instalments", "loans")
     history, exposures = side_by_side(
-        lambda: stash(states.payment_states(instalments, as_of).select(*examples.EXAMPLE_KEY, "payment_state")),
+        lambda: stash(_states(spark, data_dir, as_of, reuse_dir).select(*examples.EXAMPLE_KEY, "payment_state")),
         lambda: stash(ledger.exposure(instalments, as_of)),
     )
     lost_share = recovery.overall_loss_given_default(loans)
@@ -127,8 +149,11 @@ def credit_training_set(
     return Store(spark, out_dir).write("training_set", _examples(spark, data_dir, as_of), partition_by="split")
 
 
-def temporal_folds(spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY) -> DataFrame:
+def temporal_folds(
+    spark: SparkSession, data_dir: str, *, as_of: date = CLOSING_DAY, reuse_dir: str | None = None
+) -> DataFrame:
     """Expanding and sliding cross-validation folds that always fit on the past and validate on the future."""
-    labelled = examples.labelled_examples(migration.with_next_state(_states(spark, data_dir, as_of)), as_of)
+    history = migration.with_next_state(_states(spark, data_dir, as_of, reuse_dir))
+    labelled = examples.labelled_examples(history, as_of)
     both_schemes = examples.folds(examples.EXPANDING, as_of) + examples.folds(examples.SLIDING, as_of)
     return examples.fold_assignments(labelled, both_schemes)

@@ -1,4 +1,7 @@
-"""Fuel jobs. Each reads its tables from `data_dir`; those that store results do so under `out_dir`."""
+"""Fuel jobs. Each reads its tables from `data_dir`; those that store results do so under `out_dir`.
+
+Those with a `reuse_dir` start from the table that `fuel_summary_consolidate` stored there, as long as it is current.
+"""
 
 from __future__ import annotations
 
@@ -11,10 +14,12 @@ from caderneta.fuel.names import CITY_LEVEL, STATION_LEVEL, UNKNOWN_KIND, file_k
 from caderneta.operators.execution import stash
 from caderneta.operators.sheets import Sheets
 from caderneta.sources.inventory import input_fingerprint
+from caderneta.sources.reuse import ReusableTable
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
 
 _LANDINGS = "fuel_landings"
+_CITIES = ReusableTable(f"fuel_{CITY_LEVEL}", ("fuel_sheet_rows",))
 
 
 def _sheets(spark: SparkSession, data_dir: str) -> Sheets:
@@ -26,8 +31,10 @@ def _sheets_of_kind(spark: SparkSession, data_dir: str, kind: str) -> Sheets:
     return sheets.locate_headers(rows.where(file_kind(F.col("file_name")) == kind))
 
 
-def _cities(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.consolidate_cities(_sheets_of_kind(spark, data_dir, CITY_LEVEL))
+def _cities(spark: SparkSession, data_dir: str, reuse_dir: str | None) -> DataFrame:
+    return _CITIES.stored_or(
+        spark, data_dir, reuse_dir, lambda: sheets.consolidate_cities(_sheets_of_kind(spark, data_dir, CITY_LEVEL))
+    )
 
 
 def fuel_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,16 +110,17 @@ def fuel_sheet_audit(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return audit
 
 
-def _store_consolidated(store: Store, files: Sheets, kind: str, table: DataFrame) -> DataFrame:
+def _store_consolidated(store: Store, files: Sheets, kind: str, table: DataFrame, tag: str | None = None) -> DataFrame:
     rejected = sheets.rejected_files(files).where(F.col("tipo_dados").isin(kind, UNKNOWN_KIND))
-    stored = store.write_all({f"fuel_{kind}": table, f"fuel_{kind}_quarantine": rejected})
+    stored = store.write_all({f"fuel_{kind}": table, f"fuel_{kind}_quarantine": rejected}, tag=tag)
     return stored[f"fuel_{kind}"].drop(sheets.OTHER_COLUMNS)
 
 
 def fuel_summary_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Consolidate all weekly city-level sheets into one table with period and origin."""
+    tag = _CITIES.tag(spark, data_dir, out_dir)
     files = _sheets(spark, data_dir)
-    return _store_consolidated(Store(spark, out_dir), files, CITY_LEVEL, sheets.consolidate_cities(files))
+    return _store_consolidated(Store(spark, out_dir), files, CITY_LEVEL, sheets.consolidate_cities(files), tag)
 
 
 def fuel_reseller_consolidate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -121,21 +129,25 @@ def fuel_reseller_consolidate(spark: SparkSession, data_dir: str, out_dir: str |
     return _store_consolidated(Store(spark, out_dir), files, STATION_LEVEL, sheets.consolidate_stations(files))
 
 
-def fuel_product_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_product_catalog(spark: SparkSession, data_dir: str, *, reuse_dir: str | None = None) -> DataFrame:
     """The product names found in the city-level sheets, to spot spellings that miss their standard category."""
-    return indices.product_catalog(_cities(spark, data_dir))
+    return indices.product_catalog(_cities(spark, data_dir, reuse_dir))
 
 
-def fuel_split_by_category(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fuel_split_by_category(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reuse_dir: str | None = None
+) -> DataFrame:
     """Store the city-level rows as one data set per fuel category, and describe what each holds."""
-    categorised = indices.categorise(_cities(spark, data_dir))
+    categorised = indices.categorise(_cities(spark, data_dir, reuse_dir))
     by_fuel = indices.with_fuel_folder(categorised, "combustivel_categoria")
     return indices.category_summary(Store(spark, out_dir).write("fuel_by_category", by_fuel, FUEL_FOLDER))
 
 
-def fuel_index_month_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fuel_index_month_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, reuse_dir: str | None = None
+) -> DataFrame:
     """Monthly price index per fuel and state, stored with one folder per fuel."""
-    index = indices.index_by_month_and_state(_cities(spark, data_dir))
+    index = indices.index_by_month_and_state(_cities(spark, data_dir, reuse_dir))
     by_fuel = indices.with_fuel_folder(index, "combustivel")
     return Store(spark, out_dir).write("fuel_index", by_fuel, FUEL_FOLDER).drop(FUEL_FOLDER)
 
@@ -146,9 +158,9 @@ def fuel_regional_index(spark: SparkSession, data_dir: str, out_dir: str | None
     return Store(spark, out_dir).write("fuel_regional_index", index)
 
 
-def fuel_family_regional_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def fuel_family_regional_index(spark: SparkSession, data_dir: str, *, reuse_dir: str | None = None) -> DataFrame:
     """Monthly price statistics per fuel family, for states and for regions."""
-    return indices.family_regional_index(_cities(spark, data_dir))
+    return indices.family_regional_index(_cities(spark, data_dir, reuse_dir))
 
 
 def station_price_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

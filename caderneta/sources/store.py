@@ -127,12 +127,13 @@ class Store:
         tables: Mapping[str, DataFrame],
         partition_by: Mapping[str, str] | None = None,
         as_csv: Container[str] = (),
+        tag: str | None = None,
     ) -> dict[str, DataFrame]:
         """Write independent tables side by side. `partition_by` and `as_csv` refer to them by name."""
 
         def write(name: str) -> DataFrame:
             file_format = "csv" if name in as_csv else "parquet"
-            return self.write(name, tables[name], (partition_by or {}).get(name), file_format)
+            return self.write(name, tables[name], (partition_by or {}).get(name), file_format, tag)
 
         return dict(zip(tables, concurrently(write, tables)))
 
