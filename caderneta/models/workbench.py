@@ -15,7 +15,7 @@ from caderneta.functions.dates import quarter_containing, shift_months
 from caderneta.models.classifiers import StateModel
 from caderneta.models.preparation import TrainingData, training_data
 from caderneta.models.versions import ModelVersions
-from caderneta.operators.execution import stash
+from caderneta.operators.execution import stash_result
 from caderneta.sources.inventory import input_fingerprint
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_tables
@@ -52,7 +52,7 @@ class Workbench:
         if out_dir:
             self.features = self.store.write_once(FEATURE_TABLE, self.origin(*_FEATURE_INPUTS), build)
         else:
-            self.features = stash(build())
+            self.features = stash_result(spark, build)
         self.examples = labelled_examples(self.features, as_of)
         self.train = self.examples.where("split = 'train'")
         self.test = self.examples.where("split = 'test'")

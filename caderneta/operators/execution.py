@@ -5,6 +5,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from caderneta.sources.folders import scratch_folder
+from caderneta.sources.folders import Location, releasing_scratch, scratch_folder
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -30,7 +31,18 @@ def stash(rows: DataFrame) -> DataFrame:
     Use it where several branches read one costly result. Unlike a cache it survives the loss of executors,
     and the planner sees its true size when it chooses how to join it.
     """
-    path = (scratch_folder(rows.sparkSession) / "rows").uri
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def stash_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`stash` what `build` returns, and free the space of everything that it stashed on the way."""
+    folder = scratch_folder(spark)
+    with releasing_scratch():
+        return _written(build(), folder)
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").uri
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -114,7 +126,7 @@ def concurrently(action: Callable[[Item], Result], items: Iterable[Item], thread
     """Run one Spark action per item from several threads, so that small jobs share the cluster."""
     session = SparkSession.active()
     with ThreadPoolExecutor(threads) as pool:
-        running = [pool.submit(inheritable_thread_target(session)(action), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(session)(action), item) for item in items]
         return [job.result() for job in running]
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 
@@ -11,6 +14,9 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folders made so far in the innermost `releasing_scratch` block.
+_to_release: ContextVar[list[Location]] = ContextVar("to_release")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -102,9 +108,24 @@ def fresh_folder(spark: SparkSession, purpose: str) -> Location:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """Make a fresh folder for intermediate results; it is removed when the application ends."""
+    """Make a fresh folder for intermediate results; it is removed when the application ends, at the latest."""
     folder = fresh_folder(spark, "scratch")
     system, path = folder._resolve()
     system.mkdirs(path)
     system.deleteOnExit(path)
+    _to_release.get([]).append(folder)
     return folder
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """When the block ends, remove the scratch folders that it made. Nothing may read them afterwards."""
+    outer = _to_release.set(made := [])
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for folder in made:
+            system, path = folder._resolve()
+            if system.delete(path, True):
+                system.cancelDeleteOnExit(path)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from caderneta.operators.execution import shuffle_partitions, small_table
 from caderneta.sources.files import read_files
-from caderneta.sources.folders import Location
+from caderneta.sources.folders import Location, releasing_scratch
 from caderneta.sources.store import Store
 from caderneta.sources.tables import SCHEMAS, read_table, table_location
 
@@ -57,11 +57,19 @@ class Feed:
         return inbox
 
     def catch_up(self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append") -> None:
-        """Pass each unseen batch to `handle`, with a tag that is the same when a batch is tried again."""
+        """Pass each unseen batch to `handle`, with a tag that is the same when a batch is tried again.
+
+        What `handle` stashes is removed after each batch, so scratch space does not grow with the backlog.
+        """
+
+        def handle_batch(batch: DataFrame, number: int) -> None:
+            with releasing_scratch():
+                handle(batch, f"batch-{number}")
+
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", (self.folder / "checkpoint").uri)
-            .foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+            .foreachBatch(handle_batch)
             .trigger(availableNow=True)
             .start()
         )

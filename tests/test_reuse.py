@@ -1,17 +1,25 @@
-"""Later jobs start from stored tables while these are current, and never from stale ones."""
+"""Later jobs start from stored tables while these are current, and scratch tables go once they have served."""
 
 from datetime import date
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 
 from caderneta.credit import jobs as credit
 from caderneta.fuel import jobs as fuel
+from caderneta.operators.execution import side_by_side, stash, stash_result
 from caderneta.prices import jobs as prices
 from caderneta.sources.reuse import ReusableTable
+from caderneta.streaming.feeds import Feed
 from tests.support import assert_same_rows, rows_of, write_inputs
 
 
+def is_on_disk(stashed) -> bool:
+    return Path(urlparse(stashed.inputFiles()[0]).path).exists()
+
+
 @pytest.mark.parametrize(
     "earlier, later, costly_step",
     [
@@ -42,3 +50,21 @@ def test_a_table_that_is_missing_or_of_other_input_or_settings_is_not_used(spark
     assert is_reused(june) and not is_reused(july)
     write_inputs(tmp_path / "input", borrowers=[(1,), (2,)])
     assert not is_reused(june)
+
+
+def test_only_the_steps_towards_a_result_are_released_whichever_thread_took_them(spark):
+    before, steps = stash(spark.range(1)), []
+
+    def build():
+        steps.extend(side_by_side(lambda: stash(spark.range(2)), lambda: stash_result(spark, lambda: spark.range(3))))
+        return before.union(steps[0]).union(steps[1])
+
+    result = stash_result(spark, build)
+    assert result.count() == 6
+    assert list(map(is_on_disk, [before, *steps, result])) == [True, False, False, True]
+
+
+def test_a_stream_releases_the_scratch_of_each_batch(tiny_dir, store):
+    feed, stashed = Feed(store, "scratch"), []
+    feed.catch_up(feed.read(tiny_dir, "model_scores"), lambda batch, tag: stashed.append(stash(batch)))
+    assert list(map(is_on_disk, stashed)) == [False] * 3
