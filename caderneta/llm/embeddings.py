@@ -28,8 +28,8 @@ from caderneta.llm.batches import Batches, Columns, map_batches, named, whole_gr
 from caderneta.llm.components import Links, roots, with_components
 from caderneta.llm.ragged import matrix_rows
 from caderneta.llm.rows import bounded_sample, salt_by
-from caderneta.llm.stable_hashing import SignSketch, StableHash, unit_vectors
-from caderneta.operators.execution import fan_out, measure, stash
+from caderneta.llm.stable_hashing import GRID, SignSketch, StableHash, on_grid, unit_vectors
+from caderneta.operators.execution import fan_out, measure, stash, stash_result
 from caderneta.operators.lookups import join_lookup
 
 # A centre needs _LEAST_CROWD of the sampled vectors, which bounds the number of cliques.
@@ -80,18 +80,24 @@ class _Search:
     centres: list[np.ndarray]
 
     def cliques(self, units: np.ndarray) -> np.ndarray:
-        found = np.full(len(units), _NO_CLIQUE)
-        half_angle = math.sqrt((1 + self.threshold) / 2) + 1e-9
+        found, rounded = np.full(len(units), _NO_CLIQUE), on_grid(units)
+        # The margin covers what rounding can add to a product.
+        half_angle = math.sqrt((1 + self.threshold) / 2) + 2 * GRID * math.sqrt(units.shape[1])
         for number, centre in enumerate(self.centres):
             if len(centre) == units.shape[1]:
-                found[(found == _NO_CLIQUE) & (units @ centre >= half_angle)] = number
+                found[(found == _NO_CLIQUE) & (rounded @ on_grid(centre) >= half_angle)] = number
         return found
 
+    def assign_cliques(self, batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            for rows, units in unit_vectors(batch["vector"]):
+                yield batch["node"].take(rows), batch["copies"].take(rows), self.cliques(units)
+
     def hash_vectors(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
             for rows, units in unit_vectors(batch["vector"]):
-                node, copies = (batch[name].take(rows) for name in ("node", "copies"))
-                yield node, copies, self.cliques(units), _SKETCH.of(units), matrix_rows(self.hashing.buckets(units))
+                buckets = matrix_rows(self.hashing.buckets(units))
+                yield batch["node"].take(rows), self.cliques(units), _SKETCH.of(units), buckets
 
     def screen_tiles(self, batches: Batches) -> Iterator[Columns]:
         """The rows whose sketch is close to another in their tile, each with the circle that such pairs connect."""
@@ -207,13 +213,15 @@ def near_duplicate_vectors(
     distinct = stash(counted.selectExpr("*", f"{_DIGEST} AS digest", "monotonically_increasing_id() AS node"))
     search = _Search(threshold, hashing, _crowd_centres(distinct, threshold))
 
-    hashed_schema = "node bigint, copies bigint, clique int, sketch binary, buckets array<bigint>"
-    hashed = stash(map_batches(distinct.drop("digest"), search.hash_vectors, hashed_schema))
-    loaded = stash(_circles(_tiles(hashed, part_size), search)).join(distinct.drop("digest"), "node")
+    # The buckets of a vector may take more room than it does, so they are computed again rather than stored.
+    nodes = distinct.drop("digest")
+    hashed = map_batches(nodes, search.hash_vectors, "node bigint, clique int, sketch binary, buckets array<bigint>")
+    loaded = stash_result(nodes.sparkSession, lambda: _circles(_tiles(hashed, part_size), search)).join(nodes, "node")
     circles = fan_out(loaded, *_CIRCLE).sortWithinPartitions(*_CIRCLE, "part")
     found = stash(map_batches(circles, search.compare_circles, "node bigint, root bigint, linked bigint"))
 
-    tight = hashed.where(F.col("clique") != _NO_CLIQUE)
+    cliques = map_batches(nodes, search.assign_cliques, "node bigint, copies bigint, clique int")
+    tight = stash(cliques.where(F.col("clique") != _NO_CLIQUE))
     totals = tight.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("total"))
     within = tight.join(F.broadcast(totals), "clique").selectExpr("node", "root", "total - copies AS linked")
     found = found.unionByName(within)

@@ -11,6 +11,7 @@ import pyarrow as pa
 
 from caderneta.llm.ragged import pack, unpack
 
+GRID = 2.0**-24
 _BLOCK_ROWS = 256
 
 
@@ -25,6 +26,11 @@ def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray
         yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def on_grid(units: np.ndarray) -> np.ndarray:
+    """Rounded to multiples of GRID. Sums of products are then exact, and the same on every machine and attempt."""
+    return np.round(units / GRID) * GRID
+
+
 @dataclass(frozen=True)
 class StableHash:
     """`tables` hash tables, each keyed by `projections` values floor((a . x + b) / width) with Gaussian a.
@@ -56,7 +62,7 @@ class StableHash:
         origins = random.integers(-(2**63), 2**63, self.tables)
         buckets = np.empty((len(units), self.tables), np.int64)
         for start in range(0, len(units), _BLOCK_ROWS):
-            block = np.round(units[start : start + _BLOCK_ROWS] * 2**24) / 2**24
+            block = on_grid(units[start : start + _BLOCK_ROWS])
             cells = np.floor(block @ directions + shifts).astype(np.int64).reshape(-1, *shape)
             buckets[start : start + _BLOCK_ROWS] = np.einsum("ntp,tp->nt", cells, mixers) + origins
         return buckets
