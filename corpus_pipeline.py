@@ -16,7 +16,7 @@ from caderneta.llm.jobs import BYTE_VOCABULARY, fit_toxicity
 from caderneta.llm.pieces import tokenizer_path
 from caderneta.llm.simhash import drop_near_duplicates
 from caderneta.llm.tables import read_corpus_table
-from caderneta.operators.execution import spread, stash
+from caderneta.operators.execution import spread, stash_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,8 +56,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each reads what the one before it wrote to the shared folder as Parquet."""
-    docs = spread(read_corpus_table(spark, sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to `documents`. Each reads what the one before it wrote to the shared folder as Parquet.
+
+    That copy is removed once the stage has written its own, so the folder never holds more than two.
+    """
+
+    def after(stages: list) -> DataFrame:
+        if not stages:
+            return spread(read_corpus_table(spark, sf_dir, "documents"))
+        *earlier, (_, stage) = stages
+        return stash_result(spark, lambda: stage(spark, after(earlier), sf_dir))
+
+    return after(STAGES)
