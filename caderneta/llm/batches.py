@@ -18,7 +18,8 @@ Value = TypeVar("Value")
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
 
-CHUNK_BYTES = 4 * 2**20
+# Array code needs about thirty times the size of its texts in working memory.
+CHUNK_BYTES = 2**20
 
 
 def named(name: str) -> Column:

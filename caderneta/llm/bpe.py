@@ -157,6 +157,9 @@ class Merges:
 class ByteBpe:
     """Encodes and decodes with the vocabulary of a tokenizer file in JSON, and gives that tokenizer's ids."""
 
+    # The merge tables already take over 40 MB in every worker, so the cache of encoded words stays small.
+    CACHE_BYTES = 24 * 2**20
+
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         _require_plain_byte_level(parsed)
@@ -170,7 +173,7 @@ class ByteBpe:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})").split
         self._splitter = ByteLevel(add_prefix_space=False)
-        self._pieces = PieceEncoder(self._encode_pieces)
+        self._pieces = PieceEncoder(self._encode_pieces, self.CACHE_BYTES)
 
     def _words(self, piece: str) -> list[str]:
         """Added tokens and plain words stand as they are. The rest is split by the tokenizer's own Unicode tables."""

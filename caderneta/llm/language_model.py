@@ -29,6 +29,9 @@ SHARD_TOKENS = 2**20
 # Weights travel, and are summed, in slices of this many numbers.
 _SLICE = 4096
 
+# Each distinct word of a chunk is looked up once, so large chunks save time.
+_CHUNK = 4 * 2**20
+
 
 def _shards(batches: Batches, most_tokens: int) -> Iterator[tuple[int, list[bytes]]]:
     """Each shard's number and texts. One that repeated rows have swollen comes in several portions."""
@@ -126,7 +129,8 @@ class LanguageModel:
 
         drawn = texts.where("learn").withColumn("draw", F.xxhash64("id", "text"))
         shard = F.pmod("draw", F.lit(vocabulary.n_tokens // shard_tokens + 1))
-        encoded = stash(map_texts(drawn, "text", as_symbols, "symbols binary", ["draw"]).withColumn("shard", shard))
+        symbols = map_texts(drawn, "text", as_symbols, "symbols binary", ["draw"], _CHUNK)
+        encoded = stash(symbols.withColumn("shard", shard))
         weights = _train(encoded.where("shard = 0"), network, network.initial_weights(), shard_tokens)
         return cls(vocabulary, network, _train(encoded.where("shard > 0"), network, weights, shard_tokens))
 
@@ -142,7 +146,7 @@ class LanguageModel:
         model = (vocabulary.common, vocabulary.frequencies, self.network, self.weights)
         schema = "n_tokens bigint, n_known bigint, log_counts double, log_shares double, rare array<binary>"
         wrapped = docs.select(F.struct(*map(named, carry), F.lit(0)).alias("doc"), named(text_column).alias("text"))
-        partial = map_texts(wrapped, "text", lambda texts: _partial_scores(texts, *model), schema, ["doc"])
+        partial = map_texts(wrapped, "text", lambda texts: _partial_scores(texts, *model), schema, ["doc"], _CHUNK)
         partial = stash(partial.withColumn("row", F.monotonically_increasing_id()))
         looked_up = partial.select("row", F.explode("rare").alias("token")).join(vocabulary.rare, "token")
         gains = looked_up.groupBy("row").agg(F.count("*").alias("known"), F.expr("sum(log10(count + 1)) AS gain"))

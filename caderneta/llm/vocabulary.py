@@ -51,7 +51,7 @@ def spelling_groups(keys: pa.Array) -> np.ndarray:
 
 
 def _count(batches: Batches) -> Iterator[Columns]:
-    for chunk in chunks(batches, "text", 2 * CHUNK_BYTES):
+    for chunk in chunks(batches, "text", 8 * CHUNK_BYTES):
         found = tokens(chunk["text"])
         learned = np.repeat(chunk["learn"].to_numpy(zero_copy_only=False), np.diff(found.offsets))
         counts = np.bincount(found.codes[learned], minlength=len(found.distinct))
