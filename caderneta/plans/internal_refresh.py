@@ -9,7 +9,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.operators.execution import concurrently, gather_by
+from caderneta.operators.execution import concurrently
 from caderneta.operators.versions import latest_versions
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
@@ -28,12 +28,14 @@ KEY_RANGE = "key_range"
 def upsert(stored: DataFrame | None, extract: DataFrame, key: str, version: str) -> DataFrame:
     """The latest version of each record on either side, with the time of its first_version.
 
-    The newer row wins whole, nulls included, so a reversal erases a payment.
+    The newer row wins whole, nulls included, so a reversal erases a payment. The versions meet in ranges of
+    their key, so the result can be stored by key range, in few files each, without being shuffled again.
     """
     both = extract.withColumn("_first", F.col(version))
     if stored is not None:
         both = both.union(stored.select(*extract.columns, "first_version"))
-    return latest_versions(both, key, version, F.min("_first").alias("first_version")).drop("_first")
+    ranged = both.repartitionByRange(key)
+    return latest_versions(ranged, key, version, F.min("_first").alias("first_version")).drop("_first")
 
 
 def _key_range(store: Store, table: str, source: DataFrame, key: str, rows_per_partition: int) -> Column:
@@ -69,7 +71,7 @@ def refresh_table(
         return F.col(column) < F.lit(day + timedelta(days=1)).cast(source.schema[version].dataType)
 
     def partitioned(rows: DataFrame) -> DataFrame:
-        return gather_by(rows.withColumn(KEY_RANGE, key_range), KEY_RANGE)
+        return rows.withColumn(KEY_RANGE, key_range).sortWithinPartitions(KEY_RANGE, key)
 
     eve_of_window = as_of - timedelta(days=window_days)
     if not store.exists(table):
@@ -88,6 +90,12 @@ def refresh_table(
     return store.read(table).select(*source.columns, action.alias("merge_action"))
 
 
+def table_as_of(store: Store, name: str, arrived: DataFrame, day: date) -> DataFrame:
+    """The current table at the end of `day`: its snapshot of that day, or else the latest of the `arrived` rows."""
+    stored = store.read_tagged(f"{name}_current", str(day))
+    return (latest_versions(arrived, *TABLES[name]) if stored is None else stored).select(*arrived.columns)
+
+
 def internal_refresh_45_days(
     spark: SparkSession,
     data_dir: str,

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import cache, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caderneta.credit.examples import EXAMPLE_KEY, labelled_examples, quarter_features
+from caderneta.credit.examples import CUTOFF_TOTALS, EXAMPLE_KEY, features_of_totals, labelled_examples, quarter_totals
 from caderneta.credit.ledger import CLOSING_DAY
-from caderneta.credit.states import payment_states
 from caderneta.functions.dates import end_of
 from caderneta.macro import series
-from caderneta.operators.execution import concurrently
-from caderneta.plans.internal_refresh import refresh_table
+from caderneta.operators.execution import concurrently, stash
+from caderneta.plans.internal_refresh import refresh_table, table_as_of
 from caderneta.prices.living_cost import cost_of_living
 from caderneta.sources.store import Store
 from caderneta.sources.tables import read_table
@@ -71,15 +71,26 @@ def refresh_cycle_run(
     it has taken in, so a restarted run goes on where it stopped and ends with the same counts.
     """
     store, eve = Store(spark, out_dir), as_of - timedelta(days=window_days)
+    adding_up = {eve: Lock(), as_of: Lock()}
 
     def arrived(table: str, day: date) -> DataFrame:
         return read_table(spark, data_dir, table).where(F.col(ARRIVAL[table]) < end_of(day))
 
-    def build(name: str, day: date, ledger: DataFrame, stored: DataFrame | None) -> DataFrame:
+    @cache
+    def add_up(day: date) -> DataFrame:
+        ledger = table_as_of(store, "instalments", arrived("instalments", day), day)
+        return stash(quarter_totals(ledger, closing_day, is_current=True))
+
+    def totals(day: date) -> DataFrame:
+        """States and examples share one pass over a day's ledger; whichever asks second waits for it."""
+        with adding_up[day]:
+            return add_up(day)
+
+    def build(name: str, day: date, stored: DataFrame | None) -> DataFrame:
         if name == "payment_states":
-            return payment_states(ledger, closing_day)
+            return totals(day).drop(*CUTOFF_TOTALS)
         if name == "credit_training_set":
-            features = quarter_features(ledger, arrived("borrowers", day), closing_day)
+            features = features_of_totals(totals(day), arrived("borrowers", day))
             return labelled_examples(features, closing_day).drop("municipality_id")
         if name == "cost_of_living_index":
             return cost_of_living(arrived("price_quotes", day), read_table(spark, data_dir, "municipalities"))
@@ -87,19 +98,19 @@ def refresh_cycle_run(
         unmerged = answers if stored is None else answers.where(F.col("fetched_at") >= end_of(eve))
         return series.merge_readings(series.readings(series.series_entries(unmerged)), stored)
 
-    def as_it_stood(name: str, day: date, ledger: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    def as_it_stood(name: str, day: date, stored: DataFrame | None = None) -> DataFrame:
         tag = f"{day}/{closing_day}"
         earlier = store.read_tagged(name, tag)
-        return store.write(name, build(name, day, ledger, stored), tag=tag) if earlier is None else earlier
+        return store.write(name, build(name, day, stored), tag=tag) if earlier is None else earlier
 
-    merged_ledger, _ = concurrently(
+    concurrently(
         lambda table: refresh_table(store, table, read_table(spark, data_dir, table), as_of, window_days),
         ["instalments", "borrowers"],
     )
 
     def update(name: str) -> DataFrame:
-        before = as_it_stood(name, eve, arrived("instalments", eve))
-        after = as_it_stood(name, as_of, merged_ledger, before)
+        before = as_it_stood(name, eve)
+        after = as_it_stood(name, as_of, before)
         return count_changes(before, after, DATA_SETS[name]).select(F.lit(name).alias("dataset"), "*")
 
     return store.write("refresh_cycle_report", reduce(DataFrame.union, concurrently(update, DATA_SETS)))
