@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 from itertools import compress, count
-from statistics import fmean
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from caderneta.models.classifiers import SEED, MulticlassModel, fit_forest
 from caderneta.models.evaluation import loss_on
 from caderneta.models.preparation import TrainingData
-from caderneta.models.tuning import ReadyFold
+from caderneta.models.tuning import ReadyFold, mean_loss
 from caderneta.operators.execution import concurrently
 
 VIF_CAP = 1e6
@@ -170,7 +169,7 @@ def swarm_search(
 
 def subset_loss(folds: Sequence[ReadyFold], subset: Sequence[str]) -> float:
     """The mean validation loss over the folds when only these features are used."""
-    return fmean(fold.loss(lambda data: _fit_quickly(data.only(subset))) for fold in folds)
+    return mean_loss(folds, lambda data: _fit_quickly(data.only(subset)))
 
 
 def cheapest(trials: Iterable[Trial]) -> Trial | None:
