@@ -4,12 +4,13 @@ from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import DenseVector
 from pyspark.sql import functions as F
 
 from caderneta.credit.examples import FEATURES
 from caderneta.models import training_jobs as jobs
 from caderneta.models.classifiers import PROBABILITIES, fit_boosted, fit_forest, fit_logistic
-from caderneta.models.preparation import training_data
+from caderneta.models.preparation import VECTOR, Preparation, training_data
 from caderneta.models.versions import ModelVersions
 from caderneta.models.workbench import BASELINE, BOOSTED, Workbench
 from caderneta.operators.execution import small_table
@@ -30,6 +31,14 @@ def test_stored_features_are_reused_until_the_inputs_or_the_day_change(spark, tm
     assert first != features(date(2024, 6, 30)) != features(date(2024, 9, 30))
 
 
+def test_prepared_features_are_a_plain_vector_of_declared_length(spark):
+    rows = small_table(spark, [(None, 1, 1.0, 5.0)], "a double, b int, c double, d double")
+    prepared = Preparation(dict.fromkeys("abcd", (1.0, 2.0))).apply(rows)
+    vector = prepared.first()[VECTOR]
+    assert isinstance(vector, DenseVector) and list(vector) == [0, 0, 0, 2]
+    assert prepared.schema[VECTOR].metadata["ml_attr"]["num_attrs"] == 4
+
+
 def test_the_baseline_beats_the_shares(spark, sample_dir, sample_examples, out_dir, store):
     predictions = jobs.state_baseline_model(spark, sample_dir, out_dir).toPandas()
     assert checked_loss(predictions, sample_examples) < 0.90
